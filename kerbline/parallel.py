@@ -1,0 +1,25 @@
+"""Submitting independent Spark actions side by side, so that small ones leave no executor idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Name = TypeVar("Name")
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
+    """The results of all actions. If one fails, its error is raised once all have ended."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+    return {name: future.result() for name, future in futures.items()}

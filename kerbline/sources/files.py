@@ -1,0 +1,67 @@
+"""Small file operations on whatever file system a path names: HDFS, an object store or local."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path resolved through the session's Hadoop configuration, as Spark's readers do."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._text}/{name}")
+
+    def qualified(self) -> str:
+        """The absolute form of the path, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path)
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._path)
+
+    def modification_times(self) -> dict[str, float]:
+        """When each entry of a small folder last changed, in seconds on the storage's clock."""
+        return {
+            status.getPath().getName(): status.getModificationTime() / 1000
+            for status in self._fs.listStatus(self._path)
+        }
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, destination: SharedPath) -> None:
+        """Rename to a path that is not taken yet."""
+        if destination.exists():
+            raise FileExistsError(str(destination))
+        if not self._fs.rename(self._path, destination._path):
+            raise OSError(f"Could not move {self} to {destination}")
+
+    def discard(self) -> None:
+        """Remove a uniquely named file or folder that the caller made in this run."""
+        self._fs.delete(self._path, True)

@@ -1,0 +1,67 @@
+"""Working tables in the cluster's shared checkpoint folder.
+
+Intermediate results are written as Parquet. That cuts lineage, survives the loss of any
+executor, lets later steps read only the columns they need and tells Spark their true size.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.errors import KerblineError
+from kerbline.sources.files import SharedPath
+from kerbline.sources.sizing import is_small
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise KerblineError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared root that nothing has used before."""
+    return f"{shared_root(spark)}/kerbline/{purpose}-{uuid.uuid4().hex}"
+
+
+class Scratch:
+    """A fresh folder of working tables.
+
+    Used in a ``with`` block, the folder is removed at the end. An operator that returns a lazy
+    result on top of its working tables leaves them in place, like Spark's own checkpoints.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        SharedPath(self._spark, self._folder).discard()
+
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``rows`` once and return them as read back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def save_if_large(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`save`, unless the deterministic ``rows`` are cheaper to compute again.
+
+        A short list distilled from a large table looks large to the planner. Once saved it can
+        be broadcast on its measured size, which spares the other side of a join its shuffle.
+        """
+        return rows if is_small(rows) else self.save(rows)

@@ -1,0 +1,26 @@
+"""Size checks that decide whether data may be broadcast. None of them runs a Spark job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files and local tables that ``rows`` is computed from.
+
+    An input of unknown size counts as huge.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything behind ``rows`` fits ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
