@@ -1,0 +1,68 @@
+"""From raw text to typed, still denormalized request rows. Nothing here shuffles."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.functions.measures import any_of
+from kerbline.functions.parsing import lenient_coordinate, lenient_id, lenient_time, source_key
+from kerbline.functions.text import cleaned, fold, is_blank
+from kerbline.quality.rules import PARSED
+from kerbline.schema import LOCATION, REQUIRED_COLUMNS, STANDARD_AGENCY_NAMES
+
+
+def standard_agency_name(
+    code: Column, name: Column, standard_names: Mapping[str, str] = STANDARD_AGENCY_NAMES
+) -> Column:
+    """The fixed name of an agency code that has one, else ``name``."""
+    for standard_code, standard_name in standard_names.items():
+        name = F.when(fold(code) == fold(F.lit(standard_code)), standard_name).otherwise(name)
+    return name
+
+
+def checked_fields() -> dict[str, Column]:
+    """The typed fields of a raw row that has its parsed columns; blanks are null."""
+    return {
+        "request_id": F.col("request_id"),
+        "agency_code": cleaned("agency"),
+        "agency_name": standard_agency_name(F.trim("agency"), cleaned("agency_name")),
+        **{name: cleaned(name) for name in ("problem", "problem_detail", *LOCATION.text_fields)},
+        **{
+            name: F.col(PARSED[name])
+            for name in ("latitude", "longitude", "created_date", "closed_date")
+        },
+        "status": cleaned("status"),
+        "submission_channel": cleaned("channel_type"),
+        "location_type": cleaned("location_type"),
+        "resolution_description": cleaned("resolution_description"),
+    }
+
+
+def typed_requests(staging: DataFrame) -> DataFrame:
+    """Every staged row converted as far as it can be, without judging forms, ranges or lengths.
+
+    A value that cannot be read becomes null and sets ``conversion_failed``. Required text keeps
+    an empty string as it is, while optional text turns it into null.
+    """
+    values = {
+        "unique_key": lenient_id(source_key()),
+        **{name: lenient_time(F.trim(name)) for name in ("created_date", "closed_date")},
+        **{name: lenient_coordinate(F.trim(name)) for name in ("latitude", "longitude")},
+    }
+    code = F.trim("agency")
+    fields = {
+        "source_key": source_key(),
+        **checked_fields(),
+        "agency_code": code,
+        "agency_name": standard_agency_name(code, F.trim("agency_name")),
+        "problem": F.trim("problem"),
+        "conversion_failed": any_of(
+            F.isnull(value) if raw in REQUIRED_COLUMNS else F.isnull(value) & ~is_blank(raw)
+            for raw, value in PARSED.items()
+        ),
+    }
+    parsed = staging.withColumns({PARSED[raw]: value for raw, value in values.items()})
+    return parsed.select(*(value.alias(name) for name, value in fields.items()))

@@ -1,0 +1,76 @@
+"""The row-level rules that decide whether a raw row may be loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbline.functions.measures import any_of
+from kerbline.functions.parsing import source_key, valid_coordinate, valid_id, valid_time
+from kerbline.functions.text import is_blank
+from kerbline.schema import BYTE_LIMITS, COORDINATE_BOUNDS, LENGTH_LIMITS, REQUIRED_COLUMNS
+
+# The raw columns that have a form, and where `with_parsed` puts their values.
+PARSED = {
+    "unique_key": "request_id",
+    "created_date": "created_at",
+    "closed_date": "closed_at",
+    "latitude": "latitude_value",
+    "longitude": "longitude_value",
+}
+
+
+def with_parsed(raw: DataFrame) -> DataFrame:
+    """Add the typed value of each raw column that has a form; null where it is not valid.
+
+    The rules below read these columns, so each value is parsed once however many rules use it.
+    """
+    values = {
+        "unique_key": valid_id(source_key()),
+        **{name: valid_time(F.trim(name)) for name in ("created_date", "closed_date")},
+        **{
+            name: valid_coordinate(F.trim(name), bound) for name, bound in COORDINATE_BOUNDS.items()
+        },
+    }
+    return raw.withColumns({PARSED[name]: value for name, value in values.items()})
+
+
+def is_invalid(column: str) -> Column:
+    """Whether a raw value is there but not valid. Needs :func:`with_parsed`; never null."""
+    return F.col(PARSED[column]).isNull() & ~is_blank(column)
+
+
+def lacks_required() -> Column:
+    """Whether any required field is blank."""
+    return any_of(is_blank(column) for column in REQUIRED_COLUMNS)
+
+
+def is_too_long(column: str) -> Column:
+    """Whether a trimmed value would not fit its stored column; null for a null value."""
+    limit = LENGTH_LIMITS[column]
+    measure = F.octet_length if column in BYTE_LIMITS else F.length
+    # The byte count is known without reading the text and clears almost every value.
+    return (F.octet_length(column) > limit) & (measure(F.trim(column)) > limit)
+
+
+def failed_checks(is_repeated: Column) -> Column:
+    """The names of a row's failed checks, joined by commas; empty for a sound row.
+
+    ``is_repeated`` tells whether another row has the same key. Needs :func:`with_parsed`.
+    """
+    checks = {
+        "missing_required": lacks_required(),
+        "invalid_key": is_invalid("unique_key"),
+        "repeated_key": is_repeated & ~is_blank("unique_key"),
+        "invalid_created_date": is_invalid("created_date"),
+        "invalid_closed_date": is_invalid("closed_date"),
+        "invalid_latitude": is_invalid("latitude"),
+        "invalid_longitude": is_invalid("longitude"),
+        "too_long": any_of(is_too_long(column) for column in LENGTH_LIMITS),
+    }
+    return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
+
+
+def has_invalid_point() -> Column:
+    """Whether either coordinate is there but not valid. Needs :func:`with_parsed`."""
+    return is_invalid("latitude") | is_invalid("longitude")
