@@ -57,7 +57,7 @@ def agency_roster(rows: DataFrame, stored: DataFrame) -> DataFrame:
     stored name.
     """
     is_stored = F.isnotnull("stored_code")
-    stored_first = F.min(F.when(is_stored, F.col("agency_name")))
+    kept_name = F.min(standard_agency_name(F.col("stored_code"), F.col("stored_name")))
     outcome = (
         F.when(F.col("stored_name") == F.col("agency_name"), "unchanged")
         .when(F.isnotnull("stored_name"), "updated")
@@ -69,7 +69,7 @@ def agency_roster(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("agency_key")
         .agg(
             F.coalesce(F.min("stored_code"), F.min("agency_code")).alias("agency_code"),
-            F.coalesce(stored_first, F.min("agency_name")).alias("agency_name"),
+            F.coalesce(kept_name, F.min("agency_name")).alias("agency_name"),
             F.min("stored_name").alias("stored_name"),
             F.count("*").alias("name_count"),
             total(F.when(~is_stored, F.col("staged_rows"))).alias("conflicting_rows"),

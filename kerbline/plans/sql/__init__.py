@@ -16,7 +16,13 @@ def cross_check_sql() -> dict[str, str]:
     """The complete statements, by query name."""
     folder = files(__name__)
     fragments = _statements(folder / "shared")
-    return {name: Template(sql).substitute(fragments) for name, sql in _statements(folder).items()}
+
+    def complete(sql: str) -> str:
+        template = Template(sql)
+        used = template.get_identifiers()
+        return template.substitute({name: complete(fragments[name]) for name in used})
+
+    return {name: complete(sql) for name, sql in _statements(folder).items()}
 
 
 def _statements(folder: Traversable) -> dict[str, str]:

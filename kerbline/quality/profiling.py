@@ -16,6 +16,7 @@ from kerbline.operators.shaping import stack, summary_rows
 from kerbline.quality.rules import has_invalid_point, with_parsed
 from kerbline.schema import CATEGORY, LOCATION
 from kerbline.sources.literal import literal_table
+from kerbline.sources.scratch import Scratch
 
 CANDIDATE_DEPENDENCIES = (
     ("agency", "agency_name"),
@@ -151,23 +152,21 @@ def estimated_table_sizes(staging: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataFrame:
     """The folded values that fill at least ``share`` of a column's non-blank rows.
 
-    A frequent-items sketch finds them in one scan, without shuffling the values. Its counts are
-    off by less than a quarter of ``share``, so nothing under half of ``share`` is reported.
+    Frequent-items sketches find them in one scan, without shuffling the values. Sketching, and
+    cutting each sketch to its top entries, each cost at most an eighth of ``share`` in accuracy,
+    so nothing under half of ``share`` is reported.
     """
-    most, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    return (
+    kept, tracked = math.ceil(8 / share), math.ceil(24 / share)
+    everything = F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count"))
+    entries = F.array_append(F.expr(f"approx_top_k(value, {kept}, {tracked})"), everything)
+    counts = Scratch(rows.sparkSession).save_if_large(
         rows.where(F.trim(column) != "")
         .select(fold(F.trim(column)).alias("value"))
         .groupBy(_merge_group())
-        .agg(
-            F.count("*").alias("filled"),
-            F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
-        )
-        .agg(
-            F.sum("filled").alias("filled"),
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        )
-        .select("filled", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
-        .where(F.col("count") >= 0.75 * share * F.col("filled"))
-        .select(F.col("item").alias(column), F.col("count").alias("estimated_rows"))
+        .agg(entries.alias("entries"))
+        .select(F.inline("entries"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimated_rows"))
     )
+    filled = counts.agg(F.max("estimated_rows")).scalar()
+    return counts.where(F.col("estimated_rows") >= 0.75 * share * filled).dropna()

@@ -21,7 +21,15 @@ from pyspark.sql.types import StructType
 
 from kerbline.schema import STAGING_COLUMNS, text_fields
 
-_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {
+    "encoding": "UTF-8",
+    "sep": ",",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    # Left unset, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def export_name(url: Column) -> Column:
@@ -60,7 +68,10 @@ def read_files(
     paths: str | list[str],
     columns: Sequence[str] = STAGING_COLUMNS,
 ) -> DataFrame:
-    """Parse files with Spark's CSV reader, which gives each to one task and skips empty lines."""
+    """Parse files with Spark's CSV reader, one task to a file.
+
+    That reader skips empty lines, and drops carriage returns at the ends of a ``raw_record``.
+    """
     rows = (
         reader.schema(StructType(text_fields([*columns, "raw_record"])))
         .options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)

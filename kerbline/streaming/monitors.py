@@ -91,3 +91,4 @@ DAILY_FAULTS = LiveTable("daily_faults", ["arrival_date"], daily_faults)
 REPEATED_KEYS = LiveTable("repeated_keys", ["request_id_check"], repeated_keys)
 DAILY_VOLUME = LiveTable("daily_volume", ["request_date", "agency_code"], daily_volume)
 LATEST_STATUS = LiveTable("latest_status", ["request_id"], latest_status)
+LIVE_TABLES = (DAILY_FAULTS, REPEATED_KEYS, DAILY_VOLUME, LATEST_STATUS)
