@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from kerbline.schema import COORDINATE, NUMBER
+from kerbline.schema import COORDINATE, NUMBER, WALL_CLOCK
 
 # The documented forms of exported values. ``\z`` is used because ``$`` allows a final line feed.
 KEY_FORM = r"^(0|[1-9][0-9]{0,18})\z"
@@ -67,13 +67,12 @@ def lenient_time(text: Column) -> Column:
 
 
 def _padded_time(text: Column) -> Column:
-    # Fields at fixed positions are several times cheaper to read than a format pattern.
-    month, day, hour, minute, second = (
-        text.substr(start, 2).try_cast("int") for start in (1, 4, 12, 15, 18)
-    )
-    year = text.substr(7, 4).try_cast("int")
-    half_day = F.when(text.substr(21, 1).isin("P", "p"), 12).otherwise(0)
-    return F.try_make_timestamp_ntz(year, month, day, hour % 12 + half_day, minute, second)
+    # Rearranging fixed positions for a cast is several times cheaper than a format pattern.
+    year, month, day = text.substr(7, 4), text.substr(1, 2), text.substr(4, 2)
+    on_the_dial = F.concat(year, F.lit("-"), month, F.lit("-"), day, text.substr(11, 9))
+    afternoon = (text.contains("P") | text.contains("p")).cast("int")
+    twelve = text.contains(" 12:").cast("int")
+    return on_the_dial.try_cast(WALL_CLOCK) + (12 * (afternoon - twelve)).cast("interval hour")
 
 
 def _unpadded_time(text: Column) -> Column:

@@ -17,13 +17,13 @@ from kerbline.operators.numbering import with_position
 from kerbline.operators.shaping import stack
 from kerbline.schema import MODELLED_COLUMNS
 from kerbline.sources.scratch import Scratch
-from kerbline.sources.sizing import shuffle_partitions
+from kerbline.sources.sizing import is_small, shuffle_partitions
 from kerbline.sources.store import BATCH_NO
 
 BATCH_KEYS = 50_000
 
 # A top-k sends k keys from every partition to one task; beyond this many, keys are ranged.
-_TOP_K_KEYS = 10_000_000
+_TOP_K_KEYS = 1_000_000
 
 
 def require_positive(name: str, value: int | None) -> None:
@@ -74,7 +74,7 @@ def next_batch(staging: DataFrame, saved_key: str, batch_keys: int = BATCH_KEYS)
     scratch = Scratch(staging.sparkSession)
     pending = rows_after(staging.select(*MODELLED_COLUMNS), saved_key)
     keys = pending.select("source_key").distinct()
-    if batch_keys * shuffle_partitions(staging.sparkSession) <= _TOP_K_KEYS:
+    if is_small(staging) or batch_keys * shuffle_partitions(staging.sparkSession) <= _TOP_K_KEYS:
         place = F.row_number().over(Window.orderBy("source_key")).cast("long")
         first = keys.orderBy("source_key").limit(batch_keys).withColumn("key_position", place)
     else:

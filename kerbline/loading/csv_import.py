@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 # A larger file is read by many tasks, at the price of one shuffle of its text.
 WHOLE_FILE_BYTES = 256 * 2**20
 
-_REPORT = "file_name string, header_ok boolean, source_rows long, staging_rows long, difference long"
+_REPORT = (
+    "file_name string, header_ok boolean, source_rows long, staging_rows long, difference long"
+)
 
 
 def create_import_tables(store: TableStore, columns: Sequence[str] = STAGING_COLUMNS) -> None:
@@ -65,12 +67,11 @@ def import_exports(
             csv_export.export_name(F.col("url")).alias("file_name"),
             csv_export.is_header(F.col("first_line"), columns).alias("header_ok"),
             (F.col("records") - 1).alias("source_rows"),
-            "empty_records",
+            "fragile_records",
         )
         files = counted.collect()
-        by_block = {
-            file.url for file in files if file.empty_records or lengths[file.url] > whole_file_bytes
-        }
+        by_block = {url for url, length in lengths.items() if length > whole_file_bytes}
+        by_block |= {file.url for file in files if file.fragile_records}
         parsed = []
         if whole := csv_export.exact_paths(sorted(lengths.keys() - by_block)):
             parsed.append(csv_export.read_files(spark.read, whole, columns))

@@ -29,19 +29,23 @@ def stored_matches(
     matches nothing.
     """
     fields = checked_fields()
-    rows = with_parsed(unstored_rows(staging, requests)).select(
+    typed = with_parsed(unstored_rows(staging, requests)).select(
         "request_id",
         has_invalid_point().alias("invalid_point"),
-        F.lit(1).alias("matches"),
         *(fields[name].alias(name) for name in CATEGORY.fields + LOCATION.fields),
     )
-    lookups = (
-        (CATEGORY, categories, member_of(CATEGORY)),
-        (LOCATION, locations, F.when(~F.col("invalid_point"), member_of(LOCATION))),
+    rows = Scratch(staging.sparkSession).save_if_large(
+        typed.select(
+            "request_id",
+            member_of(CATEGORY).alias(CATEGORY.table),
+            F.when(~F.col("invalid_point"), member_of(LOCATION)).alias(LOCATION.table),
+            F.lit(1).alias("matches"),
+        )
     )
-    for dimension, stored, member in lookups:
+    for dimension, stored in ((LOCATION, locations), (CATEGORY, categories)):
+        keyed = rows.withColumnRenamed(dimension.table, "member")
         rows = (
-            lookup(rows.withColumn("member", member), stored_members(stored, dimension), "member")
+            lookup(keyed, stored_members(stored, dimension), "member")
             .withColumn("matches", F.col("matches") * F.coalesce("copies", F.lit(0)))
             .drop("member", "copies")
         )

@@ -12,11 +12,12 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import whole_quotient
+from kerbline.functions.measures import any_of, whole_quotient
 from kerbline.loading.agencies import NAME_CONFLICT, agency_names, agency_roster, with_name_check
 from kerbline.loading.batches import (
     BATCH_KEYS,
@@ -35,6 +36,7 @@ from kerbline.parallel import run_together
 from kerbline.quality.rules import failed_checks, with_parsed
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.sizing import spread
 from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 log = logging.getLogger(__name__)
@@ -44,6 +46,8 @@ PASS_KEYS = 1_000_000_000
 # The most batches in one pass, which bounds the per-batch totals that are fetched from Spark.
 _PASS_BATCHES = 10_000
 
+_REWRITTEN_TABLES = ("agency", "held_agency_name")
+
 BeforeCommit = Callable[[int, int], None]
 
 
@@ -59,13 +63,22 @@ class StrictOutcome:
 
 @dataclass(frozen=True)
 class _Batches:
-    """Screened rows, saved in one folder per pass, of which the first ``count`` batches load."""
+    """Rows with their key's census and batch number, of which the first ``count`` batches load."""
 
     rows: DataFrame
     count: int
     per_pass: int
 
+    def screen(self, scratch: Scratch) -> _Batches:
+        """Convert and check the raw rows once, and save them in a folder per pass."""
+        kept = ("source_key", "copies", "is_stored", BATCH_NO)
+        pass_no = whole_quotient(F.col(BATCH_NO) - 1, self.per_pass).alias("pass_no")
+        rows = screened(self.rows, F.col("copies") > 1, *kept, pass_no)
+        folders = ["pass_no"] if self.count > self.per_pass else []
+        return replace(self, rows=scratch.save(rows, folders))
+
     def passes(self) -> Iterator[DataFrame]:
+        """The screened rows to load, pass by pass."""
         wanted = self.rows.where(F.col(BATCH_NO) <= self.count)
         for pass_no in range(math.ceil(self.count / self.per_pass)):
             yield wanted.where(F.col("pass_no") == pass_no)
@@ -95,24 +108,26 @@ def load_staging(
         saved_key = Progress.from_store(store).last_source_key or None
         pending = rows_after(staging, saved_key)
         # Invalid keys may lie beyond the checkpoint for good, and must be quarantined only once.
-        settled = rows_after(store.read("quarantine"), saved_key)
-        batches = _screen(pending, store, scratch, batch_keys, pass_keys, settled=settled)
+        keys = _census(pending, store, is_settled=rows_after(store.read("quarantine"), saved_key))
+        if batch_keys is None:
+            batches = _as_one_batch(pending, keys, scratch)
+        else:
+            batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys)
+        batches = replace(batches, rows=batches.rows.where(~F.col("is_settled"))).screen(scratch)
+        if batches.rows.isEmpty():
+            return Progress.from_store(store)
 
         # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
         held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
         named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
         roster = scratch.save(agency_roster(named, store.read("agency")))
         batches = replace(batches, rows=with_name_check(batches.rows, roster))
-        parts = run_together(
-            store.spark,
-            {
-                "agency": lambda: write_agencies(store, roster),
-                "held_agency_name": lambda: _write_held_names(store, named, roster),
-                "quarantine": lambda: _write_quarantine(store, pending, batches.rows, scratch),
-            },
-        )
-        quarantined = {"quarantine": parts.pop("quarantine")}
-        return _load(store, batches, scratch, parts, quarantined, before_commit)
+        side_writes = {
+            "agency": partial(write_agencies, store, roster),
+            "held_agency_name": partial(_write_held_names, store, named, roster),
+            "quarantine": partial(_write_quarantine, store, pending, batches.rows, scratch),
+        }
+        return _load(store, batches, scratch, side_writes, before_commit)
 
 
 def load_until_error(
@@ -135,7 +150,9 @@ def load_until_error(
         create_tables(store)
         progress = Progress.from_store(store)
         pending = rows_after(staging, progress.last_source_key)
-        batches = _screen(pending, store, scratch, batch_keys, pass_keys, max_batches=max_batches)
+        keys = _census(pending, store)
+        batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys, max_batches)
+        batches = batches.screen(scratch)
 
         failed_rows, guards = 0, ()
         if breaches := first_breaches(batches.rows, store, scratch):
@@ -146,46 +163,43 @@ def load_until_error(
             log.warning("Batch %d (%d rows) breaks: %s", failed, failed_rows, ", ".join(guards))
         if batches.count:
             passed = batches.rows.where(F.col(BATCH_NO) <= batches.count)
-            agencies = write_agencies(store, agency_roster(passed, store.read("agency")))
-            progress = _load(store, batches, scratch, {"agency": agencies}, {})
+            roster = agency_roster(passed, store.read("agency"))
+            side_writes = {"agency": partial(write_agencies, store, roster)}
+            progress = _load(store, batches, scratch, side_writes)
         return StrictOutcome(progress, batches.count, failed_rows, guards)
 
 
-def _screen(
+def _census(pending: DataFrame, store: TableStore, **more_key_sets: DataFrame) -> DataFrame:
+    saved_key = Progress.from_store(store).last_source_key
+    stored = stored_keys(store.read("service_request"), saved_key)
+    return key_census(pending, is_stored=stored, **more_key_sets)
+
+
+def _as_one_batch(pending: DataFrame, keys: DataFrame, scratch: Scratch) -> _Batches:
+    """Join only the exceptional keys to the rows; they are usually few enough to broadcast."""
+    usual = {"copies": 1, "is_stored": False, "is_settled": False}
+    exceptions = keys.where(any_of(F.col(name) != value for name, value in usual.items()))
+    rows = lookup(spread(pending), scratch.save_if_large(exceptions), "source_key").fillna(usual)
+    return _Batches(rows.withColumn(BATCH_NO, F.lit(1).cast("long")), count=1, per_pass=1)
+
+
+def _in_batches(
     pending: DataFrame,
-    store: TableStore,
+    keys: DataFrame,
     scratch: Scratch,
-    batch_keys: int | None,
+    batch_keys: int,
     pass_keys: int,
-    *,
     max_batches: int | None = None,
-    settled: DataFrame | None = None,
 ) -> _Batches:
-    """Convert and check the pending rows once, except ``settled`` keys, and number the batches."""
-    stored = stored_keys(store.read("service_request"), Progress.from_store(store).last_source_key)
-    is_settled = pending.limit(0) if settled is None else settled
-    keys = key_census(pending, is_stored=stored, is_settled=is_settled)
-    if batch_keys is None:
-        # Without batch numbers only the exceptions are joined, and they are usually few.
-        is_exception = (F.col("copies") > 1) | F.col("is_stored") | F.col("is_settled")
-        rows = (
-            lookup(pending, scratch.save_if_large(keys.where(is_exception)), "source_key")
-            .fillna({"copies": 1, "is_stored": False, "is_settled": False})
-            .withColumn(BATCH_NO, F.lit(1).cast("long"))
-        )
-        count = per_pass = 1
-    else:
-        keys = with_batch_no(keys, batch_keys, scratch)
-        if max_batches is not None:
-            keys = scratch.save_if_large(keys.where(F.col(BATCH_NO) <= max_batches))
-        rows = lookup(pending, keys, "source_key", "inner")
-        count = math.ceil(keys.count() / batch_keys)
-        per_pass = min(max(pass_keys // batch_keys, 1), _PASS_BATCHES)
-
-    kept = ("source_key", "copies", "is_stored", BATCH_NO)
-    pass_no = whole_quotient(F.col(BATCH_NO) - 1, per_pass).alias("pass_no")
-    checked = screened(rows.where(~F.col("is_settled")), F.col("copies") > 1, *kept, pass_no)
-    return _Batches(scratch.save(checked, ["pass_no"] if count > per_pass else []), count, per_pass)
+    """Number the keys in text order, and join the rows to those of the wanted batches."""
+    keys = with_batch_no(keys, batch_keys, scratch)
+    if max_batches is not None:
+        keys = scratch.save_if_large(keys.where(F.col(BATCH_NO) <= max_batches))
+    return _Batches(
+        lookup(spread(pending), keys, "source_key", "inner"),
+        count=math.ceil(keys.count() / batch_keys),
+        per_pass=min(max(pass_keys // batch_keys, 1), _PASS_BATCHES),
+    )
 
 
 def _write_held_names(store: TableStore, named: DataFrame, roster: DataFrame) -> Part:
@@ -205,7 +219,7 @@ def _write_quarantine(
     the screened table need not carry every raw column for the sake of a few rows.
     """
     keys = rows.where(~is_sound()).select("source_key", "copies", BATCH_NO).distinct()
-    raw = lookup(pending, scratch.save_if_large(keys), "source_key", "inner")
+    raw = lookup(pending, scratch.save_if_large(keys), "source_key", "inner").hint("rebalance")
     reasons = F.when(is_sound(), NAME_CONFLICT).otherwise(F.col("reasons")).alias("reasons")
     rejected = (
         with_parsed(raw)
@@ -230,31 +244,42 @@ def _load(
     store: TableStore,
     batches: _Batches,
     scratch: Scratch,
-    replaced: Mapping[str, Part],
-    appended: Mapping[str, Part],
+    side_writes: Mapping[str, Callable[[], Part]],
     before_commit: BeforeCommit | None = None,
 ) -> Progress:
-    """Write each pass, then commit its batches with their share of the parts written before."""
-
-    def through(parts: Mapping[str, Part], batch_no: int) -> dict[str, Part]:
-        last_batch = batch_no if batch_no < batches.count else None
-        return {table: replace(part, last_batch=last_batch) for table, part in parts.items()}
+    """Write each pass, check it and commit its batches in turn.
 
+    ``side_writes`` write a table each for all batches at once, alongside the first pass.
+    """
     progress = Progress.from_store(store)
+    parts: dict[str, Part] = {}
     for rows in batches.passes():
-        totals = _batch_totals(rows)
-        added = dict(appended)
-        if expected := sum(batch.inserted for batch in totals):
-            new = rows.where(is_sound() & ~F.col("is_stored"))
-            added |= write_requests(store, new, expected, scratch)
+        new = rows.where(is_sound() & ~F.col("is_stored"))
+        done = run_together(
+            store.spark,
+            {
+                "requests": partial(write_requests, store, new, scratch),
+                "totals": partial(_batch_totals, rows),
+                **{table: write for table, write in side_writes.items() if table not in parts},
+            },
+        )
+        totals = done.pop("totals")
+        parts |= done.pop("requests") | done
+        store.require_rows(sum(batch.inserted for batch in totals), parts["service_request"])
+
         for batch_no, last_key, processed, inserted in totals:
             if before_commit:
                 before_commit(batch_no, batches.count)
             progress = progress.after(last_key, processed, inserted)
-            store.commit(
-                append=through(added, batch_no),
-                replace=through(replaced, batch_no),
-                state=progress.as_state(),
-            )
+            _commit(store, parts, batch_no if batch_no < batches.count else None, progress)
             log.info("Committed batch %d of %d: %s", batch_no, batches.count, progress)
     return progress
+
+
+def _commit(
+    store: TableStore, parts: Mapping[str, Part], last_batch: int | None, progress: Progress
+) -> None:
+    """Publish the parts up to ``last_batch``, or whole, together with the progress."""
+    appended = {table: replace(part, last_batch=last_batch) for table, part in parts.items()}
+    replaced = {table: appended.pop(table) for table in _REWRITTEN_TABLES if table in appended}
+    store.commit(append=appended, replace=replaced, state=progress.as_state())

@@ -1,4 +1,8 @@
-"""Jobs on single dimensions: merging staged values in, and merging repeated rows away."""
+"""Jobs on single dimensions: merging staged values in, and merging repeated rows away.
+
+A merge starts from ``stored`` only if the target lacks the table. After that it extends the
+target's own, so rows and ids stay the same once they are written.
+"""
 
 from __future__ import annotations
 
@@ -20,11 +24,11 @@ from kerbline.loading.agencies import (
 from kerbline.loading.typed import checked_fields
 from kerbline.operators.dimensions import merge_members, superseded_ids
 from kerbline.operators.joins import lookup
-from kerbline.operators.shaping import stack
+from kerbline.operators.shaping import stack, where_computed
 from kerbline.parallel import run_together
 from kerbline.quality.audits import foreign_key
 from kerbline.quality.rules import has_invalid_point, is_too_long, with_parsed
-from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION
+from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, Dimension
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import TableStore
 
@@ -35,7 +39,8 @@ def upsert_agencies(staging: DataFrame, stored: DataFrame, store: TableStore) ->
     Codes with several names go to ``agency_name_conflict``; a new one among them is not added.
     """
     with store.writing(), Scratch(store.spark) as scratch:
-        roster = scratch.save(agency_roster(staged_agencies(staging), stored))
+        current = _current(store, "agency", stored)
+        roster = scratch.save(agency_roster(staged_agencies(staging), current))
         tables = {
             "agency": admitted_agencies(roster).select("agency_code", "agency_name", "outcome"),
             "agency_name_conflict": name_conflicts(roster),
@@ -47,20 +52,31 @@ def upsert_agencies(staging: DataFrame, stored: DataFrame, store: TableStore) ->
 def merge_categories(staging: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
     """Publish and return the stored categories plus the unseen pairs of problem and detail."""
     pairs = staging.select(*(cleaned(name).alias(name) for name in CATEGORY.fields))
-    pairs = pairs.where(F.isnotnull("problem"))
-    return store.publish(CATEGORY.table, merge_members(pairs, stored, CATEGORY))
+    pairs = pairs.where(F.isnotnull("problem")).distinct()
+    return _merge(pairs, stored, CATEGORY, store)
 
 
 def merge_locations(staging: DataFrame, stored: DataFrame, store: TableStore) -> DataFrame:
     """Publish and return the stored locations plus the unseen ones that are valid and fit."""
     fields = checked_fields()
     is_unfit = any_of([has_invalid_point(), *map(is_too_long, LOCATION.text_fields)])
-    places = (
-        with_parsed(staging)
-        .where(~is_unfit.eqNullSafe(True))
-        .select(*(fields[name].alias(name) for name in LOCATION.fields))
-    )
-    return store.publish(LOCATION.table, merge_members(places, stored, LOCATION))
+    fit = where_computed(with_parsed(staging), ~is_unfit.eqNullSafe(True))
+    places = fit.select(*(fields[name].alias(name) for name in LOCATION.fields))
+    return _merge(places, stored, LOCATION, store)
+
+
+def _merge(
+    rows: DataFrame, stored: DataFrame, dimension: Dimension, store: TableStore
+) -> DataFrame:
+    table = dimension.table
+    with store.writing():
+        merged = merge_members(rows, _current(store, table, stored), dimension)
+        store.commit(replace={table: store.write(table, merged)})
+    return store.read(table)
+
+
+def _current(store: TableStore, table: str, stored: DataFrame) -> DataFrame:
+    return store.read(table).select(stored.columns) if store.has(table) else stored
 
 
 def deduplicate_dimensions(tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from kerbline.errors import ReconciliationError
 from kerbline.loading.agencies import admitted_agencies
 from kerbline.loading.typed import checked_fields
 from kerbline.operators.dimensions import resolve_members, with_member_id
@@ -20,7 +19,7 @@ from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 
 def screened(raw: DataFrame, is_repeated: Column, *kept: Column | str) -> DataFrame:
-    """The typed fields of raw rows, their failed checks as ``reasons``, and the ``kept`` columns."""
+    """The typed fields of raw rows, their failed checks as ``reasons``, and ``kept`` columns."""
     fields = (value.alias(name) for name, value in checked_fields().items())
     return with_parsed(raw).select(*fields, failed_checks(is_repeated).alias("reasons"), *kept)
 
@@ -47,14 +46,11 @@ def write_agencies(store: TableStore, roster: DataFrame) -> Part:
     return store.write("agency", conformed(admitted_agencies(roster), "agency"))
 
 
-def write_requests(
-    store: TableStore, rows: DataFrame, expected: int, scratch: Scratch
-) -> dict[str, Part]:
+def write_requests(store: TableStore, rows: DataFrame, scratch: Scratch) -> dict[str, Part]:
     """Write typed, unstored ``rows`` as requests, and their unseen categories and locations.
 
     Ids are saved before anything uses them, so a retried task cannot hand out other ones. A new
-    dimension row belongs to the first batch that needs it. Returns the uncommitted parts by
-    table, after checking that the ``expected`` number of requests was written.
+    dimension row belongs to the first batch that needs it. Returns the uncommitted parts by table.
     """
 
     def resolve(dimension: Dimension) -> DataFrame:
@@ -66,9 +62,4 @@ def write_requests(
     for dimension in DIMENSIONS:
         requests = with_member_id(requests, members[dimension], dimension)
     added["service_request"] = requests
-
-    parts = store.write_all({table: conformed(new, table) for table, new in added.items()})
-    written = store.read_parts(parts["service_request"]).count()
-    if written != expected:
-        raise ReconciliationError(f"Expected {expected} new requests, but {written} were written")
-    return parts
+    return store.write_all({table: conformed(new, table) for table, new in added.items()})

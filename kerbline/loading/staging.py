@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import month_of
 from kerbline.functions.parsing import source_key, valid_id
 from kerbline.functions.text import label
 from kerbline.operators.joins import lookup, narrowed
 from kerbline.operators.quantiles import exact_percentiles
+from kerbline.operators.shaping import where_computed
 from kerbline.quality.rules import with_parsed
 from kerbline.quality.validation import with_reasons
 from kerbline.schema import STAGING_COLUMNS
-from kerbline.sources.csv_export import parse_records
+from kerbline.sources.csv_export import field_count, first_field
 from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import TableStore
 
@@ -28,9 +28,10 @@ def absent_rows(offered: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def unstaged_records(records: DataFrame, staging: DataFrame) -> DataFrame:
-    """The well-formed export records whose key staging lacks: ``record_id`` and the raw fields."""
-    parsed = parse_records(records).where(F.isnull("raw_record"))
-    return absent_rows(parsed.select("record_id", *STAGING_COLUMNS), staging)
+    """The well-formed export records whose key staging lacks, with it as ``unique_key``."""
+    text = F.col("record_text")
+    keyed = records.where(F.col("record_no") != 0).withColumn("unique_key", first_field(text))
+    return where_computed(absent_rows(keyed, staging), field_count(text) == len(STAGING_COLUMNS))
 
 
 def backfill(store: TableStore, repair: DataFrame) -> DataFrame:
@@ -47,10 +48,8 @@ def backfill(store: TableStore, repair: DataFrame) -> DataFrame:
         part = store.write("staging_request", absent)
         appended = store.read_parts(part).select(*STAGING_COLUMNS)
         if added := appended.count():
-            expected = staging.count() + added
+            store.require_rows(staging.count() + added, *store.parts("staging_request"), part)
             store.commit(append={"staging_request": part})
-            if (found := store.read("staging_request").count()) != expected:
-                raise ReconciliationError(f"Staging has {found} rows after repair, not {expected}")
         return appended
 
 
@@ -64,9 +63,7 @@ def split_staging(staging: DataFrame, store: TableStore) -> None:
             accepted_columns=staging.columns,
             rejected_columns=[*staging.columns, "reasons"],
         )
-        written, expected = store.read_parts(passed, failed).count(), staging.count()
-        if written != expected:
-            raise ReconciliationError(f"{expected} staged rows were split into {written}")
+        store.require_rows(staging.count(), passed, failed)
         store.commit(replace={"checked_staging": passed, "staging_quarantine": failed})
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import any_of
 from kerbline.functions.parsing import lenient_coordinate, lenient_id, lenient_time, source_key
-from kerbline.functions.text import cleaned, fold, is_blank
-from kerbline.quality.rules import PARSED
+from kerbline.functions.text import cleaned, fold, is_blank, label
+from kerbline.operators.shaping import where_computed
+from kerbline.quality.rules import PARSED, with_parsed
 from kerbline.schema import LOCATION, REQUIRED_COLUMNS, STANDARD_AGENCY_NAMES
 
 
@@ -41,6 +42,17 @@ def checked_fields() -> dict[str, Column]:
     }
 
 
+def dated_requests(raw: DataFrame) -> DataFrame:
+    """The creation day, folded agency code and id of each raw row that has all three."""
+    columns = {
+        "request_date": F.to_date("created_at"),
+        "agency_code": label("agency"),
+        "request_id": F.col("request_id"),
+    }
+    rows = with_parsed(raw).select(*(value.alias(name) for name, value in columns.items()))
+    return where_computed(rows, ~any_of(map(F.isnull, columns)))
+
+
 def typed_requests(staging: DataFrame) -> DataFrame:
     """Every staged row converted as far as it can be, without judging forms, ranges or lengths.
 

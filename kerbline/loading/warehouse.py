@@ -80,4 +80,4 @@ def continued_target(spark: SparkSession, data_dir: str, target: str | None = No
 
 def relational_tables(store: TableStore) -> dict[str, DataFrame]:
     """The four committed tables, by name."""
-    return {table: store.read(table) for table in RELATIONAL_TABLES}
+    return {table: store.read(table).select(SCHEMAS[table].names) for table in RELATIONAL_TABLES}

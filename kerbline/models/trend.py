@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import month_number
-from kerbline.functions.text import label
-from kerbline.quality.rules import with_parsed
+from kerbline.loading.typed import dated_requests
 from kerbline.sources.scratch import Scratch
 
 
@@ -19,11 +18,9 @@ def volume_trends(staging: DataFrame) -> DataFrame:
     """
     month, volume = F.col("month"), F.col("volume")
     sums = Scratch(staging.sparkSession).save(
-        with_parsed(staging)
-        .groupBy(label("agency").alias("agency_code"), month_number("created_at").alias("month"))
+        dated_requests(staging)
+        .groupBy("agency_code", month_number("request_date").alias("month"))
         .agg(F.count_distinct("request_id").alias("volume"))
-        .where(volume > 0)
-        .dropna()
         .groupBy("agency_code")
         .agg(
             F.sum(volume).alias("total_requests"),

@@ -30,7 +30,7 @@ def stored_members(stored: DataFrame, dimension: Dimension) -> DataFrame:
 def resolve_members(
     rows: DataFrame, stored: DataFrame, dimension: Dimension, *earliest: str
 ) -> DataFrame:
-    """One row per member among ``rows``, with its id, its smallest spelling and ``is_new``.
+    """Per member among ``rows``: its id, its smallest spelling, its ``uses`` and ``is_new``.
 
     A stored member gets its lowest stored id, any other a new id above all stored ones. Columns
     named in ``earliest`` are carried along as their minimum per member.
@@ -44,17 +44,22 @@ def resolve_members(
     return (
         wanted.unionByName(known, allowMissingColumns=True)
         .groupBy("member")
-        .agg(*(F.min(column).alias(column) for column in (key, "spelling", *earliest)))
-        .where(F.col("spelling").isNotNull())
+        .agg(
+            F.count("spelling").alias("uses"),
+            *(F.min(column).alias(column) for column in (key, "spelling", *earliest)),
+        )
+        .where(F.col("uses") > 0)
         .withColumn("is_new", F.col(key).isNull())
-        .select("member", F.coalesce(key, new_id).alias(key), "spelling.*", *earliest, "is_new")
+        .withColumn(key, F.coalesce(key, new_id))
+        .select("member", key, "spelling.*", *earliest, "uses", "is_new")
     )
 
 
 def with_member_id(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replace the natural-key fields of ``rows`` with their member's id, or null without one."""
+    """Replace the natural-key fields of ``rows`` with the id from their resolved ``members``."""
     keyed = rows.withColumn("member", member_of(dimension)).drop(*dimension.fields)
-    return lookup(keyed, members.select("member", dimension.id_column), "member").drop("member")
+    ids = members.select("member", dimension.id_column, "uses")
+    return lookup(keyed, ids, "member", key_rows="uses").drop("member", "uses")
 
 
 def merge_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:

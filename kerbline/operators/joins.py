@@ -5,34 +5,45 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.sources.literal import literal_table
-from kerbline.sources.sizing import is_small, shuffle_partitions
+from kerbline.sources.sizing import is_broadcast_by_spark, is_small, shuffle_partitions
 
 _SAMPLED_SHARE = 0.01
 _PIECES_PER_PARTITION = 4
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most a few rows per key.
 
     The result is that of ``rows.join(table, on, how)``, for ``inner``, ``left``, ``left_semi``
     and ``left_anti``; key columns must have the same types on both sides. A table that passes
     the size check is broadcast. Otherwise the hot keys of ``rows`` are salted, so that no task
-    receives one of them whole.
+    receives one of them whole. They are found in a sample, unless ``key_rows`` names a column
+    of ``table`` that already counts the rows of every repeated key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    pieces = {} if is_small(rows) else _hot_keys(rows, keys)
-    if not pieces:
+    if is_small(rows) or is_broadcast_by_spark(table):
         return rows.join(narrowed(table, rows, keys), keys, how)
+    if key_rows:
+        pieces = _hot_keys(table, keys, F.col(key_rows))
+    else:
+        # The sample only steers the partitioning; the join itself reads every row.
+        pieces = _hot_keys(rows.where(F.rand(0) < _SAMPLED_SHARE), keys, F.lit(1))
+    if not pieces:
+        return rows.join(table, keys, how)
 
     hot = literal_table(rows.sparkSession, pieces.items(), "_hash long, _pieces int")
 
@@ -58,23 +69,21 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column) -> dict[int, int]:
     """For the hash of each key too big for one piece of the shuffle, how many pieces it needs.
 
-    The sample only steers the partitioning; the join itself reads every row. The answer has
-    fewer entries than there are pieces, however large the input is.
+    The answer has fewer entries than there are pieces, however large the input is.
     """
     pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLED_SHARE, seed=0)
+    sizes = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"), weight.alias("weight"))
         .rollup("key_hash")
-        .count()
+        .agg(F.sum("weight").alias("size"))
     )
-    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
-    sampled = largest.pop(None, 0)
+    largest = dict(sizes.orderBy(F.desc("size")).take(pieces + 1))
+    overall = largest.pop(None, 0)
     return {
-        key_hash: math.ceil(count * pieces / sampled)
-        for key_hash, count in largest.items()
-        if count * pieces > sampled
+        key_hash: math.ceil(size * pieces / overall)
+        for key_hash, size in largest.items()
+        if size * pieces > overall
     }

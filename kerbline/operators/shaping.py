@@ -1,4 +1,4 @@
-"""Reshaping helpers for reports."""
+"""Small helpers that reshape, stack and filter tables."""
 
 from __future__ import annotations
 
@@ -23,3 +23,12 @@ def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | in
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with null where one lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that were costly to compute.
+
+    Spark pushes a filter below the step that computes them, and so computes them twice. It
+    leaves a generator of one row or none where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")

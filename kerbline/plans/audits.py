@@ -47,7 +47,7 @@ def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_below_checkpoint(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Unstored requests that the loader has passed; their rows are written as ``staging_missed``."""
+    """Unstored requests that the loader has passed; their rows go to ``staging_missed``."""
     tables = read_tables(spark, data_dir, "staging_request", "service_request")
     missed = coverage.missed_rows(*tables, Progress.from_folder(spark, data_dir).last_source_key)
     written = open_target(spark, target).publish("staging_missed", missed)

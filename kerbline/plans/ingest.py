@@ -10,7 +10,7 @@ from kerbline.loading import staging
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
 from kerbline.schema import STAGING_COLUMNS
-from kerbline.sources.csv_export import wrong_width
+from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
 from kerbline.sources.scratch import Scratch, new_folder
 from kerbline.sources.store import open_target
@@ -51,7 +51,8 @@ def export_keys_missing_from_staging(
     """The exported keys that staging lacks; their records are written as ``staging_repair``."""
     tables = read_tables(spark, data_dir, "export_record", "staging_request")
     missing = Scratch(spark).save(staging.unstaged_records(*tables))
-    open_target(spark, target).publish("staging_repair", missing.select(*STAGING_COLUMNS))
+    repair = parse_records(missing.drop("unique_key")).select(*STAGING_COLUMNS)
+    open_target(spark, target).publish("staging_repair", repair)
     return missing.groupBy(source_key().alias("source_key")).agg(
         F.count("*").alias("source_records"), F.min("record_id").alias("first_record_id")
     )

@@ -23,4 +23,5 @@ UNION ALL
 SELECT 'foreign_key', 'agency', count(parsed.agency)
 FROM parsed
 ANTI JOIN agency AS stored
-    ON upper(strip_accents(rtrim(agency_code, ' '))) = upper(strip_accents(trim(parsed.agency, ' ')))
+    ON upper(strip_accents(rtrim(agency_code, ' ')))
+        = upper(strip_accents(trim(parsed.agency, ' ')))

@@ -2,16 +2,17 @@ $staged,
 -- Each staged row of an unstored request with the ids of all stored rows that it matches.
 stored_categories AS (
     SELECT
-        [upper(strip_accents(rtrim(problem, ' '))), upper(strip_accents(rtrim(problem_detail, ' ')))]
-            AS texts,
+        [upper(strip_accents(rtrim(x, ' '))) FOR x IN [problem, problem_detail]] AS texts,
         list(category_id) AS category_ids
     FROM problem_category
     GROUP BY ALL
 ),
 stored_locations AS (
     SELECT
-        [upper(strip_accents(rtrim(x, ' '))) FOR x IN [incident_address, city, borough, incident_zip]]
-            AS texts,
+        [
+            upper(strip_accents(rtrim(x, ' ')))
+            FOR x IN [incident_address, city, borough, incident_zip]
+        ] AS texts,
         latitude,
         longitude,
         list(location_id) AS location_ids
@@ -23,7 +24,8 @@ matched AS (
     FROM (
         SELECT
             *,
-            [nullif(upper(strip_accents(trim(x, ' '))), '') FOR x IN [problem, problem_detail]] AS category,
+            [nullif(upper(strip_accents(trim(x, ' '))), '') FOR x IN [problem, problem_detail]]
+                AS category,
             [
                 nullif(upper(strip_accents(trim(x, ' '))), '')
                 FOR x IN [incident_address, city, borough, incident_zip]

@@ -9,7 +9,7 @@ from kerbline.functions.measures import any_of, month_of
 from kerbline.functions.parsing import source_key, valid_id, valid_time
 from kerbline.functions.text import cleaned, is_blank, label
 from kerbline.operators.joins import lookup
-from kerbline.operators.shaping import stack
+from kerbline.operators.shaping import stack, where_computed
 from kerbline.quality.rules import with_parsed
 
 
@@ -75,7 +75,8 @@ def drifted_requests(staging: DataFrame, requests: DataFrame) -> DataFrame:
         "channel_changed": differs("submission_channel", "channel_type"),
         "closed_changed": is_readable & ~closing.eqNullSafe(F.col("closed_date")),
     }
-    return (
+    # Both sides grow with the data, however narrow their columns make them look to the planner.
+    compared = (
         requests.join(staged.hint("shuffle_merge"), "request_id")
         .withColumn("staged_closed_date", valid_time(F.trim("staged.closed_date")))
         .select(
@@ -86,5 +87,5 @@ def drifted_requests(staging: DataFrame, requests: DataFrame) -> DataFrame:
             F.col("closed_date").alias("stored_closed_date"),
             closing,
         )
-        .where(any_of(map(F.col, changes)))
     )
+    return where_computed(compared, any_of(map(F.col, changes)))

@@ -28,6 +28,7 @@ from kerbline.schema import (
     REQUIRED_COLUMNS,
 )
 from kerbline.sources.scratch import Scratch
+from kerbline.sources.sizing import spread
 
 
 def duplicate_keys(staging: DataFrame) -> DataFrame:
@@ -208,6 +209,6 @@ def with_reasons(staging: DataFrame) -> DataFrame:
     repeated = Scratch(staging.sparkSession).save_if_large(
         duplicate_keys(staging).toDF("_key", "_copies")
     )
-    counted = lookup(staging.withColumn("_key", source_key()), repeated, "_key")
+    counted = lookup(spread(staging).withColumn("_key", source_key()), repeated, "_key")
     reasons = failed_checks(F.col("_copies").isNotNull())
     return with_parsed(counted).select(*staging.columns, reasons.alias("reasons"))

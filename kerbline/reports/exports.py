@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import minutes_to_close, total
 from kerbline.functions.text import fold, label
 from kerbline.operators.joins import lookup
@@ -82,8 +81,6 @@ def export_flat_requests(tables: Mapping[str, DataFrame], store: TableStore) ->
     )
     with store.writing():
         part = store.write("flat_request", flat, partition_by=["request_year"])
-        written, expected = store.read_parts(part).count(), tables["service_request"].count()
-        if written != expected:
-            raise ReconciliationError(f"The export has {written} rows for {expected} requests")
+        store.require_rows(tables["service_request"].count(), part)
         store.commit(replace={"flat_request": part})
     return store.read("flat_request")

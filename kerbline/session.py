@@ -6,18 +6,27 @@ time zone, on ANSI mode or on anything set here.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+WRITE_SETTINGS = {
+    # The JVM does not compile longer methods, and the checks of a whole raw row can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Write to a few folders side by side instead of sorting the rows apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write accepted and rejected rows side by side instead of sorting them apart.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A load repeats more generated classes per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,3 +40,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -32,7 +32,11 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def count_records(lines: DataFrame) -> DataFrame:
-    """Per file ``url``: its ``first_line``, its ``records`` with the header, and the empty ones."""
+    """Per file ``url``: its ``first_line``, its ``records`` with the header, and the fragile ones.
+
+    A fragile record is empty or ends in a carriage return. Spark's CSV reader skips the former
+    and does not always report the text of the latter exactly.
+    """
     unclosed_last_record = F.sum("flips") % 2
     return (
         _blocks(lines)
@@ -40,7 +44,7 @@ def count_records(lines: DataFrame) -> DataFrame:
         .agg(
             F.min_by("first_line", "block_start").alias("first_line"),
             (F.sum("records") + unclosed_last_record).alias("records"),
-            F.sum("empty_records").alias("empty_records"),
+            F.sum("fragile_records").alias("fragile_records"),
         )
     )
 
@@ -53,7 +57,8 @@ def join_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
         _blocks(lines).select(*_BLOCK, "starts_inside", records_before.alias("records_before"))
     )
 
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = F.col("ends_record")
     numbered = (
         lookup(lines, blocks, _BLOCK, "inner")
@@ -80,35 +85,32 @@ def join_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and the records and empty ones that end in it.
+    """Per block: whether it starts inside quotes, and the records that end in it.
 
     Each block counts its *flipped* lines, those that end in the opposite state to the one it
     started in. They end records if it started inside quotes, and all other lines do if not.
     """
-    is_empty = F.col("line") == ""
-    mark = F.when((F.col("flips") == 1) | is_empty, F.struct("line_id", "flips"))
+    fragile = ((F.col("line") == "") | F.col("line").endswith("\r")).cast("int")
+    notable = F.struct("line_id", "flips", fragile.alias("fragile"))
     summaries = lines.groupBy(*_BLOCK).agg(
         F.count("*").alias("lines"),
-        F.count_if(is_empty).alias("empty_lines"),
+        F.sum(fragile).alias("fragile_lines"),
         F.sum("flips").alias("flips"),
         (F.max("line_id") + 1).alias("end_id"),
         F.min_by("line", "line_id").alias("first_line"),
-        F.sort_array(F.collect_list(mark)).alias("marks"),
+        F.sort_array(F.collect_list(F.when(F.col("flips") + fragile > 0, notable))).alias("marks"),
     )
 
-    def tally(state: Column, lines: Column, empty_lines: Column) -> Column:
+    def tally(state: Column, lines: Column, fragile_lines: Column) -> Column:
         return F.struct(
-            state.alias("state"), lines.alias("lines"), empty_lines.alias("empty_lines")
+            state.alias("state"), lines.alias("lines"), fragile_lines.alias("fragile_lines")
         )
 
     def step(seen: Column, mark: Column) -> Column:
         # A flip turns over every line from itself to the end of the block.
         turned = mark.flips * (1 - 2 * seen.state) * (F.col("end_id") - mark.line_id)
-        return tally(
-            (seen.state + mark.flips) % 2,
-            seen.lines + turned,
-            seen.empty_lines + (1 - mark.flips) * seen.state,
-        )
+        state = (seen.state + mark.flips) % 2
+        return tally(state, seen.lines + turned, seen.fragile_lines + mark.fragile * state)
 
     def ending(kind: str) -> Column:
         flipped = F.col("flipped")[kind]
@@ -120,5 +122,5 @@ def _blocks(lines: DataFrame) -> DataFrame:
         summaries.withColumn("flipped", F.aggregate("marks", tally(zero, zero, zero), step))
         .drop("marks")
         .withColumn("starts_inside", (flips_so_far - F.col("flips")) % 2)
-        .withColumns({"records": ending("lines"), "empty_records": ending("empty_lines")})
+        .withColumns({"records": ending("lines"), "fragile_records": ending("fragile_lines")})
     )

@@ -70,7 +70,7 @@ def read_files(
 ) -> DataFrame:
     """Parse files with Spark's CSV reader, one task to a file.
 
-    That reader skips empty lines, and drops carriage returns at the ends of a ``raw_record``.
+    That reader skips empty lines, and may drop the final carriage return of a ``raw_record``.
     """
     rows = (
         reader.schema(StructType(text_fields([*columns, "raw_record"])))
@@ -87,6 +87,12 @@ def field_count(record: Column | str) -> Column:
     return F.length(F.regexp_replace(record, '"[^"]*"?|[^,"]+', "")) + 1
 
 
+def first_field(record: Column) -> Column:
+    """The value of a record's first field, at a fraction of the cost of parsing them all."""
+    quoted = F.replace(F.regexp_extract(record, '^"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"'))
+    return F.when(record.startswith('"'), quoted).otherwise(F.substring_index(record, ",", 1))
+
+
 def parse_records(records: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
     """Parse the ``record_text`` of all but the header records, keeping the other columns."""
     text = F.col("record_text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +64,14 @@ class SharedPath:
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"Could not move {self} to {destination}")
 
+
+class OwnPath(SharedPath):
+    """A path under ``parent`` with a newly drawn name; the only kind that can be removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent}/{self.name}")
+
     def discard(self) -> None:
-        """Remove a uniquely named file or folder that the caller made in this run."""
+        """Remove whatever has been written to the path."""
         self._fs.delete(self._path, True)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from kerbline.errors import TargetBusyError
-from kerbline.sources.files import SharedPath
+from kerbline.sources.files import OwnPath, SharedPath
 
 LEASE_SECONDS = 120
 
@@ -21,8 +20,7 @@ def writer_lease(folder: SharedPath, seconds: float = LEASE_SECONDS) -> Iterator
     least one backs off. The claim is renewed while the writer lives. That of a killed writer
     lapses after ``seconds``, and nobody has to remove it.
     """
-    name = uuid.uuid4().hex
-    claim = folder / name
+    claim = OwnPath(folder, "claim")
     released = threading.Event()
 
     def renew() -> None:
@@ -34,7 +32,7 @@ def writer_lease(folder: SharedPath, seconds: float = LEASE_SECONDS) -> Iterator
     renewer.start()
     try:
         claims = folder.modification_times()
-        now = claims.pop(name)
+        now = claims.pop(claim.name)
         if any(now - renewed < seconds for renewed in claims.values()):
             raise TargetBusyError(f"Another writer holds the lease in {folder}")
         yield

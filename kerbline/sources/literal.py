@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A DataFrame of a few rows. Going through Arrow keeps its size known and Python out of tasks."""
+    """A DataFrame of a few rows. Arrow keeps its size known and Python out of the tasks."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.errors import KerblineError
-from kerbline.sources.files import SharedPath
+from kerbline.sources.files import OwnPath, SharedPath
 from kerbline.sources.sizing import is_small
 
 
@@ -32,7 +32,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared root that nothing has used before."""
-    return f"{shared_root(spark)}/kerbline/{purpose}-{uuid.uuid4().hex}"
+    return str(_own_folder(spark, purpose))
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnPath:
+    return OwnPath(SharedPath(spark, f"{shared_root(spark)}/kerbline"), purpose)
 
 
 class Scratch:
@@ -44,13 +48,13 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = _own_folder(spark, "scratch")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        SharedPath(self._spark, self._folder).discard()
+        self._folder.discard()
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""

@@ -1,9 +1,12 @@
-"""Size checks that decide whether data may be broadcast. None of them runs a Spark job."""
+"""Decisions that depend on how large an input is. None of them runs a Spark job."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_TINY_BYTES = 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files and local tables that ``rows`` is computed from.
@@ -16,11 +19,31 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything behind ``rows`` fits ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def is_broadcast_by_spark(rows: DataFrame) -> bool:
+    """Whether ``rows`` fits that threshold by Spark's estimate, which allows for unread columns."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores ahead of heavy work on each row.
+
+    A file of up to one split is often a single row group, which only one task can read. Larger
+    input is parallel by itself, and for tiny input the shuffle would cost more than it saves.
+    """
+    if _TINY_BYTES < input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes():
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _settings(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jsparkSession.sessionState().conf()

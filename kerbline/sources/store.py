@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kerbline.errors import KerblineError, TargetBusyError
+from kerbline.errors import KerblineError, ReconciliationError, TargetBusyError
 from kerbline.parallel import run_together
 from kerbline.schema import NUMBER
-from kerbline.sources.files import SharedPath
+from kerbline.session import WRITE_SETTINGS, with_defaults
+from kerbline.sources.files import OwnPath, SharedPath
 from kerbline.sources.lease import writer_lease
 from kerbline.sources.literal import literal_table
 from kerbline.sources.scratch import new_folder
@@ -74,7 +75,7 @@ class TableStore:
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Be the target's only writer, or raise :class:`TargetBusyError` without waiting."""
-        with writer_lease(self.folder / "_writers"):
+        with writer_lease(self.folder / "_writers"), with_defaults(self.spark, WRITE_SETTINGS):
             self.refresh()
             yield
 
@@ -148,6 +149,12 @@ class TableStore:
 
         return side("accepted", accepted_columns), side("rejected", rejected_columns)
 
+    def require_rows(self, expected: int, *parts: Part) -> None:
+        """Raise :class:`ReconciliationError` unless the written parts hold so many rows."""
+        found = self.read_parts(*parts).count()
+        if found != expected:
+            raise ReconciliationError(f"Expected {expected} rows, found {found}: {parts[0].path}")
+
     def commit(
         self,
         *,
@@ -176,7 +183,7 @@ class TableStore:
                 listed["last_batch"] = part.last_batch
         commit["state"].update(state or {})
 
-        draft = self.folder / f"_commits/draft-{uuid.uuid4().hex}"
+        draft = OwnPath(self.folder / "_commits", "draft")
         draft.write_text(json.dumps(commit))
         try:
             draft.move_to(self._commit_file(version))

@@ -1,7 +1,7 @@
 """Tables kept current from the feed of raw rows.
 
-Rows may come months late, so none of these has a watermark. Each aggregate gives the same result
-for any order and batching of its rows, and also works on a batch DataFrame.
+Rows may come months late, so none of these has a watermark. Each table comes out the same
+for any order and batching of the rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import source_key
-from kerbline.functions.text import cleaned, label
+from kerbline.functions.text import cleaned
+from kerbline.loading.typed import dated_requests
+from kerbline.operators.shaping import where_computed
 from kerbline.quality.rules import has_invalid_point, is_invalid, lacks_required, with_parsed
 from kerbline.streaming.sinks import LiveTable
 
@@ -50,22 +52,19 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(feed: DataFrame) -> DataFrame:
-    """The distinct requests per creation day and agency.
+def first_sightings(feed: DataFrame) -> DataFrame:
+    """A count of 1 for each request that is new under its creation day and agency.
 
-    State is kept per request, so a busy agency's day is spread over all partitions.
+    A request is new if the first and the last batch that held it are the same. Unlike
+    ``dropDuplicates``, the aggregate collapses a flood of copies before the shuffle.
     """
     return (
-        with_parsed(feed)
-        .select(
-            F.to_date("created_at").alias("request_date"),
-            label("agency").alias("agency_code"),
-            "request_id",
-        )
-        .dropna()
-        .dropDuplicates()
-        .groupBy("request_date", "agency_code")
-        .agg(F.count("*").alias("total_requests"))
+        dated_requests(feed)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_date", "agency_code", "request_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("request_date", "agency_code", F.lit(1).cast("long").alias("total_requests"))
     )
 
 
@@ -79,8 +78,7 @@ def latest_status(feed: DataFrame) -> DataFrame:
     )
     shown = ("status", "closed_date", "arrived_at", "arrival_id")
     return (
-        with_parsed(feed)
-        .where(F.isnotnull("request_id") & ~is_invalid("closed_date"))
+        where_computed(with_parsed(feed), F.isnotnull("request_id") & ~is_invalid("closed_date"))
         .groupBy("request_id")
         .agg(F.max(version).alias("latest"))
         .select("request_id", *(f"latest.{column}" for column in shown))
@@ -89,6 +87,6 @@ def latest_status(feed: DataFrame) -> DataFrame:
 
 DAILY_FAULTS = LiveTable("daily_faults", ["arrival_date"], daily_faults)
 REPEATED_KEYS = LiveTable("repeated_keys", ["request_id_check"], repeated_keys)
-DAILY_VOLUME = LiveTable("daily_volume", ["request_date", "agency_code"], daily_volume)
+DAILY_VOLUME = LiveTable("daily_volume", ["request_date", "agency_code"], first_sightings, F.sum)
 LATEST_STATUS = LiveTable("latest_status", ["request_id"], latest_status)
 LIVE_TABLES = (DAILY_FAULTS, REPEATED_KEYS, DAILY_VOLUME, LATEST_STATUS)

@@ -65,9 +65,11 @@ def _write_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> Chang
         written = run_together(
             store.spark,
             {
-                "requests": lambda: write_requests(store, new, new.count(), scratch),
+                "requests": lambda: write_requests(store, new, scratch),
+                "expected": new.count,
                 "logs": lambda: store.write_all(logs),
                 "agency": lambda: write_agencies(store, roster),
             },
         )
+    store.require_rows(written["expected"], written["requests"]["service_request"])
     return Changes(written["requests"] | written["logs"], {"agency": written["agency"]})

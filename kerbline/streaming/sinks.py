@@ -6,14 +6,14 @@ target. A batch that Spark replays after a crash is recognized by its number and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.session import with_defaults
 from kerbline.sources.store import Part, TableStore
 
 # State that never expires must not live on the executors' heap.
@@ -56,7 +56,7 @@ def start_sink(
             store.commit(append=changes.append, replace=changes.replace, state={position: batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+    with with_defaults(stream.sparkSession, _STATE_SETTINGS):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.folder}/_streams/{name}")
@@ -66,61 +66,55 @@ def start_sink(
         )
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query takes its copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _newest(column: str) -> Column:
+    return F.max_by(column, "revision")
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table with one row per key, kept current by a streaming aggregation.
+    """A table with one row per key, kept current from the ``updates`` of a stream.
 
-    A micro-batch appends only the rows that changed, and readers take each key's newest. After
-    ``max_parts`` batches the versions are folded into one folder again.
+    A micro-batch appends only the keys that it changes. Readers ``combine`` a key's values from
+    all batches, by default by taking the newest. After ``max_parts`` batches they are folded
+    into one folder again.
     """
 
     name: str
     keys: Sequence[str]
-    aggregate: Callable[[DataFrame], DataFrame]
+    updates: Callable[[DataFrame], DataFrame]
+    combine: Callable[[str], Column] = _newest
     max_parts: int = 32
 
     def start(
         self, stream: DataFrame, store: TableStore, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume keeping the table current from ``stream``."""
-        updates = self.aggregate(stream)
+        updates = self.updates(stream)
         with store.writing():
             if not store.has(self.name):
-                store.commit(create={self.name: self._versioned(updates, 0).schema})
+                store.commit(create={self.name: self._revised(updates, 0).schema})
 
         def upsert(rows: DataFrame, batch_id: int) -> Changes:
-            changed = store.write(self.name, self._versioned(rows, batch_id))
+            changed = store.write(self.name, self._combined(self._revised(rows, batch_id)))
             if len(store.parts(self.name)) < self.max_parts:
                 return Changes(append={self.name: changed})
             versions = store.read(self.name).unionByName(store.read_parts(changed))
-            return Changes(replace={self.name: store.write(self.name, self._newest(versions))})
+            return Changes(replace={self.name: store.write(self.name, self._combined(versions))})
 
         return start_sink(updates, store, self.name, upsert, interval)
 
     def read(self, store: TableStore) -> DataFrame:
         """The table's current rows."""
-        return self._newest(store.read(self.name)).drop("revision")
+        return self._combined(store.read(self.name)).drop("revision")
 
     @staticmethod
-    def _versioned(rows: DataFrame, batch_id: int) -> DataFrame:
+    def _revised(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("revision", F.lit(batch_id).cast("long"))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [column for column in versions.columns if column not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(
-            *(F.max_by(column, "revision").alias(column) for column in values)
+    def _combined(self, versions: DataFrame) -> DataFrame:
+        values = [column for column in versions.columns if column not in (*self.keys, "revision")]
+        combined = versions.groupBy(*self.keys).agg(
+            *(self.combine(column).alias(column) for column in values),
+            F.max("revision").alias("revision"),
         )
-        return newest.select(versions.columns)
+        return combined.select(versions.columns)

@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from kerbline.schema import CATEGORY, CHARACTER_LIMITS, DIMENSIONS, LOCATION, Dimension
 
@@ -132,7 +133,7 @@ def streamed_rows(tables: dict) -> list[dict]:
     """The converted feed rows that become requests."""
     names = stored_names(tables["agency"])
     seen = {row["request_id"] for row in tables["service_request"]}
-    in_order = sorted(tables["request_feed"], key=lambda row: (row["arrived_at"], row["arrival_id"]))
+    in_order = sorted(tables["request_feed"], key=itemgetter("arrived_at", "arrival_id"))
     inserted = []
     for row in map(convert, in_order):
         code, name = fold(row["agency_code"]), fold(row["agency_name"])

@@ -106,7 +106,7 @@ def csv_record(values: Iterable[str | None], quote_all: bool = False) -> str:
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame in the layout of the named table; columns that a row lacks are null."""
     schema = SCHEMAS[name]
-    return literal_table(spark, ([row.get(column) for column in schema.names] for row in rows), schema)
+    return literal_table(spark, ([*map(row.get, schema.names)] for row in rows), schema)
 
 
 def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:

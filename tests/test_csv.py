@@ -50,11 +50,6 @@ def write_file(path, *records, end="\n"):
     path.write_bytes(("\n".join(records) + end).encode())
 
 
-def as_spark_reports(texts):
-    """Spark's whole-file reader hands over a rejected record without outer carriage returns."""
-    return [text.strip("\r") for text in texts]
-
-
 def assert_round_trip(store, fields, texts):
     assert Counter(tuples(store.read("staging_request"), *COLUMNS)) == Counter(
         record for record in fields if len(record) == 3
@@ -66,12 +61,21 @@ def assert_round_trip(store, fields, texts):
     )
 
 
+def test_whole_files_round_trip(inbox, store, monkeypatch):
+    monkeypatch.delattr(csv_blocks, "join_records")
+    records = zip(*random_records(1, 6000))
+    fields, texts = zip(*(record for record in records if not record[1].endswith("\r")))
+    write_file(inbox / "a.csv", HEADER, *texts)
+    import_exports(str(inbox), store, COLUMNS)
+    assert_round_trip(store, fields, texts)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
-def test_whole_files_round_trip(inbox, store, seed):
+def test_files_with_final_carriage_returns_round_trip(inbox, store, seed):
     fields, texts = random_records(seed, 3000)
     write_file(inbox / "a.csv", HEADER, *texts)
     import_exports(str(inbox), store, COLUMNS)
-    assert_round_trip(store, fields, as_spark_reports(texts))
+    assert_round_trip(store, fields, texts)
 
 
 def test_split_files_round_trip(inbox, store, tiny_blocks):
@@ -89,7 +93,7 @@ def test_records_are_numbered_across_blocks(spark, inbox, tiny_blocks):
     with Scratch(spark) as scratch:
         records = tuples(csv_blocks.join_records(lines, scratch), "record_no", "record_text")
     assert sorted(records) == list(enumerate(texts))
-    counted = tuples(csv_blocks.count_records(lines), "first_line", "records", "empty_records")
+    counted = tuples(csv_blocks.count_records(lines), "first_line", "records", "fragile_records")
     assert counted == [(HEADER, 6, 1)]
 
 
@@ -128,7 +132,7 @@ def test_a_large_archived_export_is_unpacked_in_parts(spark, tmp_path, store):
 
     assert len(list(folder.rglob("part-*"))) == 5
     import_exports(str(folder), store, COLUMNS)
-    assert_round_trip(store, fields, as_spark_reports(texts))
+    assert_round_trip(store, fields, texts)
     report = tuples(store.read("import_report"), "file_name", "header_ok", "source_rows")
     assert report == [("big.csv", True, 400)]
 

@@ -25,8 +25,8 @@ def test_fold_drops_case_accents_and_trailing_spaces_only(spark):
 
 
 def test_fold_agrees_with_unicode_decomposition(spark):
-    blocks = [*range(0xC0, 0x180), *range(0x386, 0x3CF), *range(0x400, 0x460), *range(0x1E00, 0x1F00)]
-    letters = filter(str.isalpha, map(chr, blocks))
+    blocks = [(0xC0, 0x180), (0x386, 0x3CF), (0x400, 0x460), (0x1E00, 0x1F00)]
+    letters = [chr(code) for block in blocks for code in range(*block) if chr(code).isalpha()]
     assert_maps(spark, text.fold, {letter: model.fold(letter) for letter in letters})
 
 

@@ -167,7 +167,7 @@ def test_reports_run_on_a_loaded_target(spark, store):
 
 
 @pytest.mark.parametrize("batch_keys", [2, 10**8], ids=["top-k", "ranged"])
-def test_the_next_batch_never_splits_a_key(spark, batch_keys):
+def test_the_next_batch_never_splits_a_key(spark, as_if_large, batch_keys):
     staged = staging(spark, *map(raw, [9, 10, " 100", 100, 1, "", None]))
     batch = tuples(batches.next_batch(staged, "1", batch_keys), "source_key", "key_position")
     expected = [("10", 1), ("100", 2), ("100", 2), ("9", 3)]

@@ -93,10 +93,11 @@ def test_every_point_gets_one_borough(spark, data_dir):
 
 def test_boroughs_are_no_worse_than_the_nearest_centre(spark, sample, tmp_path):
     points = [each for each in labelled_points(sample) if each[2]]
-    centres = {
-        name: [*map(median_low, zip(*(at for key, at, label in points if key % 5 and label == name)))]
-        for name in BOROUGHS
-    }
+    train = defaultdict(list)
+    for key, point, label in points:
+        if key % 5:
+            train[label].append(point)
+    centres = {name: [median_low(axis) for axis in zip(*train[name])] for name in BOROUGHS}
     test = [each for each in points if each[0] % 5 == 0]
     baseline = fmean(
         label == min(centres, key=lambda name: math.dist(centres[name], point))

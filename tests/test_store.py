@@ -10,7 +10,7 @@ import pytest
 from kerbline.errors import KerblineError, TargetBusyError
 from kerbline.sources.files import SharedPath
 from kerbline.sources.lease import writer_lease
-from kerbline.sources.scratch import Scratch
+from kerbline.sources.scratch import Scratch, shared_root
 from kerbline.sources.store import TableStore
 from tests.support.rows import tuples
 
@@ -79,6 +79,6 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_are_cleared(spark):
     with Scratch(spark) as scratch:
         [url] = scratch.save(spark.range(3, numPartitions=1)).inputFiles()
         path = Path(url.removeprefix("file://"))
-        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert path.is_relative_to(shared_root(spark).removeprefix("file:"))
         assert path.exists()
     assert not path.exists()

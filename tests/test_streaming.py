@@ -9,7 +9,7 @@ import pytest
 from kerbline.loading.warehouse import relational_tables
 from kerbline.quality.audits import require_integrity
 from kerbline.schema import STAGING_COLUMNS
-from kerbline.sources.store import TableStore
+from kerbline.sources.store import TableStore, open_target
 from kerbline.streaming import monitors
 from kerbline.streaming.csv_staging import start_csv_staging
 from kerbline.streaming.feed import read_feed
@@ -54,15 +54,16 @@ def crash_before_checkpoint(store):
 
 
 @pytest.mark.parametrize("table", monitors.LIVE_TABLES, ids=lambda table: table.name)
-def test_live_table_equals_its_batch_result_despite_replays(spark, inbox, store, table):
+def test_live_table_is_unaffected_by_batching_and_replays(spark, inbox, store, table):
     table = replace(table, max_parts=2)
     for arrivals in DELIVERIES:
         deliver(spark, inbox, arrivals)
         run(table.start, inbox, store)
         crash_before_checkpoint(store)
 
-    everything = rows.table(spark, "request_feed", sum(DELIVERIES, []))
-    assert Counter(tuples(table.read(store))) == Counter(tuples(table.aggregate(everything)))
+    at_once = open_target(spark)
+    run(table.start, inbox, at_once)
+    assert Counter(tuples(table.read(store))) == Counter(tuples(table.read(at_once)))
     assert len(store.parts(table.name)) == 1
 
 
