@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.errors import KerblineError
 from kerbline.loading.batches import BATCH_KEYS
@@ -19,7 +19,7 @@ from kerbline.loading.warehouse import continued_target
 from kerbline.plans.catalog import named_queries
 from kerbline.session import build_session
 from kerbline.sources.store import TableStore
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_table, register_views
 from kerbline.streaming.csv_staging import start_csv_staging
 from kerbline.streaming.feed import read_feed
 from kerbline.streaming.monitors import LIVE_TABLES
@@ -57,9 +57,19 @@ def _query(options: argparse.Namespace) -> None:
     if options.target and "target" not in inspect.signature(plan).parameters:
         raise KerblineError(f"{options.name} writes no tables; use --output to keep its result")
     target = {"target": options.target} if options.target else {}
-    result = plan(_session(options), options.data, **target)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(plan(_session(options), options.data, **target), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the tables of a data folder or a target."""
+    spark = _session(options)
+    register_views(spark, options.data)
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
 
@@ -68,13 +78,13 @@ def _import(options: argparse.Namespace) -> None:
     """Stage the CSV exports of a folder that the target has not imported yet."""
     store = TableStore(_session(options), options.target)
     import_exports(options.exports, store)
-    store.read("import_report").orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
+    _deliver(store.read("import_report").orderBy("file_name"))
 
 
 def _build(options: argparse.Namespace) -> None:
     """Go from a folder of CSV exports to audited relational tables and a workload report."""
     report = build_warehouse(_session(options), options.exports, options.target)
-    report.orderBy("total_requests", ascending=False).show(_SHOWN_ROWS, truncate=False)
+    _deliver(report.orderBy("total_requests", ascending=False))
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -154,7 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--target", help=folders["target"])
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    sql = command("sql", _sql, "data")
+    sql.add_argument("statement")
+    for reader in (query, sql):
+        reader.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command("import", _import, "exports", "target")
     command("build", _build, "exports", "target")
     load = command("load", _load, "data", "target")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import any_of, whole_quotient
@@ -46,6 +46,7 @@ PASS_KEYS = 1_000_000_000
 # The most batches in one pass, which bounds the per-batch totals that are fetched from Spark.
 _PASS_BATCHES = 10_000
 
+_QUARANTINE_TABLES = ("quarantine", "held_agency_name")
 _REWRITTEN_TABLES = ("agency", "held_agency_name")
 
 BeforeCommit = Callable[[int, int], None]
@@ -69,9 +70,13 @@ class _Batches:
     count: int
     per_pass: int
 
+    def where(self, condition: Column) -> _Batches:
+        """The same batches with only some of their rows."""
+        return replace(self, rows=self.rows.where(condition))
+
     def screen(self, scratch: Scratch) -> _Batches:
         """Convert and check the raw rows once, and save them in a folder per pass."""
-        kept = ("source_key", "copies", "is_stored", BATCH_NO)
+        kept = ("source_key", "copies", "is_stored", "is_quarantined", BATCH_NO)
         pass_no = whole_quotient(F.col(BATCH_NO) - 1, self.per_pass).alias("pass_no")
         rows = screened(self.rows, F.col("copies") > 1, *kept, pass_no)
         folders = ["pass_no"] if self.count > self.per_pass else []
@@ -104,30 +109,32 @@ def load_staging(
     """
     require_positive("batch_keys", batch_keys)
     with store.writing(), Scratch(store.spark) as scratch:
-        create_tables(store, "quarantine", "held_agency_name")
+        create_tables(store, *_QUARANTINE_TABLES)
         saved_key = Progress.from_store(store).last_source_key or None
         pending = rows_after(staging, saved_key)
-        # Invalid keys may lie beyond the checkpoint for good, and must be quarantined only once.
-        keys = _census(pending, store, is_settled=rows_after(store.read("quarantine"), saved_key))
+        keys = _census(pending, store, saved_key)
         if batch_keys is None:
             batches = _as_one_batch(pending, keys, scratch)
         else:
             batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys)
-        batches = replace(batches, rows=batches.rows.where(~F.col("is_settled"))).screen(scratch)
-        if batches.rows.isEmpty():
-            return Progress.from_store(store)
-
-        # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
-        held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
-        named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
-        roster = scratch.save(agency_roster(named, store.read("agency")))
-        batches = replace(batches, rows=with_name_check(batches.rows, roster))
-        side_writes = {
-            "agency": partial(write_agencies, store, roster),
-            "held_agency_name": partial(_write_held_names, store, named, roster),
-            "quarantine": partial(_write_quarantine, store, pending, batches.rows, scratch),
-        }
-        return _load(store, batches, scratch, side_writes, before_commit)
+        # Invalid keys may lie beyond the checkpoint for good; once quarantined, they are done.
+        batches = batches.where(~F.col("is_quarantined")).screen(scratch)
+        return _load_with_quarantine(store, pending, batches, scratch, before_commit)
+
+
+def catch_up(staging: DataFrame, store: TableStore) -> Progress:
+    """Load the unstored requests at or below the saved key, which stays where it is.
+
+    These are rows that were staged late, and quarantined ones that pass now, for instance since
+    their agency's name was settled. The quarantine keeps its old entries as a record.
+    """
+    with store.writing(), Scratch(store.spark) as scratch:
+        create_tables(store, *_QUARANTINE_TABLES)
+        saved_key = Progress.from_store(store).last_source_key
+        passed = rows_after(staging, "").where(F.col("source_key") <= saved_key)
+        batches = _as_one_batch(passed, _census(passed, store, ""), scratch)
+        batches = batches.where(~F.col("is_stored")).screen(scratch)
+        return _load_with_quarantine(store, passed, batches, scratch)
 
 
 def load_until_error(
@@ -150,7 +157,7 @@ def load_until_error(
         create_tables(store)
         progress = Progress.from_store(store)
         pending = rows_after(staging, progress.last_source_key)
-        keys = _census(pending, store)
+        keys = _census(pending, store, progress.last_source_key)
         batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys, max_batches)
         batches = batches.screen(scratch)
 
@@ -169,15 +176,19 @@ def load_until_error(
         return StrictOutcome(progress, batches.count, failed_rows, guards)
 
 
-def _census(pending: DataFrame, store: TableStore, **more_key_sets: DataFrame) -> DataFrame:
-    saved_key = Progress.from_store(store).last_source_key
-    stored = stored_keys(store.read("service_request"), saved_key)
-    return key_census(pending, is_stored=stored, **more_key_sets)
+def _census(pending: DataFrame, store: TableStore, after: str | None) -> DataFrame:
+    """Per pending key, its copies and whether it is stored or quarantined already."""
+    quarantine = store.read("quarantine") if store.has("quarantine") else pending.limit(0)
+    return key_census(
+        pending,
+        is_stored=stored_keys(store.read("service_request"), after or ""),
+        is_quarantined=rows_after(quarantine, after),
+    )
 
 
 def _as_one_batch(pending: DataFrame, keys: DataFrame, scratch: Scratch) -> _Batches:
     """Join only the exceptional keys to the rows; they are usually few enough to broadcast."""
-    usual = {"copies": 1, "is_stored": False, "is_settled": False}
+    usual = {"copies": 1, "is_stored": False, "is_quarantined": False}
     exceptions = keys.where(any_of(F.col(name) != value for name, value in usual.items()))
     rows = lookup(spread(pending), scratch.save_if_large(exceptions), "source_key").fillna(usual)
     return _Batches(rows.withColumn(BATCH_NO, F.lit(1).cast("long")), count=1, per_pass=1)
@@ -202,6 +213,30 @@ def _in_batches(
     )
 
 
+def _load_with_quarantine(
+    store: TableStore,
+    pending: DataFrame,
+    batches: _Batches,
+    scratch: Scratch,
+    before_commit: BeforeCommit | None = None,
+) -> Progress:
+    """Settle agency names over all screened batches, then load them and set the rejects aside."""
+    if batches.rows.isEmpty():
+        return Progress.from_store(store)
+    # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
+    held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
+    named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
+    roster = scratch.save(agency_roster(named, store.read("agency")))
+    batches = replace(batches, rows=with_name_check(batches.rows, roster))
+    batches = batches.where(~F.col("is_quarantined") | is_sound())
+    side_writes = {
+        "agency": partial(write_agencies, store, roster),
+        "held_agency_name": partial(_write_held_names, store, named, roster),
+        "quarantine": partial(_write_quarantine, store, pending, batches.rows, scratch),
+    }
+    return _load(store, batches, scratch, side_writes, before_commit)
+
+
 def _write_held_names(store: TableStore, named: DataFrame, roster: DataFrame) -> Part:
     """Write the competing names of the codes that were not admitted, for a person to settle."""
     held = roster.where(F.col("outcome") == "held").select("agency_key")

@@ -43,10 +43,10 @@ class Progress:
         return {"load_progress": asdict(self)}
 
     def after(self, last_key: str | None, processed: int, inserted: int) -> Progress:
-        """The position once a further batch is committed."""
+        """The position once a further batch is committed; the key never moves back."""
         return Progress(
             self.load_id,
-            last_key or self.last_source_key,
+            max(last_key or "", self.last_source_key),
             self.source_rows_processed + processed,
             self.requests_inserted + inserted,
         )

@@ -34,6 +34,11 @@ def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_parents(read_relational(spark, data_dir))
 
 
+def stored_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that break a not-null or length rule of their column."""
+    return audits.column_rules(read_relational(spark, data_dir))
+
+
 def duplicate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of problem and detail that are stored most often."""
     return audits.repeated_members(read_table(spark, data_dir, CATEGORY.table), CATEGORY)

@@ -68,6 +68,11 @@ def staging_quarantine(spark: SparkSession, data_dir: str, target: str | None =
     return store.read("staging_quarantine").select(*MODELLED_COLUMNS, "reasons")
 
 
+def staging_faults_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each creation month's staged rows fail each check."""
+    return validation.faults_by_month(_staging(spark, data_dir))
+
+
 def agency_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the code DHS is staged with, and the rows under each."""
     return profiling.agency_name_variants(_staging(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.loading import agencies, batches, guards, maintenance, typed
-from kerbline.loading.loader import load_staging, load_until_error
+from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
 from kerbline.reports.star import denormalized
 from kerbline.schema import CATEGORY, LOCATION, REQUEST_DETAILS, SCHEMAS
@@ -48,6 +48,14 @@ def relational_incremental_load(
     return store.read("service_request", since=before)
 
 
+def catch_up_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the unstored requests that lie below the saved key, and return them."""
+    store = continued_target(spark, data_dir, target)
+    before = store.version
+    catch_up(_staging(spark, data_dir), store)
+    return store.read("service_request", since=before)
+
+
 def batch_load_until_error(
     spark: SparkSession, data_dir: str, target: str | None = None, max_batches: int | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,16 @@ from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import total
 from kerbline.functions.text import cleaned, fold
 from kerbline.operators.dimensions import stored_members
-from kerbline.operators.shaping import stack
-from kerbline.schema import FOREIGN_KEYS, PRIMARY_KEYS, Dimension
+from kerbline.operators.shaping import stack, summary_rows
+from kerbline.schema import (
+    BYTE_LIMITS,
+    FOREIGN_KEYS,
+    LENGTH_LIMITS,
+    PRIMARY_KEYS,
+    RAW_NAMES,
+    SCHEMAS,
+    Dimension,
+)
 
 _AUDITED_KEYS = {**PRIMARY_KEYS, "staging_request": "unique_key"}
 
@@ -91,6 +99,27 @@ def missing_parents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per not-null and length rule of the stored tables, the rows that break it."""
+
+    def lines(table: str) -> Iterator[dict[str, Column | str]]:
+        for field in SCHEMAS[table]:
+            raw = RAW_NAMES.get(field.name, field.name)
+            broken = {} if field.nullable else {"not_null": F.isnull(field.name)}
+            if raw in LENGTH_LIMITS:
+                measure = F.octet_length if raw in BYTE_LIMITS else F.length
+                broken["max_length"] = measure(field.name) > LENGTH_LIMITS[raw]
+            for rule, is_broken in broken.items():
+                yield {
+                    "table_name": table,
+                    "column_name": field.name,
+                    "rule_name": rule,
+                    "violations": F.count_if(is_broken),
+                }
+
+    return stack(summary_rows(rows, lines(table)) for table, rows in tables.items())
+
+
 def repeated_members(stored: DataFrame, dimension: Dimension, limit: int = 10) -> DataFrame:
     """The most repeated natural keys of a dimension, each shown as its lowest-id row has it."""
     key = dimension.id_column

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import total
+from kerbline.functions.measures import month_of, rounded_ratio, total
 from kerbline.functions.parsing import (
     coordinate_state,
     has_date_form,
@@ -212,3 +212,26 @@ def with_reasons(staging: DataFrame) -> DataFrame:
     counted = lookup(spread(staging).withColumn("_key", source_key()), repeated, "_key")
     reasons = failed_checks(F.col("_copies").isNotNull())
     return with_parsed(counted).select(*staging.columns, reasons.alias("reasons"))
+
+
+def faults_by_month(staging: DataFrame) -> DataFrame:
+    """Per creation month and failed check, the rows that fail it and their share of the month.
+
+    It shows when an export's quality changed. Rows without a valid creation date have no month.
+    """
+    outcomes = (
+        with_parsed(with_reasons(staging))
+        .groupBy(month_of("created_at").alias("request_month"), "reasons")
+        .count()
+        .withColumn("staged_rows", F.sum("count").over(Window.partitionBy("request_month")))
+    )
+    failed = F.sum("count")
+    return (
+        outcomes.where(F.col("reasons") != "")
+        .withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("request_month", "reason", "staged_rows")
+        .agg(
+            failed.alias("failed_rows"),
+            rounded_ratio(100 * failed, F.col("staged_rows"), 2).alias("pct_failed"),
+        )
+    )

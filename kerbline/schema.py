@@ -44,6 +44,9 @@ MODELLED_COLUMNS = tuple(
 
 REQUIRED_COLUMNS = ("unique_key", "agency", "agency_name", "problem", "created_date")
 
+# The stored columns whose raw field has another name.
+RAW_NAMES = {"agency_code": "agency", "submission_channel": "channel_type"}
+
 # The size of the stored column that each raw text field goes to.
 CHARACTER_LIMITS = {
     "agency": 20,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,8 +15,10 @@ LEASE_SECONDS = 120
 
 
 @contextmanager
-def writer_lease(folder: SharedPath, seconds: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the lease kept in ``folder``, or raise :class:`TargetBusyError` at once.
+def writer_lease(
+    folder: SharedPath, seconds: float = LEASE_SECONDS, wait: bool = False
+) -> Iterator[None]:
+    """Hold the lease kept in ``folder``. If it is taken, ``wait`` or raise ``TargetBusyError``.
 
     A writer leaves a claim file and then looks for others, so of two that start together at
     least one backs off. The claim is renewed while the writer lives. That of a killed writer
@@ -23,18 +27,24 @@ def writer_lease(folder: SharedPath, seconds: float = LEASE_SECONDS) -> Iterator
     claim = OwnPath(folder, "claim")
     released = threading.Event()
 
+    def is_alone() -> bool:
+        claim.write_text("")
+        claims = folder.modification_times()
+        now = claims.pop(claim.name)
+        return all(now - renewed >= seconds for renewed in claims.values())
+
     def renew() -> None:
         while not released.wait(seconds / 4):
             claim.write_text("")
 
+    while not is_alone():
+        claim.discard()
+        if not wait:
+            raise TargetBusyError(f"Another writer holds the lease in {folder}")
+        time.sleep(random.uniform(0.5, 2))
     renewer = threading.Thread(target=renew, daemon=True)
-    claim.write_text("")
     renewer.start()
     try:
-        claims = folder.modification_times()
-        now = claims.pop(claim.name)
-        if any(now - renewed < seconds for renewed in claims.values()):
-            raise TargetBusyError(f"Another writer holds the lease in {folder}")
         yield
     finally:
         released.set()

@@ -73,9 +73,10 @@ class TableStore:
             self._commit = json.loads(self._commit_file(self.version).read_text())
 
     @contextmanager
-    def writing(self) -> Iterator[None]:
-        """Be the target's only writer, or raise :class:`TargetBusyError` without waiting."""
-        with writer_lease(self.folder / "_writers"), with_defaults(self.spark, WRITE_SETTINGS):
+    def writing(self, wait: bool = False) -> Iterator[None]:
+        """Be the target's only writer. If there is one, ``wait`` or raise ``TargetBusyError``."""
+        lease = writer_lease(self.folder / "_writers", wait=wait)
+        with lease, with_defaults(self.spark, WRITE_SETTINGS):
             self.refresh()
             yield
 
@@ -101,10 +102,12 @@ class TableStore:
 
     def read(self, table: str, since: int = 0) -> DataFrame:
         """The table's committed rows, or only those of folders added after version ``since``."""
-        by_last_batch = defaultdict(list)
+        read_together = defaultdict(list)
         for part in self.parts(table, since):
-            by_last_batch[part.last_batch].append(part)
-        scans = [self.read_parts(*parts) for parts in by_last_batch.values()]
+            # Files taken over from elsewhere may be partitioned in a way of their own.
+            origin = None if part.path.startswith(f"{self.folder}/") else part.path
+            read_together[origin, part.last_batch].append(part)
+        scans = [self.read_parts(*parts) for parts in read_together.values()]
         if not scans:
             schema = StructType.fromJson(self._commit["tables"][table]["schema"])
             return literal_table(self.spark, [], schema)

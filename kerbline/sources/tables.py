@@ -6,12 +6,15 @@ A data folder holds one ``NAME.parquet`` per table, or is a target that this lib
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.schema import RELATIONAL_TABLES, SCHEMAS
+from kerbline.schema import RELATIONAL_TABLES, SCHEMAS, TEXT
 from kerbline.sources.files import SharedPath
 from kerbline.sources.literal import literal_table
 from kerbline.sources.store import Part, TableStore
 
+_COLLATION = "UNICODE_CI_AI_RTRIM"
+
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """The named tables with their declared schemas; in a target, all as of the same commit."""
@@ -31,6 +34,21 @@ def read_relational(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(RELATIONAL_TABLES, read_tables(spark, folder, *RELATIONAL_TABLES)))
 
 
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make the folder's tables available to ``spark.sql``, and return their names.
+
+    Text in the four relational tables gets a collation, so that SQL compares, groups and joins
+    it ignoring case, accents and trailing spaces, as the library does.
+    """
+    tables = [table for table in SCHEMAS if has_table(spark, folder, table)]
+    for table, rows in zip(tables, read_tables(spark, folder, *tables)):
+        if table in RELATIONAL_TABLES:
+            texts = [field.name for field in rows.schema if field.dataType == TEXT]
+            rows = rows.withColumns({name: F.collate(name, _COLLATION) for name in texts})
+        rows.createOrReplaceTempView(table)
+    return tables
+
+
 def has_table(spark: SparkSession, folder: str, table: str) -> bool:
     """Whether the folder holds the table."""
     store = TableStore(spark, folder)

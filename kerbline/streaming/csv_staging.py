@@ -20,7 +20,7 @@ def start_csv_staging(inbox: str, store: TableStore, interval: str | None = None
     Records of another width go to ``rejected_record``. A file is read by one task, so a huge
     export should arrive in parts or go through the batch import, which splits it.
     """
-    with store.writing():
+    with store.writing(wait=True):
         create_import_tables(store)
 
     def stage(records: DataFrame, batch_id: int) -> Changes:

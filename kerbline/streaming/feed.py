@@ -10,7 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.measures import elapsed
 from kerbline.schema import SCHEMAS
+from kerbline.session import with_defaults
 from kerbline.sources.scratch import new_folder
+from kerbline.sources.sizing import input_bytes
+
+_STATE_PARTITION_BYTES = 256 * 2**20
 
 
 def read_feed(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -37,8 +41,13 @@ def replay_feed(
     second = elapsed(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), F.col("arrived_at"), "second")
     first, last = recorded.agg(F.min(second), F.max(second)).fillna(0).first()
     span = (last - first) // deliveries + 1
+    # Spark never merges state partitions, so their number should suit the data from the start.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, input_bytes(recorded) // _STATE_PARTITION_BYTES)
     for number in range(deliveries):
         opens = first + number * span
         delivery = recorded.where(second.between(opens, opens + span - 1))
         delivery.write.parquet(f"{inbox}/delivery-{number}")
-        start(read_feed(spark, inbox)).awaitTermination()
+        with with_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start(read_feed(spark, inbox))
+        query.awaitTermination()

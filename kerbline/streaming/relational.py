@@ -34,7 +34,7 @@ def start_relational_load(
     agency otherwise go to ``feed_quarantine``, and ``request_arrival`` tells which arrival each
     request came from. Files must be delivered in order of arrival.
     """
-    with store.writing():
+    with store.writing(wait=True):
         create_tables(store, "feed_quarantine", "request_arrival")
     return start_sink(feed, store, "relational_load", partial(_write_batch, store), interval)
 

@@ -2,6 +2,7 @@
 
 Each micro-batch is committed together with its number, and Spark's checkpoint lies inside the
 target. A batch that Spark replays after a crash is recognized by its number and changes nothing.
+Streams that share a target with each other or with a loader take turns, batch by batch.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def start_sink(
     position = f"stream:{name}"
 
     def commit_once(rows: DataFrame, batch_id: int) -> None:
-        with store.writing():
+        with store.writing(wait=True):
             if batch_id <= store.state(position, -1):
                 # Spark saves a batch's state only while its rows are being consumed.
                 rows.write.format("noop").mode("append").save()
@@ -90,7 +91,7 @@ class LiveTable:
     ) -> StreamingQuery:
         """Start or resume keeping the table current from ``stream``."""
         updates = self.updates(stream)
-        with store.writing():
+        with store.writing(wait=True):
             if not store.has(self.name):
                 store.commit(create={self.name: self._revised(updates, 0).schema})
 

@@ -30,6 +30,18 @@ def test_import_then_strict_load_then_lenient_load_then_report(spark, tmp_path,
     assert rows.tuples(spark.read.parquet(output)) == [("PARKS", "Parks Office", 1)]
 
 
+def test_own_sql_matches_text_as_the_reports_do(spark, awkward, tmp_path):
+    statement = """
+        SELECT string(agency_name) AS name, count(*) AS requests
+        FROM service_request JOIN agency USING (agency_code)
+        GROUP BY agency_name
+    """
+    output = str(tmp_path / "result")
+    assert main(["sql", statement, "--data", awkward, "--output", output]) == 0
+    report = named_queries()["requests_by_agency"](spark, awkward).drop("agency_code")
+    assert sorted(rows.tuples(spark.read.parquet(output))) == sorted(rows.tuples(report))
+
+
 def test_fewer_than_one_batch_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["load-strict", "--data", "in", "--target", "out", "--max-batches", "0"])

@@ -4,10 +4,11 @@ import pytest
 
 from kerbline.errors import TargetBusyError
 from kerbline.loading import batches
-from kerbline.loading.loader import load_staging, load_until_error
+from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
 from kerbline.plans import reports
 from kerbline.quality.audits import require_integrity
+from kerbline.schema import STANDARD_AGENCY_NAMES
 from kerbline.sources.store import TableStore
 from tests.support import model, rows
 from tests.support.rows import raw, tuples
@@ -149,6 +150,24 @@ def test_an_unfinished_batch_is_invisible_and_a_restart_completes_it(spark, stor
     assert reopened(store).version == stopped.version
 
 
+def test_catching_up_loads_late_rows_and_settled_names_once(spark, store, monkeypatch):
+    disputed = [raw(2, agency="TWO", agency_name="A"), raw(3, agency="TWO", agency_name="B")]
+    early = [*disputed, raw(4, latitude="north"), raw(9)]
+    assert load_staging(staging(spark, *early), store) == Progress(1, "9", 4, 1)
+
+    monkeypatch.setitem(STANDARD_AGENCY_NAMES, "TWO", "Settled Name")
+    complete = staging(spark, *early, raw(1), raw(5, problem=""))
+    progress = catch_up(complete, store)
+
+    assert (progress.last_source_key, progress.requests_inserted) == ("9", 4)
+    assert column(store, "service_request", "request_id") == [1, 2, 3, 9]
+    assert column(store, "agency", "agency_name") == ["Parks Office", "Settled Name"]
+    assert column(store, "quarantine", "unique_key") == ["2", "3", "4", "5"]
+    assert store.read("held_agency_name").isEmpty()
+    version = store.version
+    assert (catch_up(complete, store), store.version) == (progress, version)
+
+
 def test_blank_places_share_one_location_across_loads(spark, store):
     nowhere = dict.fromkeys(["incident_address", "city", "borough", "incident_zip"], " ")
     nowhere |= {"latitude": "", "longitude": None}

@@ -58,6 +58,18 @@ def test_incremental_load(spark, data_dir, tables):
     model.assert_requests_match(found, new, tables)
 
 
+def test_catch_up_load(spark, data_dir, tables):
+    saved_key, _, _ = model.saved_position(tables)
+    converted = map(model.convert, tables["staging_request"])
+    passed = [row for row in converted if row["key"] <= saved_key]
+    stored = {row["request_id"] for row in tables["service_request"]}
+    missed = [row for row in passed if row["request_id"] not in stored]
+
+    found = dicts(loads.catch_up_load(spark, data_dir))
+
+    model.assert_requests_match(found, model.accepted_rows(missed, tables["agency"]), tables)
+
+
 def test_restarted_load_equals_an_undisturbed_one(spark, data_dir, tables, tmp_path):
     saved_key, processed, inserted = model.saved_position(tables)
     pending, new = pending_and_new(tables)

@@ -75,6 +75,16 @@ def test_the_latest_arrival_wins_whole_even_if_read_first(spark, inbox, store):
     assert sorted(statuses) == [(7, "Closed", 1), (8, None, 5), (9, "Closed", 6)]
 
 
+def test_streams_take_turns_on_one_target(spark, inbox, store):
+    deliver(spark, inbox, DELIVERIES[0])
+    queries = [
+        table.start(read_feed(spark, str(inbox)), reopened(store)) for table in monitors.LIVE_TABLES
+    ]
+    for query in queries:
+        query.awaitTermination()
+    assert [table.read(reopened(store)).count() for table in monitors.LIVE_TABLES] == [1, 0, 1, 2]
+
+
 def test_relational_stream_inserts_once_and_keeps_its_ids(spark, inbox, store):
     deliver(spark, inbox, [arrival(2, "2026-01-01", 7), arrival(1, "2026-01-01", 7, status="Open")])
     run(start_relational_load, inbox, store)
