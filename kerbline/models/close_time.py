@@ -1,9 +1,9 @@
 """Predicting the time to close from what is known when a request is created.
 
-The model is additive in ``ln(1 + minutes)``: an overall mean plus one effect per factor. Stages
-are fitted in turn, each to what the earlier ones leave unexplained, and an effect is the mean
-residual of its level, shrunk toward zero when the level has few requests. A rare or unseen
-category therefore falls back on its agency. The model is a plain table of effects.
+The model works on ``ln(1 + minutes)``. A request starts from the mean of its category, failing
+that of its agency, failing that of all requests. Small adjustments for its borough, channel and
+weekday are added. Each figure is shrunk toward the estimate before it when few requests support
+it. The saved model is a plain table with one ``effect`` per factor and level.
 """
 
 from __future__ import annotations
@@ -24,15 +24,11 @@ from kerbline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Per stage, its factors, and how many requests with no effect each level is assumed to have.
-# The factors of a stage are fitted side by side, so they should be unrelated to each other.
-_STAGES = (
-    (("overall",), 0.0),
-    (("agency",), 1.0),
-    (("category",), 0.5),
-    (("borough", "channel", "weekday"), 50.0),
-)
-_FACTORS = tuple(factor for factors, _ in _STAGES for factor in factors)
+# Factors whose means replace one another, from coarse to fine, and factors that adjust the result.
+# The numbers say how many requests the estimate before is worth.
+_MEANS = {"overall": 0.0, "agency": 1.0, "category": 0.5}
+_ADJUSTMENTS = {"borough": 50.0, "channel": 50.0, "weekday": 50.0}
+_FACTORS = _MEANS | _ADJUSTMENTS
 
 # Labels and effects are whole numbers of this fraction, so sums do not depend on row order.
 _UNITS = 100_000
@@ -57,37 +53,44 @@ def request_features(requests: DataFrame, locations: DataFrame) -> DataFrame:
 def fit(features: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``effect`` of each ``factor`` and ``level``, learned from the training rows only.
 
-    Requests are summed per combination of levels once, and all stages work on those sums.
+    Requests are summed per combination of levels once, and all factors are fitted to those sums.
     """
     cells = scratch.save(
         features.where(F.col("split") == "train")
         .groupBy(*_FACTORS)
         .agg(F.count("*").alias("requests"), F.sum("label").alias("labels"))
     ).withColumn("estimate", F.lit(0))
-    residual = F.col("labels") - F.col("requests") * F.col("estimate")
-    fitted = []
-    for factors, prior in _STAGES:
-        effect = F.round(F.sum(residual) / (F.sum("requests") + prior)).cast("long")
-        levels = cells.unpivot(["requests", "labels", "estimate"], list(factors), "factor", "level")
-        fitted.append(scratch.save(levels.groupBy("factor", "level").agg(effect.alias("effect"))))
-        cells = _add_effects(cells, fitted[-1], factors)
-    return stack(fitted)
+    requests, estimated = F.sum("requests"), F.sum(F.col("requests") * F.col("estimate"))
+
+    def effects(rows: DataFrame, factor: str) -> DataFrame:
+        effect = (F.sum("labels") - estimated) / (requests + _FACTORS[factor])
+        if factor in _MEANS:
+            effect += estimated / requests
+        levels = rows.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+        return levels.agg(F.round(effect).cast("long").alias("effect"))
+
+    means = []
+    for factor in _MEANS:
+        means.append(scratch.save(effects(cells, factor)))
+        cells = _apply(cells, means[-1], [factor])
+    return stack([*means, *(effects(cells, factor) for factor in _ADJUSTMENTS)])
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_minutes``, which is null only if the model saw no request at all."""
-    scored = _add_effects(features.withColumn("estimate", F.lit(None)), model, _FACTORS)
+    scored = _apply(features.withColumn("estimate", F.lit(None)), model, _FACTORS)
     estimate = F.col("estimate")
     minutes = F.when(estimate < 0, 0.0).otherwise(F.expm1(estimate / _UNITS))
     return scored.select(*features.columns, minutes.alias("predicted_minutes"))
 
 
-def _add_effects(rows: DataFrame, model: DataFrame, factors: Iterable[str]) -> DataFrame:
-    estimate = F.coalesce(F.col("estimate") + F.col("effect"), "estimate", "effect")
+def _apply(rows: DataFrame, model: DataFrame, factors: Iterable[str]) -> DataFrame:
+    """Refine ``estimate`` factor by factor; a level that the model lacks leaves it as it is."""
     for factor in factors:
         effects = model.where(F.col("factor") == factor).select("level", "effect")
+        refined = F.col("effect") if factor in _MEANS else F.col("estimate") + F.col("effect")
         joined = lookup(rows, effects.withColumnRenamed("level", factor), factor)
-        rows = joined.withColumn("estimate", estimate).drop("effect")
+        rows = joined.withColumn("estimate", F.coalesce(refined, "estimate")).drop("effect")
     return rows
 
 
