@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import total
 from kerbline.functions.text import fold
-from kerbline.loading.typed import standard_agency_name
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
+from kerbline.raw.typed import standard_agency_name
 from kerbline.sources.store import BATCH_NO
 
 NAME_CONFLICT = "agency_name_conflict"
 
 
-def staged_agencies(staging: DataFrame) -> DataFrame:
-    """The trimmed code and name of each raw row that has both, as a single batch."""
-    code, name = F.trim("agency"), F.trim("agency_name")
-    return staging.where((code != "") & (name != "")).select(
-        code.alias("agency_code"), name.alias("agency_name"), F.lit(1).alias(BATCH_NO)
-    )
-
-
 def agency_names(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per distinct code and standardized name, pooled over ``rows`` and the stored table.
 
@@ -48,8 +40,8 @@ def agency_names(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def agency_roster(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per code of ``rows`` or the stored table, with what a merge does about it.
+def agency_roster(names: DataFrame) -> DataFrame:
+    """One row per code among the pooled :func:`agency_names`, with what a merge does about it.
 
     ``outcome`` is ``unchanged`` or ``updated`` for a stored code, which keeps its spelling and,
     unless it has a standard one, its name. A new code is ``inserted`` if it comes with one name
@@ -65,8 +57,7 @@ def agency_roster(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise("held")
     )
     return (
-        agency_names(rows, stored)
-        .groupBy("agency_key")
+        names.groupBy("agency_key")
         .agg(
             F.coalesce(F.min("stored_code"), F.min("agency_code")).alias("agency_code"),
             F.coalesce(kept_name, F.min("agency_name")).alias("agency_name"),
@@ -79,6 +70,15 @@ def agency_roster(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def staged_roster(staging: DataFrame, stored: DataFrame) -> DataFrame:
+    """The roster of the stored agencies and of all raw rows that have a code and a name."""
+    code, name = F.trim("agency"), F.trim("agency_name")
+    named = staging.where((code != "") & (name != "")).select(
+        code.alias("agency_code"), name.alias("agency_name"), F.lit(1).alias(BATCH_NO)
+    )
+    return agency_roster(agency_names(named, stored))
+
+
 def admitted_agencies(roster: DataFrame) -> DataFrame:
     """The roster's codes that belong in the agency table."""
     return roster.where(F.col("outcome") != "held")

@@ -15,9 +15,9 @@ from kerbline.loading.warehouse import Progress
 from kerbline.operators.joins import lookup
 from kerbline.operators.numbering import with_position
 from kerbline.operators.shaping import stack
+from kerbline.runtime.scratch import Scratch
+from kerbline.runtime.sizing import is_small, shuffle_partitions
 from kerbline.schema import MODELLED_COLUMNS
-from kerbline.sources.scratch import Scratch
-from kerbline.sources.sizing import is_small, shuffle_partitions
 from kerbline.sources.store import BATCH_NO
 
 BATCH_KEYS = 50_000
@@ -26,7 +26,7 @@ BATCH_KEYS = 50_000
 _TOP_K_KEYS = 1_000_000
 
 
-def require_positive(name: str, value: int | None) -> None:
+def require_count(name: str, value: int | None) -> None:
     """Refuse a size or count below one; ``None`` stands for no limit."""
     if value is not None and value < 1:
         raise ValueError(f"{name} must be at least 1, not {value}")
@@ -70,7 +70,7 @@ def with_batch_no(keys: DataFrame, batch_keys: int, scratch: Scratch) -> DataFra
 
 def next_batch(staging: DataFrame, saved_key: str, batch_keys: int = BATCH_KEYS) -> DataFrame:
     """The raw rows of the first keys after ``saved_key``, each with its key's place among them."""
-    require_positive("batch_keys", batch_keys)
+    require_count("batch_keys", batch_keys)
     scratch = Scratch(staging.sparkSession)
     pending = rows_after(staging.select(*MODELLED_COLUMNS), saved_key)
     keys = pending.select("source_key").distinct()
@@ -91,7 +91,7 @@ def progress_ledger(
 
     A request that is stored already counts as processed, but not as inserted.
     """
-    require_positive("batch_keys", batch_keys)
+    require_count("batch_keys", batch_keys)
     saved_key = progress.last_source_key
     pending = rows_after(staging, saved_key).where(valid_id(F.col("source_key")).isNotNull())
     keys = key_census(pending, is_stored=stored_keys(requests, saved_key))

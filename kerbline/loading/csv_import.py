@@ -13,10 +13,10 @@ from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import total
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import STAGING_COLUMNS, text_fields
 from kerbline.sources import csv_blocks, csv_export
-from kerbline.sources.literal import literal_table
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import Part, TableStore
 
 log = logging.getLogger(__name__)

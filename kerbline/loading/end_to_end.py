@@ -9,9 +9,9 @@ from kerbline.functions.measures import total
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.loader import load_staging
 from kerbline.loading.warehouse import relational_tables
-from kerbline.parallel import run_together
 from kerbline.quality.audits import require_integrity, table_counts
 from kerbline.reports.exports import workload_summary
+from kerbline.runtime.parallel import run_together
 from kerbline.sources.store import TableStore
 
 

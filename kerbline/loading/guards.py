@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from kerbline.functions.measures import total
 from kerbline.loading.agencies import NAME_CONFLICT, agency_names
 from kerbline.loading.normalize import is_sound
-from kerbline.loading.typed import checked_fields
+from kerbline.loading.passes import is_new
 from kerbline.operators.dimensions import member_of, stored_members
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
 from kerbline.quality.coverage import unstored_rows
-from kerbline.quality.rules import has_invalid_point, with_parsed
+from kerbline.raw.rules import has_invalid_point, with_parsed
+from kerbline.raw.typed import checked_fields
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, Dimension
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import BATCH_NO, TableStore
 
 
@@ -85,8 +86,7 @@ def first_breaches(rows: DataFrame, store: TableStore, scratch: Scratch) -> dict
     def ambiguous(dimension: Dimension) -> DataFrame:
         members = stored_members(store.read(dimension.table), dimension)
         repeated = scratch.save_if_large(members.where(F.col("copies") > 1).select("member"))
-        new = rows.where(is_sound() & ~F.col("is_stored"))
-        keyed = new.select(member_of(dimension).alias("member"), BATCH_NO)
+        keyed = rows.where(is_new()).select(member_of(dimension).alias("member"), BATCH_NO)
         return lookup(keyed, repeated, "member", "left_semi").select(
             F.lit(f"ambiguous_{dimension.table}").alias("guard"), BATCH_NO
         )

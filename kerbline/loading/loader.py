@@ -1,56 +1,30 @@
-"""The resumable loaders: from the saved key to the end of staging, one commit per batch.
+"""The resumable loaders, which take staging into the relational tables of a target.
 
-A batch is the unit of commit, not of Spark work. Pending rows are screened once, and many
-consecutive batches are then normalized in one *pass*, with every written row carrying its batch
-number. Each batch's commit publishes its rows in all tables together with its progress. Small
-batches therefore cost no extra scans of staging or of the stored tables.
+Each holds the target's writer lease while it runs, and starts from what the target alone has
+committed. :mod:`kerbline.loading.passes` describes how batches are written.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import any_of, whole_quotient
-from kerbline.loading.agencies import NAME_CONFLICT, agency_names, agency_roster, with_name_check
-from kerbline.loading.batches import (
-    BATCH_KEYS,
-    key_census,
-    require_positive,
-    rows_after,
-    stored_keys,
-    with_batch_no,
-)
+from kerbline.loading.agencies import agency_names, agency_roster
+from kerbline.loading.batches import BATCH_KEYS, key_census, require_count, rows_after, stored_keys
 from kerbline.loading.guards import first_breaches
-from kerbline.loading.normalize import conformed, is_sound, screened, write_agencies, write_requests
+from kerbline.loading.normalize import write_agencies
+from kerbline.loading.passes import PASS_KEYS, Batches, BeforeCommit, load_batches
+from kerbline.loading.quarantine import QUARANTINE_TABLES, load_with_quarantine
 from kerbline.loading.warehouse import Progress, create_tables
-from kerbline.operators.joins import lookup
-from kerbline.operators.shaping import stack
-from kerbline.parallel import run_together
-from kerbline.quality.rules import failed_checks, with_parsed
-from kerbline.schema import STAGING_COLUMNS
-from kerbline.sources.scratch import Scratch
-from kerbline.sources.sizing import spread
-from kerbline.sources.store import BATCH_NO, Part, TableStore
+from kerbline.runtime.scratch import Scratch
+from kerbline.sources.store import BATCH_NO, TableStore
 
 log = logging.getLogger(__name__)
 
-# The most keys in one pass, which is the most work that a crash can undo.
-PASS_KEYS = 1_000_000_000
-# The most batches in one pass, which bounds the per-batch totals that are fetched from Spark.
-_PASS_BATCHES = 10_000
-
-_QUARANTINE_TABLES = ("quarantine", "held_agency_name")
-_REWRITTEN_TABLES = ("agency", "held_agency_name")
-
-BeforeCommit = Callable[[int, int], None]
-
 
 @dataclass(frozen=True)
 class StrictOutcome:
@@ -62,33 +36,6 @@ class StrictOutcome:
     failed_guards: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class _Batches:
-    """Rows with their key's census and batch number, of which the first ``count`` batches load."""
-
-    rows: DataFrame
-    count: int
-    per_pass: int
-
-    def where(self, condition: Column) -> _Batches:
-        """The same batches with only some of their rows."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def screen(self, scratch: Scratch) -> _Batches:
-        """Convert and check the raw rows once, and save them in a folder per pass."""
-        kept = ("source_key", "copies", "is_stored", "is_quarantined", BATCH_NO)
-        pass_no = whole_quotient(F.col(BATCH_NO) - 1, self.per_pass).alias("pass_no")
-        rows = screened(self.rows, F.col("copies") > 1, *kept, pass_no)
-        folders = ["pass_no"] if self.count > self.per_pass else []
-        return replace(self, rows=scratch.save(rows, folders))
-
-    def passes(self) -> Iterator[DataFrame]:
-        """The screened rows to load, pass by pass."""
-        wanted = self.rows.where(F.col(BATCH_NO) <= self.count)
-        for pass_no in range(math.ceil(self.count / self.per_pass)):
-            yield wanted.where(F.col("pass_no") == pass_no)
-
-
 def load_staging(
     staging: DataFrame,
     store: TableStore,
@@ -107,19 +54,19 @@ def load_staging(
     ``before_commit(batch_no, batches)`` is called when a batch is written but not yet
     committed; raising from it stops the load there.
     """
-    require_positive("batch_keys", batch_keys)
+    require_count("batch_keys", batch_keys)
     with store.writing(), Scratch(store.spark) as scratch:
-        create_tables(store, *_QUARANTINE_TABLES)
+        create_tables(store, *QUARANTINE_TABLES)
         saved_key = Progress.from_store(store).last_source_key or None
         pending = rows_after(staging, saved_key)
         keys = _census(pending, store, saved_key)
         if batch_keys is None:
-            batches = _as_one_batch(pending, keys, scratch)
+            batches = Batches.single(pending, keys, scratch)
         else:
-            batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys)
+            batches = Batches.numbered(pending, keys, scratch, batch_keys, pass_keys)
         # Invalid keys may lie beyond the checkpoint for good; once quarantined, they are done.
         batches = batches.where(~F.col("is_quarantined")).screen(scratch)
-        return _load_with_quarantine(store, pending, batches, scratch, before_commit)
+        return load_with_quarantine(store, pending, batches, scratch, before_commit)
 
 
 def catch_up(staging: DataFrame, store: TableStore) -> Progress:
@@ -129,12 +76,12 @@ def catch_up(staging: DataFrame, store: TableStore) -> Progress:
     their agency's name was settled. The quarantine keeps its old entries as a record.
     """
     with store.writing(), Scratch(store.spark) as scratch:
-        create_tables(store, *_QUARANTINE_TABLES)
+        create_tables(store, *QUARANTINE_TABLES)
         saved_key = Progress.from_store(store).last_source_key
         passed = rows_after(staging, "").where(F.col("source_key") <= saved_key)
-        batches = _as_one_batch(passed, _census(passed, store, ""), scratch)
+        batches = Batches.single(passed, _census(passed, store, ""), scratch)
         batches = batches.where(~F.col("is_stored")).screen(scratch)
-        return _load_with_quarantine(store, passed, batches, scratch)
+        return load_with_quarantine(store, passed, batches, scratch)
 
 
 def load_until_error(
@@ -151,14 +98,14 @@ def load_until_error(
     name, or a new request that matches several stored categories or locations. Nothing of it is
     written, and the batches before it stay.
     """
-    require_positive("max_batches", max_batches)
-    require_positive("batch_keys", batch_keys)
+    require_count("max_batches", max_batches)
+    require_count("batch_keys", batch_keys)
     with store.writing(), Scratch(store.spark) as scratch:
-        create_tables(store)
-        progress = Progress.from_store(store)
-        pending = rows_after(staging, progress.last_source_key)
-        keys = _census(pending, store, progress.last_source_key)
-        batches = _in_batches(pending, keys, scratch, batch_keys, pass_keys, max_batches)
+        create_tables(store, *QUARANTINE_TABLES)
+        saved_key = Progress.from_store(store).last_source_key
+        pending = rows_after(staging, saved_key)
+        keys = _census(pending, store, saved_key)
+        batches = Batches.numbered(pending, keys, scratch, batch_keys, pass_keys, max_batches)
         batches = batches.screen(scratch)
 
         failed_rows, guards = 0, ()
@@ -166,155 +113,19 @@ def load_until_error(
             failed = min(breaches.values())
             guards = tuple(sorted(guard for guard in breaches if breaches[guard] == failed))
             failed_rows = batches.rows.where(F.col(BATCH_NO) == failed).count()
-            batches = replace(batches, count=failed - 1)
+            batches = batches.before(failed)
             log.warning("Batch %d (%d rows) breaks: %s", failed, failed_rows, ", ".join(guards))
-        if batches.count:
-            passed = batches.rows.where(F.col(BATCH_NO) <= batches.count)
-            roster = agency_roster(passed, store.read("agency"))
-            side_writes = {"agency": partial(write_agencies, store, roster)}
-            progress = _load(store, batches, scratch, side_writes)
+
+        roster = agency_roster(agency_names(batches.rows, store.read("agency")))
+        side_writes = {"agency": partial(write_agencies, store, roster)}
+        progress = load_batches(store, batches, scratch, side_writes)
         return StrictOutcome(progress, batches.count, failed_rows, guards)
 
 
 def _census(pending: DataFrame, store: TableStore, after: str | None) -> DataFrame:
     """Per pending key, its copies and whether it is stored or quarantined already."""
-    quarantine = store.read("quarantine") if store.has("quarantine") else pending.limit(0)
     return key_census(
         pending,
         is_stored=stored_keys(store.read("service_request"), after or ""),
-        is_quarantined=rows_after(quarantine, after),
+        is_quarantined=rows_after(store.read("quarantine"), after),
     )
-
-
-def _as_one_batch(pending: DataFrame, keys: DataFrame, scratch: Scratch) -> _Batches:
-    """Join only the exceptional keys to the rows; they are usually few enough to broadcast."""
-    usual = {"copies": 1, "is_stored": False, "is_quarantined": False}
-    exceptions = keys.where(any_of(F.col(name) != value for name, value in usual.items()))
-    rows = lookup(spread(pending), scratch.save_if_large(exceptions), "source_key").fillna(usual)
-    return _Batches(rows.withColumn(BATCH_NO, F.lit(1).cast("long")), count=1, per_pass=1)
-
-
-def _in_batches(
-    pending: DataFrame,
-    keys: DataFrame,
-    scratch: Scratch,
-    batch_keys: int,
-    pass_keys: int,
-    max_batches: int | None = None,
-) -> _Batches:
-    """Number the keys in text order, and join the rows to those of the wanted batches."""
-    keys = with_batch_no(keys, batch_keys, scratch)
-    if max_batches is not None:
-        keys = scratch.save_if_large(keys.where(F.col(BATCH_NO) <= max_batches))
-    return _Batches(
-        lookup(spread(pending), keys, "source_key", "inner"),
-        count=math.ceil(keys.count() / batch_keys),
-        per_pass=min(max(pass_keys // batch_keys, 1), _PASS_BATCHES),
-    )
-
-
-def _load_with_quarantine(
-    store: TableStore,
-    pending: DataFrame,
-    batches: _Batches,
-    scratch: Scratch,
-    before_commit: BeforeCommit | None = None,
-) -> Progress:
-    """Settle agency names over all screened batches, then load them and set the rejects aside."""
-    if batches.rows.isEmpty():
-        return Progress.from_store(store)
-    # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
-    held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
-    named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
-    roster = scratch.save(agency_roster(named, store.read("agency")))
-    batches = replace(batches, rows=with_name_check(batches.rows, roster))
-    batches = batches.where(~F.col("is_quarantined") | is_sound())
-    side_writes = {
-        "agency": partial(write_agencies, store, roster),
-        "held_agency_name": partial(_write_held_names, store, named, roster),
-        "quarantine": partial(_write_quarantine, store, pending, batches.rows, scratch),
-    }
-    return _load(store, batches, scratch, side_writes, before_commit)
-
-
-def _write_held_names(store: TableStore, named: DataFrame, roster: DataFrame) -> Part:
-    """Write the competing names of the codes that were not admitted, for a person to settle."""
-    held = roster.where(F.col("outcome") == "held").select("agency_key")
-    names = lookup(agency_names(named, store.read("agency")), held, "agency_key", "left_semi")
-    with_first_commit = names.withColumn(BATCH_NO, F.lit(0))
-    return store.write("held_agency_name", conformed(with_first_commit, "held_agency_name"))
-
-
-def _write_quarantine(
-    store: TableStore, pending: DataFrame, rows: DataFrame, scratch: Scratch
-) -> Part:
-    """Write the rejected rows as they were staged, each with its reasons.
-
-    Rows that share a key are all rejected, so their keys are enough to fetch them again, and
-    the screened table need not carry every raw column for the sake of a few rows.
-    """
-    keys = rows.where(~is_sound()).select("source_key", "copies", BATCH_NO).distinct()
-    raw = lookup(pending, scratch.save_if_large(keys), "source_key", "inner").hint("rebalance")
-    reasons = F.when(is_sound(), NAME_CONFLICT).otherwise(F.col("reasons")).alias("reasons")
-    rejected = (
-        with_parsed(raw)
-        .withColumn("reasons", failed_checks(F.col("copies") > 1))
-        .select(*STAGING_COLUMNS, reasons, BATCH_NO)
-    )
-    return store.write("quarantine", rejected)
-
-
-def _batch_totals(rows: DataFrame) -> list[Row]:
-    """What each batch of a pass adds to the progress, in order."""
-    valid_key = F.when(F.isnotnull("request_id"), F.col("source_key"))
-    totals = rows.groupBy(BATCH_NO).agg(
-        F.max(valid_key).alias("last_key"),
-        F.count("request_id").alias("processed"),
-        F.count_if(is_sound() & ~F.col("is_stored")).alias("inserted"),
-    )
-    return sorted(totals.collect(), key=lambda batch: batch[BATCH_NO])
-
-
-def _load(
-    store: TableStore,
-    batches: _Batches,
-    scratch: Scratch,
-    side_writes: Mapping[str, Callable[[], Part]],
-    before_commit: BeforeCommit | None = None,
-) -> Progress:
-    """Write each pass, check it and commit its batches in turn.
-
-    ``side_writes`` write a table each for all batches at once, alongside the first pass.
-    """
-    progress = Progress.from_store(store)
-    parts: dict[str, Part] = {}
-    for rows in batches.passes():
-        new = rows.where(is_sound() & ~F.col("is_stored"))
-        done = run_together(
-            store.spark,
-            {
-                "requests": partial(write_requests, store, new, scratch),
-                "totals": partial(_batch_totals, rows),
-                **{table: write for table, write in side_writes.items() if table not in parts},
-            },
-        )
-        totals = done.pop("totals")
-        parts |= done.pop("requests") | done
-        store.require_rows(sum(batch.inserted for batch in totals), parts["service_request"])
-
-        for batch_no, last_key, processed, inserted in totals:
-            if before_commit:
-                before_commit(batch_no, batches.count)
-            progress = progress.after(last_key, processed, inserted)
-            _commit(store, parts, batch_no if batch_no < batches.count else None, progress)
-            log.info("Committed batch %d of %d: %s", batch_no, batches.count, progress)
-    return progress
-
-
-def _commit(
-    store: TableStore, parts: Mapping[str, Part], last_batch: int | None, progress: Progress
-) -> None:
-    """Publish the parts up to ``last_batch``, or whole, together with the progress."""
-    appended = {table: replace(part, last_batch=last_batch) for table, part in parts.items()}
-    replaced = {table: appended.pop(table) for table in _REWRITTEN_TABLES if table in appended}
-    store.commit(append=appended, replace=replaced, state=progress.as_state())

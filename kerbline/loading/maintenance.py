@@ -15,21 +15,16 @@ from pyspark.sql import functions as F
 from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import any_of
 from kerbline.functions.text import cleaned
-from kerbline.loading.agencies import (
-    admitted_agencies,
-    agency_roster,
-    name_conflicts,
-    staged_agencies,
-)
-from kerbline.loading.typed import checked_fields
+from kerbline.loading.agencies import admitted_agencies, name_conflicts, staged_roster
 from kerbline.operators.dimensions import merge_members, superseded_ids
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack, where_computed
-from kerbline.parallel import run_together
 from kerbline.quality.audits import foreign_key
-from kerbline.quality.rules import has_invalid_point, is_too_long, with_parsed
+from kerbline.raw.rules import has_invalid_point, is_too_long, with_parsed
+from kerbline.raw.typed import checked_fields
+from kerbline.runtime.parallel import run_together
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, Dimension
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import TableStore
 
 
@@ -39,8 +34,7 @@ def upsert_agencies(staging: DataFrame, stored: DataFrame, store: TableStore) ->
     Codes with several names go to ``agency_name_conflict``; a new one among them is not added.
     """
     with store.writing(), Scratch(store.spark) as scratch:
-        current = _current(store, "agency", stored)
-        roster = scratch.save(agency_roster(staged_agencies(staging), current))
+        roster = scratch.save(staged_roster(staging, _current(store, "agency", stored)))
         tables = {
             "agency": admitted_agencies(roster).select("agency_code", "agency_name", "outcome"),
             "agency_name_conflict": name_conflicts(roster),

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from kerbline.loading.agencies import admitted_agencies
-from kerbline.loading.typed import checked_fields
 from kerbline.operators.dimensions import resolve_members, with_member_id
-from kerbline.parallel import run_together
-from kerbline.quality.rules import failed_checks, with_parsed
+from kerbline.raw.rules import failed_checks, with_parsed
+from kerbline.raw.typed import checked_fields
+from kerbline.runtime.parallel import run_together
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import DIMENSIONS, SCHEMAS, Dimension
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 

@@ -11,11 +11,11 @@ from kerbline.functions.text import label
 from kerbline.operators.joins import lookup, narrowed
 from kerbline.operators.quantiles import exact_percentiles
 from kerbline.operators.shaping import where_computed
-from kerbline.quality.rules import with_parsed
 from kerbline.quality.validation import with_reasons
+from kerbline.raw.rules import with_parsed
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.csv_export import field_count, first_field
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import TableStore
 
 

@@ -16,7 +16,7 @@ from kerbline.functions.text import is_blank, label, match_key
 from kerbline.operators.joins import lookup
 from kerbline.quality.locations import has_point, is_stray, with_zip_centre
 from kerbline.reports.star import named_borough
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 from kerbline.sources.store import TableStore
 
 # Abbreviations that end a street name, and how the directory spells them.

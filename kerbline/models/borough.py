@@ -18,8 +18,8 @@ from kerbline.operators.joins import lookup
 from kerbline.operators.quantiles import median_points
 from kerbline.quality.locations import has_point
 from kerbline.reports.star import named_borough
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import BOROUGHS
-from kerbline.sources.scratch import Scratch
 from kerbline.sources.store import TableStore
 
 log = logging.getLogger(__name__)

@@ -19,7 +19,7 @@ from kerbline.functions.text import label
 from kerbline.models.holdout import split_of
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 from kerbline.sources.store import TableStore
 
 log = logging.getLogger(__name__)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import month_number
-from kerbline.loading.typed import dated_requests
-from kerbline.sources.scratch import Scratch
+from kerbline.raw.typed import dated_requests
+from kerbline.runtime.scratch import Scratch
 
 
 def volume_trends(staging: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

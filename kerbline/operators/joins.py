@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.sources.literal import literal_table
-from kerbline.sources.sizing import is_broadcast_by_spark, is_small, shuffle_partitions
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.sizing import is_broadcast_by_spark, is_small, shuffle_partitions
 
 _SAMPLED_SHARE = 0.01
 _PIECES_PER_PARTITION = 4

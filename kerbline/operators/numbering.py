@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.sources.literal import literal_table
-from kerbline.sources.scratch import Scratch
-from kerbline.sources.sizing import shuffle_partitions
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.scratch import Scratch
+from kerbline.runtime.sizing import shuffle_partitions
 
 
 def with_position(rows: DataFrame, key: str, name: str, scratch: Scratch) -> DataFrame:

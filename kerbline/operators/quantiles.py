@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import whole_quotient
 from kerbline.operators.joins import lookup
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 
 def exact_percentiles(

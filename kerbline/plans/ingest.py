@@ -9,10 +9,10 @@ from kerbline.functions.parsing import source_key
 from kerbline.loading import staging
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
+from kerbline.runtime.scratch import Scratch, new_folder
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
-from kerbline.sources.scratch import Scratch, new_folder
 from kerbline.sources.store import open_target
 from kerbline.sources.tables import read_table, read_tables
 

@@ -8,12 +8,13 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.loading import agencies, batches, guards, maintenance, typed
+from kerbline.loading import agencies, batches, guards, maintenance
 from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
+from kerbline.raw import typed
 from kerbline.reports.star import denormalized
+from kerbline.runtime.literal import literal_table
 from kerbline.schema import CATEGORY, LOCATION, REQUEST_DETAILS, SCHEMAS
-from kerbline.sources.literal import literal_table
 from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table, read_tables
 
@@ -130,8 +131,8 @@ def agency_dimension_upsert(
 
 def agency_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency codes with more than one name across staging and the stored table."""
-    staged, stored = read_tables(spark, data_dir, "staging_request", "agency")
-    return agencies.name_conflicts(agencies.agency_roster(agencies.staged_agencies(staged), stored))
+    tables = read_tables(spark, data_dir, "staging_request", "agency")
+    return agencies.name_conflicts(agencies.staged_roster(*tables))
 
 
 def category_dimension_merge(

@@ -8,11 +8,6 @@ from kerbline.reports import closing, exports, places, problems, star, volume, w
 from kerbline.sources.store import open_target
 from kerbline.sources.tables import read_relational, read_tables
 
-_SAMPLE_COLUMNS = (
-    *("request_id", "agency_name", "problem", "problem_detail"),
-    *("borough", "city", "created_date", "status"),
-)
-
 
 def _requests(spark: SparkSession, data_dir: str, *dimensions: str) -> list[DataFrame]:
     """The request table, followed by the named dimensions."""
@@ -21,13 +16,12 @@ def _requests(spark: SparkSession, data_dir: str, *dimensions: str) -> list[Data
 
 def joined_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest request ids with their agency, category and place."""
-    return star.first_requests(read_relational(spark, data_dir)).select(*_SAMPLE_COLUMNS)
+    return star.first_requests(read_relational(spark, data_dir))
 
 
 def joined_sample_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest request ids that have both an agency and a category."""
-    sample = star.first_requests(read_relational(spark, data_dir), keep_orphans=False)
-    return sample.select(*_SAMPLE_COLUMNS).drop("city")
+    return star.first_requests(read_relational(spark, data_dir), keep_orphans=False).drop("city")
 
 
 def requests_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:

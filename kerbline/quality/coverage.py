@@ -10,7 +10,7 @@ from kerbline.functions.parsing import source_key, valid_id, valid_time
 from kerbline.functions.text import cleaned, is_blank, label
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack, where_computed
-from kerbline.quality.rules import with_parsed
+from kerbline.raw.rules import with_parsed
 
 
 def unstored_rows(staging: DataFrame, requests: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from kerbline.functions.text import is_blank, label, match_key
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup
 from kerbline.operators.quantiles import median_points
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 STRAY_DEGREES = Decimal("0.05")
 _POINTS_FOR_A_MEDIAN = 3

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import total
 from kerbline.functions.text import cleaned, fold, label
-from kerbline.loading.typed import checked_fields
 from kerbline.operators.dimensions import member_of
 from kerbline.operators.shaping import stack, summary_rows
-from kerbline.quality.rules import has_invalid_point, with_parsed
+from kerbline.raw.rules import has_invalid_point, with_parsed
+from kerbline.raw.typed import checked_fields
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import CATEGORY, LOCATION
-from kerbline.sources.literal import literal_table
-from kerbline.sources.scratch import Scratch
 
 CANDIDATE_DEPENDENCIES = (
     ("agency", "agency_name"),

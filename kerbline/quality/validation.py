@@ -19,7 +19,9 @@ from kerbline.functions.parsing import (
 from kerbline.functions.text import fold, is_blank
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack, summary_rows
-from kerbline.quality.rules import PARSED, failed_checks, is_invalid, is_too_long, with_parsed
+from kerbline.raw.rules import PARSED, failed_checks, is_invalid, is_too_long, with_parsed
+from kerbline.runtime.scratch import Scratch
+from kerbline.runtime.sizing import spread
 from kerbline.schema import (
     BYTE_LIMITS,
     CHARACTER_LIMITS,
@@ -27,8 +29,6 @@ from kerbline.schema import (
     LENGTH_LIMITS,
     REQUIRED_COLUMNS,
 )
-from kerbline.sources.scratch import Scratch
-from kerbline.sources.sizing import spread
 
 
 def duplicate_keys(staging: DataFrame) -> DataFrame:

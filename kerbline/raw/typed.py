@@ -11,7 +11,7 @@ from kerbline.functions.measures import any_of
 from kerbline.functions.parsing import lenient_coordinate, lenient_id, lenient_time, source_key
 from kerbline.functions.text import cleaned, fold, is_blank, label
 from kerbline.operators.shaping import where_computed
-from kerbline.quality.rules import PARSED, with_parsed
+from kerbline.raw.rules import PARSED, with_parsed
 from kerbline.schema import LOCATION, REQUIRED_COLUMNS, STANDARD_AGENCY_NAMES
 
 

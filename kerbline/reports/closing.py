@@ -14,7 +14,7 @@ from kerbline.functions.text import fold, label
 from kerbline.operators.joins import lookup
 from kerbline.operators.quantiles import exact_percentiles
 from kerbline.reports.star import agency_key, with_agency
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 _PERCENTILES = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99}
 

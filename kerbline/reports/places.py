@@ -9,7 +9,7 @@ from kerbline.functions.measures import elapsed
 from kerbline.functions.text import fold, is_blank
 from kerbline.operators.joins import lookup
 from kerbline.reports.star import named_borough
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 
 def requests_by_borough(requests: DataFrame, locations: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import fold
 from kerbline.operators.joins import lookup
-from kerbline.schema import BOROUGHS
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
+from kerbline.schema import BOROUGHS, FOREIGN_KEYS
 
 
 def agency_key() -> Column:
@@ -32,27 +32,42 @@ def named_borough() -> Column:
     return F.when(borough.isin(*BOROUGHS), borough)
 
 
-def _described(tables: Mapping[str, DataFrame], how: str) -> DataFrame:
+def _described(requests: DataFrame, tables: Mapping[str, DataFrame], how: str) -> DataFrame:
     names = tables["agency"].select(agency_key(), "agency_name")
-    named = lookup(tables["service_request"].select("*", agency_key()), names, "agency_key", how)
+    named = lookup(requests.select("*", agency_key()), names, "agency_key", how)
     return lookup(named.drop("agency_key"), tables["problem_category"], "category_id", how)
 
 
 def denormalized(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every request with the columns of its agency, category and location; null where missing."""
-    return lookup(_described(tables, "left"), tables["incident_location"], "location_id")
+    """Every request with the columns of its agency, category and location; null where missing.
+
+    The location join may shuffle, so it comes first, while the rows are still narrow.
+    """
+    located = lookup(tables["service_request"], tables["incident_location"], "location_id")
+    return _described(located, tables, "left")
 
 
 def first_requests(
     tables: Mapping[str, DataFrame], limit: int = 10, keep_orphans: bool = True
 ) -> DataFrame:
-    """The denormalized requests with the lowest ids, as a quick proof that the tables join.
+    """The requests with the lowest ids, described from all tables, as a proof that they join.
 
-    Without ``keep_orphans``, requests that lack their agency or category do not compete. The
-    location table is joined to the chosen few only.
+    Without ``keep_orphans``, requests that lack their agency or category do not compete. Only
+    the chosen few are then joined.
     """
-    candidates = _described(tables, "left" if keep_orphans else "inner")
+    candidates = tables["service_request"].select(
+        "request_id", *FOREIGN_KEYS, "created_date", "status"
+    )
+    if not keep_orphans:
+        candidates = _described(candidates, tables, "left_semi")
     chosen = candidates.orderBy("request_id").limit(limit)
     chosen = Scratch(chosen.sparkSession).save_if_large(chosen)
-    located = lookup(chosen, tables["incident_location"], "location_id")
-    return located.orderBy("request_id").limit(limit)
+    return (
+        denormalized({**tables, "service_request": chosen})
+        .select(
+            *("request_id", "agency_name", "problem", "problem_detail"),
+            *("borough", "city", "created_date", "status"),
+        )
+        .orderBy("request_id")
+        .limit(limit)
+    )

@@ -9,7 +9,7 @@ from kerbline.functions.measures import month_of, rounded_ratio
 from kerbline.functions.text import cleaned, fold, label
 from kerbline.operators.joins import lookup
 from kerbline.reports.star import agency_key, with_agency
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.scratch import Scratch
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_SIZE_BITS = 14

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.errors import KerblineError
-from kerbline.sources.files import OwnPath, SharedPath
-from kerbline.sources.sizing import is_small
+from kerbline.runtime.files import OwnPath, SharedPath
+from kerbline.runtime.sizing import is_small
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV exports, committed targets and working folders."""
+"""Reading and writing: Parquet tables, CSV exports and committed targets."""

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup
+from kerbline.runtime.scratch import Scratch
 from kerbline.sources.csv_export import export_name
-from kerbline.sources.scratch import Scratch
 
 _BLOCK = ["url", "block_start"]
 

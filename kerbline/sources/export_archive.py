@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import whole_quotient
+from kerbline.runtime.sizing import shuffle_partitions
 from kerbline.sources.csv_export import folder_name
-from kerbline.sources.sizing import shuffle_partitions
 
 PART_RECORDS = 100_000
 

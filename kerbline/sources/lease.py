@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from kerbline.errors import TargetBusyError
-from kerbline.sources.files import OwnPath, SharedPath
+from kerbline.runtime.files import OwnPath, SharedPath
 
 LEASE_SECONDS = 120
 

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kerbline.errors import KerblineError, ReconciliationError, TargetBusyError
-from kerbline.parallel import run_together
+from kerbline.runtime.files import OwnPath, SharedPath
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.parallel import run_together
+from kerbline.runtime.scratch import new_folder
 from kerbline.schema import NUMBER
 from kerbline.session import WRITE_SETTINGS, with_defaults
-from kerbline.sources.files import OwnPath, SharedPath
 from kerbline.sources.lease import writer_lease
-from kerbline.sources.literal import literal_table
-from kerbline.sources.scratch import new_folder
 
 BATCH_NO = "batch_no"
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.runtime.files import SharedPath
+from kerbline.runtime.literal import literal_table
 from kerbline.schema import RELATIONAL_TABLES, SCHEMAS, TEXT
-from kerbline.sources.files import SharedPath
-from kerbline.sources.literal import literal_table
 from kerbline.sources.store import Part, TableStore
 
 _COLLATION = "UNICODE_CI_AI_RTRIM"

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.loading.csv_import import create_import_tables, write_staging
+from kerbline.runtime.scratch import new_folder
 from kerbline.sources.csv_export import read_files
 from kerbline.sources.export_archive import unpack_exports
-from kerbline.sources.scratch import new_folder
 from kerbline.sources.store import TableStore
 from kerbline.streaming.sinks import Changes, start_sink
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.functions.measures import elapsed
-from kerbline.schema import SCHEMAS
+from kerbline.runtime.scratch import new_folder
+from kerbline.runtime.sizing import input_bytes
+from kerbline.schema import SCHEMAS, WALL_CLOCK
 from kerbline.session import with_defaults
-from kerbline.sources.scratch import new_folder
-from kerbline.sources.sizing import input_bytes
 
 _STATE_PARTITION_BYTES = 256 * 2**20
 
@@ -38,15 +39,16 @@ def replay_feed(
     """
     spark = recorded.sparkSession
     inbox = new_folder(spark, "inbox")
-    second = elapsed(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), F.col("arrived_at"), "second")
-    first, last = recorded.agg(F.min(second), F.max(second)).fillna(0).first()
-    span = (last - first) // deliveries + 1
+    arrived = F.col("arrived_at")
+    extremes = recorded.agg(F.min(arrived), F.max(arrived)).toArrow().to_pylist()[0]
+    first, last = (time or datetime.min for time in extremes.values())
+    span = (last - first) // deliveries + timedelta.resolution
+    borders = [F.lit(str(first + span * n)).cast(WALL_CLOCK) for n in range(deliveries + 1)]
     # Spark never merges state partitions, so their number should suit the data from the start.
     cores = spark.sparkContext.defaultParallelism
     partitions = max(cores, input_bytes(recorded) // _STATE_PARTITION_BYTES)
-    for number in range(deliveries):
-        opens = first + number * span
-        delivery = recorded.where(second.between(opens, opens + span - 1))
+    for number, (opens, closes) in enumerate(pairwise(borders)):
+        delivery = recorded.where((arrived >= opens) & (arrived < closes))
         delivery.write.parquet(f"{inbox}/delivery-{number}")
         with with_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             query = start(read_feed(spark, inbox))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import source_key
 from kerbline.functions.text import cleaned
-from kerbline.loading.typed import dated_requests
 from kerbline.operators.shaping import where_computed
-from kerbline.quality.rules import has_invalid_point, is_invalid, lacks_required, with_parsed
+from kerbline.raw.rules import has_invalid_point, is_invalid, lacks_required, with_parsed
+from kerbline.raw.typed import dated_requests
 from kerbline.streaming.sinks import LiveTable
 
 _LATE_AFTER = "INTERVAL 24 HOURS"

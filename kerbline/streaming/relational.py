@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.text import fold
-from kerbline.loading.agencies import agency_roster, with_name_check
+from kerbline.loading.agencies import agency_names, agency_roster, with_name_check
 from kerbline.loading.normalize import is_sound, screened, write_agencies, write_requests
 from kerbline.loading.warehouse import create_tables
 from kerbline.operators.joins import narrowed
-from kerbline.parallel import run_together
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.parallel import run_together
+from kerbline.runtime.scratch import Scratch
 from kerbline.sources.store import BATCH_NO, TableStore
 from kerbline.streaming.sinks import Changes, start_sink
 
@@ -51,7 +51,7 @@ def _write_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> Chang
         rows = scratch.save(screened(arrivals, F.lit(False), *_ARRIVAL, batch_no))
         names = rows.where(is_sound()).select("agency_code", "agency_name", BATCH_NO, *_ARRIVAL)
         first_names = _first_arrivals(names, fold("agency_code"))
-        roster = scratch.save(agency_roster(first_names, store.read("agency")))
+        roster = scratch.save(agency_roster(agency_names(first_names, store.read("agency"))))
         rows = with_name_check(rows, roster)
 
         stored = narrowed(store.read("service_request"), rows, ["request_id"])

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kerbline.runtime.literal import literal_table
 from kerbline.schema import MODELLED_COLUMNS, SCHEMAS, STAGING_COLUMNS
-from kerbline.sources.literal import literal_table
 
 SOURCE_TABLES = (
     *("staging_request", "staging_repair", "export_record", "request_feed", "load_progress"),

@@ -11,10 +11,10 @@ import pytest
 from kerbline.errors import ReconciliationError
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources import csv_blocks
 from kerbline.sources.export_archive import unpack_exports
-from kerbline.sources.scratch import Scratch
 from tests.support import rows
 from tests.support.rows import csv_record, tuples
 

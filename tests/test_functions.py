@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kerbline.functions import measures, parsing, text
-from kerbline.sources.literal import literal_table
+from kerbline.runtime.literal import literal_table
 from tests.support import model
 from tests.support.rows import tuples
 

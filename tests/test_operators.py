@@ -11,8 +11,8 @@ from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup
 from kerbline.operators.numbering import distinct_number, with_position
 from kerbline.operators.quantiles import exact_percentiles
-from kerbline.sources.literal import literal_table
-from kerbline.sources.scratch import Scratch
+from kerbline.runtime.literal import literal_table
+from kerbline.runtime.scratch import Scratch
 from tests.support.rows import tuples
 
 

@@ -8,9 +8,9 @@ from pathlib import Path
 import pytest
 
 from kerbline.errors import KerblineError, TargetBusyError
-from kerbline.sources.files import SharedPath
+from kerbline.runtime.files import SharedPath
+from kerbline.runtime.scratch import Scratch, shared_root
 from kerbline.sources.lease import writer_lease
-from kerbline.sources.scratch import Scratch, shared_root
 from kerbline.sources.store import TableStore
 from tests.support.rows import tuples
 
