@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.reuse import built_once
 from kerbline.functions.text import match_key
 from kerbline.operators.joins import lookup, narrowed
 from kerbline.operators.numbering import distinct_number
 from kerbline.schema import Dimension
 
 
+@built_once
 def member_of(dimension: Dimension) -> Column:
     """The member that a row with the dimension's fields belongs to."""
     return match_key(dimension.text_fields, dimension.exact_fields)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import any_of
 from kerbline.functions.parsing import source_key, valid_coordinate, valid_id, valid_time
+from kerbline.functions.reuse import built_once
 from kerbline.functions.text import is_blank
 from kerbline.schema import BYTE_LIMITS, COORDINATE_BOUNDS, LENGTH_LIMITS, REQUIRED_COLUMNS
 
@@ -25,26 +28,38 @@ def with_parsed(raw: DataFrame) -> DataFrame:
 
     The rules below read these columns, so each value is parsed once however many rules use it.
     """
-    values = {
+    return raw.withColumns({PARSED[name]: value for name, value in _valid_values().items()})
+
+
+@built_once
+def _valid_values() -> Mapping[str, Column]:
+    return {
         "unique_key": valid_id(source_key()),
         **{name: valid_time(F.trim(name)) for name in ("created_date", "closed_date")},
         **{
             name: valid_coordinate(F.trim(name), bound) for name, bound in COORDINATE_BOUNDS.items()
         },
     }
-    return raw.withColumns({PARSED[name]: value for name, value in values.items()})
 
 
+@built_once
 def is_invalid(column: str) -> Column:
     """Whether a raw value is there but not valid. Needs :func:`with_parsed`; never null."""
     return F.col(PARSED[column]).isNull() & ~is_blank(column)
 
 
+def has_invalid_point() -> Column:
+    """Whether either coordinate is there but not valid. Needs :func:`with_parsed`."""
+    return is_invalid("latitude") | is_invalid("longitude")
+
+
+@built_once
 def lacks_required() -> Column:
     """Whether any required field is blank."""
     return any_of(is_blank(column) for column in REQUIRED_COLUMNS)
 
 
+@built_once
 def is_too_long(column: str) -> Column:
     """Whether a trimmed value would not fit its stored column; null for a null value."""
     limit = LENGTH_LIMITS[column]
@@ -69,8 +84,3 @@ def failed_checks(is_repeated: Column) -> Column:
         "too_long": any_of(is_too_long(column) for column in LENGTH_LIMITS),
     }
     return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
-
-
-def has_invalid_point() -> Column:
-    """Whether either coordinate is there but not valid. Needs :func:`with_parsed`."""
-    return is_invalid("latitude") | is_invalid("longitude")

@@ -1,11 +1,13 @@
-"""Decisions that depend on how large an input is. None of them runs a Spark job."""
+"""Decisions that depend on how large an input is."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _TINY_BYTES = 2**20
+_FAN_OUT = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,14 +31,16 @@ def is_broadcast_by_spark(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores ahead of heavy work on each row.
+    """Deal the rows of a scan out to more tasks, if heavy work on them would leave most cores idle.
 
-    A file of up to one split is often a single row group, which only one task can read. Larger
-    input is parallel by itself, and for tiny input the shuffle would cost more than it saves.
+    A modest Parquet file is often a single row group, which only one task can read. Large input
+    is parallel by itself, and for tiny input the shuffle would cost more than it saves.
     """
-    if _TINY_BYTES < input_bytes(rows) <= _settings(rows).filesMaxPartitionBytes():
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not _TINY_BYTES < input_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes():
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(min(cores, busy * _FAN_OUT)) if 0 < 2 * busy < cores else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

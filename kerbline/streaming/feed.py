@@ -40,8 +40,8 @@ def replay_feed(
     spark = recorded.sparkSession
     inbox = new_folder(spark, "inbox")
     arrived = F.col("arrived_at")
-    extremes = recorded.agg(F.min(arrived), F.max(arrived)).toArrow().to_pylist()[0]
-    first, last = (time or datetime.min for time in extremes.values())
+    extremes = recorded.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = (time or datetime.min for time in extremes)
     span = (last - first) // deliveries + timedelta.resolution
     borders = [F.lit(str(first + span * n)).cast(WALL_CLOCK) for n in range(deliveries + 1)]
     # Spark never merges state partitions, so their number should suit the data from the start.

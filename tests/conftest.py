@@ -13,6 +13,7 @@ from kerbline.session import build_session
 from kerbline.sources.store import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_folder
+from tests.support.runs import Run, run_all
 
 pytest.register_assert_rewrite("tests.support.compare", "tests.support.model")
 
@@ -94,3 +95,21 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the data folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def finished_runs() -> dict:
+    """The runs of the named queries so far, by data folder."""
+    return {}
+
+
+@pytest.fixture
+def run(spark, name: str, data_dir: str, finished_runs: dict, request) -> Run:
+    """The run of query ``name``. The first test on a data folder runs all selected queries."""
+    folder = request.node.callspec.params["data_dir"]
+    if folder not in finished_runs:
+        tests = [item for item in request.session.items if "run" in item.fixturenames]
+        cases = [test.callspec.params for test in tests]
+        names = dict.fromkeys(case["name"] for case in cases if case["data_dir"] == folder)
+        finished_runs[folder] = run_all(spark, names, data_dir)
+    return finished_runs[folder][name].result()

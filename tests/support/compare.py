@@ -7,7 +7,6 @@ import re
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from tests.support.rows import SOURCE_TABLES
 
@@ -20,9 +19,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
     """Columns, types and rows must agree, and so must row order if the statement ends with one."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    expected = run_sql(sql, folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     is_ordered = re.search(r"^ORDER BY .*(\nLIMIT \d+)?\Z", sql, re.MULTILINE)

@@ -123,13 +123,13 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def dicts(rows: DataFrame) -> list[dict]:
-    """The rows of a DataFrame."""
-    return rows.toArrow().to_pylist()
+def dicts(rows: DataFrame | pa.Table) -> list[dict]:
+    """The rows of a result."""
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The rows of a DataFrame in their order, cut to ``columns`` if any are named."""
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows of a result in their order, cut to ``columns`` if any are named."""
     return [tuple(row[column] for column in columns or row) for row in dicts(rows)]
 
 

@@ -7,13 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.loading.staging import representative_subset
-from kerbline.plans import checks, ingest, reports
 from kerbline.quality import profiling
 from kerbline.schema import CATEGORY, LOCATION, STAGING_COLUMNS
-from kerbline.sources.store import TableStore
 from kerbline.sources.tables import read_table
 from tests.support import model, rows
 from tests.support.rows import read_rows, tuples
+from tests.support.runs import query
 
 
 def handled_requests(data_dir):
@@ -25,7 +24,8 @@ def handled_requests(data_dir):
             yield code, row
 
 
-def test_table_sizes(spark, data_dir):
+@query("approx_dimension_sizes")
+def test_table_sizes(run, data_dir):
     staged = list(map(model.convert, read_rows(data_dir, "staging_request")))
     placed = [row for row in staged if not row["bad"] & {"latitude", "longitude"}]
     exact = {
@@ -35,7 +35,7 @@ def test_table_sizes(spark, data_dir):
         "locations": {model.member(row, LOCATION) for row in placed},
     }
     sizes = {entity: len(values) for entity, values in exact.items()}
-    estimates = dict(tuples(checks.approx_dimension_sizes(spark, data_dir)))
+    estimates = dict(tuples(run.result))
     assert estimates == pytest.approx(sizes, rel=0.05, abs=2)
 
 
@@ -48,13 +48,14 @@ def test_large_estimates_ignore_repeats_and_partitioning(spark):
     assert once["requests"] == pytest.approx(120_000, rel=0.03)
 
 
-def test_frequent_addresses(spark, data_dir):
+@query("approx_frequent_addresses")
+def test_frequent_addresses(run, data_dir):
     staged = read_rows(data_dir, "staging_request")
     exact = Counter(model.fold(model.clean(row["incident_address"])) for row in staged)
     del exact[None]
     thousandth = exact.total() / 1000
 
-    reported = dict(tuples(checks.approx_frequent_addresses(spark, data_dir)))
+    reported = dict(tuples(run.result))
 
     assert {address for address, count in exact.items() if count >= 2 * thousandth} <= {*reported}
     for address, estimate in reported.items():
@@ -70,13 +71,14 @@ def test_frequent_values_among_more_than_the_sketch_tracks(spark):
     assert found == {"FREQUENT": pytest.approx(1000, abs=500)}
 
 
-def test_locations_per_month(spark, data_dir):
+@query("approx_locations_per_month")
+def test_locations_per_month(run, data_dir):
     served = defaultdict(list)
     for code, row in handled_requests(data_dir):
         for month in (None, row["created_date"].date().replace(day=1)):
             served[code, month].append(row["location_id"])
 
-    found = tuples(reports.approx_locations_per_month(spark, data_dir))
+    found = tuples(run.result)
 
     assert Counter(row[:2] for row in found) == Counter(served.keys())
     for code, month, requests, estimate in found:
@@ -84,13 +86,14 @@ def test_locations_per_month(spark, data_dir):
         assert estimate == pytest.approx(len({*served[code, month]} - {None}), rel=0.05, abs=3)
 
 
-def test_close_time_quantiles(spark, data_dir):
+@query("approx_close_time_quantiles")
+def test_close_time_quantiles(run, data_dir):
     durations = defaultdict(list)
     for code, row in handled_requests(data_dir):
         if (minutes := model.minutes(row)) is not None:
             durations[code, row["created_date"].year].append(minutes)
 
-    found = tuples(reports.approx_close_time_quantiles(spark, data_dir))
+    found = tuples(run.result)
 
     assert sorted(row[:2] for row in found) == sorted(durations)
     for code, year, count, *estimates in found:
@@ -102,7 +105,8 @@ def test_close_time_quantiles(spark, data_dir):
             assert estimate in ordered[lowest - 1 : math.ceil((share + 0.005) * count)]
 
 
-def test_subset_takes_an_even_fifth_of_each_stratum(spark, data_dir, tmp_path):
+@query("representative_subset")
+def test_subset_takes_an_even_fifth_of_each_stratum(run, data_dir):
     staged = list(map(model.convert, read_rows(data_dir, "staging_request")))
     copies = Counter(row["request_id"] for row in staged)
     del copies[None]
@@ -112,7 +116,7 @@ def test_subset_takes_an_even_fifth_of_each_stratum(spark, data_dir, tmp_path):
             month = row["created_date"].date().replace(day=1)
             strata[month, model.fold(row["agency"])].append(row["request_id"])
 
-    drawn = tuples(ingest.representative_subset(spark, data_dir, str(tmp_path)))
+    drawn = tuples(run.result)
 
     quotas = {stratum: math.ceil(len(ids) / 5) for stratum, ids in strata.items()}
     assert Counter(row[1:] for row in set(drawn)) == Counter(row[1:] for row in drawn) == quotas
@@ -122,7 +126,7 @@ def test_subset_takes_an_even_fifth_of_each_stratum(spark, data_dir, tmp_path):
     ]
     assert abs(sum(offsets)) <= 1.5 * math.sqrt(len(drawn))
     raw = {row["request_id"]: tuple(row["raw"].values()) for row in staged}
-    written = TableStore(spark, str(tmp_path)).read("staging_subset")
+    written = run.store.read("staging_subset")
     assert Counter(tuples(written, *STAGING_COLUMNS)) == Counter(raw[row[0]] for row in drawn)
 
 

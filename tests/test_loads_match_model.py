@@ -4,13 +4,16 @@ import csv
 import io
 from collections import Counter, defaultdict
 
+import pyarrow.compute as pc
 import pytest
 
-from kerbline.plans import ingest, loads, streams
+from kerbline.loading.loader import load_until_error
+from kerbline.loading.warehouse import Progress, continued_target
 from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, STAGING_COLUMNS
-from kerbline.sources.store import TableStore
+from kerbline.sources.tables import read_table
 from tests.support import model
 from tests.support.rows import dicts, read_folder, tuples
+from tests.support.runs import query
 
 
 @pytest.fixture
@@ -37,77 +40,95 @@ def assert_quarantined_once(store, pending, agencies):
     assert all(reasons for (reasons,) in tuples(quarantine, "reasons"))
 
 
-def test_initial_load(spark, data_dir, tables, tmp_path):
+@query("relational_initial_load")
+def test_initial_load(run, tables):
     staged = list(map(model.convert, tables["staging_request"]))
     accepted = model.accepted_rows(staged, [])
 
-    found = dicts(loads.relational_initial_load(spark, data_dir, str(tmp_path)))
+    found = dicts(run.result)
 
     model.assert_requests_match(found, accepted, {})
-    store = TableStore(spark, str(tmp_path))
-    assert_quarantined_once(store, staged, [])
-    assert store.read("agency").count() == len({model.fold(row["agency"]) for row in accepted})
+    assert_quarantined_once(run.store, staged, [])
+    assert run.store.read("agency").count() == len({model.fold(row["agency"]) for row in accepted})
     for dimension in DIMENSIONS:
         members = {model.member(row, dimension) for row in accepted}
-        assert store.read(dimension.table).count() == len(members)
+        assert run.store.read(dimension.table).count() == len(members)
 
 
-def test_incremental_load(spark, data_dir, tables):
+@query("relational_incremental_load")
+def test_incremental_load(run, tables):
     _, new = pending_and_new(tables)
-    found = dicts(loads.relational_incremental_load(spark, data_dir))
+    found = dicts(run.result)
     model.assert_requests_match(found, new, tables)
 
 
-def test_catch_up_load(spark, data_dir, tables):
+@query("catch_up_load")
+def test_catch_up_load(run, tables):
     saved_key, _, _ = model.saved_position(tables)
     converted = map(model.convert, tables["staging_request"])
     passed = [row for row in converted if row["key"] <= saved_key]
     stored = {row["request_id"] for row in tables["service_request"]}
     missed = [row for row in passed if row["request_id"] not in stored]
 
-    found = dicts(loads.catch_up_load(spark, data_dir))
+    found = dicts(run.result)
 
     model.assert_requests_match(found, model.accepted_rows(missed, tables["agency"]), tables)
 
 
-def test_restarted_load_equals_an_undisturbed_one(spark, data_dir, tables, tmp_path):
+@query("load_restart_after_stop")
+def test_restarted_load_equals_an_undisturbed_one(run, tables):
     saved_key, processed, inserted = model.saved_position(tables)
     pending, new = pending_and_new(tables)
     keys = [row["key"] for row in pending if row["request_id"] is not None]
     requests = len(tables["service_request"]) + len(new)
 
-    [found] = tuples(loads.load_restart_after_stop(spark, data_dir, str(tmp_path)))
+    [found] = tuples(run.result)
 
     counters = (processed + len(keys), inserted + len(new))
     assert found == (1, max(keys, default=saved_key), *counters, requests, requests)
-    store = TableStore(spark, str(tmp_path))
-    model.assert_requests_match(dicts(store.read("service_request", since=1)), new, tables)
-    assert_quarantined_once(store, pending, tables["agency"])
+    model.assert_requests_match(dicts(run.store.read("service_request", since=1)), new, tables)
+    assert_quarantined_once(run.store, pending, tables["agency"])
     for dimension in DIMENSIONS:
         stored = {model.member(row, dimension) for row in tables[dimension.table]}
         unseen = {model.member(row, dimension) for row in new} - stored
-        assert store.read(dimension.table, since=1).count() == len(unseen)
+        assert run.store.read(dimension.table, since=1).count() == len(unseen)
 
 
-def test_strict_load(spark, data_dir, tables):
-    found = tuples(loads.batch_load_until_error(spark, data_dir))
+@query("batch_load_until_error")
+def test_strict_load(run, tables):
+    found = tuples(run.result)
     assert found == [(1, *model.strict_load(tables, 50_000))]
 
 
-def test_streamed_load(spark, data_dir, tables):
-    found = dicts(streams.stream_relational_load(spark, data_dir))
+def test_strict_load_in_many_small_batches(spark, sample):
+    tables, store = read_folder(sample), continued_target(spark, sample)
+    staging = read_table(spark, sample, "staging_request")
+
+    outcome = load_until_error(staging, store, batch_keys=300, pass_keys=3000)
+
+    *position, committed, failed_rows = model.strict_load(tables, 300)
+    assert outcome.progress == Progress(1, *position)
+    assert (outcome.batches_committed, outcome.failed_batch_rows) == (committed, failed_rows)
+    assert committed > 10 and failed_rows
+    inserted = position[-1] - model.saved_position(tables)[-1]
+    assert store.read("service_request", since=1).count() == inserted
+
+
+@query("stream_relational_load")
+def test_streamed_load(run, tables):
+    found = dicts(run.result)
     model.assert_requests_match(found, model.streamed_rows(tables), tables)
 
 
 @pytest.mark.parametrize(
-    ("dimension", "merge", "is_usable"),
+    ("dimension", "name", "is_usable"),
     [
-        (CATEGORY, loads.category_dimension_merge, lambda row: row["problem"]),
-        (LOCATION, loads.location_dimension_merge, lambda row: not row["bad"] & {*LOCATION.fields}),
+        (CATEGORY, "category_dimension_merge", lambda row: row["problem"]),
+        (LOCATION, "location_dimension_merge", lambda row: not row["bad"] & {*LOCATION.fields}),
     ],
     ids=["category", "location"],
 )
-def test_dimension_merge(spark, data_dir, tables, dimension, merge, is_usable):
+def test_dimension_merge(run, tables, dimension, is_usable):
     stored, key = tables[dimension.table], dimension.id_column
     spellings = defaultdict(set)
     for row in filter(is_usable, map(model.convert, tables["staging_request"])):
@@ -115,16 +136,16 @@ def test_dimension_merge(spark, data_dir, tables, dimension, merge, is_usable):
     for row in stored:
         spellings.pop(model.member(row, dimension), None)
 
-    merged = merge(spark, data_dir)
-
-    kept, added = merged.where("NOT is_new").drop("is_new"), merged.where("is_new")
+    kept = run.result.filter(~pc.field("is_new")).drop_columns("is_new")
+    added = run.result.filter(pc.field("is_new"))
     assert Counter(tuples(kept)) == Counter(tuple(row.values()) for row in stored)
     assert Counter(tuples(added, *dimension.fields)) == Counter(map(min, spellings.values()))
     highest = max((row[key] for row in stored), default=0)
     assert len({row[key] for row in dicts(added) if row[key] > highest}) == len(spellings)
 
 
-def test_files_to_report(spark, data_dir, tables):
+@query("csv_to_report_end_to_end")
+def test_files_to_report(run, tables):
     texts = [row["record_text"] for row in tables["export_record"] if row["record_no"]]
     # Python's reader would end a record at a bare carriage return, which the dialect does not.
     records = [next(csv.reader(io.StringIO(text.replace("\r", "?"))), []) for text in texts]
@@ -133,7 +154,7 @@ def test_files_to_report(spark, data_dir, tables):
     for row in model.accepted_rows(list(map(model.convert, staged)), []):
         groups[model.fold(row["agency_code"]), model.fold(row["borough"] or "UNKNOWN")].append(row)
 
-    report = tuples(ingest.csv_to_report_end_to_end(spark, data_dir))
+    report = tuples(run.result)
 
     assert sorted(line[:2] for line in report) == sorted(groups)
     for code, borough, *figures in report:

@@ -15,15 +15,17 @@ from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table, read_tables
 from tests.support import model, rows
 from tests.support.rows import dicts, location, read_rows, request, tuples
+from tests.support.runs import query
 
 
 def split_of(row_id, label):
     return "unlabelled" if label is None else "train" if row_id % 5 else "test"
 
 
-def test_every_request_gets_a_usable_close_time(spark, data_dir):
+@query("close_time_model")
+def test_every_request_gets_a_usable_close_time(run, data_dir):
     requests = read_rows(data_dir, "service_request")
-    found = tuples(models.close_time_model(spark, data_dir))
+    found = tuples(run.result)
     assert sorted(row[:2] for row in found) == sorted(
         (row["request_id"], split_of(row["request_id"], model.minutes(row))) for row in requests
     )
@@ -79,9 +81,10 @@ def labelled_points(data_dir):
             yield row["location_id"], point, name if name in BOROUGHS else None
 
 
-def test_every_point_gets_one_borough(spark, data_dir):
+@query("borough_from_coordinates")
+def test_every_point_gets_one_borough(run, data_dir):
     points = list(labelled_points(data_dir))
-    found = tuples(models.borough_from_coordinates(spark, data_dir))
+    found = tuples(run.result)
     assert sorted(row[:2] for row in found) == sorted(
         (key, split_of(key, label)) for key, _, label in points
     )
@@ -167,12 +170,13 @@ def test_directory_merges_variants_and_distrusts_stray_points(spark, store):
     assert dict(tuples(store.read("location_address"))) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6}
 
 
-def test_directory_accounts_for_every_addressed_location(spark, data_dir):
+@query("master_address_directory")
+def test_directory_accounts_for_every_addressed_location(run, spark, data_dir):
     locations = dicts(read_table(spark, data_dir, "incident_location"))
     addressed = {row["location_id"] for row in locations if model.clean(row["incident_address"])}
     requests = read_rows(data_dir, "service_request")
 
-    entries = dicts(models.master_address_directory(spark, data_dir))
+    entries = dicts(run.result)
 
     assert sum(entry["locations"] for entry in entries) == len(addressed)
     assert sum(entry["total_requests"] for entry in entries) == sum(

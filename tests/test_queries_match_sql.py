@@ -1,14 +1,12 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
-import pytest
-
-from kerbline.plans.catalog import named_queries
 from kerbline.plans.sql import cross_check_sql
 from tests.support.compare import assert_matches_sql
+from tests.support.runs import query
 
 STATEMENTS = cross_check_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(named_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+@query(*STATEMENTS)
+def test_query_matches_its_sql(run, name, data_dir):
+    assert_matches_sql(run.result, STATEMENTS[name], data_dir)
