@@ -21,14 +21,9 @@ from kerbline.session import build_session
 from kerbline.sources.store import TableStore
 from kerbline.sources.tables import read_table, register_views
 from kerbline.streaming.csv_staging import start_csv_staging
-from kerbline.streaming.feed import read_feed
+from kerbline.streaming.feed import FEED_JOBS, read_feed
 from kerbline.streaming.monitors import LIVE_TABLES
-from kerbline.streaming.relational import start_relational_load
 
-_FEED_JOBS = {
-    "relational_load": start_relational_load,
-    **{table.name: table.start for table in LIVE_TABLES},
-}
 _SHOWN_ROWS = 50
 
 
@@ -63,7 +58,10 @@ def _query(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the tables of a data folder or a target."""
     spark = _session(options)
-    register_views(spark, options.data)
+    views = register_views(spark, options.data)
+    for table in LIVE_TABLES:
+        if table.name in views:
+            table.read(TableStore(spark, options.data)).createOrReplaceTempView(table.name)
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -111,7 +109,7 @@ def _stream(options: argparse.Namespace) -> None:
         query = start_csv_staging(options.inbox, store, options.interval)
     else:
         feed = read_feed(store.spark, options.inbox)
-        query = _FEED_JOBS[options.job](feed, store, options.interval)
+        query = FEED_JOBS[options.job](feed, store, options.interval)
     query.awaitTermination()
 
 
@@ -176,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     strict.add_argument("--batch-keys", type=_count, default=BATCH_KEYS, help="keys per batch")
     strict.add_argument("--max-batches", type=_count, help="the most batches to commit")
     stream = command("stream", _stream, "inbox", "target")
-    stream.add_argument("job", choices=["csv_staging", *_FEED_JOBS])
+    stream.add_argument("job", choices=["csv_staging", *FEED_JOBS])
     stream.add_argument("--interval", help="keep running, with a batch this often: '5 minutes'")
     for writer in (load, strict, stream):
         writer.add_argument("--start-from", help="a data folder whose tables a new target extends")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +16,36 @@ from kerbline.runtime.scratch import Scratch, new_folder
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
-from kerbline.sources.store import open_target
+from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table, read_tables
 
 
-def _export_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the archived exports as CSV files."""
-    folder = new_folder(spark, "exports")
-    unpack_exports(read_table(spark, data_dir, "export_record"), folder)
-    return folder
+@contextmanager
+def _export_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A working folder with the archived exports as CSV files."""
+    with Scratch(spark) as scratch:
+        folder = scratch.new_path()
+        unpack_exports(read_table(spark, data_dir, "export_record"), folder)
+        yield folder
+
+
+def _imported(spark: SparkSession, data_dir: str, target: str | None) -> TableStore:
+    store = open_target(spark, target)
+    with _export_files(spark, data_dir) as folder:
+        import_exports(folder, store)
+    return store
 
 
 def csv_staging_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the exports into an all-text staging table, with the trimmed key added."""
-    store = open_target(spark, target)
-    import_exports(_export_files(spark, data_dir), store)
-    return store.read("staging_request").drop("file_name")
+    return _imported(spark, data_dir, target).read("staging_request").drop("file_name")
 
 
 def csv_import_reconciliation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Import the exports and compare, per file, the header and the counts of records and rows."""
-    store = open_target(spark, target)
-    import_exports(_export_files(spark, data_dir), store)
-    return store.read("import_report")
+    return _imported(spark, data_dir, target).read("import_report")
 
 
 def csv_import_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +87,5 @@ def csv_to_report_end_to_end(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Import, check, normalize and audit the exports, and report workload by agency and borough."""
-    target = target or new_folder(spark, "target")
-    return build_warehouse(spark, _export_files(spark, data_dir), target)
+    with _export_files(spark, data_dir) as folder:
+        return build_warehouse(spark, folder, target or new_folder(spark, "target"))

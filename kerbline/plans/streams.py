@@ -9,9 +9,7 @@ from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.store import open_target
 from kerbline.sources.tables import read_table
 from kerbline.streaming import monitors
-from kerbline.streaming.csv_staging import replay_exports
-from kerbline.streaming.feed import replay_feed
-from kerbline.streaming.relational import start_relational_load
+from kerbline.streaming.replay import replay_exports, replay_feed
 from kerbline.streaming.sinks import LiveTable
 
 
@@ -19,8 +17,7 @@ def _replayed(
     table: LiveTable, spark: SparkSession, data_dir: str, target: str | None
 ) -> DataFrame:
     store = open_target(spark, target)
-    recorded = read_table(spark, data_dir, "request_feed")
-    replay_feed(recorded, lambda feed: table.start(feed, store))
+    replay_feed(read_table(spark, data_dir, "request_feed"), store, table.name)
     return table.read(store)
 
 
@@ -37,8 +34,7 @@ def stream_relational_load(
     """Insert the feed's unseen requests into the relational tables, and return them."""
     store = continued_target(spark, data_dir, target)
     before = store.version
-    recorded = read_table(spark, data_dir, "request_feed")
-    replay_feed(recorded, lambda feed: start_relational_load(feed, store), deliveries=3)
+    replay_feed(read_table(spark, data_dir, "request_feed"), store, "relational_load", deliveries=3)
     arrivals = store.read("request_arrival", since=before)
     return arrivals.join(store.read("service_request", since=before), "request_id")
 

@@ -56,9 +56,13 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.discard()
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(rows.schema).parquet(path)
 

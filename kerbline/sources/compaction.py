@@ -1,0 +1,23 @@
+"""Keeping a table that grows by many small appends quick to list and to read."""
+
+from __future__ import annotations
+
+from kerbline.operators.shaping import stack
+from kerbline.runtime.sizing import input_bytes
+from kerbline.sources.store import TableStore
+
+SMALL_PART_BYTES = 2**30
+
+
+def merge_small_parts(store: TableStore, table: str, below: int = SMALL_PART_BYTES) -> None:
+    """Commit the table's small folders as one. Its rows stay the same, its large folders as is.
+
+    The caller must be the target's writer.
+    """
+    parts = store.parts(table)
+    small = [part for part in parts if input_bytes(store.read_parts(part)) < below]
+    if len(small) > 1:
+        rows = stack(map(store.read_parts, small))
+        merged = store.write(table, rows.hint("rebalance"))
+        store.require_rows(rows.count(), merged)
+        store.commit(replace={table: [*(part for part in parts if part not in small), merged]})

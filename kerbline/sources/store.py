@@ -80,6 +80,10 @@ class TableStore:
             self.refresh()
             yield
 
+    def tables(self) -> list[str]:
+        """The names of the committed tables."""
+        return list(self._commit["tables"])
+
     def has(self, table: str) -> bool:
         """Whether the table has been committed."""
         return table in self._commit["tables"]
@@ -163,7 +167,7 @@ class TableStore:
         *,
         create: Mapping[str, StructType] | None = None,
         append: Mapping[str, Part | Sequence[Part]] | None = None,
-        replace: Mapping[str, Part] | None = None,
+        replace: Mapping[str, Part | Sequence[Part]] | None = None,
         state: Mapping[str, Any] | None = None,
     ) -> None:
         """Publish new empty tables, appended parts, replaced tables and state, all or nothing."""

@@ -40,13 +40,16 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     Text in the four relational tables gets a collation, so that SQL compares, groups and joins
     it ignoring case, accents and trailing spaces, as the library does.
     """
-    tables = [table for table in SCHEMAS if has_table(spark, folder, table)]
-    for table, rows in zip(tables, read_tables(spark, folder, *tables)):
+    store = TableStore(spark, folder)
+    declared = [table for table in SCHEMAS if has_table(spark, folder, table)]
+    tables = {table: store.read(table) for table in store.tables()}
+    tables.update(zip(declared, read_tables(spark, folder, *declared)))
+    for table, rows in tables.items():
         if table in RELATIONAL_TABLES:
             texts = [field.name for field in rows.schema if field.dataType == TEXT]
             rows = rows.withColumns({name: F.collate(name, _COLLATION) for name in texts})
         rows.createOrReplaceTempView(table)
-    return tables
+    return list(tables)
 
 
 def has_table(spark: SparkSession, folder: str, table: str) -> bool:

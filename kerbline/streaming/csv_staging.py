@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.loading.csv_import import create_import_tables, write_staging
-from kerbline.runtime.scratch import new_folder
 from kerbline.sources.csv_export import read_files
-from kerbline.sources.export_archive import unpack_exports
 from kerbline.sources.store import TableStore
 from kerbline.streaming.sinks import Changes, start_sink
 
@@ -28,12 +25,3 @@ def start_csv_staging(inbox: str, store: TableStore, interval: str | None = None
 
     records = read_files(store.spark.readStream, inbox)
     return start_sink(records, store, "csv_staging", stage, interval)
-
-
-def replay_exports(archive: DataFrame, store: TableStore, deliveries: int = 2) -> None:
-    """Stage all archived exports through the stream, restarting it for each delivery of files."""
-    inbox = new_folder(store.spark, "inbox")
-    delivery = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
-    for number in range(deliveries):
-        unpack_exports(archive.where(delivery == number), f"{inbox}/delivery-{number}")
-        start_csv_staging(inbox, store).awaitTermination()

@@ -1,21 +1,18 @@
-"""The feed of raw rows: reading it as a stream, and replaying a recorded stretch of it."""
+"""The feed of raw rows, and the jobs that can follow it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.runtime.scratch import new_folder
-from kerbline.runtime.sizing import input_bytes
-from kerbline.schema import SCHEMAS, WALL_CLOCK
-from kerbline.session import with_defaults
+from kerbline.schema import SCHEMAS
+from kerbline.streaming.monitors import LIVE_TABLES
+from kerbline.streaming.relational import start_relational_load
 
-_STATE_PARTITION_BYTES = 256 * 2**20
+# Each takes the stream, a target and optionally an interval, and returns the running query.
+FEED_JOBS = {
+    "relational_load": start_relational_load,
+    **{table.name: table.start for table in LIVE_TABLES},
+}
 
 
 def read_feed(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -27,29 +24,3 @@ def read_feed(spark: SparkSession, inbox: str, max_files: int | None = None) ->
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(inbox)
-
-
-def replay_feed(
-    recorded: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2
-) -> None:
-    """Feed recorded rows to a streaming job in order of arrival, as when it is run on a schedule.
-
-    The recorded time is cut into equal spans. After each span is delivered, ``start(stream)``
-    resumes the job from its checkpoint, and the job runs until it has caught up.
-    """
-    spark = recorded.sparkSession
-    inbox = new_folder(spark, "inbox")
-    arrived = F.col("arrived_at")
-    extremes = recorded.agg(F.min(arrived), F.max(arrived)).first()
-    first, last = (time or datetime.min for time in extremes)
-    span = (last - first) // deliveries + timedelta.resolution
-    borders = [F.lit(str(first + span * n)).cast(WALL_CLOCK) for n in range(deliveries + 1)]
-    # Spark never merges state partitions, so their number should suit the data from the start.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(cores, input_bytes(recorded) // _STATE_PARTITION_BYTES)
-    for number, (opens, closes) in enumerate(pairwise(borders)):
-        delivery = recorded.where((arrived >= opens) & (arrived < closes))
-        delivery.write.parquet(f"{inbox}/delivery-{number}")
-        with with_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start(read_feed(spark, inbox))
-        query.awaitTermination()

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.session import with_defaults
+from kerbline.sources.compaction import merge_small_parts
 from kerbline.sources.store import Part, TableStore
 
+# How often the small folders that a stream has appended are merged.
+BATCHES_PER_MERGE = 100
+
 # State that never expires must not live on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +59,9 @@ def start_sink(
                 return
             changes = write_batch(rows, batch_id)
             store.commit(append=changes.append, replace=changes.replace, state={position: batch_id})
+            if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+                for table in changes.append:
+                    merge_small_parts(store, table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with with_defaults(stream.sparkSession, _STATE_SETTINGS):

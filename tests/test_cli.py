@@ -42,6 +42,17 @@ def test_own_sql_matches_text_as_the_reports_do(spark, awkward, tmp_path):
     assert sorted(rows.tuples(spark.read.parquet(output))) == sorted(rows.tuples(report))
 
 
+def test_a_streamed_table_is_read_with_its_batches_combined(spark, tmp_path, capsys):
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
+    for key in (1, 2):
+        feed = rows.table(spark, "request_feed", [rows.arrival(key, "2026-01-01", key)])
+        feed.write.mode("append").parquet(inbox)
+        assert main(["stream", "daily_volume", "--inbox", inbox, "--target", target]) == 0
+
+    assert main(["sql", "SELECT * FROM daily_volume", "--data", target]) == 0
+    assert "|2024-01-15|PARKS|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_fewer_than_one_batch_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["load-strict", "--data", "in", "--target", "out", "--max-batches", "0"])

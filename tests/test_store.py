@@ -10,6 +10,7 @@ import pytest
 from kerbline.errors import KerblineError, TargetBusyError
 from kerbline.runtime.files import SharedPath
 from kerbline.runtime.scratch import Scratch, shared_root
+from kerbline.sources.compaction import merge_small_parts
 from kerbline.sources.lease import writer_lease
 from kerbline.sources.store import TableStore
 from tests.support.rows import tuples
@@ -55,6 +56,18 @@ def test_a_target_can_be_copied_elsewhere(spark, tmp_path):
     assert all("/there/" in path for path in copied.inputFiles())
 
 
+def test_only_small_parts_are_merged(spark, store):
+    spans = [(0, 50_000), (-3, -1), (-1, 0)]
+    large, *small = (store.write("numbers", spark.range(*span)) for span in spans)
+    store.commit(append={"numbers": [large, *small]})
+
+    merge_small_parts(store, "numbers", below=20_000)
+
+    kept, _ = store.parts("numbers")
+    assert kept.path == large.path
+    assert sorted(tuples(store.read("numbers"))) == [(number,) for number in range(-3, 50_000)]
+
+
 def test_a_lease_is_renewed_while_held_and_freed_after_an_error(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), writer_lease(folder, seconds=2):

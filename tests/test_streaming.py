@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from kerbline.loading.warehouse import relational_tables
+from kerbline.plans import streams
 from kerbline.quality.audits import require_integrity
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.store import TableStore, open_target
-from kerbline.streaming import monitors
+from kerbline.streaming import monitors, sinks
 from kerbline.streaming.csv_staging import start_csv_staging
 from kerbline.streaming.feed import read_feed
 from kerbline.streaming.relational import start_relational_load
@@ -111,7 +112,8 @@ def test_relational_stream_inserts_once_and_keeps_its_ids(spark, inbox, store):
     require_integrity(relational_tables(store))
 
 
-def test_csv_files_are_staged_once_across_restarts(inbox, store):
+def test_csv_files_are_staged_once_across_restarts(inbox, store, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_MERGE", 2)
     for key in (1, 2):
         records = [STAGING_COLUMNS, rows.raw(key).values(), ["end of export"]]
         (inbox / f"{key}.csv").write_text("".join(f"{rows.csv_record(r)}\n" for r in records))
@@ -122,3 +124,10 @@ def test_csv_files_are_staged_once_across_restarts(inbox, store):
     staged = tuples(store.read("staging_request"), "file_name", "unique_key")
     assert sorted(staged) == [("1.csv", "1"), ("2.csv", "2")]
     assert tuples(store.read("rejected_record"), "raw_record") == [("end of export",)] * 2
+    assert len(store.parts("staging_request")) == 1
+
+
+@pytest.mark.parametrize("plan", [streams.stream_csv_staging, streams.stream_quality_monitor])
+def test_replaying_into_the_same_target_changes_nothing(spark, awkward, tmp_path, plan):
+    first = Counter(tuples(plan(spark, awkward, str(tmp_path))))
+    assert Counter(tuples(plan(spark, awkward, str(tmp_path)))) == first
