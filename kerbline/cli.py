@@ -18,7 +18,7 @@ from kerbline.loading.loader import load_staging, load_until_error
 from kerbline.loading.warehouse import continued_target
 from kerbline.plans.catalog import named_queries
 from kerbline.session import build_session
-from kerbline.sources.store import TableStore
+from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table, register_views
 from kerbline.streaming.csv_staging import start_csv_staging
 from kerbline.streaming.feed import FEED_JOBS, read_feed
@@ -74,7 +74,7 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
 
 def _import(options: argparse.Namespace) -> None:
     """Stage the CSV exports of a folder that the target has not imported yet."""
-    store = TableStore(_session(options), options.target)
+    store = open_target(_session(options), options.target)
     import_exports(options.exports, store)
     _deliver(store.read("import_report").orderBy("file_name"))
 
@@ -121,7 +121,7 @@ def _target(options: argparse.Namespace) -> TableStore:
     spark = _session(options)
     if options.start_from:
         return continued_target(spark, options.start_from, options.target)
-    return TableStore(spark, options.target)
+    return open_target(spark, options.target)
 
 
 def _count(text: str) -> int:

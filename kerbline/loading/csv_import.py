@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +30,12 @@ _REPORT = (
 
 
 def create_import_tables(store: TableStore, columns: Sequence[str] = STAGING_COLUMNS) -> None:
-    """Create whichever of the staging, reject and report tables the target lacks."""
+    """Create whichever of the tables that an import writes the target lacks."""
     schemas = {
         "staging_request": StructType(text_fields([*columns, "request_id_check", "file_name"])),
         "rejected_record": StructType(text_fields(["file_name", "reason", "raw_record"])),
         "import_report": StructType.fromDDL(_REPORT),
+        "imported_export": StructType(text_fields(["export_path"])),
     }
     if missing := {table: schema for table, schema in schemas.items() if not store.has(table)}:
         store.commit(create=missing)
@@ -46,7 +47,7 @@ def import_exports(
     columns: Sequence[str] = STAGING_COLUMNS,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> None:
-    """Stage the exports under ``folder`` that the target has not imported yet.
+    """Stage the exports under ``folder`` whose path within it the target has not imported.
 
     Fields go to ``columns`` by position, the first being the request key. Records of another
     width go to ``rejected_record``, and ``import_report`` gets a line per export. Source records
@@ -55,34 +56,54 @@ def import_exports(
     spark = store.spark
     with store.writing(), Scratch(spark) as scratch:
         create_import_tables(store, columns)
-        imported = store.read("import_report").select("file_name")
-        new = lookup(csv_export.list_files(spark, folder), imported, "file_name", "left_anti")
-        lengths = dict(new.select("url", "length").collect())
-        if not lengths:
+        imported = store.read("imported_export")
+        listing = csv_export.list_files(spark, folder)
+        new_files = lookup(listing, imported, "export_path", "left_anti").collect()
+        if not new_files:
             return
 
-        lines = csv_blocks.read_lines(spark, csv_export.exact_paths(lengths))
-        counted = csv_blocks.count_records(lines).select(
-            "url",
-            csv_export.export_name(F.col("url")).alias("file_name"),
-            csv_export.is_header(F.col("first_line"), columns).alias("header_ok"),
-            (F.col("records") - 1).alias("source_rows"),
-            "fragile_records",
-        )
-        files = counted.collect()
-        by_block = {url for url, length in lengths.items() if length > whole_file_bytes}
-        by_block |= {file.url for file in files if file.fragile_records}
-        parsed = []
-        if whole := csv_export.exact_paths(sorted(lengths.keys() - by_block)):
-            parsed.append(csv_export.read_files(spark.read, whole, columns))
-        if by_block:
-            lines = csv_blocks.read_lines(spark, csv_export.exact_paths(sorted(by_block)))
-            records = csv_blocks.join_records(lines, scratch)
-            parsed.append(csv_export.parse_records(records, columns).drop("record_no"))
-
-        parts = write_staging(store, stack(parsed), columns)
-        report = _reconcile(store, literal_table(spark, files, counted.schema), parts)
-        store.commit(append={**parts, "import_report": store.write("import_report", report)})
+        urls = {file.url for file in new_files}
+        counted = _count_source_records(spark, urls, columns)
+        counts = counted.collect()
+        by_block = {file.url for file in new_files if file.length > whole_file_bytes}
+        by_block |= {file.url for file in counts if file.fragile_records}
+        parts = write_staging(store, _parse(spark, urls, by_block, columns, scratch), columns)
+
+        exports = {(file.export_path,) for file in new_files}
+        logs = {
+            "import_report": _reconcile(store, literal_table(spark, counts, counted.schema), parts),
+            "imported_export": literal_table(spark, exports, imported.schema),
+        }
+        store.commit(append=parts | store.write_all(logs))
+
+
+def _count_source_records(spark: SparkSession, urls: set[str], columns: Sequence[str]) -> DataFrame:
+    lines = csv_blocks.read_lines(spark, csv_export.exact_paths(urls))
+    return csv_blocks.count_records(lines).select(
+        "url",
+        csv_export.export_name(F.col("url")).alias("file_name"),
+        csv_export.is_header(F.col("first_line"), columns).alias("header_ok"),
+        (F.col("records") - 1).alias("source_rows"),
+        "fragile_records",
+    )
+
+
+def _parse(
+    spark: SparkSession,
+    urls: set[str],
+    by_block: set[str],
+    columns: Sequence[str],
+    scratch: Scratch,
+) -> DataFrame:
+    """The records of all files: those in ``by_block`` rejoined from lines, the rest read whole."""
+    parsed = []
+    if whole := urls - by_block:
+        parsed.append(csv_export.read_files(spark.read, csv_export.exact_paths(whole), columns))
+    if by_block:
+        lines = csv_blocks.read_lines(spark, csv_export.exact_paths(by_block))
+        records = csv_blocks.join_records(lines, scratch)
+        parsed.append(csv_export.parse_records(records, columns).drop("record_no"))
+    return stack(parsed)
 
 
 def write_staging(

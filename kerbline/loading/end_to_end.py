@@ -12,15 +12,15 @@ from kerbline.loading.warehouse import relational_tables
 from kerbline.quality.audits import require_integrity, table_counts
 from kerbline.reports.exports import workload_summary
 from kerbline.runtime.parallel import run_together
-from kerbline.sources.store import TableStore
+from kerbline.sources.store import TableStore, open_target
 
 
-def build_warehouse(spark: SparkSession, csv_folder: str, target: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, csv_folder: str, target: str | None = None) -> DataFrame:
     """Import, check, normalize and audit one snapshot of exports; return the workload summary.
 
     Each step resumes from what ``target`` holds, so a failed run can simply be started again.
     """
-    store = TableStore(spark, target)
+    store = open_target(spark, target)
     import_exports(csv_folder, store)
     load_staging(store.read("staging_request"), store)
     tables = relational_tables(store)

@@ -12,7 +12,7 @@ from kerbline.functions.parsing import source_key
 from kerbline.loading import staging
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
-from kerbline.runtime.scratch import Scratch, new_folder
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
@@ -88,4 +88,4 @@ def csv_to_report_end_to_end(
 ) -> DataFrame:
     """Import, check, normalize and audit the exports, and report workload by agency and borough."""
     with _export_files(spark, data_dir) as folder:
-        return build_warehouse(spark, folder, target or new_folder(spark, "target"))
+        return build_warehouse(spark, folder, target)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from kerbline.runtime.files import SharedPath
 from kerbline.schema import STAGING_COLUMNS, text_fields
 
 _DIALECT = {
@@ -53,14 +54,19 @@ def folder_name(export: Column) -> Column:
 
 def exact_paths(urls: Iterable[str]) -> list[str]:
     """File URLs as paths that a reader will not mistake for glob patterns."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url)) for url in urls]
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url)) for url in sorted(urls)]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``url``, export ``file_name`` and ``length`` of each non-empty file under a folder."""
-    url = F.col("_metadata.file_path")
+    """Each non-empty file's ``url`` and ``length``, and its ``export_path`` within the folder."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(url.alias("url"), export_name(url).alias("file_name"), "length")
+    within = F.substr("path", F.lit(len(SharedPath(spark, folder).qualified()) + 1))
+    export_path = F.regexp_replace(within, "(/export=[^/]*)/.*", "$1")
+    # If ``folder`` is itself a file or an export, there is no path within it to go by.
+    url = F.col("_metadata.file_path")
+    is_root = (within == "") | (url.contains("/export=") & ~within.contains("/export="))
+    named = F.when(is_root, F.concat(F.lit("/"), export_name(url))).otherwise(export_path)
+    return files.select(url.alias("url"), "length", named.alias("export_path"))
 
 
 def read_files(

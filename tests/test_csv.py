@@ -114,6 +114,20 @@ def test_a_rerun_imports_only_new_files(inbox, store):
     ]
 
 
+def test_files_of_one_name_in_different_folders_are_both_imported(inbox, store):
+    for year in ("2024", "2025"):
+        (inbox / year).mkdir()
+        write_file(inbox / year / "a.csv", HEADER, f"{year},a,b")
+        import_exports(str(inbox), store, COLUMNS)
+    for name in ("b", "c", "b"):
+        write_file(inbox / f"{name}.csv", HEADER, f"{name},a,b")
+        import_exports(str(inbox / f"{name}.csv"), store, COLUMNS)
+    import_exports(str(inbox), store, COLUMNS)
+
+    keys = [key for (key,) in tuples(store.read("staging_request"), "key")]
+    assert sorted(keys) == ["2024", "2025", "b", "c"]
+
+
 def test_nothing_is_staged_when_the_counts_disagree(inbox, store):
     write_file(inbox / "a.csv", HEADER, '1,a 5" pipe,b', "2,c,d", "3,e,f")
     with pytest.raises(ReconciliationError, match="a.csv"):

@@ -12,7 +12,7 @@ from kerbline.runtime.files import SharedPath
 from kerbline.runtime.scratch import Scratch, shared_root
 from kerbline.sources.compaction import merge_small_parts
 from kerbline.sources.lease import writer_lease
-from kerbline.sources.store import TableStore
+from kerbline.sources.store import TableStore, open_target
 from tests.support.rows import tuples
 
 
@@ -56,6 +56,11 @@ def test_a_target_can_be_copied_elsewhere(spark, tmp_path):
     assert all("/there/" in path for path in copied.inputFiles())
 
 
+def test_a_plain_data_folder_cannot_become_a_target(spark, empty):
+    with pytest.raises(KerblineError, match="folder of its own"):
+        open_target(spark, empty)
+
+
 def test_only_small_parts_are_merged(spark, store):
     spans = [(0, 50_000), (-3, -1), (-1, 0)]
     large, *small = (store.write("numbers", spark.range(*span)) for span in spans)
