@@ -27,6 +27,7 @@ def with_position(rows: DataFrame, key: str, name: str, scratch: Scratch) -> Dat
     for range_no, first_serial, size in sorted(ranges):
         offsets.append((range_no, position - first_serial))
         position += size
+    # One row per shuffle partition, whatever the size of the data.
     shifts = literal_table(rows.sparkSession, offsets, "_range int, _offset long")
     return ranged.join(F.broadcast(shifts), "_range").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)

@@ -26,9 +26,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, which must not affect any result."""
+    """A local session that retries a failed task once, in a zone with daylight saving."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -1,5 +1,8 @@
 """The command line, from CSV files to a report."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from kerbline.cli import main
@@ -14,6 +17,11 @@ def test_list_describes_every_query(capsys):
     assert [name for name, _ in lines] == list(named_queries())
 
 
+def test_the_guide_has_an_entry_for_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^### `(\w+)`", guide, re.MULTILINE) == list(named_queries())
+
+
 def test_import_then_strict_load_then_lenient_load_then_report(spark, tmp_path, capsys):
     exports, target = tmp_path / "exports", str(tmp_path / "target")
     exports.mkdir()

@@ -1,6 +1,10 @@
 """Batches, commits, restarts and guards of the two loaders."""
 
+from collections import Counter
+
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from kerbline.errors import TargetBusyError
 from kerbline.loading import batches
@@ -9,7 +13,8 @@ from kerbline.loading.warehouse import Progress, continued_target, relational_ta
 from kerbline.plans import reports
 from kerbline.quality.audits import require_integrity
 from kerbline.schema import STANDARD_AGENCY_NAMES
-from kerbline.sources.store import TableStore
+from kerbline.sources.store import TableStore, open_target
+from kerbline.sources.tables import read_table
 from tests.support import model, rows
 from tests.support.rows import raw, tuples
 
@@ -150,6 +155,23 @@ def test_an_unfinished_batch_is_invisible_and_a_restart_completes_it(spark, stor
     assert reopened(store).version == stopped.version
 
 
+def test_failed_and_retried_tasks_change_nothing(spark, awkward, as_if_large):
+    @F.udf("string")
+    def lost_on_first_attempt(key):
+        if key == "200" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return key
+
+    def loaded_tables(staged):
+        store = open_target(spark)
+        load_staging(staged, store, batch_keys=100)
+        return {table: Counter(tuples(store.read(table))) for table in store.tables()}
+
+    staged = read_table(spark, awkward, "staging_request")
+    unreliable = staged.withColumn("unique_key", lost_on_first_attempt("unique_key"))
+    assert loaded_tables(unreliable) == loaded_tables(staged)
+
+
 def test_catching_up_loads_late_rows_and_settled_names_once(spark, store, monkeypatch):
     disputed = [raw(2, agency="TWO", agency_name="A"), raw(3, agency="TWO", agency_name="B")]
     early = [*disputed, raw(4, latitude="north"), raw(9)]
