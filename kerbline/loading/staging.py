@@ -95,9 +95,8 @@ def representative_subset(staging: DataFrame, percent: int = 20, seed: int = 0)
         .dropna()
         .select("request_id", *stratum)
     ).withColumn("draw", F.xxhash64(F.lit(seed), "request_id"))
-    cutoffs = exact_percentiles(
-        eligible, stratum, "draw", F.shiftright("draw", 52), {"cutoff": percent}
-    )
+    leading_bits = [F.shiftright("draw", 64 - bits) for bits in (8, 20)]
+    cutoffs = exact_percentiles(eligible, stratum, "draw", leading_bits, {"cutoff": percent})
     drawn = (
         lookup(eligible, scratch.save_if_large(cutoffs), stratum, "inner")
         .where(F.col("draw") <= F.col("cutoff"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,66 +11,66 @@ from pyspark.sql import functions as F
 from kerbline.functions.measures import whole_quotient
 from kerbline.operators.joins import lookup
 from kerbline.runtime.scratch import Scratch
+from kerbline.runtime.sizing import is_small
+
+_WANTED = ("group_rows", "_percent", "_place")
 
 
 def exact_percentiles(
     rows: DataFrame,
     groups: Sequence[str],
     value: str,
-    bucket: Column,
+    buckets: Sequence[Column],
     percents: Mapping[str, int],
 ) -> DataFrame:
     """Per group, its ``group_rows`` n and the value at position ``ceil(n * percent / 100)``.
 
-    ``percents`` maps output columns to percents, and ``bucket`` maps values to coarser ones in
-    the same order. A first pass counts rows per bucket to find the bucket that holds each wanted
-    position; a second counts the distinct values of those buckets only. A task therefore sees
-    one group's bucket counts or one bucket's value counts, never a group's rows. Groups and
-    values must not be null.
+    ``percents`` maps output columns to percents. ``buckets`` cut the values into ordered ranges,
+    each subdividing the one before. A pass counts rows per bucket to find the bucket that holds
+    each wanted position, and the next looks only inside those, down to single values. A task
+    therefore sees the counts within one bucket, never a group's rows. Groups and values must
+    not be null.
     """
-    bucketed = rows.select(*groups, value, bucket.alias("_bucket"))
-    group = Window.partitionBy(*groups)
-    size = F.col("count")
+    scratch = Scratch(rows.sparkSession)
+    coarsest, *finer = buckets[:1] if is_small(rows) else buckets
     position = whole_quotient(F.col("group_rows") * F.col("_percent") + 99, 100)
-    targets = (
-        bucketed.groupBy(*groups, "_bucket")
+    targets = _holding_the_place(
+        rows.groupBy(*groups, coarsest.alias("_bucket"))
         .count()
-        .withColumns(
-            {
-                "group_rows": F.sum(size).over(group),
-                "_before": F.sum(size).over(group.orderBy("_bucket")) - size,
-            }
-        )
+        .withColumn("group_rows", F.sum("count").over(Window.partitionBy(*groups)))
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_place", position - F.col("_before"))
-        .where(F.col("_place").between(1, size))
-        .select(*groups, "_bucket", "group_rows", "_percent", "_place")
+        .withColumn("_place", position),
+        groups,
+    )
+    for outer, inner in pairwise([coarsest, *finer, F.col(value)]):
+        bucketed = rows.select(*groups, outer.alias("_bucket"), inner.alias("_inner"))
+        inside = lookup(bucketed, scratch.save_if_large(targets), [*groups, "_bucket"], "inner")
+        counts = inside.groupBy(*groups, *_WANTED, F.col("_inner").alias("_bucket")).count()
+        targets = _holding_the_place(counts.repartition(*groups), groups)
+    return targets.groupBy(*groups, "group_rows").agg(
+        *(
+            F.min(F.when(F.col("_percent") == percent, F.col("_bucket"))).alias(name)
+            for name, percent in percents.items()
+        )
     )
-    targets = Scratch(rows.sparkSession).save_if_large(targets)
 
-    reached = F.sum(size).over(Window.partitionBy(*groups, "_percent").orderBy(value))
+
+def _holding_the_place(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The counted bucket in which each wanted ``_place`` falls, with its place inside that."""
+    in_order = Window.partitionBy(*groups, "_percent").orderBy("_bucket")
+    before = F.sum("count").over(in_order) - F.col("count")
     return (
-        lookup(bucketed, targets, [*groups, "_bucket"], "inner")
-        .groupBy(*groups, "group_rows", "_percent", "_place", value)
-        .count()
-        .repartition(*groups)
-        .withColumn("_reached", reached)
-        .where(F.col("_reached") >= F.col("_place"))
-        .groupBy(*groups, "group_rows")
-        .agg(
-            *(
-                F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+        counts.withColumn("_place", F.col("_place") - before)
+        .where(F.col("_place").between(1, F.col("count")))
+        .select(*groups, *_WANTED, "_bucket")
     )
 
 
 def median_points(points: DataFrame, group: str) -> DataFrame:
     """Per group, its number of ``points`` and the lower median of each coordinate."""
     degrees = points.unpivot(group, ["latitude", "longitude"], "axis", "degrees")
-    thousandth = F.floor(F.col("degrees") * 1000)
-    medians = exact_percentiles(degrees, [group, "axis"], "degrees", thousandth, {"median": 50})
+    grids = [F.floor(F.col("degrees") * cells) for cells in (10**3, 10**6)]
+    medians = exact_percentiles(degrees, [group, "axis"], "degrees", grids, {"median": 50})
     return medians.groupBy(group, F.col("group_rows").alias("points")).agg(
         *(
             F.min(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}")

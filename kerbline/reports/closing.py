@@ -87,7 +87,7 @@ def percentiles_by_problem(requests: DataFrame, categories: DataFrame) -> DataFr
     # Buckets by square root keep both their number and their width near the root of the range.
     bucket = F.floor(F.sqrt("minutes"))
     durations = lookup(closed, problems, "category_id", "inner")
-    figures = exact_percentiles(durations, ["problem"], "minutes", bucket, _PERCENTILES)
+    figures = exact_percentiles(durations, ["problem"], "minutes", [bucket], _PERCENTILES)
     return figures.withColumnRenamed("group_rows", "closed_requests")
 
 

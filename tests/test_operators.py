@@ -81,8 +81,9 @@ def test_percentiles_equal_positions_in_the_sorted_group(spark, as_if_large):
     values = [(name, value) for name, group in groups.items() for value in group]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     table = literal_table(spark, values, "name string, value long")
+    buckets = [F.floor(F.col("value") / width) for width in (100_000, 1000)]
 
-    found = exact_percentiles(table, ["name"], "value", F.floor(F.col("value") / 1000), percents)
+    found = exact_percentiles(table, ["name"], "value", buckets, percents)
 
     assert sorted(tuples(found)) == sorted(
         (name, len(group))
