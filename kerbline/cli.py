@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.errors import KerblineError
+from kerbline.errors import KerblineError, TargetBusyError
 from kerbline.loading.batches import BATCH_KEYS
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
 from kerbline.loading.loader import load_staging, load_until_error
-from kerbline.loading.warehouse import continued_target
+from kerbline.loading.warehouse import Progress, continued_target
 from kerbline.plans.catalog import named_queries
+from kerbline.quality.audits import table_counts
 from kerbline.session import build_session
+from kerbline.sources.housekeeping import unused_folders
 from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table, register_views
 from kerbline.streaming.csv_staging import start_csv_staging
@@ -113,6 +115,19 @@ def _stream(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _status(options: argparse.Namespace) -> None:
+    """Show a target's saved position, its tables and the folders it no longer uses."""
+    store = TableStore(_session(options), options.target)
+    if not store.version:
+        raise KerblineError(f"Nothing has been committed to {options.target}")
+    print(Progress.from_store(store))
+    _deliver(table_counts({table: store.read(table) for table in store.tables()}))
+    try:
+        print(*(f"Unused: {folder}" for folder in unused_folders(store)), sep="\n")
+    except TargetBusyError:
+        print("A writer is at work.")
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
@@ -168,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command("import", _import, "exports", "target")
     command("build", _build, "exports", "target")
+    command("status", _status, "target")
     load = command("load", _load, "data", "target")
     load.add_argument("--batch-keys", type=_count, help="keys per commit; by default all")
     strict = command("load-strict", _load_strict, "data", "target")

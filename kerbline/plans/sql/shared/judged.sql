@@ -1,5 +1,4 @@
-$staged,
--- Each staged row with the names of the checks that it fails.
+-- Each parsed row with the names of the checks that it fails.
 judged AS (
     SELECT
         *,

@@ -1,4 +1,5 @@
-WITH $judged,
+WITH $staged,
+$judged,
 dated AS (
     SELECT
         date_trunc('month', created_at)::DATE AS request_month,

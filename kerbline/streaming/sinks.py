@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.session import with_defaults
-from kerbline.sources.compaction import merge_small_parts
+from kerbline.sources.housekeeping import merge_small_parts
 from kerbline.sources.store import Part, TableStore
 
 # How often the small folders that a stream has appended are merged.

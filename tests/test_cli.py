@@ -32,6 +32,9 @@ def test_import_then_strict_load_then_lenient_load_then_report(spark, tmp_path,
     assert main(["load-strict", "--data", target, "--target", target]) == 1
     assert "invalid_latitude" in capsys.readouterr().err
     assert main(["load", "--data", target, "--target", target]) == 0
+    capsys.readouterr()
+    assert main(["status", "--target", target]) == 0
+    assert "last_source_key='2'" in capsys.readouterr().out
     output = str(tmp_path / "report")
     assert main(["query", "requests_by_agency", "--data", target, "--output", output]) == 0
 

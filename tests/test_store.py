@@ -6,11 +6,12 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.errors import KerblineError, TargetBusyError
 from kerbline.runtime.files import SharedPath
 from kerbline.runtime.scratch import Scratch, shared_root
-from kerbline.sources.compaction import merge_small_parts
+from kerbline.sources.housekeeping import merge_small_parts, unused_folders
 from kerbline.sources.lease import writer_lease
 from kerbline.sources.store import TableStore, open_target
 from tests.support.rows import tuples
@@ -73,6 +74,14 @@ def test_only_small_parts_are_merged(spark, store):
     assert sorted(tuples(store.read("numbers"))) == [(number,) for number in range(-3, 50_000)]
 
 
+def test_replaced_and_unfinished_folders_are_reported_as_unused(spark, store):
+    replaced, unfinished = (store.write("numbers", spark.range(1)) for _ in range(2))
+    store.commit(replace={"numbers": replaced})
+    even, odd = store.write_split("numbers", spark.range(4), F.col("id") % 2 == 1, ["id"], ["id"])
+    store.commit(replace={"numbers": even, "odd_numbers": odd})
+    assert unused_folders(store) == sorted([replaced.path, unfinished.path])
+
+
 def test_a_lease_is_renewed_while_held_and_freed_after_an_error(spark, tmp_path):
     folder = SharedPath(spark, str(tmp_path))
     with pytest.raises(ZeroDivisionError), writer_lease(folder, seconds=2):
