@@ -48,10 +48,13 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in this step's order."""
+    """For each node, the first of itself and its neighbours in this step's order.
+
+    The first step takes the nodes' own order, which settles stars around a smallest node at once.
+    """
 
     def order(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
     first = F.when(order("source") < order("target"), F.col("source")).otherwise(F.col("target"))
     return (

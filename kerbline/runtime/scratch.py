@@ -6,49 +6,59 @@ executor, lets later steps read only the columns they need and tells Spark their
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.errors import KerblineError
 from kerbline.runtime.files import OwnPath, SharedPath
 from kerbline.runtime.sizing import is_small
+from kerbline.session import with_defaults
+
+LOCAL_FOLDER_VARIABLE = "KERBLINE_LOCAL_DIR"
+
+# Once a table is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_releasing: ContextVar[ExitStack | None] = ContextVar("releasing", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise KerblineError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
-    return context.getCheckpointDir()
+    """The folder for working tables: ``spark.checkpoint.dir``, else one in the home folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = configured or spark.sparkContext.getCheckpointDir() or f"{_home(spark)}/working"
+    return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared root that nothing has used before."""
-    return str(_own_folder(spark, purpose))
+def new_target(spark: SparkSession) -> str:
+    """An unused path for tables that are meant to last, apart from all working tables."""
+    return str(OwnPath(SharedPath(spark, f"{_home(spark)}/targets"), "target"))
 
 
-def _own_folder(spark: SparkSession, purpose: str) -> OwnPath:
-    return OwnPath(SharedPath(spark, f"{shared_root(spark)}/kerbline"), purpose)
+def _home(spark: SparkSession) -> str:
+    """A folder in Spark's warehouse. Only a single-machine session may name another."""
+    local = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    if local and os.environ.get(LOCAL_FOLDER_VARIABLE):
+        return os.environ[LOCAL_FOLDER_VARIABLE].rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/kerbline"
 
 
 class Scratch:
     """A fresh folder of working tables.
 
-    Used in a ``with`` block, the folder is removed at the end. An operator that returns a lazy
-    result on top of its working tables leaves them in place, like Spark's own checkpoints.
+    Used in a ``with`` block, the folder is removed at the end. Otherwise it stays for the lazy
+    results that read it, until an enclosing :func:`released_afterwards` block ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = _own_folder(spark, "scratch")
+        self._folder = OwnPath(SharedPath(spark, f"{shared_root(spark)}/kerbline"), "scratch")
+        if releasing := _releasing.get():
+            releasing.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -63,7 +73,8 @@ class Scratch:
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
         path = self.new_path()
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        with freeing_shuffle_files(rows.sparkSession):
+            rows.write.parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_if_large(self, rows: DataFrame) -> DataFrame:
@@ -73,3 +84,26 @@ class Scratch:
         be broadcast on its measured size, which spares the other side of a join its shuffle.
         """
         return rows if is_small(rows) else self.save(rows)
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """Save a result by itself, so that the working tables it came from can be removed."""
+    return Scratch(rows.sparkSession).save(rows)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove, when the block ends, the working tables of all results that were made in it."""
+    with ExitStack() as folders:
+        token = _releasing.set(folders)
+        try:
+            yield
+        finally:
+            _releasing.reset(token)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in the block as soon as it has ended."""
+    with with_defaults(spark, _FREE_SHUFFLE_FILES):
+        yield

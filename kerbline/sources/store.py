@@ -29,7 +29,7 @@ from kerbline.errors import KerblineError, ReconciliationError, TargetBusyError
 from kerbline.runtime.files import OwnPath, SharedPath
 from kerbline.runtime.literal import literal_table
 from kerbline.runtime.parallel import run_together
-from kerbline.runtime.scratch import new_folder
+from kerbline.runtime.scratch import new_target
 from kerbline.schema import NUMBER, SCHEMAS
 from kerbline.session import WRITE_SETTINGS, with_defaults
 from kerbline.sources.lease import writer_lease
@@ -217,7 +217,7 @@ def open_target(spark: SparkSession, folder: str | None = None) -> TableStore:
 
     A plain data folder is refused, because the first commit would hide its tables.
     """
-    store = TableStore(spark, folder or new_folder(spark, "target"))
+    store = TableStore(spark, folder or new_target(spark))
     plain_tables = (store.folder / f"{table}.parquet" for table in SCHEMAS)
     if folder and not store.version and any(path.exists() for path in plain_tables):
         raise KerblineError(f"{folder} holds plain tables; a target needs a folder of its own")

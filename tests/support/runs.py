@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbline.plans.catalog import named_queries
-from kerbline.runtime.scratch import new_folder
+from kerbline.runtime.scratch import new_target
 from kerbline.sources.store import TableStore
 
 
@@ -33,7 +33,7 @@ def run_all(spark: SparkSession, names: Iterable[str], folder: str) -> dict[str,
     """The finished runs by name. A query's error is raised only to the test that asks for it."""
 
     def run(name: str) -> Run:
-        plan, target = named_queries()[name], new_folder(spark, "target")
+        plan, target = named_queries()[name], new_target(spark)
         options = {"target": target} if "target" in inspect.signature(plan).parameters else {}
         return Run(plan(spark, folder, **options).toArrow(), TableStore(spark, target))
 
