@@ -1,7 +1,14 @@
-"""Near-duplicate embeddings: join on shared spherical-cap filters, then verify by cosine."""
+"""Near-duplicate embeddings: join on shared spherical-cap filters, then verify by cosine.
+
+A vector passes dozens of filters, so it first goes to them as a short sketch of sign bits. Only
+where another sketch comes close does the vector itself follow.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,19 +20,22 @@ from kerbline.operators.joins import lookup
 from kerbline.runtime.scratch import Scratch, lasting
 
 _DECODED_AT_ONCE = 1024
+_SKETCH_BITS = 256
+# Sketches of a pair at the threshold differ by more deviations than this once in 30,000 times.
+_SKETCH_DEVIATIONS = 4.2
 
 
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    recall: float = 0.97,
+    recall: float = 0.99,
     tile_vectors: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """One row per ``vec_id`` and ``embedding``, with ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link if they share a filter and their cosine, in double precision, is at least
-    ``threshold``. Pairs right at the threshold share one with probability ``recall``, closer pairs
+    ``threshold``. Pairs right at the threshold are found with probability ``recall``, closer pairs
     more surely, and equal vectors always. ``component_id`` is the smallest id that can be reached,
     and the row with that id is ``kept``. A filter with more than ``tile_vectors`` vectors is
     compared in tiles of that size, which bounds a task and never changes the result.
@@ -37,7 +47,7 @@ def embedding_components(
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
     vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = finite & F.exists(vector, lambda value: value != 0)
     item = F.when(usable, F.xxhash64(vector)).alias("item")
     rows = embeddings.select(F.col("vec_id").alias("id"), item, vector)
@@ -48,92 +58,109 @@ def embedding_components(
         census = members.where(F.col("item").isNotNull()).groupBy("dimension").count()
         codes = {
             dimension: design_code(dimension, vectors, threshold, recall, seed)
-            for dimension, vectors in census.where(F.col("count") > 1).collect()
+            for dimension, vectors in sorted(census.where(F.col("count") > 1).collect())
         }
         distinct = scratch.save(
             rows.where(F.col("item").isNotNull() & F.size(vector).isin(list(codes)))
             .groupBy("item")
             .agg(F.count("*").alias("copies"), F.first(vector).alias("embedding"))
-            .withColumn("filters", _filters(vector, codes))
+            .withColumn("coded", _coded(vector, codes))
+            .select("item", "copies", "embedding", "coded.*")
         )
-
-        def verify(tile: pa.Table) -> pa.Table:
-            return _links_in_tile(tile, threshold)
-
-        tiles = _tiles(distinct, tile_vectors, scratch).groupBy("bucket", "low", "high")
-        labelled = with_components(members, tiles.applyInArrow(verify, LINK_SUMMARY), scratch)
-        kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")
-        return lasting(labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept))
+        summaries = _join_on_filters(distinct, threshold, tile_vectors, scratch)
+        labelled = with_components(members, summaries, scratch).withColumnRenamed("id", "vec_id")
+        kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
+        return lasting(labelled.select("vec_id", "n_links", "component_id", kept.alias("kept")))
 
 
-def _filters(vector: Column, codes: dict[int, ProductCode]) -> Column:
-    """The ascending numbers of the filters that a vector passes."""
+def _coded(vector: Column, codes: Mapping[int, ProductCode]) -> Column:
+    """A vector's ``filters``, numbered through all codes, and its ``sketch``."""
 
-    @F.arrow_udf("array<long>")
-    def decode(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("filters array<long>, sketch binary")
+    def encode(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        owners, numbers = [], []
-        for dimension, code in codes.items():
-            alike = np.flatnonzero(lengths == dimension)
+        places, results, first_filter = [], [], 0
+        for code in codes.values():
+            alike = np.flatnonzero(lengths == code.dimension)
             for start in range(0, len(alike), _DECODED_AT_ONCE):
-                some = alike[start : start + _DECODED_AT_ONCE]
-                rows, filters = code.decode(_units(vectors.take(some)))
-                owners.append(some[rows])
-                numbers.append(filters)
-        owners, numbers = np.concatenate(owners), np.concatenate(numbers)
-        order = np.lexsort([numbers, owners])
-        bounds = np.searchsorted(owners[order], np.arange(len(vectors) + 1))
-        return pa.ListArray.from_arrays(bounds, numbers[order])
+                places.append(alike[start : start + _DECODED_AT_ONCE])
+                results.append(_encode(_units(vectors.take(places[-1])), code, first_filter))
+            first_filter += code.directions**code.blocks
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
 
-    return decode(vector)
+    return encode(vector)
+
+
+def _encode(units: np.ndarray, code: ProductCode, first_filter: int) -> pa.Array:
+    rows, filters = code.decode(units)
+    bounds = np.searchsorted(rows, np.arange(len(units) + 1))
+    planes = np.random.default_rng(code.seed).standard_normal((code.dimension, _SKETCH_BITS))
+    sketches = pa.array(map(bytes, np.packbits(units @ planes > 0, axis=1)), pa.binary())
+    lists = pa.ListArray.from_arrays(bounds, first_filter + filters)
+    return pa.StructArray.from_arrays([lists, sketches], ["filters", "sketch"])
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
     return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _tiles(distinct: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
-    """Each vector under each of its filters, with the filters it has ``before`` that one.
-
-    The vectors of a crowded filter are dealt into parts, and every two parts meet in one tile.
-    """
-    postings = distinct.select("*", F.posexplode("filters").alias("place", "filter")).select(
-        F.xxhash64(F.size("embedding"), "filter").alias("bucket"),
-        F.slice("filters", 1, F.col("place")).alias("before"),
-        *("item", "copies", "embedding"),
-    )
-    sizes = postings.groupBy("bucket").agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
+def _join_on_filters(
+    distinct: DataFrame, threshold: float, tile_vectors: int, scratch: Scratch
+) -> DataFrame:
+    """Summaries of the links between distinct vectors; a pair counts in its first shared filter."""
+    sketches = distinct.select("item", "sketch", F.explode("filters").alias("filter"))
+    sizes = sketches.groupBy("filter").agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
     crowded = scratch.save(sizes.where(F.col("parts") > 1))
-    parts = F.coalesce("parts", F.lit(1))
-    return (
-        lookup(postings, crowded, "bucket", key_rows="parts")
-        .withColumn("part", F.pmod(F.xxhash64("bucket", "item"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
-    )
 
+    def in_tiles(postings: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        """A crowded filter's vectors are dealt into parts, and every two parts meet in a tile."""
+        parts = F.coalesce("parts", F.lit(1))
+        return (
+            lookup(postings, crowded, "filter", key_rows="parts")
+            .withColumn("part", F.pmod(F.xxhash64("filter", "item"), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .drop("parts", "other")
+            .groupBy("filter", "low", "high")
+            .applyInArrow(lambda tile: compare(tile, threshold), schema)
+        )
 
-def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    items, copies, part, low, high = (
-        tile[name].to_numpy() for name in ("item", "copies", "part", "low", "high")
+    suspects = in_tiles(sketches, _close_sketches, "item long, filter long").groupBy("item")
+    needed = suspects.agg(F.sort_array(F.collect_set("filter")).alias("needed"))
+    vectors = (
+        distinct.join(needed.hint("shuffle_hash"), "item")
+        .select("*", F.posexplode("needed").alias("place", "filter"))
+        .withColumn("before", F.slice("needed", 1, F.col("place")))
+        .select("filter", "before", "item", "copies", "embedding")
     )
-    units = _units(tile["embedding"].combine_chunks())
+    return in_tiles(vectors, _links, LINK_SUMMARY)
+
+
+def _close_pairs(tile: pa.Table, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that the tile is there to compare whose ``rows`` have at least this product."""
+    part, low, high = (tile[name].to_numpy() for name in ("part", "low", "high"))
     first, second = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    close = units[first] @ units[second].T >= threshold
-    left, right = np.nonzero(np.triu(close, 1) if low[0] == high[0] else close)
-    left, right = first[left], second[right]
-    new = ~_met_before(tile["before"].combine_chunks(), left, right)
-    return summarize_links(items, copies, left[new], right[new])
-
-
-def _met_before(before: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether each pair shares an earlier filter, in which case it is counted there."""
-    involved = np.zeros(len(before), bool)
-    involved[left] = involved[right] = True
-    lists = before.filter(involved)
-    filters, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    passes = np.zeros((len(lists), len(filters)), np.float32)
-    passes[lists.value_parent_indices().to_numpy(), column] = 1
-    row = np.cumsum(involved) - 1
-    return (passes @ passes.T)[row[left], row[right]] > 0
+    left, right = np.nonzero(rows[first] @ rows[second].T >= least)
+    once = (left < right) | (low[0] != high[0])
+    return first[left[once]], second[right[once]]
+
+
+def _close_sketches(tile: pa.Table, threshold: float) -> pa.Table:
+    """The postings that may have a link. Two vectors' bits differ in proportion to their angle."""
+    chance = math.acos(threshold) / math.pi
+    spread = _SKETCH_DEVIATIONS * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+    most_differing = _SKETCH_BITS * chance + spread + 2
+    bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.uint8))
+    signs = bits.reshape(-1, _SKETCH_BITS).astype(np.float32) * 2 - 1
+    pairs = _close_pairs(tile, signs, _SKETCH_BITS - 2 * most_differing)
+    return tile.select(["item", "filter"]).take(np.union1d(*pairs))
+
+
+def _links(tile: pa.Table, threshold: float) -> pa.Table:
+    left, right = _close_pairs(tile, _units(tile["embedding"].combine_chunks()), threshold)
+    before = tile["before"].combine_chunks()
+    filters, column = np.unique(before.flatten().to_numpy(), return_inverse=True)
+    passes = np.zeros((len(before), len(filters)), np.float32)
+    passes[before.value_parent_indices().to_numpy(), column] = 1
+    new = (passes @ passes.T)[left, right] == 0
+    return summarize_links(tile["item"].to_numpy(), tile["copies"].to_numpy(), left[new], right[new])

@@ -17,6 +17,8 @@ from kerbline.llm.words import enumerate_runs
 
 _MOST_DIRECTIONS = 1024
 _TRIAL_PAIRS = 2000
+_TRIAL_FILTERS = 16
+_TRIAL_DECODINGS = 256
 # Sending a vector to a filter costs about as much as comparing it with this many others.
 _COMPARISONS_PER_POSTING = 256
 # More than any two heights differ by; sorting on it keeps the rows of a batch apart.
@@ -89,19 +91,19 @@ def design_code(
         # A line has no caps to speak of: one filter takes all of it.
         return ProductCode(dimension, 1, 1, seed)
     pairs = _trial_pairs(dimension, threshold, seed)
-
-    def cost(code: ProductCode) -> float:
-        share = _cap_share(dimension, code.height)
-        postings = max(share * code.directions**code.blocks, 1.0)
-        return postings * (1 + share * vectors / _COMPARISONS_PER_POSTING)
-
-    codes = []
+    costs: dict[ProductCode, float] = {}
     for bits in range(6, max(vectors.bit_length(), 4) + 3, 2):
         blocks = max(math.ceil(bits / math.log2(_MOST_DIRECTIONS)), min(dimension // 2, 2))
-        if 2 * blocks <= dimension:
-            code = ProductCode(dimension, blocks, math.ceil(2 ** (bits / blocks)), seed)
-            codes.append(_with_height(code, pairs, recall))
-    return min(codes, key=cost)
+        if 2 * blocks > dimension:
+            break
+        blank = ProductCode(dimension, blocks, math.ceil(2 ** (bits / blocks)), seed)
+        code = _calibrated(blank, pairs, recall)
+        postings = len(code.decode(pairs[0][:_TRIAL_DECODINGS])[0]) / _TRIAL_DECODINGS
+        per_filter = vectors * postings / code.directions**blocks
+        costs[code] = postings * (1 + per_filter / _COMPARISONS_PER_POSTING)
+        if costs[code] > 1.5 * min(costs.values()):
+            break
+    return min(costs, key=costs.get)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -117,22 +119,27 @@ def _trial_pairs(dimension: int, cosine: float, seed: int) -> tuple[np.ndarray,
     return first, cosine * first + math.sqrt(1 - cosine**2) * across
 
 
-def _with_height(
+def _calibrated(
     code: ProductCode, pairs: tuple[np.ndarray, np.ndarray], recall: float
 ) -> ProductCode:
-    """Set the height so that ``recall`` of the pairs both pass the filter nearest their middle."""
-    rows = np.arange(_TRIAL_PAIRS)
-    common, best = np.zeros((2, _TRIAL_PAIRS)), np.zeros(_TRIAL_PAIRS)
-    for first, second in zip(*map(code.block_heights, pairs)):
-        nearest = (first + second).argmax(axis=1)
-        common += first[rows, nearest], second[rows, nearest]
-        best += first.max(axis=1)
-    height = float(np.quantile(common.min(axis=0), 1 - recall))
-    return replace(code, height=height, leeway=max(float(np.median(best)) - height, 0.0) / 2)
-
-
-def _cap_share(dimension: int, height: float) -> float:
-    """The share of the unit sphere that lies above ``height``."""
-    angles = np.linspace(0, math.pi, 20_001)[1:-1]
-    density = np.sin(angles) ** (dimension - 2)
-    return float(density[np.cos(angles) >= height].sum() / density.sum())
+    """The code with the least leeway at which ``recall`` of the pairs share a filter.
+
+    The height lies that far below a typical vector's best filter. Only the filters nearest the
+    middle of a pair are tried, which errs on the safe side.
+    """
+    tried, best = np.zeros((2, _TRIAL_PAIRS, 1)), np.zeros((2, _TRIAL_PAIRS, 1))
+    for block in map(np.stack, zip(*map(code.block_heights, pairs))):
+        extended = tried[..., None] + _nearest_the_middle(block)[:, :, None]
+        tried = _nearest_the_middle(extended.reshape(2, _TRIAL_PAIRS, -1))
+        best += block.max(axis=2, keepdims=True)
+    typical = float(np.median(best))
+    needed = (np.minimum(best, typical) - tried).max(axis=0).min(axis=1)
+    leeway = max(float(np.quantile(needed, recall)), 0.0)
+    return replace(code, height=typical - leeway, leeway=leeway)
+
+
+def _nearest_the_middle(heights: np.ndarray) -> np.ndarray:
+    """Of the heights by side, pair and filter, those of each pair's highest filters in sum."""
+    kept = min(_TRIAL_FILTERS, heights.shape[2])
+    highest = np.argpartition(heights.sum(axis=0), -kept)[:, -kept:]
+    return np.take_along_axis(heights, highest[None], axis=2)
