@@ -23,6 +23,11 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
+def unused_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that cannot clash, as it is longer than all that ``rows`` has."""
+    return "_" * max(map(len, rows.columns)) + purpose
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Only ``row_key``, ``doc_id`` and ``text``."""
     return documents.select(row_key().alias("row_key"), F.col("doc_id").cast("long"), "text")
@@ -107,6 +112,6 @@ def documents_among(documents: DataFrame, findings: DataFrame, how: str) -> Data
 
 
 def _joined(documents: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    name = "_" * max(map(len, documents.columns)) + "found"
+    name = unused_name(documents, "found")
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return documents.join(packed, row_key() == F.col(name).row_key, how), name

@@ -5,10 +5,18 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from kerbline.llm.documents import unused_name
+from kerbline.operators.joins import lookup
+from kerbline.operators.shaping import stack, where_computed
+from kerbline.runtime.scratch import Scratch, lasting
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -16,6 +24,15 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Nodes of the trie are dictionaries by label or segment. These two keys can be neither.
 _PATHS, _RULES = "/", "?"
+# Of the rules that fit one URL, the greatest in this order wins.
+_MATCH = pa.struct(
+    {
+        "host_length": pa.int32(),
+        "path_length": pa.int32(),
+        "verdict": pa.string(),
+        "rule": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -44,58 +61,84 @@ def judge_urls(
     pages: DataFrame,
     rules: Iterable[UrlRule],
     default: str = ALLOW,
-    max_trie_entries: int = 5_000_000,
+    max_trie_entries: int = 2_000_000,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the winning ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased;
     the path follows, up to ``?`` or ``#``. Of the rules that fit, the one with the most host labels
     wins, then the one with the longest path; between equal rules, block wins. Where none fits,
-    ``rule`` is null and the verdict is ``default``. Nothing is shuffled. Rules with more than
-    ``max_trie_entries`` labels and segments in all are refused, which bounds the broadcast.
+    ``rule`` is null and the verdict is ``default``.
+
+    Rules of up to ``max_trie_entries`` labels and segments in all are one trie, and nothing is
+    shuffled. More are cut into several tries, which are broadcast one after the other.
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Each row is
     judged by itself, and an empty table gives an empty result.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"Unknown verdict {default!r}")
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules, max_trie_entries))
-    layout = pa.struct({"rule": pa.string(), "verdict": pa.string()})
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        root, unmatched = trie.value, (None, default)
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([_longest_match(root, *url) or unmatched for url in urls], layout)
-
     url = F.coalesce("url", F.lit(""))
     written_host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(written_host, string.ascii_uppercase, string.ascii_lowercase)
-    decision = decide(host, path)
-    return pages.withColumns(
-        {"host": host, "path": path, "rule": decision.rule, "verdict": decision.verdict}
-    )
-
 
-def _build_trie(rules: Iterable[UrlRule], max_entries: int) -> dict:
+    name, key = unused_name(pages, "match"), unused_name(pages, "place")
+    tries = _build_tries(rules, max_trie_entries)
+    first, second = next(tries), next(tries, None)
+    if second is None:
+        shared = pages.sparkSession.sparkContext.broadcast(first)
+        matched = pages.withColumn(name, _best_rule(shared, host, path))
+    else:
+        place = F.struct(host.alias("host"), path.alias("path"))
+        best = _match_in_turn(pages.select(place.alias("place")), chain([first, second], tries))
+        matched = lookup(pages.withColumn(key, place), best.toDF(key, name), key)
+    rule, verdict = F.col(name).rule, F.coalesce(F.col(name).verdict, F.lit(default))
+    judged = matched.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict})
+    return judged.drop(name, key)
+
+
+def _best_rule(trie: Broadcast, host: Column, path: Column) -> Column:
+    """The winning rule of one trie as a :data:`_MATCH`, or null."""
+
+    @F.arrow_udf(from_arrow_type(_MATCH))
+    def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        root, urls = trie.value, zip(hosts.to_pylist(), paths.to_pylist())
+        return pa.array([_longest_match(root, *url) for url in urls], _MATCH)
+
+    return match(host, path)
+
+
+def _match_in_turn(places: DataFrame, tries: Iterable[dict]) -> DataFrame:
+    """Each distinct ``place`` that a rule fits, with the best match of all the tries."""
+    spark, place = places.sparkSession, F.col("place")
+    with Scratch(spark) as scratch:
+        distinct, matches = scratch.save(places.distinct()), []
+        for trie in map(spark.sparkContext.broadcast, tries):
+            tried = distinct.withColumn("match", _best_rule(trie, place.host, place.path))
+            matches.append(scratch.save(where_computed(tried, F.isnotnull("match"))))
+            trie.destroy()
+        return lasting(stack(matches).groupBy("place").agg(F.max("match")))
+
+
+def _build_tries(rules: Iterable[UrlRule], max_entries: int) -> Iterator[dict]:
     """Host labels from the right, then whole path segments, then the start of one more segment."""
     root, entries = {}, 0
     for rule in rules:
         host = rule.host.translate(_LOWER_CASE)
         *segments, stem = rule.path.split("/")
         steps = [*reversed(host.split(".")), _PATHS, *segments, _RULES]
-        entries += len(steps)
-        if entries > max_entries:
-            raise ValueError(f"The rules need more than {max_entries} trie entries")
-        node = root
+        if root and entries + len(steps) > max_entries:
+            yield root
+            root, entries = {}, 0
+        node, entries = root, entries + len(steps)
         for step in steps:
             node = node.setdefault(step, {})
-        if stem not in node or rule.verdict == BLOCK:
-            node[stem] = (host + rule.path, rule.verdict)
-    return root
+        match = (len(host), len(rule.path), rule.verdict, host + rule.path)
+        node[stem] = max(match, node.get(stem, match))
+    yield root
 
 
-def _longest_match(root: dict, host: str, path: str) -> tuple[str, str] | None:
+def _longest_match(root: dict, host: str, path: str) -> tuple | None:
     segments = path.split("/")
     for domain in reversed([*_descend(root, reversed(host.split(".")))]):
         folders = zip(_descend(domain.get(_PATHS), segments), segments)
