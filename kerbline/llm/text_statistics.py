@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from kerbline.llm.words import Words, distinct_per_text, ngrams, split_words
+from kerbline.llm.words import Words, ngrams, split_words
 
 # Kinds of ASCII characters. All other characters, which are mostly letters, form one more kind.
 _CHARACTER_KINDS = (
@@ -32,10 +32,12 @@ _KIND_OF_BYTE = np.array(
 # Word lengths in bytes at which a new class begins.
 _LENGTH_CLASSES = (2, 4, 8, 16, 32)
 _REPEATED_SIZES = (1, 2, 4)
+# Any long text repeats itself, so repeats are counted within each stretch of this many words.
+_STRETCH_WORDS = 256
 
 
 def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of statistics between about 0 and 1 for each text, and each text's word count."""
+    """A row of statistics between 0 and 1 for each text, and each text's word count."""
     words = split_words(texts)
     counts = words.counts
     length_class = np.searchsorted(_LENGTH_CLASSES, words.ends - words.starts, side="right")
@@ -46,7 +48,6 @@ def text_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _shares(length_class, counts, len(_LENGTH_CLASSES) + 1),
         _shares(same_as_previous, counts, 2)[:, 1],
         *(_repeated_share(words, size) for size in _REPEATED_SIZES),
-        np.log1p(counts) / 10,
         1 / np.sqrt(counts + 1),
     ]
     return np.column_stack(columns), counts
@@ -60,7 +61,10 @@ def _shares(kinds: np.ndarray, lengths: np.ndarray, kind_count: int) -> np.ndarr
 
 
 def _repeated_share(words: Words, size: int) -> np.ndarray:
-    """The share of each text's n-grams that it has had before."""
-    total = np.maximum(words.counts - size + 1, 0)
-    distinct = np.diff(distinct_per_text(ngrams(words, size), len(total))[1])
-    return (total - distinct) / np.maximum(total, 1)
+    """The share of each text's n-grams that repeat an earlier one of the same stretch."""
+    grams = ngrams(words, size)
+    opens_stretch = (grams.first - words.bounds[grams.text]) % _STRETCH_WORDS == 0
+    # With the stretch in the high bits, sorting leaves every key within its own text.
+    keys = np.sort(np.cumsum(opens_stretch) << 36 | grams.hashes & (2**36 - 1))
+    lengths = np.maximum(words.counts - size + 1, 0)
+    return _shares(np.diff(keys, prepend=-1) == 0, lengths, 2)[:, 1]
