@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.documents import row_key, with_findings
+from kerbline.llm.documents import keyed_texts, with_findings
 from kerbline.runtime.scratch import Scratch, lasting
 
 _WILDCARD = "<*>"
@@ -61,9 +61,10 @@ def drop_recurring_lines(
     the same result. An empty table gives an empty result.
     """
     with Scratch(documents.sparkSession) as scratch:
-        lines = _parse(documents, rules.leading_tokens)
-        uses = scratch.save(lines.drop("tokens"))
-        templates = scratch.save(_templates(lines, uses, rules, scratch))
+        texts = keyed_texts(documents)
+        uses = scratch.save(_line_uses(texts, rules.leading_tokens))
+        variants = scratch.save(_busy_variants(texts, uses, rules.min_documents))
+        templates = scratch.save(_templates(variants, rules))
         dropped = lasting(_lines_to_drop(uses, templates, rules.min_documents, keep_first))
 
     def rewritten(found: Column) -> dict[str, Column]:
@@ -74,49 +75,61 @@ def drop_recurring_lines(
     return with_findings(documents, dropped, rewritten)
 
 
-def _parse(documents: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each line that is not blank, with its masked ``tokens``, their hash and their ``leaf``."""
-    identified = documents.select(
-        row_key().alias("row_key"),
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("text_key"),
-        "text",
-    )
-    keys = ["row_key", "doc_id", "text_key"]
-    line = F.col("line")
+def _masked_tokens(line: Column) -> Column:
     masked = F.when(
         line.rlike(_VALUE_SIGN) & line.rlike(_PLAIN_TOKEN),
         F.regexp_replace(line, _VALUE_TOKEN, _WILDCARD),
     ).otherwise(line)
+    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
+
+
+def _line_uses(texts: DataFrame, leading_tokens: int) -> DataFrame:
+    """Each line that is not blank, with its ``leaf`` and the hash of its tokens as ``variant``."""
+    keys, line = ["row_key", "doc_id", "text_key"], F.col("line")
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens))
     return (
-        identified.select(*keys, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        texts.withColumn("text_key", F.xxhash64("text"))
+        .select(*keys, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(r"\S"))
-        .select(*keys, "line_no", F.regexp_extract_all(masked, F.lit(r"\S+"), 0).alias("tokens"))
-        .select(
-            "*",
-            F.xxhash64("tokens").alias("variant"),
-            F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading_tokens)).alias("leaf"),
-        )
+        .withColumn("tokens", _masked_tokens(line))
+        .select(*keys, "line_no", F.xxhash64("tokens").alias("variant"), leaf.alias("leaf"))
     )
 
 
-def _templates(
-    lines: DataFrame, uses: DataFrame, rules: TemplateRules, scratch: Scratch
-) -> DataFrame:
-    """The ``template`` of each ``variant`` in a leaf with enough lines to hold a recurring one."""
+def _busy_variants(texts: DataFrame, uses: DataFrame, min_lines: int) -> DataFrame:
+    """The masked ``line`` of each variant whose leaf has enough lines for a template to recur.
+
+    Each is fetched from just one document that has it, so a hot line is no hot key.
+    """
+    counted = uses.groupBy("leaf", "variant").agg(
+        F.count("*").alias("lines"),
+        F.min("row_key").alias("row_key"),
+        F.min_by("line_no", "row_key").alias("line_no"),
+    )
     leaves = (
-        uses.groupBy("leaf", "variant")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("leaf")
+        counted.groupBy("leaf")
         .agg(F.sum("lines").alias("lines"), F.count("*").alias("variants"))
-        .where(F.col("lines") >= rules.min_documents)
+        .where(F.col("lines") >= min_lines)
+    )
+    described = ["leaf", "variants", "variant"]
+    # Adaptive execution splits the partition of a leaf with very many variants.
+    wanted = (
+        counted.join(leaves.hint("shuffle_hash"), "leaf")
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct("line_no", *described)).alias("wanted"))
     )
-    # Hot leaves are split by adaptive execution in these joins, and hot lines merge map-side.
-    variants = scratch.save(
-        lines.join(leaves.hint("shuffle_hash"), "leaf")
-        .select("leaf", "variants", "variant", F.array_join("tokens", " ").alias("line"))
+    line = F.array_join(_masked_tokens(F.get("lines", F.col("line_no"))), " ")
+    return (
+        texts.join(wanted.hint("shuffle_hash"), "row_key")
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .select(*described, line.alias("line"))
         .distinct()
     )
+
+
+def _templates(variants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``variant``'s ``template``: its leaf's constants that it has, or else just itself."""
     fields = F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
     votes_needed = F.greatest(
         F.least("variants", F.lit(rules.min_documents)), F.col("variants") * _CONSTANT_SHARE
