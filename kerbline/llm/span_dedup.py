@@ -58,7 +58,7 @@ def drop_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) ->
         # Most spans are unique, so they are counted as bare hashes before any place is shuffled.
         repeated = scratch.save(spans.groupBy("span").count().where("count > 1").select("span"))
         places = scratch.save(spans.join(repeated.hint("shuffle_hash"), "span", "left_semi"))
-        cuts = lasting(_merged(_after_the_first(places)))
+        cuts = lasting(_merged(_after_the_first(places, scratch)))
 
     def rewritten(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found.cuts, F.array().cast("array<struct<start:int,end:int>>"))
@@ -117,10 +117,10 @@ def _spans(chunk: pa.RecordBatch, rules: SpanRules) -> list:
     ]
 
 
-def _after_the_first(places: DataFrame) -> DataFrame:
+def _after_the_first(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Every place of a span but its first. Hot spans merge map-side and split in the join."""
     place = F.struct("doc_id", "row_key", "start")
-    firsts = places.groupBy("span").agg(F.min(place).alias("first"))
+    firsts = scratch.save(places.groupBy("span").agg(F.min(place).alias("first")))
     return places.join(firsts.hint("shuffle_hash"), "span").where(place != F.col("first"))
 
 
