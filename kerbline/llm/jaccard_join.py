@@ -23,6 +23,7 @@ from kerbline.llm.documents import documents_among, keyed_texts, map_texts
 from kerbline.llm.linking import LINK_SUMMARY, summarize_links, with_components
 from kerbline.llm.prefix_tree import OrderedSet, PrefixTree
 from kerbline.llm.words import distinct_per_text, ngrams, range_hashes, split_words
+from kerbline.operators.joins import lookup
 from kerbline.runtime.scratch import Scratch, lasting
 
 # What a set takes of a block besides its tokens; this also bounds the sets per block.
@@ -90,8 +91,9 @@ def _components(
         private = scratch.save(_private_shingles(texts, shingle_words, ratio))
         members = scratch.save(_shingle_sets(texts, private, shingle_words, ratio))
         ordered = scratch.save(_ordered_sets(members, ratio))
-        blocks = scratch.save(_into_blocks(ordered, block_tokens))
-        summaries = _walk_trees(blocks, scratch.save(_probes(blocks)), ratio, block_tokens)
+        blocks = scratch.save(_into_blocks(ordered, block_tokens, scratch))
+        probes = _with_part(scratch.save(_probes(blocks)), "block", block_tokens, scratch)
+        summaries = _walk_trees(blocks, probes, ratio)
         labelled = with_components(members.drop("shingles"), summaries, scratch)
         return lasting(labelled.withColumnRenamed("id", "doc_id"))
 
@@ -199,7 +201,7 @@ def _is_enough(shingles: Column, ratio: Fraction) -> Column:
     return shingles * ratio.denominator >= F.col("size") * ratio.numerator
 
 
-def _into_blocks(ordered: DataFrame, block_tokens: int) -> DataFrame:
+def _into_blocks(ordered: DataFrame, block_tokens: int, scratch: Scratch) -> DataFrame:
     """Give each set a ``block``. Any choice is right; keeping similar sets together saves probes.
 
     Sets are dealt into lanes by their min-hash, which near copies mostly share. A lane that is
@@ -208,16 +210,17 @@ def _into_blocks(ordered: DataFrame, block_tokens: int) -> DataFrame:
     loaded = ordered.withColumn("load", F.size("tokens") + _SET_TOKENS)
     lanes = 1 + 2 * (loaded.agg(F.sum("load")).first()[0] or 0) // block_tokens
     dealt = loaded.withColumn("lane", F.pmod(F.xxhash64("min_hash"), F.lit(lanes)))
-    parted = _with_part(dealt, "lane", block_tokens)
+    parted = _with_part(dealt, "lane", block_tokens, scratch)
     block = F.xxhash64("lane", "part").alias("block")
     return parted.select(block, "item", "size", "copies", "load", "tokens", "early")
 
 
-def _with_part(sets: DataFrame, group: str, block_tokens: int) -> DataFrame:
+def _with_part(sets: DataFrame, group: str, block_tokens: int, scratch: Scratch) -> DataFrame:
     """Deal the sets of each ``group`` into as many parts as their total ``load`` needs."""
-    parts = sets.groupBy(group).agg(F.ceil(F.sum("load") / block_tokens).alias("parts"))
-    part = F.pmod(F.xxhash64(group, "item"), "parts")
-    return sets.join(parts, group).withColumn("part", part)
+    needs = sets.groupBy(group).agg(F.ceil(F.sum("load") / block_tokens).alias("parts"))
+    heavy = scratch.save(needs.where(F.col("parts") > 1))
+    part = F.coalesce(F.pmod(F.xxhash64(group, "item"), "parts"), F.lit(0))
+    return lookup(sets, heavy, group, key_rows="parts").withColumn("part", part)
 
 
 def _probes(blocks: DataFrame) -> DataFrame:
@@ -234,12 +237,10 @@ def _probes(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _walk_trees(
-    blocks: DataFrame, probes: DataFrame, ratio: Fraction, block_tokens: int
-) -> DataFrame:
+def _walk_trees(blocks: DataFrame, probes: DataFrame, ratio: Fraction) -> DataFrame:
     """Join each block with itself, as part -1, and with each part of the sets that probe it."""
     sets = blocks.select("block", "item", "size", "copies", "tokens")
-    visits = _with_part(probes, "block", block_tokens).select("item", "block", "part")
+    visits = probes.select("item", "block", "part")
 
     def in_role(rows: DataFrame, stored: bool, probing: bool) -> DataFrame:
         return rows.withColumns({"stored": F.lit(stored), "probing": F.lit(probing)})
