@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbline.llm.warc.records import digest, parse_archive, parse_response
+from kerbline.operators.joins import lookup
+from kerbline.runtime.scratch import lasting
 
 _BATCH_BYTES = 2**22
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -83,16 +85,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def with_revisited(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``revisited``: these columns of the response that a revisit refers to, as a struct.
 
-    It is null for other records, and for a revisit whose response is not among ``records``.
+    It is null for other records, and for a revisit whose response is not among ``records``. They
+    are read several times, so save them first.
     """
-    responses = (
+    responses = lasting(
         records.where(F.col("record_type") == "response")
-        .select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("revisited"))
-        .distinct()
+        .groupBy(F.col("record_id").alias("refers_to"))
+        .agg(F.max(F.struct(*columns)).alias("revisited"))
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    # Adaptive execution splits the partition of a response that very many records revisit.
-    revisits = records.where(is_revisit).join(responses.hint("merge"), "refers_to", "left")
+    revisits = lookup(records.where(is_revisit), responses, "refers_to")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.warc.records import digest, format_record, format_response, gzip_member
-from kerbline.runtime.scratch import freeing_shuffle_files
+from kerbline.operators.joins import lookup
+from kerbline.runtime.scratch import Scratch, freeing_shuffle_files
 
 PAGE_ID_FIELD = "Page-ID"
 
@@ -67,27 +68,32 @@ def write_archives(
             ]
             yield pa.record_batch({"value": pa.array(rows, pa.binary())})
 
-    members = _with_originals(pages).mapInArrow(serialize, "value binary")
-    writer = members.select(F.col("value").cast("string")).write
-    with freeing_shuffle_files(pages.sparkSession):
-        writer.option("maxRecordsPerFile", layout.records_per_file).text(
-            folder, compression="none", lineSep=_ROW_END.decode()
-        )
+    with Scratch(pages.sparkSession) as scratch, freeing_shuffle_files(pages.sparkSession):
+        members = _with_originals(pages, scratch).mapInArrow(serialize, "value binary")
+        writer = members.select(F.col("value").cast("string")).write
+        writer.option("maxRecordsPerFile", layout.records_per_file)
+        writer.text(folder, compression="none", lineSep=_ROW_END.decode())
 
 
-def _with_originals(pages: DataFrame) -> DataFrame:
+def _with_originals(pages: DataFrame, scratch: Scratch) -> DataFrame:
     """Each distinct page with its ``copies``, and the key of the first page with its payload."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     content = F.unhex(F.sha2(payload, 256))
     hashed = pages.select("page_id", "url", payload.alias("payload"), content.alias("content"))
     keyed = hashed.withColumn("key", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
     rank = F.struct(F.col("page_id").isNull(), "page_id", "key")
-    firsts = keyed.groupBy("content").agg(F.min(rank).key.alias("original"))
-    # A hot payload is a hot key only in this narrow join; the pages are dealt by their own keys.
-    originals = keyed.select("key", "content").join(firsts.hint("shuffle_hash"), "content")
+    shared = scratch.save(
+        keyed.groupBy("content")
+        .agg(F.min(rank).key.alias("original"), F.count("*").alias("pages"))
+        .where(F.col("pages") > 1)
+    )
+    # A hot payload is a hot key only in this narrow, salted join; payloads are dealt by page.
+    sharers = lookup(keyed.select("key", "content"), shared, "content", "inner", key_rows="pages")
+    originals = sharers.select("key", "original").distinct().hint("merge")
     carried = [F.first(name).alias(name) for name in ("page_id", "url", "payload")]
     distinct = keyed.groupBy("key").agg(*carried, F.count("*").alias("copies"))
-    return distinct.join(originals.select("key", "original").distinct().hint("merge"), "key")
+    joined = distinct.join(originals, "key", "left")
+    return joined.withColumn("original", F.coalesce("original", "key"))
 
 
 def _records(page: dict, copy: int, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
