@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ def run_together(
     """The results of all actions. If one fails, its error is raised once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

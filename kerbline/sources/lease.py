@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
+
 from kerbline.errors import TargetBusyError
 from kerbline.runtime.files import OwnPath, SharedPath
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120
+_RENEWALS_PER_LEASE = 8
+# The holder gives up earlier than others may take over, which leaves time to finish a commit.
+_TRUSTED_SHARE = 0.75
 
 
 @contextmanager
 def writer_lease(
     folder: SharedPath, seconds: float = LEASE_SECONDS, wait: bool = False
-) -> Iterator[None]:
+) -> Iterator[Callable[[], bool]]:
     """Hold the lease kept in ``folder``. If it is taken, ``wait`` or raise ``TargetBusyError``.
 
     A writer leaves a claim file and then looks for others, so of two that start together at
     least one backs off. The claim is renewed while the writer lives. That of a killed writer
     lapses after ``seconds``, and nobody has to remove it.
+
+    Yields a function that tells whether the lease is still held. A failed renewal is tried again,
+    but once the claim could have lapsed, the lease is lost for good.
     """
     claim = OwnPath(folder, "claim")
     released = threading.Event()
+    renewed = 0.0
+
+    def is_held() -> bool:
+        return time.monotonic() - renewed < _TRUSTED_SHARE * seconds
 
     def is_alone() -> bool:
+        nonlocal renewed
+        renewed = time.monotonic()
         claim.write_text("")
         claims = folder.modification_times()
         now = claims.pop(claim.name)
-        return all(now - renewed >= seconds for renewed in claims.values())
+        return all(now - changed >= seconds for changed in claims.values())
 
     def renew() -> None:
-        while not released.wait(seconds / 4):
-            claim.write_text("")
+        nonlocal renewed
+        while not released.wait(seconds / _RENEWALS_PER_LEASE) and is_held():
+            began = time.monotonic()
+            try:
+                claim.write_text("")
+            except (OSError, Py4JError) as error:
+                log.warning("Could not renew the lease in %s: %s", folder, error)
+            else:
+                renewed = began if is_held() else renewed
 
     while not is_alone():
         claim.discard()
@@ -45,7 +69,7 @@ def writer_lease(
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
-        yield
+        yield is_held
     finally:
         released.set()
         renewer.join()

@@ -15,7 +15,7 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -32,7 +32,7 @@ from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import new_target
 from kerbline.schema import NUMBER, SCHEMAS
 from kerbline.session import WRITE_SETTINGS, with_defaults
-from kerbline.sources.lease import writer_lease
+from kerbline.sources.lease import LEASE_SECONDS, writer_lease
 
 BATCH_NO = "batch_no"
 
@@ -58,6 +58,7 @@ class TableStore:
         self.folder = SharedPath(spark, SharedPath(spark, folder).qualified())
         self.version = 0
         self._commit: dict[str, Any] = {"tables": {}, "state": {}}
+        self._holds_lease: Callable[[], bool] | None = None
         self.refresh()
 
     def refresh(self) -> None:
@@ -73,12 +74,15 @@ class TableStore:
             self._commit = json.loads(self._commit_file(self.version).read_text())
 
     @contextmanager
-    def writing(self, wait: bool = False) -> Iterator[None]:
+    def writing(self, wait: bool = False, lease_seconds: float = LEASE_SECONDS) -> Iterator[None]:
         """Be the target's only writer. If there is one, ``wait`` or raise ``TargetBusyError``."""
-        lease = writer_lease(self.folder / "_writers", wait=wait)
-        with lease, with_defaults(self.spark, WRITE_SETTINGS):
-            self.refresh()
-            yield
+        lease = writer_lease(self.folder / "_writers", lease_seconds, wait)
+        with lease as self._holds_lease, with_defaults(self.spark, WRITE_SETTINGS):
+            try:
+                self.refresh()
+                yield
+            finally:
+                self._holds_lease = None
 
     def tables(self) -> list[str]:
         """The names of the committed tables."""
@@ -122,10 +126,14 @@ class TableStore:
         paths = [part.path for part in (first, *more)]
         if first.last_batch is None:
             return self.spark.read.schema(first.schema).parquet(*paths)
-        tagged = StructType([*first.schema, StructField(BATCH_NO, NUMBER)])
-        rows = self.spark.read.schema(tagged).parquet(*paths)
+        rows = self.read_batches(first, *more)
         return rows.where(F.col(BATCH_NO) <= first.last_batch).drop(BATCH_NO)
 
+    def read_batches(self, first: Part, *more: Part) -> DataFrame:
+        """All rows of folders that hold load batches, with their ``batch_no``."""
+        tagged = StructType([*first.schema, StructField(BATCH_NO, NUMBER)])
+        return self.spark.read.schema(tagged).parquet(*(part.path for part in (first, *more)))
+
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write rows to a new folder of the table, without committing them."""
         path = f"{self.folder}/{table}/{uuid.uuid4().hex}"
@@ -144,10 +152,12 @@ class TableStore:
         is_rejected: Column,
         accepted_columns: Sequence[str],
         rejected_columns: Sequence[str],
+        sort_by: Sequence[str] = (),
     ) -> tuple[Part, Part]:
         """Write accepted and rejected rows to two new folders in a single pass over ``rows``."""
         outcome = F.when(is_rejected, "rejected").otherwise("accepted")
-        both = self.write(table, rows.withColumn("outcome", outcome), ["outcome"])
+        sorted_rows = rows.withColumn("outcome", outcome).sortWithinPartitions("outcome", *sort_by)
+        both = self.write(table, sorted_rows, ["outcome"])
 
         def side(name: str, columns: Sequence[str]) -> Part:
             path = f"{both.path}/outcome={name}"
@@ -192,6 +202,9 @@ class TableStore:
 
         draft = OwnPath(self.folder / "_commits", "draft")
         draft.write_text(json.dumps(commit))
+        if self._holds_lease and not self._holds_lease():
+            draft.discard()
+            raise TargetBusyError(f"The lease on {self.folder} has lapsed")
         try:
             draft.move_to(self._commit_file(version))
         except FileExistsError as error:
@@ -213,7 +226,7 @@ class TableStore:
 
 
 def open_target(spark: SparkSession, folder: str | None = None) -> TableStore:
-    """The target in ``folder``, or an empty one in the cluster's shared folder.
+    """The target in ``folder``, or an empty one in Spark's warehouse.
 
     A plain data folder is refused, because the first commit would hide its tables.
     """

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import KerblineError, TargetBusyError
 from kerbline.runtime.files import SharedPath
-from kerbline.runtime.scratch import Scratch, shared_root
+from kerbline.runtime.scratch import Scratch, lasting, released_afterwards, shared_root
 from kerbline.sources.housekeeping import merge_small_parts, unused_folders
 from kerbline.sources.lease import writer_lease
 from kerbline.sources.store import TableStore, open_target
@@ -109,3 +110,28 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_are_cleared(spark):
         assert path.is_relative_to(shared_root(spark).removeprefix("file:"))
         assert path.exists()
     assert not path.exists()
+
+
+def test_results_can_be_released_while_default_targets_stay(spark):
+    with released_afterwards():
+        [working] = lasting(spark.range(3, numPartitions=1)).inputFiles()
+        published = open_target(spark).publish("numbers", spark.range(3))
+    assert not Path(working.removeprefix("file://")).exists()
+    assert published.count() == 3
+    assert not any(shared_root(spark) in path for path in published.inputFiles())
+
+
+@pytest.mark.parametrize(("failures", "commits"), [(2, True), (99, False)])
+def test_a_writer_commits_only_while_its_lease_is_renewed(store, monkeypatch, failures, commits):
+    write_text, attempts = SharedPath.write_text, iter(range(99))
+
+    def unreliable_write(path, text):
+        if not text and next(attempts) < failures:
+            raise OSError("a failure made up for the test")
+        write_text(path, text)
+
+    with store.writing(lease_seconds=4), suppress(TargetBusyError):
+        monkeypatch.setattr(SharedPath, "write_text", unreliable_write)
+        time.sleep(4)
+        store.commit(state={"committed": True})
+    assert store.state("committed", False) == commits
