@@ -18,10 +18,11 @@ from kerbline.loading.loader import load_staging, load_until_error
 from kerbline.loading.warehouse import Progress, continued_target
 from kerbline.plans.catalog import named_queries
 from kerbline.quality.audits import table_counts
+from kerbline.runtime.scratch import released_afterwards
 from kerbline.session import build_session
 from kerbline.sources.housekeeping import unused_folders
 from kerbline.sources.store import TableStore, open_target
-from kerbline.sources.tables import read_table, register_views
+from kerbline.sources.tables import read_staging, register_views
 from kerbline.streaming.csv_staging import start_csv_staging
 from kerbline.streaming.feed import FEED_JOBS, read_feed
 from kerbline.streaming.monitors import LIVE_TABLES
@@ -35,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     try:
-        options.run(options)
+        with released_afterwards():
+            options.run(options)
     except KerblineError as error:
         print(f"kerbline: {error}", file=sys.stderr)
         return 1
@@ -78,26 +80,26 @@ def _import(options: argparse.Namespace) -> None:
     """Stage the CSV exports of a folder that the target has not imported yet."""
     store = open_target(_session(options), options.target)
     import_exports(options.exports, store)
-    _deliver(store.read("import_report").orderBy("file_name"))
+    _deliver(store.read("import_report").orderBy("file_name"), options.output)
 
 
 def _build(options: argparse.Namespace) -> None:
-    """Go from a folder of CSV exports to audited relational tables and a workload report."""
+    """Go from a folder of CSV exports to audited relational tables and `workload_report`."""
     report = build_warehouse(_session(options), options.exports, options.target)
-    _deliver(report.orderBy("total_requests", ascending=False))
+    _deliver(report.orderBy("total_requests", ascending=False), options.output)
 
 
 def _load(options: argparse.Namespace) -> None:
     """Load staging from the saved key to its end, and quarantine the rows that fail a check."""
     store = _target(options)
-    staging = read_table(store.spark, options.data, "staging_request")
+    staging = read_staging(store.spark, options.data)
     print(load_staging(staging, store, options.batch_keys))
 
 
 def _load_strict(options: argparse.Namespace) -> None:
     """Load staging batch by batch, and stop at the first batch that breaks a guard."""
     store = _target(options)
-    staging = read_table(store.spark, options.data, "staging_request")
+    staging = read_staging(store.spark, options.data)
     outcome = load_until_error(staging, store, options.max_batches, options.batch_keys)
     print(outcome)
     if outcome.failed_guards:
@@ -179,10 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--target", help=folders["target"])
     sql = command("sql", _sql, "data")
     sql.add_argument("statement")
-    for reader in (query, sql):
+    imports = command("import", _import, "exports", "target")
+    build = command("build", _build, "exports", "target")
+    for reader in (query, sql, imports, build):
         reader.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    command("import", _import, "exports", "target")
-    command("build", _build, "exports", "target")
     command("status", _status, "target")
     load = command("load", _load, "data", "target")
     load.add_argument("--batch-keys", type=_count, help="keys per commit; by default all")

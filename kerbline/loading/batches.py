@@ -6,24 +6,27 @@ with all their rows, which means that a repeated key is never split over two bat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import whole_quotient
 from kerbline.functions.parsing import source_key, valid_id
 from kerbline.loading.warehouse import Progress
 from kerbline.operators.joins import lookup
-from kerbline.operators.numbering import with_position
+from kerbline.operators.numbering import with_position, with_running_totals
 from kerbline.operators.shaping import stack
-from kerbline.runtime.scratch import Scratch
-from kerbline.runtime.sizing import is_small, shuffle_partitions
-from kerbline.schema import MODELLED_COLUMNS
+from kerbline.runtime.scratch import Scratch, lasting
+from kerbline.schema import MODELLED_COLUMNS, STAGED_KEY
 from kerbline.sources.store import BATCH_NO
 
 BATCH_KEYS = 50_000
 
-# A top-k sends k keys from every partition to one task; beyond this many, keys are ranged.
-_TOP_K_KEYS = 1_000_000
+# The hash classes whose smallest keys locate the end of a batch, and the fewest there are in all.
+_PROBED_CLASSES = 256
+_FEWEST_CLASSES = 16 * _PROBED_CLASSES
 
 
 def require_count(name: str, value: int | None) -> None:
@@ -34,7 +37,9 @@ def require_count(name: str, value: int | None) -> None:
 
 def rows_after(staging: DataFrame, saved_key: str | None) -> DataFrame:
     """The rows whose key sorts after ``saved_key``, or all for ``None``, with ``source_key``."""
-    keyed = staging.withColumn("source_key", F.coalesce(source_key(), F.lit("")))
+    is_stored = STAGED_KEY in staging.columns
+    key = F.col(STAGED_KEY) if is_stored else F.coalesce(source_key(), F.lit(""))
+    keyed = staging.withColumn("source_key", key)
     return keyed if saved_key is None else keyed.where(F.col("source_key") > saved_key)
 
 
@@ -62,25 +67,72 @@ def key_census(pending: DataFrame, **key_sets: DataFrame) -> DataFrame:
     )
 
 
-def with_batch_no(keys: DataFrame, batch_keys: int, scratch: Scratch) -> DataFrame:
-    """Give each run of ``batch_keys`` distinct keys its ``batch_no``, from 1."""
-    numbered = with_position(keys, "source_key", "key_position", scratch)
+def with_key_position(keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each of the distinct keys its ``key_position`` in text order, from 1."""
+    return with_position(keys, "source_key", "key_position", scratch)
+
+
+def with_batch_no(numbered: DataFrame, batch_keys: int) -> DataFrame:
+    """Give each run of ``batch_keys`` key positions its ``batch_no``, from 1."""
     return numbered.withColumn(BATCH_NO, whole_quotient(F.col("key_position") - 1, batch_keys) + 1)
 
 
+@dataclass(frozen=True)
+class FirstKeys:
+    """The first ``count`` pending ``keys``, and a filter that keeps those and not many more."""
+
+    keys: DataFrame
+    count: int
+    in_range: Column
+    has_more: bool
+
+
+def first_keys(
+    pending: DataFrame, wanted: int, scratch: Scratch, **key_sets: DataFrame
+) -> FirstKeys:
+    """The :func:`key_census` and position of the ``wanted`` smallest keys, or of all if fewer.
+
+    One scan of the keys finds a bound a little beyond them. Only keys up to that are shuffled,
+    sorted and saved, so the cost does not grow with what is left to load.
+    """
+    reach = wanted
+    while True:
+        bound = _key_beyond(pending, reach)
+        in_range = F.lit(True) if bound is None else F.col("source_key") <= bound
+        sets = {flag: keys.where(in_range) for flag, keys in key_sets.items()}
+        keys = with_key_position(key_census(pending.where(in_range), **sets), scratch)
+        found = keys.count()
+        if bound is None or found > wanted:
+            first = keys.where(F.col("key_position") <= wanted)
+            return FirstKeys(first, min(found, wanted), in_range, found > wanted)
+        reach *= 2
+
+
+def _key_beyond(pending: DataFrame, count: int) -> str | None:
+    """A key that very likely has over ``count`` distinct keys before it; None if keys run out.
+
+    Keys are hashed into ``c`` classes. A class has none of the first ``n`` keys with probability
+    ``exp(-n / c)``, so the smallest keys of a few classes tell positions, whatever repeats.
+    """
+    classes = max(count, _FEWEST_CLASSES)
+    smallest = (
+        pending.withColumn("class", F.pmod(F.xxhash64("source_key"), F.lit(classes)))
+        .where(F.col("class") < _PROBED_CLASSES)
+        .groupBy("class")
+        .agg(F.min("source_key"))
+    )
+    keys = sorted(key for _, key in smallest.collect())
+    expected = _PROBED_CLASSES * -math.expm1(-count / classes)
+    place = math.ceil(expected + 2 * math.sqrt(expected)) + 4
+    return keys[place] if place < len(keys) else None
+
+
 def next_batch(staging: DataFrame, saved_key: str, batch_keys: int = BATCH_KEYS) -> DataFrame:
     """The raw rows of the first keys after ``saved_key``, each with its key's place among them."""
     require_count("batch_keys", batch_keys)
-    scratch = Scratch(staging.sparkSession)
-    pending = rows_after(staging.select(*MODELLED_COLUMNS), saved_key)
-    keys = pending.select("source_key").distinct()
-    if is_small(staging) or batch_keys * shuffle_partitions(staging.sparkSession) <= _TOP_K_KEYS:
-        place = F.row_number().over(Window.orderBy("source_key")).cast("long")
-        first = keys.orderBy("source_key").limit(batch_keys).withColumn("key_position", place)
-    else:
-        numbered = with_position(keys, "source_key", "key_position", scratch)
-        first = numbered.where(F.col("key_position") <= batch_keys)
-    batch = lookup(pending, scratch.save_if_large(first), "source_key", "inner")
+    pending = rows_after(staging, saved_key).select("source_key", *MODELLED_COLUMNS)
+    first = first_keys(pending, batch_keys, Scratch(staging.sparkSession))
+    batch = lookup(pending.where(first.in_range), first.keys, "source_key", "inner", "copies")
     return batch.select("source_key", "key_position", *MODELLED_COLUMNS)
 
 
@@ -95,22 +147,18 @@ def progress_ledger(
     saved_key = progress.last_source_key
     pending = rows_after(staging, saved_key).where(valid_id(F.col("source_key")).isNotNull())
     keys = key_census(pending, is_stored=stored_keys(requests, saved_key))
-    so_far = Window.orderBy(BATCH_NO)
-    return (
-        with_batch_no(keys, batch_keys, Scratch(staging.sparkSession))
-        .groupBy(BATCH_NO)
-        .agg(
-            F.min("source_key").alias("first_source_key"),
-            F.max("source_key").alias("last_source_key"),
-            F.sum("copies").alias("batch_rows"),
-            F.count_if(~F.col("is_stored")).alias("batch_new_requests"),
-        )
-        .withColumns(
-            {
-                "source_rows_processed": F.sum("batch_rows").over(so_far)
-                + progress.source_rows_processed,
-                "requests_inserted": F.sum("batch_new_requests").over(so_far)
-                + progress.requests_inserted,
-            }
+    with Scratch(staging.sparkSession) as scratch:
+        batches = lasting(
+            with_batch_no(with_key_position(keys, scratch), batch_keys)
+            .groupBy(BATCH_NO)
+            .agg(
+                F.min("source_key").alias("first_source_key"),
+                F.max("source_key").alias("last_source_key"),
+                F.sum("copies").alias("batch_rows"),
+                F.count_if(~F.col("is_stored")).alias("batch_new_requests"),
+            )
         )
+    amounts = {"source_rows_processed": "batch_rows", "requests_inserted": "batch_new_requests"}
+    return with_running_totals(batches, BATCH_NO, amounts).withColumns(
+        {counter: F.col(counter) + getattr(progress, counter) for counter in amounts}
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import total
 from kerbline.loading.csv_import import import_exports
-from kerbline.loading.loader import load_staging
+from kerbline.loading.loader import load_remaining
 from kerbline.loading.warehouse import relational_tables
 from kerbline.quality.audits import require_integrity, table_counts
 from kerbline.reports.exports import workload_summary
@@ -16,19 +16,21 @@ from kerbline.sources.store import TableStore, open_target
 
 
 def build_warehouse(spark: SparkSession, csv_folder: str, target: str | None = None) -> DataFrame:
-    """Import, check, normalize and audit one snapshot of exports; return the workload summary.
+    """Import, check, normalize and audit exports, and save and return ``workload_report``.
 
-    Each step resumes from what ``target`` holds, so a failed run can simply be started again.
+    Each step resumes from what ``target`` holds, so it can be run again after a failure or when
+    further exports have come.
     """
     store = open_target(spark, target)
     import_exports(csv_folder, store)
-    load_staging(store.read("staging_request"), store)
+    load_remaining(store.read("staging_request"), store)
     tables = relational_tables(store)
     run_together(
         spark,
         {"keys": lambda: require_integrity(tables), "counts": lambda: _require_all_records(store)},
     )
-    return workload_summary(tables["service_request"], tables["incident_location"])
+    report = workload_summary(tables["service_request"], tables["incident_location"])
+    return store.publish("workload_report", report)
 
 
 def _require_all_records(store: TableStore) -> None:

@@ -7,17 +7,26 @@ committed. :mod:`kerbline.loading.passes` describes how batches are written.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.loading.agencies import agency_names, agency_roster
-from kerbline.loading.batches import BATCH_KEYS, key_census, require_count, rows_after, stored_keys
+from kerbline.loading.batches import (
+    BATCH_KEYS,
+    first_keys,
+    key_census,
+    require_count,
+    rows_after,
+    stored_keys,
+    with_key_position,
+)
 from kerbline.loading.guards import first_breaches
 from kerbline.loading.normalize import write_agencies
-from kerbline.loading.passes import PASS_KEYS, Batches, BeforeCommit, load_batches
+from kerbline.loading.passes import PASS_KEYS, Batches, BeforeCommit, batches_per_pass, load_batches
 from kerbline.loading.quarantine import QUARANTINE_TABLES, load_with_quarantine
 from kerbline.loading.warehouse import Progress, create_tables
 from kerbline.runtime.scratch import Scratch
@@ -25,6 +34,9 @@ from kerbline.sources.store import BATCH_NO, TableStore
 
 log = logging.getLogger(__name__)
 
+# A pass of the strict loader takes at most this many times the batches committed so far.
+_PASS_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class StrictOutcome:
@@ -63,9 +75,8 @@ def load_staging(
         if batch_keys is None:
             batches = Batches.single(pending, keys, scratch)
         else:
-            batches = Batches.numbered(pending, keys, scratch, batch_keys, pass_keys)
-        # Invalid keys may lie beyond the checkpoint for good; once quarantined, they are done.
-        batches = batches.where(~F.col("is_quarantined")).screen(scratch)
+            keys = with_key_position(keys, scratch)
+            batches = Batches.numbered(pending, keys, keys.count(), batch_keys, pass_keys)
         return load_with_quarantine(store, pending, batches, scratch, before_commit)
 
 
@@ -80,8 +91,21 @@ def catch_up(staging: DataFrame, store: TableStore) -> Progress:
         saved_key = Progress.from_store(store).last_source_key
         passed = rows_after(staging, "").where(F.col("source_key") <= saved_key)
         batches = Batches.single(passed, _census(passed, store, ""), scratch)
-        batches = batches.where(~F.col("is_stored")).screen(scratch)
-        return load_with_quarantine(store, passed, batches, scratch)
+        return load_with_quarantine(store, passed, batches.where(~F.col("is_stored")), scratch)
+
+
+def load_remaining(staging: DataFrame, store: TableStore) -> Progress:
+    """Load or quarantine every row that the target does not account for yet, whatever its key.
+
+    ``staging`` must still hold the rows of earlier loads. A further row under a key that was
+    loaded is quarantined as repeated, and the stored request stays.
+    """
+    with store.writing(), Scratch(store.spark) as scratch:
+        create_tables(store, *QUARANTINE_TABLES)
+        rows = rows_after(staging, None)
+        is_done = (F.col("copies") == 1) & (F.col("is_stored") | F.col("is_quarantined"))
+        batches = Batches.single(rows, _census(rows, store, None), scratch).where(~is_done)
+        return load_with_quarantine(store, rows, batches, scratch, holds_loaded_rows=True)
 
 
 def load_until_error(
@@ -96,36 +120,56 @@ def load_until_error(
 
     A batch is refused as a whole for a row that fails a check, an agency code with a second
     name, or a new request that matches several stored categories or locations. Nothing of it is
-    written, and the batches before it stay.
+    written, and the batches before it stay. Passes start at one batch and grow, so the work spent
+    beyond a refused batch is in proportion to what was loaded.
     """
     require_count("max_batches", max_batches)
     require_count("batch_keys", batch_keys)
-    with store.writing(), Scratch(store.spark) as scratch:
+    with store.writing():
         create_tables(store, *QUARANTINE_TABLES)
-        saved_key = Progress.from_store(store).last_source_key
-        pending = rows_after(staging, saved_key)
-        keys = _census(pending, store, saved_key)
-        batches = Batches.numbered(pending, keys, scratch, batch_keys, pass_keys, max_batches)
-        batches = batches.screen(scratch)
-
-        failed_rows, guards = 0, ()
-        if breaches := first_breaches(batches.rows, store, scratch):
-            failed = min(breaches.values())
-            guards = tuple(sorted(guard for guard in breaches if breaches[guard] == failed))
-            failed_rows = batches.rows.where(F.col(BATCH_NO) == failed).count()
-            batches = batches.before(failed)
-            log.warning("Batch %d (%d rows) breaks: %s", failed, failed_rows, ", ".join(guards))
-
-        roster = agency_roster(agency_names(batches.rows, store.read("agency")))
-        side_writes = {"agency": partial(write_agencies, store, roster)}
-        progress = load_batches(store, batches, scratch, side_writes)
-        return StrictOutcome(progress, batches.count, failed_rows, guards)
+        committed = 0
+        while True:
+            left = math.inf if max_batches is None else max_batches - committed
+            size = min(_PASS_GROWTH * committed or 1, batches_per_pass(batch_keys, pass_keys), left)
+            with Scratch(store.spark) as scratch:
+                outcome, has_more = _strict_pass(staging, store, size, batch_keys, scratch)
+            committed += outcome.batches_committed
+            if outcome.failed_guards or not has_more or committed == max_batches:
+                return replace(outcome, batches_committed=committed)
+
+
+def _strict_pass(
+    staging: DataFrame, store: TableStore, size: int, batch_keys: int, scratch: Scratch
+) -> tuple[StrictOutcome, bool]:
+    """Load the next ``size`` batches up to a breach, and tell whether any keys lie beyond them."""
+    saved_key = Progress.from_store(store).last_source_key
+    pending = rows_after(staging, saved_key)
+    first = first_keys(pending, size * batch_keys, scratch, **_key_sets(store, saved_key))
+    batches = Batches.numbered(
+        pending.where(first.in_range), first.keys, first.count, batch_keys, size * batch_keys
+    ).screen(scratch)
+
+    failed_rows, guards = 0, ()
+    if breaches := first_breaches(batches.rows, store, scratch):
+        failed = min(breaches.values())
+        guards = tuple(sorted(guard for guard in breaches if breaches[guard] == failed))
+        failed_rows = batches.rows.where(F.col(BATCH_NO) == failed).count()
+        batches = batches.before(failed)
+        log.warning("A batch of %d rows breaks: %s", failed_rows, ", ".join(guards))
+
+    roster = agency_roster(agency_names(batches.rows, store.read("agency")))
+    side_writes = {"agency": partial(write_agencies, store, roster)}
+    progress = load_batches(store, batches, scratch, side_writes)
+    return StrictOutcome(progress, batches.count, failed_rows, guards), first.has_more
 
 
 def _census(pending: DataFrame, store: TableStore, after: str | None) -> DataFrame:
     """Per pending key, its copies and whether it is stored or quarantined already."""
-    return key_census(
-        pending,
-        is_stored=stored_keys(store.read("service_request"), after or ""),
-        is_quarantined=rows_after(store.read("quarantine"), after),
-    )
+    return key_census(pending, **_key_sets(store, after))
+
+
+def _key_sets(store: TableStore, after: str | None) -> dict[str, DataFrame]:
+    return {
+        "is_stored": stored_keys(store.read("service_request"), after or ""),
+        "is_quarantined": rows_after(store.read("quarantine"), after),
+    }

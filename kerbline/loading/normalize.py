@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,8 @@ from kerbline.sources.store import BATCH_NO, Part, TableStore
 def screened(raw: DataFrame, is_repeated: Column, *kept: Column | str) -> DataFrame:
     """The typed fields of raw rows, their failed checks as ``reasons``, and ``kept`` columns."""
     fields = (value.alias(name) for name, value in checked_fields().items())
-    return with_parsed(raw).select(*fields, failed_checks(is_repeated).alias("reasons"), *kept)
+    judged = with_parsed(raw).withColumn("reasons", failed_checks(is_repeated))
+    return judged.select(*fields, "reasons", *kept)
 
 
 def is_sound() -> Column:
@@ -46,15 +48,22 @@ def write_agencies(store: TableStore, roster: DataFrame) -> Part:
     return store.write("agency", conformed(admitted_agencies(roster), "agency"))
 
 
-def write_requests(store: TableStore, rows: DataFrame, scratch: Scratch) -> dict[str, Part]:
+def write_requests(
+    store: TableStore,
+    rows: DataFrame,
+    scratch: Scratch,
+    indexes: Mapping[Dimension, DataFrame] | None = None,
+) -> dict[str, Part]:
     """Write typed, unstored ``rows`` as requests, and their unseen categories and locations.
 
     Ids are saved before anything uses them, so a retried task cannot hand out other ones. A new
     dimension row belongs to the first batch that needs it. Returns the uncommitted parts by table.
+    ``indexes`` may give a dimension's ids by ``member``, which spares folding its stored rows.
     """
 
     def resolve(dimension: Dimension) -> DataFrame:
-        return scratch.save(resolve_members(rows, store.read(dimension.table), dimension, BATCH_NO))
+        stored = (indexes or {}).get(dimension) or store.read(dimension.table)
+        return scratch.save(resolve_members(rows, stored, dimension, BATCH_NO))
 
     members = run_together(store.spark, {each: partial(resolve, each) for each in DIMENSIONS})
     added = {dimension.table: members[dimension].where("is_new") for dimension in DIMENSIONS}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import any_of, whole_quotient
-from kerbline.loading.batches import with_batch_no
+from kerbline.functions.parsing import valid_id
+from kerbline.loading.batches import rows_after, with_batch_no
 from kerbline.loading.normalize import is_sound, screened, write_requests
 from kerbline.loading.warehouse import Progress
 from kerbline.operators.joins import lookup
+from kerbline.operators.shaping import stack
 from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import Scratch
 from kerbline.runtime.sizing import spread
+from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 log = logging.getLogger(__name__)
@@ -53,28 +56,21 @@ class Batches:
     def single(cls, pending: DataFrame, keys: DataFrame, scratch: Scratch) -> Batches:
         """All rows as one batch. Only unusual keys are joined, and they can often be broadcast."""
         unusual = keys.where(any_of(F.col(name) != value for name, value in _USUAL_KEY.items()))
-        rows = lookup(spread(pending), scratch.save_if_large(unusual), "source_key")
+        saved = scratch.save_if_large(unusual)
+        rows = lookup(spread(pending), saved, "source_key", key_rows="copies")
         rows = rows.fillna(_USUAL_KEY).withColumn(BATCH_NO, F.lit(1).cast("long"))
         return cls(rows, count=1, per_pass=1)
 
     @classmethod
     def numbered(
-        cls,
-        pending: DataFrame,
-        keys: DataFrame,
-        scratch: Scratch,
-        batch_keys: int,
-        pass_keys: int,
-        max_batches: int | None = None,
+        cls, pending: DataFrame, keys: DataFrame, key_count: int, batch_keys: int, pass_keys: int
     ) -> Batches:
-        """The rows of the first ``max_batches`` runs of ``batch_keys`` keys, in text order."""
-        keys = with_batch_no(keys, batch_keys, scratch)
-        if max_batches is not None:
-            keys = scratch.save_if_large(keys.where(F.col(BATCH_NO) <= max_batches))
+        """The rows of the ``keys``, which have their positions, in runs of ``batch_keys`` keys."""
+        keys = with_batch_no(keys, batch_keys)
         return cls(
-            lookup(spread(pending), keys, "source_key", "inner"),
-            count=math.ceil(keys.count() / batch_keys),
-            per_pass=min(max(pass_keys // batch_keys, 1), _PASS_BATCHES),
+            lookup(spread(pending), keys, "source_key", "inner", key_rows="copies"),
+            count=math.ceil(key_count / batch_keys),
+            per_pass=batches_per_pass(batch_keys, pass_keys),
         )
 
     def where(self, condition: Column) -> Batches:
@@ -85,18 +81,26 @@ class Batches:
         """The batches that come before the given one."""
         return replace(self.where(F.col(BATCH_NO) < batch_no), count=batch_no - 1)
 
-    def screen(self, scratch: Scratch) -> Batches:
-        """Convert and check the raw rows once, and save them in a folder per pass."""
-        pass_no = whole_quotient(F.col(BATCH_NO) - 1, self.per_pass).alias("pass_no")
-        kept = ("source_key", *_USUAL_KEY, BATCH_NO, pass_no)
+    def screen(self, scratch: Scratch, keep_rejected: bool = False) -> Batches:
+        """Convert and check the raw rows once, and save them in a folder per pass.
+
+        With ``keep_rejected``, a row that fails a check carries its staged fields as ``raw``.
+        """
+        kept = ["source_key", *_USUAL_KEY, BATCH_NO, self.pass_of_batch().alias("pass_no")]
+        if keep_rejected:
+            kept.append(F.when(~is_sound(), F.struct(*STAGING_COLUMNS)).alias("raw"))
         rows = screened(self.rows, F.col("copies") > 1, *kept)
         folders = ["pass_no"] if self.count > self.per_pass else []
         return replace(self, rows=scratch.save(rows, folders))
 
-    def passes(self) -> Iterator[DataFrame]:
-        """The screened rows, pass by pass."""
-        for pass_no in range(math.ceil(self.count / self.per_pass)):
-            yield self.rows.where(F.col("pass_no") == pass_no)
+    def pass_of_batch(self) -> Column:
+        """The pass, from 0, that a row's batch belongs to."""
+        return whole_quotient(F.col(BATCH_NO) - 1, self.per_pass)
+
+
+def batches_per_pass(batch_keys: int, pass_keys: int) -> int:
+    """The most batches that share a pass."""
+    return min(max(pass_keys // batch_keys, 1), _PASS_BATCHES)
 
 
 def load_batches(
@@ -108,21 +112,26 @@ def load_batches(
 ) -> Progress:
     """Write each pass of screened batches, check its count of requests and commit batch by batch.
 
-    ``side_writes`` write a table each for all batches at once, alongside the first pass.
+    The batches hold only sound rows. ``side_writes`` write a table each for all batches at once,
+    alongside the first pass. Rows that they put in quarantine count as processed too.
     """
     progress = Progress.from_store(store)
     parts: dict[str, Part] = {}
-    for rows in batches.passes():
+    for pass_no in range(math.ceil(batches.count / batches.per_pass)):
+        rows = batches.rows.where(F.col("pass_no") == pass_no)
         done = run_together(
             store.spark,
             {
                 "requests": partial(write_requests, store, rows.where(is_new()), scratch),
-                "totals": partial(_batch_totals, rows),
                 **{table: write for table, write in side_writes.items() if table not in parts},
             },
         )
-        totals = done.pop("totals")
         parts |= done.pop("requests") | done
+        if "quarantine" in parts:
+            rejected = rows_after(store.read_batches(parts["quarantine"]), None)
+            in_pass = rejected.where(batches.pass_of_batch() == pass_no)
+            rows = stack([rows, in_pass.select("source_key", BATCH_NO)])
+        totals = _batch_totals(rows)
         store.require_rows(sum(batch.inserted for batch in totals), parts["service_request"])
 
         for batch_no, last_key, processed, inserted in totals:
@@ -140,11 +149,14 @@ def is_new() -> Column:
 
 
 def _batch_totals(rows: DataFrame) -> list[Row]:
-    """What each batch of a pass adds to the progress, in order."""
-    valid_key = F.when(F.isnotnull("request_id"), F.col("source_key"))
+    """What each batch of a pass adds to the progress, in order.
+
+    Only valid keys count. A sound row whose key is in quarantine was counted when it went there.
+    """
+    is_valid = F.isnotnull(valid_id(F.col("source_key")))
     totals = rows.groupBy(BATCH_NO).agg(
-        F.max(valid_key).alias("last_key"),
-        F.count("request_id").alias("processed"),
+        F.max(F.when(is_valid, F.col("source_key"))).alias("last_key"),
+        F.count_if(is_valid & ~F.col("is_quarantined").eqNullSafe(True)).alias("processed"),
         F.count_if(is_new()).alias("inserted"),
     )
     return sorted(totals.collect(), key=lambda batch: batch[BATCH_NO])

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.loading.agencies import NAME_CONFLICT, agency_names, agency_roster, with_name_check
+from kerbline.loading.batches import rows_after
 from kerbline.loading.normalize import conformed, is_sound, write_agencies
 from kerbline.loading.passes import Batches, BeforeCommit, load_batches
 from kerbline.loading.warehouse import Progress
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
 from kerbline.raw.rules import failed_checks, with_parsed
+from kerbline.raw.typed import checked_fields, standard_agency_name
 from kerbline.runtime.scratch import Scratch
-from kerbline.schema import STAGING_COLUMNS
+from kerbline.schema import REQUEST_DETAILS, STAGING_COLUMNS
 from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 QUARANTINE_TABLES = ("quarantine", "held_agency_name")
@@ -28,27 +30,48 @@ def load_with_quarantine(
     batches: Batches,
     scratch: Scratch,
     before_commit: BeforeCommit | None = None,
+    holds_loaded_rows: bool = False,
 ) -> Progress:
-    """Load the screened ``batches`` of the raw ``pending`` rows, and quarantine the rejected ones.
+    """Screen and load the ``batches`` of the raw ``pending`` rows, quarantining the rejected.
 
     Agency names are settled over all batches first, so the batch size cannot change the outcome.
+    A rejected row that the quarantine holds already, going by content and number of copies, is
+    not added or counted again. With ``holds_loaded_rows``, one row under each stored key is taken
+    to be the one that was loaded, and is left out as well.
     """
-    if batches.rows.isEmpty():
-        return Progress.from_store(store)
-    # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
-    held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
-    named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
-    names = scratch.save(agency_names(named, store.read("agency")))
-    roster = scratch.save(agency_roster(names))
-
-    batches = replace(batches, rows=with_name_check(batches.rows, roster))
-    batches = batches.where(~F.col("is_quarantined") | is_sound())
-    side_writes = {
-        "agency": partial(write_agencies, store, roster),
-        "held_agency_name": partial(_write_held_names, store, names, roster),
-        "quarantine": partial(_write_rejected_rows, store, pending, batches.rows, scratch),
-    }
-    return load_batches(store, batches, scratch, side_writes, before_commit)
+    batches = batches.screen(scratch, keep_rejected=True)
+    if not batches.rows.isEmpty():
+        # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
+        held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
+        named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
+        names = scratch.save(agency_names(named, store.read("agency")))
+        roster = scratch.save(agency_roster(names))
+        checked = with_name_check(batches.rows, roster)
+
+        def write_rejected_rows() -> Part:
+            rejected = _newly_rejected(store, pending, checked, roster, scratch)
+            if holds_loaded_rows:
+                rejected = _without_loaded_rows(scratch.save(rejected), store)
+            return store.write("quarantine", _with_reasons(rejected))
+
+        side_writes = {
+            "agency": partial(write_agencies, store, roster),
+            "held_agency_name": partial(_write_held_names, store, names, roster),
+            "quarantine": write_rejected_rows,
+        }
+        sound = replace(batches, rows=checked.where(is_sound()))
+        load_batches(store, sound, scratch, side_writes, before_commit)
+    _correct_agency_names(store)
+    return Progress.from_store(store)
+
+
+def _correct_agency_names(store: TableStore) -> None:
+    """Give stored agencies their standard names, unless a batch has just done so."""
+    agencies = store.read("agency")
+    standard = standard_agency_name(F.col("agency_code"), F.col("agency_name"))
+    if not agencies.where(standard != F.col("agency_name")).isEmpty():
+        corrected = agencies.withColumn("agency_name", standard).withColumn(BATCH_NO, F.lit(0))
+        store.commit(replace={"agency": store.write("agency", conformed(corrected, "agency"))})
 
 
 def _write_held_names(store: TableStore, names: DataFrame, roster: DataFrame) -> Part:
@@ -59,20 +82,54 @@ def _write_held_names(store: TableStore, names: DataFrame, roster: DataFrame) ->
     return store.write("held_agency_name", conformed(with_first_commit, "held_agency_name"))
 
 
-def _write_rejected_rows(
-    store: TableStore, pending: DataFrame, rows: DataFrame, scratch: Scratch
-) -> Part:
-    """Write the rejected rows as they were staged, each with its reasons.
+def _newly_rejected(
+    store: TableStore, pending: DataFrame, checked: DataFrame, roster: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The rejected raw rows that the quarantine lacks, with their key's census and batch.
 
-    Rows that share a key are all rejected, so their keys are enough to fetch them again, and
-    the screened table need not carry every raw column for the sake of a few rows.
+    Screening has kept the rows that fail a check. Those with a disputed agency name are picked
+    from staging by the roster, before any join on keys, so no loaded row is shuffled in full.
     """
-    keys = rows.where(~is_sound()).select("source_key", "copies", BATCH_NO).distinct()
-    raw = lookup(pending, scratch.save_if_large(keys), "source_key", "inner")
-    reasons = F.when(is_sound(), NAME_CONFLICT).otherwise(F.col("reasons")).alias("reasons")
-    rejected = (
-        with_parsed(raw.hint("rebalance"))
-        .withColumn("reasons", failed_checks(F.col("copies") > 1))
-        .select(*STAGING_COLUMNS, reasons, BATCH_NO)
+    census = checked.where(~is_sound()).groupBy("source_key", "copies", "is_stored", BATCH_NO)
+    keys = scratch.save(census.agg(F.every(F.col("reasons") == NAME_CONFLICT).alias("is_disputed")))
+    fields = checked_fields()
+    named = pending.select(
+        "source_key",
+        F.struct(*STAGING_COLUMNS).alias("raw"),
+        *(fields[name].alias(name) for name in ("agency_code", "agency_name")),
+        F.lit("").alias("reasons"),
+    )
+    suspects = with_name_check(named, roster).where(~is_sound())
+    disputed = lookup(suspects, keys.where("is_disputed"), "source_key", "left_semi")
+    rejected = stack([checked.select("raw").dropna(), disputed.select("raw")]).select("raw.*")
+    if store.parts("quarantine"):
+        rejected = rejected.exceptAll(store.read("quarantine").select(*STAGING_COLUMNS))
+    keyed = rows_after(rejected.hint("rebalance"), None)
+    return lookup(keyed, keys, "source_key", "inner", key_rows="copies")
+
+
+def _without_loaded_rows(rejected: DataFrame, store: TableStore) -> DataFrame:
+    """Less one row for each stored key: one that agrees with the stored request, if any does."""
+    under_stored_keys = rejected.where("is_stored")
+    if under_stored_keys.isEmpty():
+        return rejected
+    fields = checked_fields()
+    candidates = with_parsed(under_stored_keys).select(
+        "request_id",
+        F.struct(*rejected.columns).alias("row"),
+        (failed_checks(F.lit(False)) == "").alias("passes"),
+        F.struct(*(fields[name].alias(name) for name in REQUEST_DETAILS)).alias("staged"),
+    )
+    stored = store.read("service_request").select(
+        "request_id", F.struct(*REQUEST_DETAILS).alias("stored")
     )
-    return store.write("quarantine", rejected)
+    likeness = F.struct("passes", F.col("staged").eqNullSafe(F.col("stored")), "row")
+    loaded = lookup(candidates, stored, "request_id").groupBy("request_id")
+    return rejected.exceptAll(loaded.agg(F.max(likeness).alias("best")).select("best.row.*"))
+
+
+def _with_reasons(rejected: DataFrame) -> DataFrame:
+    """Rejected raw rows as the quarantine keeps them. One that passes every check was disputed."""
+    reasons = F.when(is_sound(), NAME_CONFLICT).otherwise(F.col("reasons")).alias("reasons")
+    judged = with_parsed(rejected).withColumn("reasons", failed_checks(F.col("copies") > 1))
+    return judged.select(*STAGING_COLUMNS, reasons, BATCH_NO)

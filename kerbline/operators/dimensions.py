@@ -35,19 +35,26 @@ def resolve_members(
     """Per member among ``rows``: its id, its smallest spelling, its ``uses`` and ``is_new``.
 
     A stored member gets its lowest stored id, any other a new id above all stored ones. Columns
-    named in ``earliest`` are carried along as their minimum per member.
+    named in ``earliest`` are carried along as their minimum per member. ``stored`` has the ids
+    with either the dimension's fields or their ``member``.
     """
     key = dimension.id_column
     member = member_of(dimension).alias("member")
-    wanted = rows.select(member, F.struct(*dimension.fields).alias("spelling"), *earliest)
-    known = narrowed(stored.select(member, key), wanted, ["member"])
+    # Equal spellings merge by hashing, so only distinct ones are folded and sorted.
+    wanted = (
+        rows.groupBy(*dimension.fields)
+        .agg(F.count("*").alias("uses"), *(F.min(column).alias(column) for column in earliest))
+        .select(member, F.struct(*dimension.fields).alias("spelling"), "uses", *earliest)
+    )
+    indexed = stored.select("member" if "member" in stored.columns else member, key)
+    known = narrowed(indexed, wanted, ["member"])
     highest = stored.agg(F.greatest(F.max(key), F.lit(0))).scalar()
     new_id = highest + distinct_number(rows.sparkSession, "member", "is_new")
     return (
         wanted.unionByName(known, allowMissingColumns=True)
         .groupBy("member")
         .agg(
-            F.count("spelling").alias("uses"),
+            F.sum("uses").alias("uses"),
             *(F.min(column).alias(column) for column in (key, "spelling", *earliest)),
         )
         .where(F.col("uses") > 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,24 @@ def with_position(rows: DataFrame, key: str, name: str, scratch: Scratch) -> Dat
     )
 
 
+def with_running_totals(rows: DataFrame, number: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Add running totals, named as in ``amounts``, in the order of the consecutive ``number``.
+
+    Rows are summed in runs of 4,096 numbers, and only the runs' totals meet in one task.
+    """
+    in_runs = rows.withColumn("_run", F.shiftright(number, 12))
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = in_runs.groupBy("_run").agg(
+        *(F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items())
+    )
+    so_far = Window.partitionBy("_run").orderBy(number)
+    totals = (
+        (F.zeroifnull(name) + F.sum(amount).over(so_far)).alias(name)
+        for name, amount in amounts.items()
+    )
+    return in_runs.join(starts, "_run").select(*rows.columns, *totals)
+
+
 def distinct_number(spark: SparkSession, key: str, *within: str) -> Column:
     """A positive number that differs for every distinct ``key`` among rows equal in ``within``.
 

@@ -16,21 +16,17 @@ from kerbline.reports.star import denormalized
 from kerbline.runtime.literal import literal_table
 from kerbline.schema import CATEGORY, LOCATION, REQUEST_DETAILS, SCHEMAS
 from kerbline.sources.store import TableStore, open_target
-from kerbline.sources.tables import read_table, read_tables
+from kerbline.sources.tables import read_staging, read_tables
 
 _MATCHED_TABLES = ("staging_request", "service_request", "problem_category", "incident_location")
 
 
-def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "staging_request")
-
-
 def relational_initial_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Normalize all of staging into four new tables, and return their join."""
     store = open_target(spark, target)
-    load_staging(_staging(spark, data_dir), store)
+    load_staging(read_staging(spark, data_dir), store)
     return denormalized(relational_tables(store)).select(
         *("request_id", "agency_code", "agency_name"),
         *("category_id", *CATEGORY.fields),
@@ -45,7 +41,7 @@ def relational_incremental_load(
     """Continue the load from the saved key to the end, and return the inserted requests."""
     store = continued_target(spark, data_dir, target)
     before = store.version
-    load_staging(_staging(spark, data_dir), store, batch_keys)
+    load_staging(read_staging(spark, data_dir), store, batch_keys)
     return store.read("service_request", since=before)
 
 
@@ -53,7 +49,7 @@ def catch_up_load(spark: SparkSession, data_dir: str, target: str | None = None)
     """Load the unstored requests that lie below the saved key, and return them."""
     store = continued_target(spark, data_dir, target)
     before = store.version
-    catch_up(_staging(spark, data_dir), store)
+    catch_up(read_staging(spark, data_dir), store)
     return store.read("service_request", since=before)
 
 
@@ -62,7 +58,7 @@ def batch_load_until_error(
 ) -> DataFrame:
     """Commit 50,000-key batches until one breaks a guard, and return where the load stands."""
     store = continued_target(spark, data_dir, target)
-    outcome = load_until_error(_staging(spark, data_dir), store, max_batches)
+    outcome = load_until_error(read_staging(spark, data_dir), store, max_batches)
     return literal_table(
         spark,
         [(*astuple(outcome.progress), outcome.batches_committed, outcome.failed_batch_rows)],
@@ -86,7 +82,7 @@ def load_restart_after_stop(
 
     Returns the final progress beside the counts of the request table.
     """
-    staged = _staging(spark, data_dir)
+    staged = read_staging(spark, data_dir)
     batch_keys = staged.count() // 4 + 1
     stopped = continued_target(spark, data_dir, target)
     with suppress(_PlannedStop):
@@ -106,13 +102,13 @@ def load_restart_after_stop(
 
 def typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row as a typed request, with a flag where a value could not be converted."""
-    return typed.typed_requests(_staging(spark, data_dir))
+    return typed.typed_requests(read_staging(spark, data_dir))
 
 
 def next_key_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of the 50,000 keys that follow the saved key."""
     saved_key = Progress.from_folder(spark, data_dir).last_source_key
-    return batches.next_batch(_staging(spark, data_dir), saved_key)
+    return batches.next_batch(read_staging(spark, data_dir), saved_key)
 
 
 def load_progress_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

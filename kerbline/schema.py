@@ -33,6 +33,9 @@ STAGING_COLUMNS = tuple(
     """.split()
 )
 
+# The trimmed key, which an import stores beside the raw fields so that scans can skip by it.
+STAGED_KEY = "request_id_check"
+
 # The raw fields that reach the relational tables.
 MODELLED_COLUMNS = tuple(
     """
@@ -135,6 +138,7 @@ SCHEMAS = {
     "held_agency_name": StructType(text_fields(["agency_code", "agency_name"])),
     "feed_quarantine": StructType([*_FEED_FIELDS, StructField("reasons", TEXT)]),
     "request_arrival": StructType([required("request_id", NUMBER), required("arrival_id", NUMBER)]),
+    "location_member": StructType([required("member", TEXT), required("location_id", NUMBER)]),
     "load_progress": StructType(
         [
             required("load_id", NUMBER),

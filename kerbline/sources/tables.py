@@ -29,6 +29,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_tables(spark, folder, table)[0]
 
 
+def read_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table, with the stored trimmed key if an import has written one."""
+    store = TableStore(spark, folder)
+    if store.version:
+        return store.read("staging_request").drop("file_name")
+    return read_table(spark, folder, "staging_request")
+
+
 def read_relational(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The agency, category, location and request tables, by name."""
     return dict(zip(RELATIONAL_TABLES, read_tables(spark, folder, *RELATIONAL_TABLES)))

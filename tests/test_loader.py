@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from kerbline.errors import TargetBusyError
 from kerbline.loading import batches
 from kerbline.loading.loader import catch_up, load_staging, load_until_error
+from kerbline.loading.passes import Batches
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
 from kerbline.plans import reports
 from kerbline.quality.audits import require_integrity
+from kerbline.runtime.scratch import Scratch
 from kerbline.schema import STANDARD_AGENCY_NAMES
 from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table
@@ -181,7 +183,7 @@ def test_catching_up_loads_late_rows_and_settled_names_once(spark, store, monkey
     complete = staging(spark, *early, raw(1), raw(5, problem=""))
     progress = catch_up(complete, store)
 
-    assert (progress.last_source_key, progress.requests_inserted) == ("9", 4)
+    assert progress == Progress(1, "9", 6, 4)
     assert column(store, "service_request", "request_id") == [1, 2, 3, 9]
     assert column(store, "agency", "agency_name") == ["Parks Office", "Settled Name"]
     assert column(store, "quarantine", "unique_key") == ["2", "3", "4", "5"]
@@ -190,6 +192,62 @@ def test_catching_up_loads_late_rows_and_settled_names_once(spark, store, monkey
     assert (catch_up(complete, store), store.version) == (progress, version)
 
 
+def test_a_new_row_under_a_quarantined_key_is_quarantined_too(spark, store):
+    first = [raw(1), raw("X9")]
+    load_staging(staging(spark, *first), store)
+    both = staging(spark, *first, raw("X9"), raw("X9", status="Open"), raw(2))
+    for _ in range(2):
+        assert load_staging(both, store) == Progress(1, "2", 2, 2)
+        assert column(store, "quarantine", "status") == ["Closed", "Closed", "Open"]
+
+
+def test_a_stored_name_is_corrected_with_nothing_to_load(spark, loaded):
+    assert load_staging(staging(spark), loaded) == Progress()
+    assert column(loaded, "agency", "agency_name") == [model.SHELTER_NAME, "Parks Office"]
+
+
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """The number of rows in each working table that is saved during a test."""
+    counts, save = [], Scratch.save
+
+    def counting_save(*arguments):
+        saved = save(*arguments)
+        counts.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counting_save)
+    return counts
+
+
+def test_a_batch_saves_about_its_own_keys_however_many_are_pending(spark, store, saved_rows):
+    fields = {name: F.lit(value).cast("string") for name, value in raw(0).items()}
+    key = F.when(F.col("id") == 100_150, "100150 and a half").otherwise(F.col("id").cast("string"))
+    backlog = spark.range(100_000, 150_000).withColumns({**fields, "unique_key": key}).drop("id")
+
+    batch = tuples(batches.next_batch(backlog, "", 100), "source_key", "key_position")
+    assert sorted(batch) == [(str(100_000 + place), place + 1) for place in range(100)]
+    assert load_until_error(backlog, store, 1, 100).progress == Progress(1, "100099", 100, 100)
+    assert load_until_error(backlog, store, None, 100).failed_guards == ("invalid_key",)
+    assert max(saved_rows) < 1000
+
+
+def test_too_low_a_bound_on_a_batch_is_raised(spark, monkeypatch):
+    bounds = iter(["1", "2", "4"])
+    monkeypatch.setattr(batches, "_key_beyond", lambda pending, count: next(bounds))
+    batch = batches.next_batch(staging(spark, *map(raw, range(1, 9))), "", 3)
+    assert sorted(tuples(batch, "source_key")) == [("1",), ("2",), ("3",)]
+
+
+def test_only_rejected_rows_keep_their_raw_fields(spark):
+    pending = batches.rows_after(staging(spark, raw(1), raw(2, latitude="north")), None)
+    keys = batches.key_census(pending, is_stored=pending.limit(0), is_quarantined=pending.limit(0))
+    with Scratch(spark) as scratch:
+        screened = Batches.single(pending, keys, scratch).screen(scratch, keep_rejected=True).rows
+        kept = screened.select("request_id", "raw.latitude").collect()
+    assert dict(kept) == {1: None, 2: "north"}
+
+
 def test_blank_places_share_one_location_across_loads(spark, store):
     nowhere = dict.fromkeys(["incident_address", "city", "borough", "incident_zip"], " ")
     nowhere |= {"latitude": "", "longitude": None}
@@ -207,7 +265,7 @@ def test_reports_run_on_a_loaded_target(spark, store):
     assert tuples(by_borough) == [("QUEENS", 2), ("BRONX", 1)]
 
 
-@pytest.mark.parametrize("batch_keys", [2, 10**8], ids=["top-k", "ranged"])
+@pytest.mark.parametrize("batch_keys", [2, 10**8])
 def test_the_next_batch_never_splits_a_key(spark, as_if_large, batch_keys):
     staged = staging(spark, *map(raw, [9, 10, " 100", 100, 1, "", None]))
     batch = tuples(batches.next_batch(staged, "1", batch_keys), "source_key", "key_position")
