@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,17 +13,17 @@ from kerbline.errors import ReconciliationError
 from kerbline.functions.measures import total
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
-from kerbline.runtime.literal import literal_table
+from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import Scratch
-from kerbline.schema import STAGING_COLUMNS, text_fields
-from kerbline.sources import csv_blocks, csv_export
+from kerbline.schema import STAGED_KEY, STAGING_COLUMNS, text_fields
+from kerbline.session import with_defaults
+from kerbline.sources.csv_blocks import SplitFiles, split_files
+from kerbline.sources.csv_export import field_count, parse_records, width_fault
+from kerbline.sources.export_folder import ExportFolder, with_file_name
 from kerbline.sources.store import Part, TableStore
 
 log = logging.getLogger(__name__)
 
-# A larger file is read by many tasks, at the price of one shuffle of its text.
-WHOLE_FILE_BYTES = 256 * 2**20
-
 _REPORT = (
     "file_name string, header_ok boolean, source_rows long, staging_rows long, difference long"
 )
@@ -32,7 +32,7 @@ _REPORT = (
 def create_import_tables(store: TableStore, columns: Sequence[str] = STAGING_COLUMNS) -> None:
     """Create whichever of the tables that an import writes the target lacks."""
     schemas = {
-        "staging_request": StructType(text_fields([*columns, "request_id_check", "file_name"])),
+        "staging_request": StructType(text_fields([*columns, STAGED_KEY, "file_name"])),
         "rejected_record": StructType(text_fields(["file_name", "reason", "raw_record"])),
         "import_report": StructType.fromDDL(_REPORT),
         "imported_export": StructType(text_fields(["export_path"])),
@@ -42,105 +42,112 @@ def create_import_tables(store: TableStore, columns: Sequence[str] = STAGING_COL
 
 
 def import_exports(
-    folder: str,
-    store: TableStore,
-    columns: Sequence[str] = STAGING_COLUMNS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    folder: str, store: TableStore, columns: Sequence[str] = STAGING_COLUMNS
 ) -> None:
     """Stage the exports under ``folder`` whose path within it the target has not imported.
 
     Fields go to ``columns`` by position, the first being the request key. Records of another
-    width go to ``rejected_record``, and ``import_report`` gets a line per export. Source records
-    are counted by a pass of their own, and nothing is committed unless each is accounted for.
+    width go to ``rejected_record``, and ``import_report`` gets a line per export. Nothing is
+    committed if a file is improperly quoted, or unless every source record is accounted for. For
+    exports that were unpacked from an archive, the source records are those the archive counted.
     """
-    spark = store.spark
-    with store.writing(), Scratch(spark) as scratch:
+    with store.writing():
         create_import_tables(store, columns)
-        imported = store.read("imported_export")
-        listing = csv_export.list_files(spark, folder)
-        new_files = lookup(listing, imported, "export_path", "left_anti").collect()
-        if not new_files:
-            return
-
-        urls = {file.url for file in new_files}
-        counted = _count_source_records(spark, urls, columns)
-        counts = counted.collect()
-        by_block = {file.url for file in new_files if file.length > whole_file_bytes}
-        by_block |= {file.url for file in counts if file.fragile_records}
-        parts = write_staging(store, _parse(spark, urls, by_block, columns, scratch), columns)
-
-        exports = {(file.export_path,) for file in new_files}
-        logs = {
-            "import_report": _reconcile(store, literal_table(spark, counts, counted.schema), parts),
-            "imported_export": literal_table(spark, exports, imported.schema),
-        }
-        store.commit(append=parts | store.write_all(logs))
-
-
-def _count_source_records(spark: SparkSession, urls: set[str], columns: Sequence[str]) -> DataFrame:
-    lines = csv_blocks.read_lines(spark, csv_export.exact_paths(urls))
-    return csv_blocks.count_records(lines).select(
-        "url",
-        csv_export.export_name(F.col("url")).alias("file_name"),
-        csv_export.is_header(F.col("first_line"), columns).alias("header_ok"),
-        (F.col("records") - 1).alias("source_rows"),
-        "fragile_records",
-    )
+        if parts := write_new_exports(folder, store, columns):
+            store.commit(append=parts)
 
 
-def _parse(
-    spark: SparkSession,
-    urls: set[str],
-    by_block: set[str],
-    columns: Sequence[str],
-    scratch: Scratch,
-) -> DataFrame:
-    """The records of all files: those in ``by_block`` rejoined from lines, the rest read whole."""
-    parsed = []
-    if whole := urls - by_block:
-        parsed.append(csv_export.read_files(spark.read, csv_export.exact_paths(whole), columns))
-    if by_block:
-        lines = csv_blocks.read_lines(spark, csv_export.exact_paths(by_block))
-        records = csv_blocks.join_records(lines, scratch)
-        parsed.append(csv_export.parse_records(records, columns).drop("record_no"))
-    return stack(parsed)
-
-
-def write_staging(
-    store: TableStore, parsed: DataFrame, columns: Sequence[str] = STAGING_COLUMNS
+def write_new_exports(
+    folder: str,
+    store: TableStore,
+    columns: Sequence[str] = STAGING_COLUMNS,
+    among: DataFrame | None = None,
+) -> dict[str, Part]:
+    """The uncommitted parts of an import, optionally of only the ``url`` values in ``among``."""
+    spark = store.spark
+    exports = ExportFolder(spark, folder)
+    imported = store.read("imported_export").distinct().withColumn("is_imported", F.lit(True))
+    listing, is_new = lookup(exports.files, imported, "export_path"), F.isnull("is_imported")
+    if among is not None:
+        listing = listing.join(among.withColumn("is_wanted", F.lit(True)), "url", "left")
+        is_new &= F.isnotnull("is_wanted")
+    # Both scans must cut the files into the same blocks, even if executors come or go in between.
+    same_blocks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    with Scratch(spark) as scratch, with_defaults(spark, same_blocks):
+        listing = scratch.save(listing.withColumn("is_new", is_new))
+        new = listing.where("is_new")
+        [oldest] = new.agg(F.min("modified")).first()
+        if oldest is None:
+            return {}
+
+        def split() -> SplitFiles:
+            # Older files are not even opened; the few newer ones that are not wanted are dropped.
+            recent = listing.where(F.col("modified") >= oldest)
+            unwanted = scratch.save_if_large(recent.where("NOT is_new").select("url"))
+            lines = lookup(exports.lines(oldest), unwanted, "url", "left_anti")
+            return split_files(lines, columns, scratch)
+
+        found, labels = run_together(
+            spark, {"split": split, "labels": lambda: scratch.save(exports.labels())}
+        ).values()
+        parts = _write_records(store, with_file_name(found.records, labels), columns)
+        logs = store.write_all(
+            {
+                "import_report": _report(store, with_file_name(found.files, labels), parts),
+                "imported_export": new.join(found.files, "url", "left_semi").select("export_path"),
+            }
+        )
+    _require_all_records(store.read_parts(logs["import_report"]))
+    return parts | logs
+
+
+def _write_records(
+    store: TableStore, records: DataFrame, columns: Sequence[str]
 ) -> dict[str, Part]:
-    """Write parsed records as uncommitted parts of ``staging_request`` and ``rejected_record``."""
-    fields = csv_export.field_count("raw_record")
-    is_rejected = F.isnotnull("raw_record")
-    reason = F.when(fields < len(columns), "too_few_fields").when(is_rejected, "too_many_fields")
+    """Write ``staging_request``, each file sorted by key, and ``rejected_record``."""
+    parsed = parse_records(records.select("file_name", "record_text", "raw_record"), columns)
+    reason = width_fault(field_count("raw_record"), len(columns))
     staged, rejected = store.write_split(
         "staging_request",
-        parsed.withColumns({"request_id_check": F.trim(f"`{columns[0]}`"), "reason": reason}),
-        is_rejected,
-        accepted_columns=[*columns, "request_id_check", "file_name"],
+        parsed.withColumns({STAGED_KEY: F.trim(f"`{columns[0]}`"), "reason": reason}),
+        F.isnotnull("raw_record"),
+        accepted_columns=[*columns, STAGED_KEY, "file_name"],
         rejected_columns=["file_name", "reason", "raw_record"],
+        sort_by=[STAGED_KEY],
     )
     return {"staging_request": staged, "rejected_record": rejected}
 
 
-def _reconcile(store: TableStore, files: DataFrame, parts: dict[str, Part]) -> DataFrame:
-    """Compare the source counts with the rows that were written, export by export."""
+def _report(store: TableStore, files: DataFrame, parts: dict[str, Part]) -> DataFrame:
+    """Per export, its source records beside the rows that were written."""
+    counted = files.withColumn("source_rows", F.coalesce("archived_records", "records"))
+    counts = {"staging_request": "staging_rows", "rejected_record": "rejected_rows"}
     written = [
-        store.read_parts(part).groupBy("file_name").agg(F.count("*").alias(table))
-        for table, part in parts.items()
+        store.read_parts(parts[table]).groupBy("file_name").agg(F.count("*").alias(name))
+        for table, name in counts.items()
     ]
-    exports = (
-        stack([files, *written])
+    return (
+        stack([counted, *written])
         .groupBy("file_name")
-        .agg(F.every("header_ok"), *map(total, ["source_rows", *parts]))
+        .agg(
+            F.every("header_ok").alias("header_ok"),
+            *(total(name).alias(name) for name in ("source_rows", *counts.values())),
+        )
+        .withColumn("difference", F.col("source_rows") - F.col("staging_rows"))
     )
-    lines = []
-    for name, header_ok, source, staged, rejected in exports.collect():
-        if staged + rejected != source:
-            raise ReconciliationError(
-                f"{name} holds {source} records, but {staged} were staged and {rejected} rejected"
-            )
-        if not header_ok:
-            log.warning("The header of %s differs from the staging columns", name)
-        lines.append((name, header_ok, source, staged, source - staged))
-    return literal_table(store.spark, lines, _REPORT)
+
+
+def _require_all_records(report: DataFrame) -> None:
+    """Raise if an export's records are not all accounted for, and warn of unexpected headers."""
+    is_short = F.col("difference") != F.col("rejected_rows")
+    odd_header = F.when(~F.col("header_ok"), F.col("file_name"))
+    short, odd_headers, example = report.agg(
+        F.min(F.when(is_short, F.struct("*"))), F.count(odd_header), F.min(odd_header)
+    ).first()
+    if short:
+        raise ReconciliationError(
+            f"{short.file_name} holds {short.source_rows} records, "
+            f"but {short.staging_rows} were staged and {short.rejected_rows} rejected"
+        )
+    if odd_headers:
+        log.warning("%d headers differ from the staging columns, first in %s", odd_headers, example)

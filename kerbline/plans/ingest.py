@@ -12,8 +12,7 @@ from kerbline.functions.parsing import source_key
 from kerbline.loading import staging
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
-from kerbline.runtime.scratch import Scratch
-from kerbline.schema import STAGING_COLUMNS
+from kerbline.runtime.scratch import Scratch, lasting
 from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
 from kerbline.sources.store import TableStore, open_target
@@ -58,12 +57,15 @@ def export_keys_missing_from_staging(
 ) -> DataFrame:
     """The exported keys that staging lacks; their records are written as ``staging_repair``."""
     tables = read_tables(spark, data_dir, "export_record", "staging_request")
-    missing = Scratch(spark).save(staging.unstaged_records(*tables))
-    repair = parse_records(missing.drop("unique_key")).select(*STAGING_COLUMNS)
-    open_target(spark, target).publish("staging_repair", repair)
-    return missing.groupBy(source_key().alias("source_key")).agg(
-        F.count("*").alias("source_records"), F.min("record_id").alias("first_record_id")
-    )
+    with Scratch(spark) as scratch:
+        missing = scratch.save(staging.unstaged_records(*tables))
+        repair = parse_records(missing.select("record_text"))
+        open_target(spark, target).publish("staging_repair", repair)
+        return lasting(
+            missing.groupBy(source_key().alias("source_key")).agg(
+                F.count("*").alias("source_records"), F.min("record_id").alias("first_record_id")
+            )
+        )
 
 
 def staging_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -2,125 +2,151 @@
 
 Spark cannot split a CSV file whose fields may hold line feeds, because a task that starts in the
 middle does not know whether it is inside quotes. The file can be split as plain lines, though.
-A line ends a record exactly if an even number of quotes has passed since the start of the file,
-and a running total over one summary row per block tells each block where it stands.
+Nearly every line is *regular*: a whole record of the right width. Only the others are shuffled,
+and a running count of their quotes shows where records begin. It also exposes the rare regular
+line that lies inside a quoted field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.errors import ReconciliationError
 from kerbline.operators.joins import lookup
+from kerbline.operators.shaping import stack
 from kerbline.runtime.scratch import Scratch
-from kerbline.sources.csv_export import export_name
+from kerbline.sources.csv_export import has_width, is_header, is_properly_quoted
+
+# A record that spans lines is put together in one task. Beyond this size it is a quoting accident.
+MAX_RECORD_BYTES = 2**26
 
 _BLOCK = ["url", "block_start"]
+_LINE = [*_BLOCK, "line_id"]
 
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of files, with their block, their order in it and whether their quotes are odd."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        (quotes % 2).alias("flips"),
-        line.alias("line"),
-    )
+@dataclass(frozen=True)
+class SplitFiles:
+    """The outcome of splitting files into records.
+
+    ``files`` has each file's ``url``, ``header_ok`` and number of ``records`` after the header.
+    ``records`` has their ``url``, and their text as ``record_text`` if it has the right width or
+    else as ``raw_record``.
+    """
 
+    files: DataFrame
+    records: DataFrame
 
-def count_records(lines: DataFrame) -> DataFrame:
-    """Per file ``url``: its ``first_line``, its ``records`` with the header, and the fragile ones.
 
-    A fragile record is empty or ends in a carriage return. Spark's CSV reader skips the former
-    and does not always report the text of the latter exactly.
+def split_files(text: DataFrame, columns: Sequence[str], scratch: Scratch) -> SplitFiles:
+    """Split a scan of ``url``, ``block_start``, ``line_id`` and ``line`` into records.
+
+    Raises :class:`ReconciliationError` for a file with a stray or unclosed quote, since nobody can
+    tell where its records end.
     """
-    unclosed_last_record = F.sum("flips") % 2
-    return (
-        _blocks(lines)
-        .groupBy("url")
-        .agg(
-            F.min_by("first_line", "block_start").alias("first_line"),
-            (F.sum("records") + unclosed_last_record).alias("records"),
-            F.sum("fragile_records").alias("fragile_records"),
-        )
+    line = F.col("line")
+    regular = has_width(line, len(columns)) & ~is_header(line, columns)
+    marks = scratch.save(_marks(text.withColumn("regular", regular), scratch))
+
+    # Regular lines that are no record: a header with other names, and lines inside a field.
+    header = marks.where("is_header AND line IS NULL").withColumn("line_id", F.col("line_id") + 1)
+    enclosed = marks.where("ends_inside AND next_id > line_id + 1").withColumn(
+        "line_id", F.explode(F.sequence(F.col("line_id") + 1, F.col("next_id") - 1))
     )
+    claims = stack([header, enclosed]).select(*_LINE, "record", "ends_inside")
+    claimed = scratch.save_if_large(claims)
+    irregular = marks.where(line.isNotNull())
+    pieces = irregular.where(F.col("record").isNotNull())
+    if not claimed.where("ends_inside").isEmpty():
+        inner = lookup(text, claimed.where("ends_inside"), _LINE, "inner")
+        pieces = scratch.save(stack([pieces, inner.withColumn("starts_inside", F.lit(True))]))
+    single = irregular.where(F.col("record").isNull())
+    _require_proper_quoting(stack([single, pieces]))
+
+    in_order = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "line")))
+    rejoined = pieces.groupBy("url", "record").agg(
+        F.array_join(in_order["line"], "\n").alias("line"), F.max("is_header").alias("is_header")
+    )
+    fits = has_width(line, len(columns))
+    others = stack([single, rejoined]).where("NOT is_header")
+    whole = lookup(text.where(regular), claimed, _LINE, "left_anti")
+    records = [
+        whole.select("url", line.alias("record_text")),
+        others.select(
+            "url", F.when(fits, line).alias("record_text"), F.when(~fits, line).alias("raw_record")
+        ),
+    ]
+    return SplitFiles(_count_records(marks, columns), stack(records))
+
+
+def _marks(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each irregular line, and a mark without a ``line`` just before each block's first.
+
+    A mark tells whether it starts and ends inside quotes, which ``record`` it is in if that spans
+    lines, and the id of the next irregular line or of the block's end. ``is_header`` is set on the
+    file's first line or, if that is regular, on the mark before it.
+    """
+    line, irregular = F.col("line"), ~F.col("regular")
+    # The regular lines of a block collapse into one row before the shuffle.
+    gathered = scratch.save(
+        lines.groupBy(
+            *_BLOCK, F.when(irregular, F.struct("line_id", "line")).alias("mark")
+        ).agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
+    ).select("*", "mark.*")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    flipping = gathered.withColumn("flips", F.coalesce(quotes % 2, F.lit(0)))
 
-
-def join_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines put together into records: ``file_name``, ``record_no`` from 0 and ``record_text``."""
-    earlier_blocks = Window.partitionBy("url").orderBy("block_start")
-    records_before = F.sum("records").over(earlier_blocks) - F.col("records")
-    blocks = scratch.save(
-        _blocks(lines).select(*_BLOCK, "starts_inside", records_before.alias("records_before"))
+    # A block's mark carries the flips of all earlier blocks.
+    blocks = flipping.groupBy(*_BLOCK).agg(
+        (F.min("first_id") - 1).alias("line_id"),
+        (F.max("last_id") + 1).alias("end_id"),
+        F.sum("flips").alias("flips"),
     )
+    earlier = F.sum("flips").over(Window.partitionBy("url").orderBy("block_start")) - F.col("flips")
+    marks = stack([blocks.withColumn("flips", earlier), flipping.where(line.isNotNull())])
 
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = F.col("ends_record")
-    numbered = (
-        lookup(lines, blocks, _BLOCK, "inner")
-        .withColumn("ends_record", 1 - (F.col("starts_inside") + F.sum("flips").over(so_far)) % 2)
-        .withColumn("record_no", F.col("records_before") + F.sum(ends).over(so_far) - ends)
-    )
-    is_whole = (ends == 1) & (F.col("flips") == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "line")))
-    rejoined = (
-        numbered.where(~is_whole)
-        .groupBy("url", "record_no")
-        .agg(F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    return (
-        numbered.where(is_whole)
-        .select(rejoined.columns)
-        .unionByName(rejoined)
-        .select(
-            export_name(F.col("url")).alias("file_name"),
-            "record_no",
-            F.col("line").alias("record_text"),
-        )
+    passed = F.sum("flips").over(in_block)
+    starts_inside, ends_inside = (passed - F.col("flips")) % 2 == 1, passed % 2 == 1
+    next_id = F.coalesce(F.lead("line_id").over(in_block), F.first("end_id").over(in_block))
+    first_id = F.first("line_id").over(in_block) + 1
+    has_first_line = (F.col("line_id") <= first_id) & (first_id < next_id)
+    return marks.select(
+        *_LINE,
+        "line",
+        starts_inside.alias("starts_inside"),
+        ends_inside.alias("ends_inside"),
+        F.when(starts_inside | ends_inside, F.ceil(passed / 2)).alias("record"),
+        next_id.alias("next_id"),
+        ((F.col("block_start") == 0) & has_first_line).alias("is_header"),
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts inside quotes, and the records that end in it.
-
-    Each block counts its *flipped* lines, those that end in the opposite state to the one it
-    started in. They end records if it started inside quotes, and all other lines do if not.
-    """
-    fragile = ((F.col("line") == "") | F.col("line").endswith("\r")).cast("int")
-    notable = F.struct("line_id", "flips", fragile.alias("fragile"))
-    summaries = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"),
-        F.sum(fragile).alias("fragile_lines"),
-        F.sum("flips").alias("flips"),
-        (F.max("line_id") + 1).alias("end_id"),
-        F.min_by("line", "line_id").alias("first_line"),
-        F.sort_array(F.collect_list(F.when(F.col("flips") + fragile > 0, notable))).alias("marks"),
-    )
-
-    def tally(state: Column, lines: Column, fragile_lines: Column) -> Column:
-        return F.struct(
-            state.alias("state"), lines.alias("lines"), fragile_lines.alias("fragile_lines")
+def _require_proper_quoting(lines: DataFrame) -> None:
+    """Raise for a line with a stray quote, and for a record that never ends or is far too long."""
+    stray = ~is_properly_quoted(F.col("line"), F.col("starts_inside"))
+    spans_lines = F.col("record").isNotNull()
+    fault = (
+        F.when(F.bool_or(stray), "a quote inside an unquoted field or after a closing quote")
+        .when(F.bool_and("ends_inside"), "a quoted field that is never closed")
+        .when(
+            spans_lines & (F.sum(F.octet_length("line") + 1) > MAX_RECORD_BYTES),
+            f"a record of more than {MAX_RECORD_BYTES} bytes",
         )
-
-    def step(seen: Column, mark: Column) -> Column:
-        # A flip turns over every line from itself to the end of the block.
-        turned = mark.flips * (1 - 2 * seen.state) * (F.col("end_id") - mark.line_id)
-        state = (seen.state + mark.flips) % 2
-        return tally(state, seen.lines + turned, seen.fragile_lines + mark.fragile * state)
-
-    def ending(kind: str) -> Column:
-        flipped = F.col("flipped")[kind]
-        return F.when(F.col("starts_inside") == 1, flipped).otherwise(F.col(kind) - flipped)
-
-    zero = F.lit(0).cast("long")
-    flips_so_far = F.sum("flips").over(Window.partitionBy("url").orderBy("block_start"))
-    return (
-        summaries.withColumn("flipped", F.aggregate("marks", tally(zero, zero, zero), step))
-        .drop("marks")
-        .withColumn("starts_inside", (flips_so_far - F.col("flips")) % 2)
-        .withColumns({"records": ending("lines"), "fragile_records": ending("fragile_lines")})
+    )
+    faults = lines.groupBy("url", "record").agg(fault.alias("fault")).dropna(subset="fault")
+    if first := faults.orderBy("url", "fault").first():
+        raise ReconciliationError(f"{first.url} has {first.fault}")
+
+
+def _count_records(marks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A record ends at every line that ends outside quotes."""
+    lines = F.col("next_id") - F.col("line_id") - F.col("line").isNull().cast("long")
+    named_well = F.col("is_header") & is_header(F.col("line"), columns)
+    return marks.groupBy("url").agg(
+        (F.count_if(named_well) > 0).alias("header_ok"),
+        (F.sum(F.when(~F.col("ends_inside"), lines)) - 1).alias("records"),
     )

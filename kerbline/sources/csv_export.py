@@ -1,29 +1,21 @@
-"""Reading CSV exports as text, by position.
+"""The dialect of CSV exports, and reading the text of a record by position.
 
-The dialect is UTF-8 with commas, optional double quotes, ``""`` for a quote, no backslash
-escapes and line-feed endings. Quoted fields may span lines. The first record is a header. An
-export is one file, or a folder ``export=NAME`` of part files that each start with the header.
-
-Parsed rows have ``file_name``, the given columns and ``raw_record``. The last is null unless the
-record has the wrong number of fields.
+Exports are UTF-8 with commas, optional double quotes, ``""`` for a quote, no backslash escapes
+and line-feed endings. Quoted fields may span lines. The first record of a file is its header.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from kerbline.runtime.files import SharedPath
 from kerbline.schema import STAGING_COLUMNS, text_fields
 
 _DIALECT = {
-    "encoding": "UTF-8",
     "sep": ",",
     "lineSep": "\n",
     "quote": '"',
@@ -32,60 +24,25 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
 }
 
-
-def export_name(url: Column) -> Column:
-    """The name of the export that the file at ``url`` belongs to."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder = F.substring_index(F.substring_index(url, "/export=", -1), "/", 1)
-    # A folder's name is escaped by `folder_name`, by Spark's writer and by the URL.
-    from_folder = F.url_decode(unescaped(unescaped(folder))).substr(F.lit(2), F.length(url))
-    return F.when(url.contains("/export="), from_folder).otherwise(
-        unescaped(F.substring_index(url, "/", -1))
-    )
-
-
-def folder_name(export: Column) -> Column:
-    """A non-empty ASCII stand-in for an export's name, for its ``export=`` folder."""
-    return F.concat(F.lit("-"), F.url_encode(export))
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPEN_FIELD}"|[^,"]*+)'
 
 
-def exact_paths(urls: Iterable[str]) -> list[str]:
-    """File URLs as paths that a reader will not mistake for glob patterns."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(url)) for url in sorted(urls)]
+def has_width(record: Column, width: int) -> Column:
+    """Whether a text is one properly quoted record of exactly so many fields."""
+    return record.rlike(rf"\A(?:{_FIELD},){{{width - 1}}}+{_FIELD}\z")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file's ``url`` and ``length``, and its ``export_path`` within the folder."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    within = F.substr("path", F.lit(len(SharedPath(spark, folder).qualified()) + 1))
-    export_path = F.regexp_replace(within, "(/export=[^/]*)/.*", "$1")
-    # If ``folder`` is itself a file or an export, there is no path within it to go by.
-    url = F.col("_metadata.file_path")
-    is_root = (within == "") | (url.contains("/export=") & ~within.contains("/export="))
-    named = F.when(is_root, F.concat(F.lit("/"), export_name(url))).otherwise(export_path)
-    return files.select(url.alias("url"), "length", named.alias("export_path"))
+def is_properly_quoted(line: Column, starts_inside: Column) -> Column:
+    """Whether a line has quotes only around fields or doubled in them. It may end inside one."""
+    from_field_start = F.when(starts_inside, F.concat(F.lit('"'), line)).otherwise(line)
+    return from_field_start.rlike(rf"\A(?:{_FIELD},)*+(?:{_FIELD}|{_OPEN_FIELD})\z")
 
 
-def read_files(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    columns: Sequence[str] = STAGING_COLUMNS,
-) -> DataFrame:
-    """Parse files with Spark's CSV reader, one task to a file.
-
-    That reader skips empty lines, and may drop the final carriage return of a ``raw_record``.
-    """
-    rows = (
-        reader.schema(StructType(text_fields([*columns, "raw_record"])))
-        .options(**_DIALECT, header=True, multiLine=True, recursiveFileLookup=True)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_record")
-        .csv(paths)
-    )
-    name = export_name(F.col("_metadata.file_path")).alias("file_name")
-    return rows.select(name, *_as_written(columns), "raw_record")
+def is_header(line: Column, columns: Sequence[str] = STAGING_COLUMNS) -> Column:
+    """Whether a line's fields, quoted or not, are exactly the column names."""
+    fields = (f'(?:{name}|"{name}")' for name in map(re.escape, columns))
+    return line.rlike(rf"\A{','.join(fields)}\z")
 
 
 def field_count(record: Column | str) -> Column:
@@ -100,38 +57,26 @@ def first_field(record: Column) -> Column:
 
 
 def parse_records(records: DataFrame, columns: Sequence[str] = STAGING_COLUMNS) -> DataFrame:
-    """Parse the ``record_text`` of all but the header records, keeping the other columns."""
-    text = F.col("record_text")
+    """Replace ``record_text``, which must have the right width or be null, with its fields."""
     kept = [column for column in records.columns if column != "record_text"]
-    fields = F.from_csv(text, StructType(text_fields(columns)).toDDL(), _DIALECT)
-    raw_record = F.when(field_count(text) != len(columns), text)
-    return (
-        records.where(F.col("record_no") != 0)
-        .select(*kept, fields.alias("fields"), raw_record.alias("raw_record"))
-        .select(*kept, "fields.*", "raw_record")
-        .select(*kept, *_as_written(columns), "raw_record")
-    )
+    fields = F.from_csv("record_text", StructType(text_fields(columns)).toDDL(), _DIALECT)
+    # Spark reads an empty field as null, but staging keeps the text that the file holds.
+    as_written = (F.coalesce(F.col("fields")[name], F.lit("")).alias(name) for name in columns)
+    return records.select(*kept, fields.alias("fields")).select(*kept, *as_written)
+
+
+def width_fault(fields: Column, width: int) -> Column:
+    """Why a record with so many fields is rejected; null if it is not."""
+    return F.when(fields < width, "too_few_fields").when(fields > width, "too_many_fields")
 
 
 def wrong_width(records: DataFrame, width: int = len(STAGING_COLUMNS)) -> DataFrame:
     """The records, headers aside, that an import rejects, with their field count and the reason."""
     fields = F.col("field_count")
-    reason = F.when(fields < width, "too_few_fields").otherwise("too_many_fields")
     return (
         records.where(F.col("record_no") != 0)
         .withColumn("field_count", field_count("record_text"))
         .where(fields != width)
-        .withColumns({"reason": reason, "raw_record": F.col("record_text")})
+        .withColumns({"reason": width_fault(fields, width), "raw_record": F.col("record_text")})
         .drop("record_text")
     )
-
-
-def is_header(line: Column, columns: Sequence[str] = STAGING_COLUMNS) -> Column:
-    """Whether a line's fields, quoted or not, are exactly the column names."""
-    fields = (f'(?:{name}|"{name}")' for name in map(re.escape, columns))
-    return line.rlike(rf"^{','.join(fields)}\z")
-
-
-def _as_written(columns: Sequence[str]) -> list[Column]:
-    # Spark reads an empty field as null, but staging keeps the text that the file holds.
-    return [F.coalesce(f"`{column}`", F.lit("")).alias(column) for column in columns]

@@ -1,44 +1,60 @@
-"""Restoring CSV files from an archive table that holds one row per record."""
+"""Restoring CSV files from an archive table that holds one row per record.
+
+An export is written in parts, so that many tasks can write a huge one. Its name may be too long
+or too odd for a path, so a part's folder is named by a digest. The folder ``archived=labels``
+tells each part's export and how many records the archive holds for it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import whole_quotient
+from kerbline.operators.shaping import stack
 from kerbline.runtime.sizing import shuffle_partitions
-from kerbline.sources.csv_export import folder_name
 
 PART_RECORDS = 100_000
+LABEL = "part string, file_name string, archived_records long"
+
+
+def archived_part(url: Column) -> Column:
+    """The digest of the part that the file at ``url`` is, or null for any other file."""
+    return F.nullif(F.regexp_extract(url, "/archived=([0-9a-f]{64})/[^/]*$", 1), F.lit(""))
+
+
+def is_label_file(url: Column) -> Column:
+    """Whether the file at ``url`` holds labels, one :data:`LABEL` in JSON on each line."""
+    return url.contains("/archived=labels/")
 
 
 def unpack_exports(records: DataFrame, folder: str, part_records: int = PART_RECORDS) -> None:
     """Write each archived export to a new ``folder``, as parts of at most ``part_records``.
 
-    Parts let many tasks write, and later read, one huge export. Each starts with the export's
-    header, or with one empty field if there is none, so that no record is taken for a header.
+    Each part starts with the export's header, or with one empty field if there is none, so that
+    no record is taken for a header.
     """
     number, text = F.col("record_no"), F.col("record_text")
-    placed = records.withColumn("part", whole_quotient(number, part_records))
+    part = F.sha2(F.concat_ws("/", whole_quotient(number, part_records), "file_name"), 256)
+    placed = records.withColumn("part", part)
+    parts = placed.groupBy("part", "file_name").agg(
+        F.count_if(number != 0).alias("archived_records")
+    )
     headers = (
         records.where((number == 0) & (text != ""))
         .groupBy("file_name")
         .agg(F.min_by(text, "record_id").alias("record_text"))
     )
-    first_lines = (
-        placed.select("file_name", "part")
-        .distinct()
-        .join(headers, "file_name", "left")
-        .fillna({"record_text": '""'})
-    )
+    first_lines = parts.join(headers, "file_name", "left").fillna({"record_text": '""'})
+    lines = stack([placed.where(number != 0), first_lines]).withColumn("archived", F.col("part"))
+    label = F.to_json(F.struct("*"))
+    labels = parts.withColumns({"record_text": label, "archived": F.lit("labels")})
     (
-        placed.where(number != 0)
-        .unionByName(first_lines, allowMissingColumns=True)
-        .withColumn("export", folder_name(F.col("file_name")))
-        .repartition(shuffle_partitions(records.sparkSession), "export", "part")
-        .sortWithinPartitions("export", "part", number.asc_nulls_first())
-        .select("export", "part", text)
-        .write.partitionBy("export", "part")
+        stack([lines, labels])
+        .repartition(shuffle_partitions(records.sparkSession), "part")
+        .sortWithinPartitions("archived", number.asc_nulls_first())
+        .select("archived", text)
+        .write.partitionBy("archived")
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.loading.csv_import import create_import_tables, write_staging
-from kerbline.sources.csv_export import read_files
+from kerbline.loading.csv_import import create_import_tables, write_new_exports
+from kerbline.sources.export_folder import list_files
 from kerbline.sources.store import TableStore
 from kerbline.streaming.sinks import Changes, start_sink
 
@@ -14,14 +14,14 @@ from kerbline.streaming.sinks import Changes, start_sink
 def start_csv_staging(inbox: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Append each file under ``inbox`` to ``staging_request`` exactly once, across restarts.
 
-    Records of another width go to ``rejected_record``. A file is read by one task, so a huge
-    export should arrive in parts or go through the batch import, which splits it.
+    The stream is that of the arriving files. Each micro-batch goes through the batch import, with
+    its all-text schema, its checks and its record of imported files, so the two can be mixed.
     """
     with store.writing(wait=True):
         create_import_tables(store)
 
-    def stage(records: DataFrame, batch_id: int) -> Changes:
-        return Changes(append=write_staging(store, records))
+    def stage(files: DataFrame, batch_id: int) -> Changes:
+        return Changes(append=write_new_exports(inbox, store, among=files))
 
-    records = read_files(store.spark.readStream, inbox)
-    return start_sink(records, store, "csv_staging", stage, interval)
+    arrivals = list_files(store.spark.readStream, inbox).select("url")
+    return start_sink(arrivals, store, "csv_staging", stage, interval)

@@ -1,8 +1,9 @@
-"""CSV round trips through both readers, and the import's bookkeeping.
+"""CSV round trips at several block sizes, and the import's bookkeeping.
 
 The malformed records are made up for the tests.
 """
 
+import os
 import random
 from collections import Counter
 
@@ -11,10 +12,13 @@ import pytest
 from kerbline.errors import ReconciliationError
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
-from kerbline.runtime.scratch import Scratch
+from kerbline.loading.warehouse import Progress
+from kerbline.plans import ingest, streams
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources import csv_blocks
 from kerbline.sources.export_archive import unpack_exports
+from kerbline.sources.store import TableStore
+from kerbline.streaming.csv_staging import start_csv_staging
 from tests.support import rows
 from tests.support.rows import csv_record, tuples
 
@@ -40,10 +44,12 @@ def inbox(tmp_path):
     return folder
 
 
-@pytest.fixture
-def tiny_blocks(configure):
-    """Blocks so small that many records, and even single lines, span several."""
-    configure({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"})
+@pytest.fixture(params=["150", "128m"])
+def any_blocks(request, configure):
+    """Blocks so small that many records, and even single lines, span several; and usual ones."""
+    configure(
+        {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.openCostInBytes": "0"}
+    )
 
 
 def write_file(path, *records, end="\n"):
@@ -61,40 +67,57 @@ def assert_round_trip(store, fields, texts):
     )
 
 
-def test_whole_files_round_trip(inbox, store, monkeypatch):
-    monkeypatch.delattr(csv_blocks, "join_records")
-    records = zip(*random_records(1, 6000))
-    fields, texts = zip(*(record for record in records if not record[1].endswith("\r")))
-    write_file(inbox / "a.csv", HEADER, *texts)
-    import_exports(str(inbox), store, COLUMNS)
-    assert_round_trip(store, fields, texts)
-
-
 @pytest.mark.parametrize("seed", [1, 2])
-def test_files_with_final_carriage_returns_round_trip(inbox, store, seed):
-    fields, texts = random_records(seed, 3000)
+def test_random_records_round_trip(inbox, store, seed):
+    fields, texts = random_records(seed, 6000)
     write_file(inbox / "a.csv", HEADER, *texts)
     import_exports(str(inbox), store, COLUMNS)
     assert_round_trip(store, fields, texts)
 
 
-def test_split_files_round_trip(inbox, store, tiny_blocks):
+def test_split_files_round_trip(inbox, store, any_blocks):
     fields, texts = random_records(3)
     write_file(inbox / "a.csv", HEADER, *texts[:300])
     write_file(inbox / "b.csv", HEADER, *texts[300:], end="")
-    import_exports(str(inbox), store, COLUMNS, whole_file_bytes=0)
+    import_exports(str(inbox), store, COLUMNS)
     assert_round_trip(store, fields, texts)
 
 
-def test_records_are_numbered_across_blocks(spark, inbox, tiny_blocks):
-    texts = [HEADER, "1,a,b", '2,"' + "x,y,z\n\n" * 100 + '",c', "", '3,"""",d', '4,"never closed']
-    write_file(inbox / "a.csv", *texts)
-    lines = csv_blocks.read_lines(spark, [str(inbox)])
-    with Scratch(spark) as scratch:
-        records = tuples(csv_blocks.join_records(lines, scratch), "record_no", "record_text")
-    assert sorted(records) == list(enumerate(texts))
-    counted = tuples(csv_blocks.count_records(lines), "first_line", "records", "fragile_records")
-    assert counted == [(HEADER, 6, 1)]
+def test_lines_that_mimic_records_and_headers(inbox, store, any_blocks):
+    fields = [
+        ("1", "x,y,z\n" * 100 + f"{HEADER}\n" + 'x,",z\n\n' * 30, "c"),
+        *[COLUMNS, ("",), ("3", '"', "d"), ("",) * 21_001, ("",)],
+    ]
+    texts = [",".join(record) if len(record) != 3 else csv_record(record) for record in fields]
+    headers = {"a.csv": HEADER, "b.csv": "id,remark,site", "c.csv": '"a\nb,c,d\n"', "d.csv": ""}
+    for name, header in headers.items():
+        write_file(inbox / name, header, *texts[: 6 if header == HEADER else 4])
+
+    import_exports(str(inbox), store, COLUMNS)
+
+    assert_round_trip(store, fields + 3 * fields[:4], texts + 3 * texts[:4])
+    assert sorted(tuples(store.read("import_report"))) == [
+        ("a.csv", True, 6, 3, 3),
+        *((name, False, 4, 3, 1) for name in ("b.csv", "c.csv", "d.csv")),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("first", "last", "fault"),
+    [
+        ('1,a 5" pipe,b', "2,c,d", "a quote inside"),
+        ('1,a 5" pipe,b', '2,a 3" nail,d', "a quote inside"),
+        ('1,5" by 3",b', "2,c,d", "a quote inside"),
+        ('1,"never closed,b', "2,c,d", "never closed"),
+        ('1,"opened,b', 'closed",d', "more than 300 bytes"),
+    ],
+)
+def test_a_badly_quoted_file_is_refused(inbox, store, any_blocks, monkeypatch, first, last, fault):
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 300)
+    write_file(inbox / "a.csv", HEADER, first, *["7,x,y"] * 100, last)
+    with pytest.raises(ReconciliationError, match=f"a.csv has .*{fault}"):
+        import_exports(str(inbox), store, COLUMNS)
+    assert store.read("staging_request").isEmpty()
 
 
 def test_a_rerun_imports_only_new_files(inbox, store):
@@ -128,23 +151,36 @@ def test_files_of_one_name_in_different_folders_are_both_imported(inbox, store):
     assert sorted(keys) == ["2024", "2025", "b", "c"]
 
 
-def test_nothing_is_staged_when_the_counts_disagree(inbox, store):
-    write_file(inbox / "a.csv", HEADER, '1,a 5" pipe,b', "2,c,d", "3,e,f")
-    with pytest.raises(ReconciliationError, match="a.csv"):
+def test_a_new_file_that_is_older_than_imported_ones_is_imported_alone(inbox, store):
+    for key in ("1", "2"):
+        write_file(inbox / f"{key}.csv", HEADER, f"{key},a,b")
+        os.utime(inbox / f"{key}.csv", (0, 1000 - int(key)))
         import_exports(str(inbox), store, COLUMNS)
+    assert sorted(tuples(store.read("staging_request"), "key")) == [("1",), ("2",)]
+
+
+def archive(name, texts):
+    return [
+        {"record_id": -number, "file_name": name, "record_no": number, "record_text": text}
+        for number, text in enumerate(texts)
+    ]
+
+
+def test_nothing_is_staged_when_the_archive_counted_other_records(spark, tmp_path, store):
+    records = archive("a.csv", [HEADER, '1,"two records', 'read as one",b'])
+    unpack_exports(rows.table(spark, "export_record", records), str(tmp_path / "files"))
+    with pytest.raises(ReconciliationError, match="a.csv holds 2 records, but 1 were staged"):
+        import_exports(str(tmp_path / "files"), store, COLUMNS)
     assert store.read("staging_request").isEmpty()
 
 
 def test_a_large_archived_export_is_unpacked_in_parts(spark, tmp_path, store):
     fields, texts = random_records(4)
-    records = [
-        {"record_id": -number, "file_name": "big.csv", "record_no": number, "record_text": text}
-        for number, text in enumerate([HEADER, *texts])
-    ]
+    records = archive("big.csv", [HEADER, *texts])
     folder = tmp_path / "files"
     unpack_exports(rows.table(spark, "export_record", reversed(records)), str(folder), 100)
 
-    assert len(list(folder.rglob("part-*"))) == 5
+    assert len(list(folder.glob("archived=[0-9a-f]*/part-*"))) == 5
     import_exports(str(folder), store, COLUMNS)
     assert_round_trip(store, fields, texts)
     report = tuples(store.read("import_report"), "file_name", "header_ok", "source_rows")
@@ -158,3 +194,48 @@ def test_building_a_warehouse_twice_gives_the_same_report(spark, inbox, tmp_path
     for _ in range(2):
         report = build_warehouse(spark, str(inbox), str(tmp_path / "target"))
         assert tuples(report) == [("PARKS", "QUEENS", 2, 1, 1, 27.5)]
+
+
+def write_export(path, staged):
+    write_file(path, csv_record(STAGING_COLUMNS), *(csv_record(row.values()) for row in staged))
+
+
+def test_a_second_export_is_accounted_for_whatever_its_keys(spark, inbox, tmp_path):
+    target, raw = str(tmp_path / "target"), rows.raw
+    write_export(inbox / "a.csv", [raw(98), raw(99), raw("X9"), raw(""), raw(97, problem="")])
+    build_warehouse(spark, str(inbox), target)
+    again = [raw("X9"), raw("X9", status="Open"), raw(""), raw(99, status="Reopened"), raw(97)]
+    write_export(inbox / "b.csv", [raw(100), raw(101), *again])
+
+    for _ in range(2):
+        build_warehouse(spark, str(inbox), target)
+        store = TableStore(spark, target)
+        assert Progress.from_store(store) == Progress(1, "99", 7, 4)
+        assert tuples(store.read("workload_report"), "total_requests") == [(4,)]
+        assert sorted(tuples(store.read("quarantine"), "unique_key", "status")) == [
+            *[("", "Closed"), ("", "Closed"), ("97", "Closed"), ("97", "Closed")],
+            *[("99", "Reopened"), ("X9", "Closed"), ("X9", "Closed"), ("X9", "Open")],
+        ]
+
+
+def test_the_stream_and_the_import_share_one_record_of_files(inbox, store):
+    write_export(inbox / "a.csv", [rows.raw(1)])
+    import_exports(str(inbox), store)
+    write_export(inbox / "b.csv", [rows.raw(2)])
+    start_csv_staging(str(inbox), store).awaitTermination()
+    import_exports(str(inbox), store)
+    assert sorted(tuples(store.read("staging_request"), "unique_key")) == [("1",), ("2",)]
+
+
+def test_every_route_takes_a_long_name_and_an_empty_record(spark, tmp_path):
+    name = "выгрузка/обращений " * 10 + "январь.csv"
+    texts = [csv_record(STAGING_COLUMNS), "", csv_record(rows.raw(1).values()), "trailer\r"]
+    data = rows.write_folder(tmp_path / "data", export_record=archive(name, texts))
+
+    for query in (ingest.csv_staging_import, streams.stream_csv_staging):
+        target = str(tmp_path / query.__name__)
+        assert tuples(query(spark, data, target), "unique_key") == [("1",)]
+        rejected = TableStore(spark, target).read("rejected_record")
+        assert sorted(tuples(rejected, "file_name", "raw_record")) == [(name, ""), (name, texts[3])]
+    assert tuples(ingest.csv_import_reconciliation(spark, data, target)) == [(name, True, 3, 1, 2)]
+    assert tuples(ingest.csv_to_report_end_to_end(spark, data), "total_requests") == [(1,)]

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from kerbline.plans import ingest, loads
 from kerbline.plans.catalog import named_queries
 
 
@@ -40,6 +41,12 @@ def test_only_needed_columns_are_read(plan_of, as_if_large, name, columns):
     assert columns_read(plan_of(name)) == set(columns.split())
 
 
+def test_the_key_range_reaches_the_scan_of_imported_staging(spark, sample, tmp_path, capsys):
+    ingest.csv_staging_import(spark, sample, str(tmp_path))
+    loads.next_key_batch(spark, str(tmp_path)).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThan\(request_id_check", capsys.readouterr().out)
+
+
 def test_the_year_filter_reaches_the_scan(plan_of):
     [pushed] = re.findall(r"PushedFilters: .*", plan_of("month_over_month"))
     assert "GreaterThanOrEqual(created_date" in pushed and "LessThan(created_date" in pushed
