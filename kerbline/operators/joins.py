@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.measures import any_of, whole_quotient
 from kerbline.runtime.literal import literal_table
 from kerbline.runtime.sizing import is_broadcast_by_spark, is_small, shuffle_partitions
 
@@ -69,6 +70,19 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table
 
 
+def within_ranges_of(rows: DataFrame, key: str, ranges: int = 16) -> Column:
+    """A filter of a few ranges that holds for every value of the whole-number ``key`` in ``rows``.
+
+    It reaches the scan of another table, which can then skip the files that lie between them.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    section = whole_quotient(F.col(key), (high - low) // ranges + 1)
+    spans = rows.dropna(subset=key).groupBy(section).agg(F.min(key), F.max(key)).collect()
+    return any_of(F.col(key).between(first, last) for _, first, last in sorted(spans))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column) -> dict[int, int]:
     """For the hash of each key too big for one piece of the shuffle, how many pieces it needs.
 

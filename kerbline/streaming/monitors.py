@@ -53,17 +53,10 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 
 
 def first_sightings(feed: DataFrame) -> DataFrame:
-    """A count of 1 for each request that is new under its creation day and agency.
-
-    A request is new if the first and the last batch that held it are the same. Unlike
-    ``dropDuplicates``, the aggregate collapses a flood of copies before the shuffle.
-    """
+    """A count of 1 for each request that is new under its creation day and agency."""
     return (
         dated_requests(feed)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("request_date", "agency_code", "request_id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+        .dropDuplicates()
         .select("request_date", "agency_code", F.lit(1).cast("long").alias("total_requests"))
     )
 

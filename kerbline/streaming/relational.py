@@ -16,9 +16,11 @@ from kerbline.functions.text import fold
 from kerbline.loading.agencies import agency_names, agency_roster, with_name_check
 from kerbline.loading.normalize import is_sound, screened, write_agencies, write_requests
 from kerbline.loading.warehouse import create_tables
-from kerbline.operators.joins import narrowed
+from kerbline.operators.dimensions import member_of
+from kerbline.operators.joins import narrowed, within_ranges_of
 from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import Scratch
+from kerbline.schema import LOCATION
 from kerbline.sources.store import BATCH_NO, TableStore
 from kerbline.streaming.sinks import Changes, start_sink
 
@@ -35,7 +37,7 @@ def start_relational_load(
     request came from. Files must be delivered in order of arrival.
     """
     with store.writing(wait=True):
-        create_tables(store, "feed_quarantine", "request_arrival")
+        create_tables(store, "feed_quarantine", "request_arrival", "location_member")
     return start_sink(feed, store, "relational_load", partial(_write_batch, store), interval)
 
 
@@ -54,7 +56,8 @@ def _write_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> Chang
         roster = scratch.save(agency_roster(agency_names(first_names, store.read("agency"))))
         rows = with_name_check(rows, roster)
 
-        stored = narrowed(store.read("service_request"), rows, ["request_id"])
+        nearby = store.read("service_request").where(within_ranges_of(rows, "request_id"))
+        stored = narrowed(nearby, rows, ["request_id"])
         first_rows = _first_arrivals(rows.where(is_sound()), F.col("request_id"))
         new = scratch.save(first_rows.join(stored, "request_id", "left_anti"))
         rejected = scratch.save_if_large(rows.where(~is_sound()).select("arrival_id", "reasons"))
@@ -62,14 +65,30 @@ def _write_batch(store: TableStore, arrivals: DataFrame, batch_id: int) -> Chang
             "feed_quarantine": rejected.join(arrivals, "arrival_id"),
             "request_arrival": new.select("request_id", "arrival_id"),
         }
+        indexed = _index_new_locations(store)
+        members = store.read("location_member").unionByName(store.read_parts(indexed))
         written = run_together(
             store.spark,
             {
-                "requests": lambda: write_requests(store, new, scratch),
+                "requests": lambda: write_requests(store, new, scratch, {LOCATION: members}),
                 "expected": new.count,
                 "logs": lambda: store.write_all(logs),
                 "agency": lambda: write_agencies(store, roster),
             },
         )
     store.require_rows(written["expected"], written["requests"]["service_request"])
-    return Changes(written["requests"] | written["logs"], {"agency": written["agency"]})
+    appended = written["requests"] | written["logs"] | {"location_member": indexed}
+    return Changes(appended, {"agency": written["agency"]})
+
+
+def _index_new_locations(store: TableStore) -> Part:
+    """Write the ``location_member`` rows of the locations that were added since the last batch.
+
+    New ids lie above all earlier ones, so every stored location is folded just once.
+    """
+    locations = store.read("incident_location")
+    [highest] = store.read("location_member").agg(F.max("location_id")).first()
+    if highest is not None:
+        locations = locations.where(F.col("location_id") > highest)
+    members = locations.select(member_of(LOCATION).alias("member"), "location_id")
+    return store.write("location_member", members)
