@@ -13,8 +13,8 @@ from kerbline.operators.quantiles import exact_percentiles
 from kerbline.operators.shaping import where_computed
 from kerbline.quality.validation import with_reasons
 from kerbline.raw.rules import with_parsed
-from kerbline.runtime.scratch import Scratch
-from kerbline.schema import STAGING_COLUMNS
+from kerbline.runtime.scratch import Scratch, lasting
+from kerbline.schema import STAGED_KEY, STAGING_COLUMNS
 from kerbline.sources.csv_export import field_count, first_field
 from kerbline.sources.store import TableStore
 
@@ -43,8 +43,8 @@ def backfill(store: TableStore, repair: DataFrame) -> DataFrame:
     with store.writing():
         staging = store.read("staging_request")
         absent = absent_rows(repair.select(*STAGING_COLUMNS), staging).distinct()
-        if "request_id_check" in staging.columns:
-            absent = absent.withColumn("request_id_check", source_key())
+        if STAGED_KEY in staging.columns:
+            absent = absent.withColumn(STAGED_KEY, source_key())
         part = store.write("staging_request", absent)
         appended = store.read_parts(part).select(*STAGING_COLUMNS)
         if added := appended.count():
@@ -85,23 +85,22 @@ def representative_subset(staging: DataFrame, percent: int = 20, seed: int = 0)
     """
     if not 1 <= percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
-    scratch = Scratch(staging.sparkSession)
     stratum = ["request_month", "agency_code"]
-    eligible = scratch.save(
-        strata(staging)
-        .groupBy("request_id")
-        .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in stratum))
-        .where(F.col("copies") == 1)
-        .dropna()
-        .select("request_id", *stratum)
-    ).withColumn("draw", F.xxhash64(F.lit(seed), "request_id"))
-    leading_bits = [F.shiftright("draw", 64 - bits) for bits in (8, 20)]
-    cutoffs = exact_percentiles(eligible, stratum, "draw", leading_bits, {"cutoff": percent})
-    drawn = (
-        lookup(eligible, scratch.save_if_large(cutoffs), stratum, "inner")
-        .where(F.col("draw") <= F.col("cutoff"))
-        .select("request_id")
-    )
+    with Scratch(staging.sparkSession) as scratch:
+        eligible = scratch.save(
+            strata(staging)
+            .groupBy("request_id")
+            .agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in stratum))
+            .where(F.col("copies") == 1)
+            .dropna()
+            .select("request_id", *stratum)
+        ).withColumn("draw", F.xxhash64(F.lit(seed), "request_id"))
+        leading_bits = [F.shiftright("draw", 64 - bits) for bits in (8, 20)]
+        cutoffs = exact_percentiles(eligible, stratum, "draw", leading_bits, {"cutoff": percent})
+        drawn = lasting(
+            lookup(eligible, scratch.save(cutoffs), stratum, "inner")
+            .where(F.col("draw") <= F.col("cutoff"))
+            .select("request_id")
+        )
     keyed = staging.withColumn("request_id", valid_id(source_key()))
-    subset = lookup(keyed, scratch.save_if_large(drawn), "request_id", "left_semi")
-    return subset.select(staging.columns)
+    return lookup(keyed, drawn, "request_id", "left_semi").select(staging.columns)

@@ -78,11 +78,12 @@ def nearest_centre(model: BoroughModel) -> Column:
     return F.array_min(F.array(*candidates))["borough"]
 
 
-def predict(points: DataFrame, model: BoroughModel) -> DataFrame:
+def predict(points: DataFrame, model: BoroughModel, scratch: Scratch) -> DataFrame:
     """Add ``predicted_borough``, which is null only if the model saw no point at all."""
     placed = points.withColumn("predicted_borough", nearest_centre(model))
     for grid in reversed(_GRIDS):
-        placed = (
+        # A lookup may read its input twice, which would compound from grid to grid.
+        placed = scratch.save_if_large(
             lookup(placed.withColumn("cell", _cell(grid)), model.cells, "cell")
             .withColumn("predicted_borough", F.coalesce("majority", "predicted_borough"))
             .drop("cell", "majority")
@@ -97,10 +98,11 @@ def train_and_predict(locations: DataFrame, store: TableStore) -> DataFrame:
     were reported, and ``borough_accuracy`` with the accuracy on held-out locations.
     """
     points = locations.where(has_point()).withColumn("label", named_borough())
-    points = points.withColumn("split", split_of("location_id", F.col("label")))
+    split = split_of("location_id", F.col("label")).alias("split")
+    points = points.select("location_id", "latitude", "longitude", "label", split)
     with store.writing(), Scratch(store.spark) as scratch:
         model = fit(points.where(F.col("split") == "train"), scratch)
-        placed = predict(points, model)
+        placed = predict(points, model, scratch)
 
         def accuracy(guess: Column) -> Column:
             return F.avg((guess == F.col("label")).cast("int"))

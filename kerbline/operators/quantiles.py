@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.measures import whole_quotient
 from kerbline.operators.joins import lookup
 from kerbline.runtime.scratch import Scratch
-from kerbline.runtime.sizing import is_small
 
 _WANTED = ("group_rows", "_percent", "_place")
 
@@ -32,7 +31,7 @@ def exact_percentiles(
     not be null.
     """
     scratch = Scratch(rows.sparkSession)
-    coarsest, *finer = buckets[:1] if is_small(rows) else buckets
+    coarsest, *finer = buckets
     position = whole_quotient(F.col("group_rows") * F.col("_percent") + 99, 100)
     targets = _holding_the_place(
         rows.groupBy(*groups, coarsest.alias("_bucket"))
@@ -44,7 +43,7 @@ def exact_percentiles(
     )
     for outer, inner in pairwise([coarsest, *finer, F.col(value)]):
         bucketed = rows.select(*groups, outer.alias("_bucket"), inner.alias("_inner"))
-        inside = lookup(bucketed, scratch.save_if_large(targets), [*groups, "_bucket"], "inner")
+        inside = lookup(bucketed, scratch.save(targets), [*groups, "_bucket"], "inner")
         counts = inside.groupBy(*groups, *_WANTED, F.col("_inner").alias("_bucket")).count()
         targets = _holding_the_place(counts.repartition(*groups), groups)
     return targets.groupBy(*groups, "group_rows").agg(

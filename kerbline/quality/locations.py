@@ -12,7 +12,7 @@ from kerbline.functions.text import is_blank, label, match_key
 from kerbline.operators.components import connected_components
 from kerbline.operators.joins import lookup
 from kerbline.operators.quantiles import median_points
-from kerbline.runtime.scratch import Scratch
+from kerbline.runtime.scratch import Scratch, lasting
 
 STRAY_DEGREES = Decimal("0.05")
 _POINTS_FOR_A_MEDIAN = 3
@@ -75,7 +75,6 @@ def address_clusters(locations: DataFrame) -> DataFrame:
     A row is linked to the lowest id of its address and of its point instead of to every row
     that shares one, so the links number at most twice the rows.
     """
-    scratch = Scratch(locations.sparkSession)
     has_address = ~is_blank("incident_address") & ~is_blank("incident_zip")
     links = F.array(
         F.when(has_address, match_key(["incident_address", "incident_zip"])),
@@ -84,13 +83,14 @@ def address_clusters(locations: DataFrame) -> DataFrame:
     holders = locations.select(
         F.col("location_id").alias("source"), F.posexplode(links).alias("kind", "link")
     ).dropna()
-    shared = scratch.save_if_large(
-        holders.groupBy("kind", "link")
-        .agg(F.min("source").alias("target"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    edges = lookup(holders, shared, ["kind", "link"], "inner")
-    linked = scratch.save(connected_components(edges, scratch))
+    with Scratch(locations.sparkSession) as scratch:
+        shared = scratch.save_if_large(
+            holders.groupBy("kind", "link")
+            .agg(F.min("source").alias("target"), F.count("*").alias("holders"))
+            .where(F.col("holders") > 1)
+        )
+        edges = lookup(holders, shared, ["kind", "link"], "inner", key_rows="holders")
+        linked = lasting(connected_components(edges, scratch))
     clusters = linked.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
