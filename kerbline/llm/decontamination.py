@@ -90,10 +90,10 @@ def find_leaks(
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``contaminated``, and its best leak from :func:`find_leaks`.
+    """One row per document: ``doc_id``, ``contaminated``, and its best leak.
 
-    A clean document has ``score`` 0 and a null ``item_id``, ``start`` and ``end``. Among equal
-    scores the smallest item and then the first place is reported.
+    Leaks are those of :func:`find_leaks`; among equal scores, the smallest item and then the first
+    place is reported. A clean document has ``score`` 0 and no ``item_id``, ``start`` or ``end``.
     """
     leak = F.struct((-F.col("score")).alias("rank"), "item_id", "start", "end", "score")
     best = find_leaks(documents, benchmark, rules).groupBy("row_key").agg(F.min(leak).alias("leak"))

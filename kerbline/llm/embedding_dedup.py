@@ -158,9 +158,15 @@ def _close_sketches(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _links(tile: pa.Table, threshold: float) -> pa.Table:
     left, right = _close_pairs(tile, _units(tile["embedding"].combine_chunks()), threshold)
-    before = tile["before"].combine_chunks()
-    filters, column = np.unique(before.flatten().to_numpy(), return_inverse=True)
-    passes = np.zeros((len(before), len(filters)), np.float32)
-    passes[before.value_parent_indices().to_numpy(), column] = 1
-    new = (passes @ passes.T)[left, right] == 0
-    return summarize_links(tile["item"].to_numpy(), tile["copies"].to_numpy(), left[new], right[new])
+    for passed in _bit_masks(tile["before"].combine_chunks()):
+        new = passed[left] & passed[right] == 0
+        left, right = left[new], right[new]
+    return summarize_links(tile["item"].to_numpy(), tile["copies"].to_numpy(), left, right)
+
+
+def _bit_masks(lists: pa.Array) -> np.ndarray:
+    """For every 64 of the distinct values in the lists, a mask of those that each list has."""
+    values, bit = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    masks = np.zeros((math.ceil(len(values) / 64), len(lists)), np.int64)
+    np.bitwise_or.at(masks, (bit // 64, lists.value_parent_indices().to_numpy()), 1 << bit % 64)
+    return masks

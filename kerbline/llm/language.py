@@ -108,7 +108,7 @@ def _likeliest(documents: DataFrame, model: LanguageModel) -> Column:
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct hashed n-gram of each lower-cased text: the text, the feature, its count."""
+    """The text, feature and count of each distinct hashed n-gram of each lower-cased text."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null("")).cast(pa.binary())
     padded = [f" {text.decode(errors='replace')} " for text in lowered.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)

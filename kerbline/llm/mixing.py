@@ -171,7 +171,7 @@ def _schedule(plan: DataFrame, total_blocks: int, sources: int) -> DataFrame:
     """
     bits = max(total_blocks - 1, 1).bit_length()
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
-    points = plan.sparkSession.range(2**bits).select(F.col("id").alias("slot"), point.alias("point"))
+    points = plan.sparkSession.range(2**bits).withColumn("point", point).toDF("slot", "point")
 
     # Intervals are found through equal cells of the unit interval, about one for each source.
     cell_width = total_blocks // max(sources, 1) + 1

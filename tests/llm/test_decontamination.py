@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbline.llm.alignment import GAP, MATCH, MISMATCH, align
-from kerbline.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contamination
+from kerbline.llm.decontamination import (
+    LeakRules,
+    drop_contaminated,
+    find_leaks,
+    flag_contamination,
+)
 from tests.llm.support import Prose, assert_extras_kept, bag, table
 
 ITEMS = "item_id long, text string"

@@ -37,10 +37,13 @@ def test_decoding_lists_exactly_the_filters_above_the_height():
     assert sorted(zip(*code.decode(units))) == sorted(zip(*np.nonzero(heights >= needed)))
 
 
-@pytest.mark.parametrize(("dimension", "count"), [(3, 10**4), (64, 10**4), (64, 10**8), (384, 10**6)])
+@pytest.mark.parametrize(
+    ("dimension", "count"), [(3, 10**4), (64, 10**4), (64, 10**8), (384, 10**6)]
+)
 def test_designed_codes_reach_their_recall_on_lopsided_vectors(dimension, count):
     random = np.random.default_rng(5)
-    first = unit_vectors(random.standard_normal((600, dimension)) / np.arange(1, dimension + 1) ** 0.5)
+    fading = np.arange(1, dimension + 1) ** -0.5
+    first = unit_vectors(random.standard_normal((600, dimension)) * fading)
     code = design_code(dimension, count, threshold=0.9, recall=0.97, seed=0)
     shared = {*zip(*code.decode(first))} & {*zip(*code.decode(at_cosine(first, 0.9, random)))}
     assert len({row for row, _ in shared}) >= 0.94 * len(first)

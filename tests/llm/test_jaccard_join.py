@@ -45,7 +45,8 @@ def varied_corpus():
 
 
 @pytest.mark.parametrize(
-    ("size", "percent", "block_tokens"), [(5, 80, 2**17), (5, 80, 2500), (2, 30, 9000), (3, 100, 999)]
+    ("size", "percent", "block_tokens"),
+    [(5, 80, 2**17), (5, 80, 2500), (2, 30, 9000), (3, 100, 999)],
 )
 def test_links_and_components_are_exact(spark, as_if_large, size, percent, block_tokens):
     rows = varied_corpus()

@@ -7,7 +7,7 @@ import pytest
 
 from kerbline.llm.ftrl import Example, Ftrl, best_temperature, softmax
 from kerbline.llm.language import fit_language_model, identify_languages
-from tests.llm.support import Prose, assert_extras_kept, bag, table
+from tests.llm.support import DOCUMENTS, Prose, assert_extras_kept, bag, table
 
 LABELLED = "doc_id long, text string, lang string"
 SYLLABLES = {
@@ -47,7 +47,7 @@ def test_scores_of_single_words_match_their_accuracy(spark, model):
 def test_odd_rows(spark, model):
     mostly_third = Prose(4).text(300) + " " + Prose(4, SYLLABLES["cc"]).text(20_000)
     rows = [(1, None), (2, ""), (3, "12 + 3 🙉"), (4, mostly_third), *[(None, "ü")] * 2]
-    documents = table(spark, [(*row, "old") for row in rows], "doc_id long, text string, score string")
+    documents = table(spark, [(*row, "old") for row in rows], f"{DOCUMENTS}, score string")
     result = identify_languages(documents, model)
     assert_extras_kept(result)
     assert bag(result, "doc_id", "lang_pred") == Counter(

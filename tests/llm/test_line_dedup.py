@@ -23,7 +23,7 @@ def plain_version(rows, rules):
         votes = Counter(field for tokens in variants for field in enumerate(tokens))
         needed = max(min(len(variants), rules.min_documents), len(variants) / 4)
         for tokens in variants:
-            general = tuple(field if votes[field] >= needed else None for field in enumerate(tokens))
+            general = tuple(votes[field] >= needed and field for field in enumerate(tokens))
             further = general[rules.leading_tokens :]
             similar = sum(map(bool, further)) >= rules.similarity * len(further)
             template[tokens] = general if similar else tokens
@@ -50,7 +50,9 @@ def test_boilerplate_with_variable_fields_goes_and_prose_stays(spark):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
 
 
-@pytest.mark.parametrize("rules", [TemplateRules(), TemplateRules(1, 0.5, 3), TemplateRules(0, 1, 2)])
+@pytest.mark.parametrize(
+    "rules", [TemplateRules(), TemplateRules(1, 0.5, 3), TemplateRules(0, 1, 2)]
+)
 def test_random_lines_match_the_plain_version(spark, as_if_large, rules):
     pick = Prose(2).random
 

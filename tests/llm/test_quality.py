@@ -40,7 +40,7 @@ def test_odd_rows_get_scores_that_reruns_repeat(spark):
     trusted = table(spark, [(None,), (200,), (1,), *zip(range(1, 200, 5))], "doc_id long")
 
     def scored(documents):
-        return bag(documents.select("doc_id", fit_quality_model(documents, trusted).score().alias("s")))
+        return bag(documents, "doc_id", fit_quality_model(documents, trusted).score())
 
     result = scored(table(spark, rows + odd))
     scores = dict(result.keys())
@@ -54,6 +54,6 @@ def test_odd_rows_get_scores_that_reruns_repeat(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]], ids=["no documents", "none trusted"])
 def test_with_nothing_to_learn_from_every_text_passes(spark, rows):
     model = fit_quality_model(table(spark, rows), table(spark, [], "doc_id long"))
-    scored = table(spark, [(1, "any $$$"), (2, None)]).select("doc_id", model.score().alias("score"))
-    assert set(bag(scored)) == {(1, 1.0), (2, 0.0)}
+    scored = bag(table(spark, [(1, "any $$$"), (2, None)]), "doc_id", model.score())
+    assert set(scored) == {(1, 1.0), (2, 0.0)}
     assert table(spark, []).select(model.score()).isEmpty()

@@ -17,7 +17,7 @@ def sentences_of(text):
 def one_by_one(rows, rules):
     def is_passage(run):
         words = sum(map(len, run))
-        return words >= rules.ample_words or len(run) >= rules.sentences and words >= rules.min_words
+        return words >= (rules.min_words if len(run) >= rules.sentences else rules.ample_words)
 
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
@@ -36,7 +36,8 @@ def one_by_one(rows, rules):
 @pytest.mark.parametrize("rules", [SpanRules(), SpanRules(3, 1, 10**6), SpanRules(2, 10, 14)])
 def test_the_same_sentences_go_as_in_a_sequential_pass(spark, as_if_large, rules):
     prose = Prose(1, "ka rí mo ta 語 su")
-    pool = [prose.text(prose.random.randint(1, 8)) for _ in range(25)] + ['He said "Go!"', "No. No."]
+    pool = [prose.text(prose.random.randint(1, 8)) for _ in range(25)]
+    pool += ['He said "Go!"', "No. No."]
     rows = []
     for doc_id in prose.random.sample(range(-50, 500), 120):
         parts = prose.random.choices(pool, k=3) + [prose.text(2), " ".join(prose.words(3))]
@@ -46,9 +47,10 @@ def test_the_same_sentences_go_as_in_a_sequential_pass(spark, as_if_large, rules
 
     assert {row.doc_id: words_of(row.text) for row in result} == one_by_one(rows, rules)
     for row in result:
-        cuts = [dict(rows)[row.doc_id][cut.start : cut.end] for cut in row.removed]
+        old = dict(rows)[row.doc_id]
+        cuts = [old[cut.start : cut.end] for cut in row.removed]
         assert sum(map(len, cuts)) == row.removed_chars
-        assert Counter(" ".join([row.text, *cuts]).split()) == Counter(dict(rows)[row.doc_id].split())
+        assert Counter(" ".join([row.text, *cuts]).split()) == Counter(old.split())
 
 
 def test_odd_rows(spark):

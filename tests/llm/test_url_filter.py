@@ -25,7 +25,8 @@ def test_the_longest_fitting_rule_wins(spark, max_trie_entries):
     urls = [place(4) for _ in range(1500)]
 
     def judged(host, path):
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        for_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in for_host if path.startswith(rule.path)]
         best = max(fitting, key=lambda r: (len(r.host), len(r.path), r.verdict), default=None)
         return (best.host + best.path, best.verdict) if best else (None, "block")
 

@@ -110,7 +110,9 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     assert (sound.status, sound.payload, sound.segments) == (404, b"hello, archive!", 3)
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"F" * 99 + b"\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"-1\r\n", b"F" * 99 + b"\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(ValueError, match="framing"):
         parse_response(CHUNKED + body)
