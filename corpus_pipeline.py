@@ -7,6 +7,8 @@ Every stage accepts nulls, repeated rows and an empty table, as its operator des
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from kerbline.llm.queries import (
 )
 from kerbline.llm.words import WORD_PATTERN
 from kerbline.runtime.scratch import Scratch, lasting, released_afterwards
+from kerbline.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = lasting(stage(spark, docs, sf_dir))
         return result_folder.save(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Build the training mix of a data folder and write it as Parquet, in reading order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents, labels, benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the mix")
+    options = parser.parse_args()
+    with released_afterwards():
+        run(build_session(), options.data).orderBy("slot", "position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
