@@ -28,8 +28,8 @@ class SpanRules:
     """
 
     sentences: int = 3
-    min_words: int = 30
-    ample_words: int = 40
+    min_words: int = 20
+    ample_words: int = 25
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.ample_words:
