@@ -29,22 +29,23 @@ class Ftrl:
 
     def fit(self, examples: Sequence[Example], features: int, classes: int) -> np.ndarray:
         """A weight for each feature and class; ``l1`` leaves most of them exactly zero."""
-        sums, squares = np.zeros((2, features, classes), np.float32)
+        # A row per feature: for each class the adjusted sum of its gradients, and their norm.
+        state = np.zeros((features, 2 * classes), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
                 example = examples[number]
-                old_sums, old_squares = sums[example.features], squares[example.features]
-                old_norms = np.sqrt(old_squares)
-                weights = self._weights(old_sums, old_norms)
-                errors = softmax(example.values @ weights)
+                own = state.take(example.features, axis=0).T.copy()
+                sums, norms = own[:classes], own[classes:]
+                weights = self._weights(sums, norms)
+                errors = softmax(weights @ example.values)
                 errors[example.label] -= 1
-                gradient = np.outer(example.values, errors)
-                new_squares = old_squares + gradient * gradient
-                pull = (np.sqrt(new_squares) - old_norms) / self.alpha
-                sums[example.features] = old_sums + gradient - pull * weights
-                squares[example.features] = new_squares
-        return self._weights(sums, np.sqrt(squares))
+                gradient = errors[:, None] * example.values
+                growth = np.sqrt(norms * norms + gradient * gradient) - norms
+                sums += gradient - growth / self.alpha * weights
+                norms += growth
+                state[example.features] = own.T
+        return self._weights(state[:, :classes], state[:, classes:])
 
     def _weights(self, sums: np.ndarray, norms: np.ndarray) -> np.ndarray:
         shrunk = np.clip(sums, -self.l1, self.l1) - sums

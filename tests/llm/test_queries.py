@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbline.llm import queries, sql
+from kerbline.llm.__main__ import main
 from kerbline.llm.queries import read_corpus_table
 from kerbline.runtime.scratch import lasting
 from tests.llm.support import Prose, assert_extras_kept, bag, table
@@ -87,3 +88,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["url_verdicts", "--data", sample, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(written) == bag(queries.url_verdicts(spark, sample))

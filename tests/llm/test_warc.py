@@ -5,7 +5,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
+from kerbline.llm.warc import writer
 from kerbline.llm.warc.reader import read_archives, with_revisited
 from kerbline.llm.warc.records import format_record, parse_archive, parse_response
 from kerbline.llm.warc.writer import ArchiveLayout, write_archives
@@ -44,7 +46,8 @@ def test_payloads_survive_segments_that_span_files(spark, as_if_large, tmp_path)
 
     assert sorted((int(r.fields["page-id"]), r.url, r.payload.decode()) for r in records) == rows
     assert {record.fault for record in records} == {None}
-    assert {1} < {record.segments for record in records if record.segments in (1, *range(12, 99))}
+    segments = [record.segments for record in records]
+    assert min(segments) == 1 and max(segments) > layout.records_per_file
     for path in (tmp_path / "out").glob("part-*"):
         content = gzip.decompress(path.read_bytes())
         assert content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n")
@@ -77,6 +80,17 @@ def test_small_payloads_can_be_stored_again(spark, tmp_path):
     assert [record.url for record in records if record.record_type == "revisit"] == ["d"]
 
 
+def test_retried_tasks_leave_no_second_record(spark, tmp_path, monkeypatch):
+    def lost_on_first_attempt(record):
+        if b"page 7" in record and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return gzip.compress(record)
+
+    monkeypatch.setattr(writer, "gzip_member", lost_on_first_attempt)
+    records = round_trip(spark, tmp_path / "out", [(n, str(n), f"page {n}") for n in range(10)])
+    assert sorted(record.url for record in records) == [*"0123456789"]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert round_trip(spark, tmp_path / "out", []) == []
 
