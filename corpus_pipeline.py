@@ -8,6 +8,7 @@ Every stage accepts nulls, repeated rows and an empty table, as its operator des
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from kerbline.llm.queries import (
     standard_quality_model,
 )
 from kerbline.llm.words import WORD_PATTERN
-from kerbline.runtime.scratch import Scratch, lasting, released_afterwards
+from kerbline.runtime.scratch import Scratch, released_afterwards
 from kerbline.session import build_session
 
 
@@ -71,13 +72,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    result_folder = Scratch(spark)
-    *cleaning, (_, last) = STAGES
-    with released_afterwards():
-        docs = read_corpus_table(spark, sf_dir, "documents")
-        for _, stage in cleaning:
-            docs = lasting(stage(spark, docs, sf_dir))
-        return result_folder.save(last(spark, docs, sf_dir))
+    docs, input_folder = read_corpus_table(spark, sf_dir, "documents"), nullcontext()
+    for _, stage in STAGES:
+        output_folder = Scratch(spark)
+        # A stage's input and working tables are removed as soon as its result is written.
+        with input_folder, released_afterwards():
+            docs = output_folder.save(stage(spark, docs, sf_dir))
+        input_folder = output_folder
+    return docs
 
 
 def main() -> None:
