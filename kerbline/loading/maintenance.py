@@ -24,7 +24,7 @@ from kerbline.raw.rules import has_invalid_point, is_too_long, with_parsed
 from kerbline.raw.typed import checked_fields
 from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import Scratch
-from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, Dimension
+from kerbline.schema import CATEGORY, DIMENSIONS, LOCATION, SCHEMAS, Dimension
 from kerbline.sources.store import TableStore
 
 
@@ -105,7 +105,9 @@ def deduplicate_dimensions(tables: Mapping[str, DataFrame], store: TableStore) -
         )
         if counts["before"] != counts["after"]:
             raise ReconciliationError(f"Merging changed the requests or their orphans: {counts}")
-        store.commit(replace=parts)
+        # Freed ids may be given out again, so a stream's index of the locations has to start anew.
+        index = {table: SCHEMAS[table] for table in ["location_member"] if store.has(table)}
+        store.commit(create=index, replace=parts | dict.fromkeys(index, ()))
     return store.read("repointed_request")
 
 

@@ -90,8 +90,11 @@ def _newly_rejected(
     Screening has kept the rows that fail a check. Those with a disputed agency name are picked
     from staging by the roster, before any join on keys, so no loaded row is shuffled in full.
     """
-    census = checked.where(~is_sound()).groupBy("source_key", "copies", "is_stored", BATCH_NO)
-    keys = scratch.save(census.agg(F.every(F.col("reasons") == NAME_CONFLICT).alias("is_disputed")))
+    keys = scratch.save(
+        checked.where(~is_sound())
+        .groupBy("source_key", "copies", "is_stored", "is_quarantined", BATCH_NO)
+        .agg(F.every(F.col("reasons") == NAME_CONFLICT).alias("is_disputed"))
+    )
     fields = checked_fields()
     named = pending.select(
         "source_key",
@@ -103,7 +106,10 @@ def _newly_rejected(
     disputed = lookup(suspects, keys.where("is_disputed"), "source_key", "left_semi")
     rejected = stack([checked.select("raw").dropna(), disputed.select("raw")]).select("raw.*")
     if store.parts("quarantine"):
-        rejected = rejected.exceptAll(store.read("quarantine").select(*STAGING_COLUMNS))
+        met_again = scratch.save_if_large(keys.where("is_quarantined").select("source_key"))
+        quarantined = rows_after(store.read("quarantine"), None)
+        earlier = lookup(quarantined, met_again, "source_key", "left_semi")
+        rejected = rejected.exceptAll(earlier.select(*STAGING_COLUMNS))
     keyed = rows_after(rejected.hint("rebalance"), None)
     return lookup(keyed, keys, "source_key", "inner", key_rows="copies")
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators.components import connected_components
-from kerbline.operators.joins import lookup
-from kerbline.operators.numbering import distinct_number, with_position
+from kerbline.operators.joins import lookup, within_ranges_of
+from kerbline.operators.numbering import distinct_number, with_position, with_running_totals
 from kerbline.operators.quantiles import exact_percentiles
 from kerbline.runtime.literal import literal_table
 from kerbline.runtime.scratch import Scratch
@@ -112,3 +112,14 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 
     expected = {id(nodes): nodes for nodes in sets.values() if len(nodes) > 1}
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_running_totals_carry_over_from_run_to_run(spark):
+    summed = with_running_totals(spark.range(1, 10_000), "id", {"total": "id"})
+    assert sorted(tuples(summed)) == [(n, n * (n + 1) // 2) for n in range(1, 10_000)]
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [None, 5, 6, 900, 901, 902]])
+def test_range_filters_keep_the_wanted_keys_and_skip_the_gaps(spark, wanted):
+    nearby = within_ranges_of(literal_table(spark, zip(wanted), "id long"), "id")
+    assert sorted(tuples(spark.range(1000).where(nearby))) == [*zip(wanted[1:])]

@@ -109,6 +109,7 @@ def test_relational_stream_inserts_once_and_keeps_its_ids(spark, inbox, store):
         (6, "invalid_latitude"),
     ]
     assert set(locations) < set(tuples(store.read("incident_location")))
+    assert tuples(store.read("location_member"), "location_id") == [locations[0][:1]]
     require_integrity(relational_tables(store))
 
 
