@@ -64,8 +64,10 @@ def drop_recurring_lines(
         texts = keyed_texts(documents)
         uses = scratch.save(_line_uses(texts, rules.leading_tokens))
         variants = scratch.save(_busy_variants(texts, uses, rules.min_documents))
-        templates = scratch.save(_templates(variants, rules))
-        dropped = lasting(_lines_to_drop(uses, templates, rules.min_documents, keep_first))
+        templates = _templates(variants, rules)
+        placed = scratch.save(uses.drop("leaf").join(templates.hint("shuffle_hash"), "variant"))
+        recurring = scratch.save(_recurring(placed, rules.min_documents))
+        dropped = lasting(_lines_to_drop(placed, recurring, keep_first))
 
     def rewritten(found: Column) -> dict[str, Column]:
         text = F.when(found.isNull(), F.col("text")).otherwise(_without_lines(found.line_numbers))
@@ -154,19 +156,21 @@ def _templates(variants: DataFrame, rules: TemplateRules) -> DataFrame:
     return matched.select("variant", template.alias("template"))
 
 
-def _lines_to_drop(
-    uses: DataFrame, templates: DataFrame, min_documents: int, keep_first: bool
-) -> DataFrame:
-    """For each ``row_key`` that loses lines, their sorted ``line_numbers``."""
-    placed = uses.join(templates.hint("shuffle_hash"), "variant")
+def _recurring(placed: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``template`` that enough texts have, with the ``first_text`` of them."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).text_key
-    recurring = (
+    return (
         placed.groupBy("template", "text_key")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("template")
         .agg(F.count("*").alias("texts"), first.alias("first_text"))
         .where(F.col("texts") >= min_documents)
     )
+
+
+def _lines_to_drop(placed: DataFrame, recurring: DataFrame, keep_first: bool) -> DataFrame:
+    """For each ``row_key`` that loses lines, their sorted ``line_numbers``."""
+    # Both sides are saved tables, which lets adaptive execution split a hot template.
     doomed = placed.join(recurring.hint("shuffle_hash"), "template")
     if keep_first:
         doomed = doomed.where(F.col("text_key") != F.col("first_text"))
