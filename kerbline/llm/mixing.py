@@ -100,29 +100,30 @@ def mix_sources(
 def mixed_texts(mix: Mix, documents: DataFrame) -> DataFrame:
     """The pieces of a mix of these documents, each with its ``text``, white space included."""
     places = ["slot", "position", "doc_id", "source", "epoch", "first_word", "words"]
-    keys = ["row_key", "first_word", "words"]
+    own_range = F.struct("first_word", "words")
     wanted = mix.pieces.groupBy("row_key").agg(
-        F.collect_set(F.struct("first_word", "words")).alias("ranges"),
+        F.collect_set(own_range).alias("ranges"),
         F.bool_and(F.col("words") == F.col("size")).alias("whole"),
     )
     # A text is split once however many pieces it has, and not at all if it is only taken whole.
     split = F.regexp_extract_all("text", F.lit(_WORD_AND_GAP), 0)
     parts = F.when(F.col("whole"), F.array("text")).otherwise(split)
 
-    def cut_out(words: Column) -> Column:
+    def texts_by_range(words: Column) -> Column:
         def piece(cut: Column) -> Column:
-            text = F.array_join(F.slice(words, cut.first_word + 1, cut.words), "")
-            return cut.withField("text", text)
+            return F.array_join(F.slice(words, cut.first_word + 1, cut.words), "")
 
-        return F.transform("ranges", piece)
+        return F.map_from_arrays("ranges", F.transform("ranges", piece))
 
-    texts = (
+    # Every step is keyed by the row alone, so the texts are shuffled once.
+    return (
         keyed_texts(documents)
         .dropDuplicates(["row_key"])
-        .join(wanted.hint("shuffle_hash"), "row_key")
-        .select("row_key", F.inline(F.transform(F.array(parts), cut_out)[0]))
+        .join(wanted.hint("merge"), "row_key")
+        .select("row_key", F.transform(F.array(parts), texts_by_range)[0].alias("texts"))
+        .join(mix.pieces.hint("merge"), "row_key")
+        .select(*places, F.col("texts")[own_range].alias("text"))
     )
-    return texts.join(mix.pieces.hint("shuffle_hash"), keys).select(*places, "text")
 
 
 def capped_targets(
