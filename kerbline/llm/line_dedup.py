@@ -63,8 +63,11 @@ def drop_recurring_lines(
     with Scratch(documents.sparkSession) as scratch:
         texts = keyed_texts(documents)
         uses = scratch.save(_line_uses(texts, rules.leading_tokens))
-        variants = scratch.save(_busy_variants(texts, uses, rules.min_documents))
-        templates = _templates(variants, rules)
+        # Aggregates are saved before they are joined back: only then can adaptive execution
+        # split the partition of a hot leaf or template.
+        leaves = scratch.save(_busy_leaves(uses, rules.min_documents))
+        variants = scratch.save(_variants(texts, uses, leaves))
+        templates = _templates(variants, scratch.save(_constants(variants, rules)), rules)
         placed = scratch.save(uses.drop("leaf").join(templates.hint("shuffle_hash"), "variant"))
         recurring = scratch.save(_recurring(placed, rules.min_documents))
         dropped = lasting(_lines_to_drop(placed, recurring, keep_first))
@@ -98,25 +101,26 @@ def _line_uses(texts: DataFrame, leading_tokens: int) -> DataFrame:
     )
 
 
-def _busy_variants(texts: DataFrame, uses: DataFrame, min_lines: int) -> DataFrame:
-    """The masked ``line`` of each variant whose leaf has enough lines for a template to recur.
+def _busy_leaves(uses: DataFrame, min_lines: int) -> DataFrame:
+    """Each ``leaf`` with enough lines for a template to recur, and its number of ``variants``."""
+    return (
+        uses.groupBy("leaf")
+        .agg(F.count("*").alias("lines"), F.count_distinct("variant").alias("variants"))
+        .where(F.col("lines") >= min_lines)
+    )
+
+
+def _variants(texts: DataFrame, uses: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The masked ``line`` of each variant in these leaves.
 
     Each is fetched from just one document that has it, so a hot line is no hot key.
     """
-    counted = uses.groupBy("leaf", "variant").agg(
-        F.count("*").alias("lines"),
-        F.min("row_key").alias("row_key"),
-        F.min_by("line_no", "row_key").alias("line_no"),
-    )
-    leaves = (
-        counted.groupBy("leaf")
-        .agg(F.sum("lines").alias("lines"), F.count("*").alias("variants"))
-        .where(F.col("lines") >= min_lines)
+    holders = uses.groupBy("leaf", "variant").agg(
+        F.min("row_key").alias("row_key"), F.min_by("line_no", "row_key").alias("line_no")
     )
     described = ["leaf", "variants", "variant"]
-    # Adaptive execution splits the partition of a leaf with very many variants.
     wanted = (
-        counted.join(leaves.hint("shuffle_hash"), "leaf")
+        holders.join(leaves.hint("shuffle_hash"), "leaf")
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("line_no", *described)).alias("wanted"))
     )
@@ -130,26 +134,34 @@ def _busy_variants(texts: DataFrame, uses: DataFrame, min_lines: int) -> DataFra
     )
 
 
-def _templates(variants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``variant``'s ``template``: its leaf's constants that it has, or else just itself."""
-    fields = F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
+def _fields() -> Column:
+    """A hash of each token of a masked ``line`` together with its place."""
+    return F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
+
+
+def _constants(variants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each ``leaf`` with several variants, the fields that enough of them agree on."""
     votes_needed = F.greatest(
         F.least("variants", F.lit(rules.min_documents)), F.col("variants") * _CONSTANT_SHARE
     )
-    constants = (
+    return (
         variants.where(F.col("variants") > 1)
-        .select("leaf", "variants", F.explode(fields).alias("field"))
+        .select("leaf", "variants", F.explode(_fields()).alias("field"))
         .groupBy("leaf", "variants", "field")
         .count()
         .where(F.col("count") >= votes_needed)
         .groupBy("leaf")
         .agg(F.collect_list("field").alias("constants"))
     )
+
+
+def _templates(variants: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``variant``'s ``template``: its leaf's constants that it has, or else just itself."""
     matched = variants.join(constants.hint("shuffle_hash"), "leaf", "left").select(
         "leaf",
         "variant",
         (F.size(F.split("line", " ")) - rules.leading_tokens).alias("further"),
-        F.array_intersect(fields, "constants").alias("fixed"),
+        F.array_intersect(_fields(), "constants").alias("fixed"),
     )
     similar = F.array_size("fixed") - rules.leading_tokens >= F.col("further") * rules.similarity
     template = F.when(similar, F.xxhash64("leaf", "fixed")).otherwise(F.col("variant"))
@@ -170,7 +182,6 @@ def _recurring(placed: DataFrame, min_documents: int) -> DataFrame:
 
 def _lines_to_drop(placed: DataFrame, recurring: DataFrame, keep_first: bool) -> DataFrame:
     """For each ``row_key`` that loses lines, their sorted ``line_numbers``."""
-    # Both sides are saved tables, which lets adaptive execution split a hot template.
     doomed = placed.join(recurring.hint("shuffle_hash"), "template")
     if keep_first:
         doomed = doomed.where(F.col("text_key") != F.col("first_text"))
