@@ -12,6 +12,7 @@ from kerbline.functions.parsing import source_key
 from kerbline.loading import staging
 from kerbline.loading.csv_import import import_exports
 from kerbline.loading.end_to_end import build_warehouse
+from kerbline.loading.snapshot import refresh_snapshot
 from kerbline.runtime.scratch import Scratch, lasting
 from kerbline.sources.csv_export import parse_records, wrong_width
 from kerbline.sources.export_archive import unpack_exports
@@ -77,6 +78,14 @@ def staging_backfill(spark: SparkSession, data_dir: str, target: str | None = No
     return staging.backfill(store, repair)
 
 
+def staging_snapshot_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the next staging snapshot from a newer export, and log what is new or changed."""
+    tables = read_tables(spark, data_dir, "export_record", "staging_request")
+    return refresh_snapshot(*tables, open_target(spark, target))
+
+
 def representative_subset(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

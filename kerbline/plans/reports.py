@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.reports import closing, exports, places, problems, star, volume, workload
+from kerbline.reports import closing, density, exports, places, problems, star, volume, workload
 from kerbline.sources.store import open_target
 from kerbline.sources.tables import read_relational, read_tables
 
@@ -137,6 +137,12 @@ def dashboard_rollup(spark: SparkSession, data_dir: str, target: str | None = No
     return open_target(spark, target).publish("dashboard_summary", figures)
 
 
+def request_density_map(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the volume and leading problem of each map cell, at three zoom levels."""
+    tables = _requests(spark, data_dir, "incident_location", "problem_category")
+    return open_target(spark, target).publish("request_map", density.density_map(*tables))
+
+
 def denormalized_request_export(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
