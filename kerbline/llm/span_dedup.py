@@ -1,4 +1,4 @@
-"""Removing repeated passages, found as sliding spans of whole sentences."""
+"""Removing repeated passages, found as sliding spans of sentences."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.documents import keyed_texts, map_texts, text_function, with_findings
-from kerbline.llm.words import Words, range_hashes, split_words
+from kerbline.llm.words import Words, enumerate_runs, range_hashes, split_words
 from kerbline.runtime.scratch import Scratch, lasting
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -23,16 +23,23 @@ _LAST_ID = 2**63 - 1
 class SpanRules:
     """How long a run of sentences must be to count as a passage.
 
-    It needs ``sentences`` sentences and ``min_words`` words, since a few very short sentences
+    It needs ``sentences`` whole sentences and ``min_words`` words, since a few very short sentences
     recur by chance. ``ample_words`` words are a passage however few sentences they form.
+
+    A sentence of more than ``clause_words`` words is broken into clauses no longer than that, at
+    places that depend only on the words nearby, and a run may begin or end at these too. So a
+    repeat of ``ample_words + 2 * clause_words`` words with the same line breaks is always found,
+    even if it was pasted into the middle of a sentence or has no punctuation.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 25
+    clause_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.sentences < 1 or not 1 <= self.min_words <= self.ample_words:
+        sizes = (self.sentences, self.min_words, self.clause_words)
+        if min(sizes) < 1 or self.ample_words < self.min_words:
             raise ValueError(f"Invalid {self}")
 
 
@@ -40,11 +47,12 @@ def drop_repeated_spans(documents: DataFrame, rules: SpanRules = SpanRules()) ->
     """The documents with repeated passages cut from ``text``; adds ``removed``, ``removed_chars``.
 
     A sentence ends at a line feed, or at a word that ends in ``.``, ``!`` or ``?`` and perhaps a
-    closing quote or bracket. The shortest passage that starts at each sentence, and the shortest
-    that ends at it, are compared across the corpus, ignoring white space and the case of A-Z.
-    A sentence goes if any occurrence but the first covers it. Occurrences are ordered by
-    ``doc_id`` (null last, then by a hash of the text) and by position, so repeats inside a document
-    count too. ``removed`` lists the ``(start, end)`` of each cut in characters of the old text.
+    closing quote or bracket. The shortest passage that starts at each sentence or clause, and the
+    shortest that ends at it, are compared across the corpus, ignoring white space and the case of
+    A-Z. A sentence or clause goes if any occurrence but the first covers it. Occurrences are
+    ordered by ``doc_id`` (null last, then by a hash of the text) and by position, so repeats inside
+    a document count too. ``removed`` lists the ``(start, end)`` of each cut in characters of the
+    old text.
 
     A null text stays null, and a text that is cut entirely becomes empty. Rows that are equal in
     id and text are one document, and all get its result. An empty table gives an empty result.
@@ -81,23 +89,38 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def _shortest_ends(bounds: np.ndarray, rules: SpanRules) -> np.ndarray:
-    """For each sentence, the bound at which the shortest passage from it would end."""
-    by_sentences = np.arange(len(bounds) - 1) + rules.sentences
-    enough = np.maximum(by_sentences, np.searchsorted(bounds, bounds[:-1] + rules.min_words))
-    return np.minimum(enough, np.searchsorted(bounds, bounds[:-1] + rules.ample_words))
+def _clause_bounds(words: Words, stops: np.ndarray, longest: int) -> np.ndarray:
+    """The sentence bounds ``stops``, and breaks that leave no clause over ``longest`` words.
+
+    Of every ``longest`` words in a row after a sentence's first, the one with the smallest hash
+    starts a clause (winnowing: Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+    """
+    sentence, place = enumerate_runs(np.maximum(np.diff(stops) - longest, 0))
+    windows = stops[sentence] + 1 + place
+    breaks = windows + words.hashes[windows[:, None] + np.arange(longest)].argmin(axis=1)
+    return np.union1d(stops, breaks)
+
+
+def _shortest_ends(bounds: np.ndarray, stops: np.ndarray, rules: SpanRules) -> np.ndarray:
+    """For each clause, the bound at which the shortest passage from it would end."""
+    starts = bounds[:-1]
+    last_stop = np.minimum(np.searchsorted(stops, starts) + rules.sentences, len(stops))
+    by_sentences = np.append(stops, stops[-1] + 1)[last_stop]
+    enough = np.clip(by_sentences, starts + rules.min_words, starts + rules.ample_words)
+    return np.searchsorted(bounds, enough)
 
 
 def _spans(chunk: pa.RecordBatch, rules: SpanRules) -> list:
     words = split_words(chunk["text"])
-    bounds = _sentence_bounds(words)
-    sentences = np.arange(len(bounds) - 1)
-    forward = _shortest_ends(bounds, rules)
-    backward = len(sentences) - _shortest_ends(-bounds[::-1], rules)[::-1]
-    new = (backward >= 0) & (forward[np.maximum(backward, 0)] != sentences + 1)
-    complete = forward <= len(sentences)
-    first = bounds[np.concatenate([sentences[complete], backward[new]])]
-    end = bounds[np.concatenate([forward[complete], sentences[new] + 1])]
+    stops = _sentence_bounds(words)
+    bounds = _clause_bounds(words, stops, rules.clause_words)
+    clauses = np.arange(len(bounds) - 1)
+    forward = _shortest_ends(bounds, stops, rules)
+    backward = len(clauses) - _shortest_ends(-bounds[::-1], -stops[::-1], rules)[::-1]
+    new = (backward >= 0) & (forward[np.maximum(backward, 0)] != clauses + 1)
+    complete = forward <= len(clauses)
+    first = bounds[np.concatenate([clauses[complete], backward[new]])]
+    end = bounds[np.concatenate([forward[complete], clauses[new] + 1])]
 
     text = np.searchsorted(words.bounds, first, side="right") - 1
     inside = end <= words.bounds[text + 1]

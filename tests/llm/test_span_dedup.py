@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from kerbline.llm.span_dedup import SpanRules, drop_repeated_spans
+from kerbline.llm.words import split_words
 from tests.llm.support import Prose, assert_extras_kept, bag, table, words_of
 
 
@@ -14,26 +17,43 @@ def sentences_of(text):
     return [tuple(words_of(sentence)) for sentence in sentences if sentence.strip()]
 
 
+def clauses_of(text, longest):
+    """The words of each clause, and whether it opens and whether it closes its sentence."""
+    for words in sentences_of(text):
+        hashes = split_words(pa.array([" ".join(words)])).hashes
+        windows = (range(first, first + longest) for first in range(1, len(words) - longest + 1))
+        breaks = {min(window, key=hashes.item) for window in windows}
+        for start, end in pairwise([0, *sorted(breaks), len(words)]):
+            yield words[start:end], start == 0, end == len(words)
+
+
 def one_by_one(rows, rules):
+    def words_in(run):
+        return tuple(word for words, _, _ in run for word in words)
+
     def is_passage(run):
-        words = sum(map(len, run))
-        return words >= (rules.min_words if len(run) >= rules.sentences else rules.ample_words)
+        whole = sum(closes for _, _, closes in run) - sum(not opens for _, opens, _ in run[:1])
+        needed = rules.min_words if whole >= rules.sentences else rules.ample_words
+        return len(words_in(run)) >= needed
 
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
-        sentences, covered = sentences_of(text), set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                run = sentences[start:end]
+        clauses, covered = [*clauses_of(text, rules.clause_words)], set()
+        for start in range(len(clauses)):
+            for end in range(start + 1, len(clauses) + 1):
+                run = clauses[start:end]
                 if is_passage(run) and not (is_passage(run[1:]) and is_passage(run[:-1])):
-                    if (words := sum(run, ())) in seen:
+                    if words_in(run) in seen:
                         covered |= {*range(start, end)}
-                    seen.add(words)
-        kept[doc_id] = [w for n, words in enumerate(sentences) if n not in covered for w in words]
+                    seen.add(words_in(run))
+        kept[doc_id] = [*words_in(clause for n, clause in enumerate(clauses) if n not in covered)]
     return kept
 
 
-@pytest.mark.parametrize("rules", [SpanRules(), SpanRules(3, 1, 10**6), SpanRules(2, 10, 14)])
+@pytest.mark.parametrize(
+    "rules",
+    [SpanRules(), SpanRules(3, 1, 10**6, 10**6), SpanRules(2, 10, 14), SpanRules(2, 10, 14, 3)],
+)
 def test_the_same_sentences_go_as_in_a_sequential_pass(spark, as_if_large, rules):
     prose = Prose(1, "ka rí mo ta 語 su")
     pool = [prose.text(prose.random.randint(1, 8)) for _ in range(25)]
@@ -53,6 +73,22 @@ def test_the_same_sentences_go_as_in_a_sequential_pass(spark, as_if_large, rules
         assert Counter(" ".join([row.text, *cuts]).split()) == Counter(old.split())
 
 
+def test_every_repeat_of_51_words_is_found_wherever_it_is_pasted(spark):
+    prose, rows, hosts = Prose(4), [], {}
+    for number in range(300):
+        stop_chance = prose.random.choice([0, 0.02, 0.05, 0.2])
+        words = [word + "." * (prose.random.random() < stop_chance) for word in prose.words(51)]
+        for doc_id in (number, 1000 + number):
+            hosts[doc_id] = host = [f"own{doc_id}x{place}" for place in range(40)]
+            at = prose.random.randint(0, len(host))
+            rows.append((doc_id, " ".join([*host[:at], *words, *host[at:]])))
+
+    result = drop_repeated_spans(table(spark, rows)).collect()
+
+    assert sorted(row.doc_id for row in result if row.removed) == [*range(1000, 1300)]
+    assert {row.doc_id: re.findall(r"own\d+x\d+", row.text) for row in result} == hosts
+
+
 def test_odd_rows(spark):
     prose = Prose(2)
     passage, twice, endless = prose.text(8), prose.text(8), " ".join(prose.words(100_000))
