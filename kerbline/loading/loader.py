@@ -34,7 +34,9 @@ from kerbline.sources.store import BATCH_NO, TableStore
 
 log = logging.getLogger(__name__)
 
-# A pass of the strict loader takes at most this many times the batches committed so far.
+# Every pass scans the keys of staging, so even the strict loader's first takes a few batches.
+_FIRST_PASS_BATCHES = 4
+# A later pass takes at most this many times the batches committed so far.
 _PASS_GROWTH = 16
 
 
@@ -120,8 +122,8 @@ def load_until_error(
 
     A batch is refused as a whole for a row that fails a check, an agency code with a second
     name, or a new request that matches several stored categories or locations. Nothing of it is
-    written, and the batches before it stay. Passes start at one batch and grow, so the work spent
-    beyond a refused batch is in proportion to what was loaded.
+    written, and the batches before it stay. Passes start small and grow, so the work spent beyond
+    a refused batch is in proportion to what was loaded.
     """
     require_count("max_batches", max_batches)
     require_count("batch_keys", batch_keys)
@@ -130,7 +132,8 @@ def load_until_error(
         committed = 0
         while True:
             left = math.inf if max_batches is None else max_batches - committed
-            size = min(_PASS_GROWTH * committed or 1, batches_per_pass(batch_keys, pass_keys), left)
+            wanted = _PASS_GROWTH * committed or _FIRST_PASS_BATCHES
+            size = min(wanted, batches_per_pass(batch_keys, pass_keys), left)
             with Scratch(store.spark) as scratch:
                 outcome, has_more = _strict_pass(staging, store, size, batch_keys, scratch)
             committed += outcome.batches_committed

@@ -2,7 +2,7 @@
 
 A batch is the unit of commit, not of Spark work. Pending rows are screened once, and many
 consecutive batches are then normalized in one *pass*, with every written row carrying its batch
-number. Each batch's commit publishes its rows in all tables together with its progress. Small
+number. A commit publishes the rows up to a batch in all tables, together with its progress. Small
 batches therefore cost no extra scans of staging or of the stored tables.
 """
 
@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 PASS_KEYS = 1_000_000_000
 # The most batches in one pass, which bounds the per-batch totals that are fetched from Spark.
 _PASS_BATCHES = 10_000
+# The most commits of one pass. They are written one by one, so further batches share them.
+_PASS_COMMITS = 100
 
 # What the census of keys says about nearly all of them.
 _USUAL_KEY = {"copies": 1, "is_stored": False, "is_quarantined": False}
@@ -110,36 +112,43 @@ def load_batches(
     side_writes: Mapping[str, Callable[[], Part]],
     before_commit: BeforeCommit | None = None,
 ) -> Progress:
-    """Write each pass of screened batches, check its count of requests and commit batch by batch.
+    """Write each pass of screened batches, check its count of requests and commit them in order.
 
     The batches hold only sound rows. ``side_writes`` write a table each for all batches at once,
     alongside the first pass. Rows that they put in quarantine count as processed too.
     """
     progress = Progress.from_store(store)
     parts: dict[str, Part] = {}
+
+    def totals_after_side_writes(rows: DataFrame, pass_no: int) -> list[Row]:
+        if pass_no == 0:
+            parts.update(run_together(store.spark, side_writes))
+        if "quarantine" in parts:
+            rejected = rows_after(store.read_batches(parts["quarantine"]), None)
+            in_pass = rejected.where(batches.pass_of_batch() == pass_no)
+            rows = stack([rows, in_pass.select("source_key", BATCH_NO)])
+        return _batch_totals(rows)
+
     for pass_no in range(math.ceil(batches.count / batches.per_pass)):
         rows = batches.rows.where(F.col("pass_no") == pass_no)
-        done = run_together(
+        written, totals = run_together(
             store.spark,
             {
                 "requests": partial(write_requests, store, rows.where(is_new()), scratch),
-                **{table: write for table, write in side_writes.items() if table not in parts},
+                "totals": partial(totals_after_side_writes, rows, pass_no),
             },
-        )
-        parts |= done.pop("requests") | done
-        if "quarantine" in parts:
-            rejected = rows_after(store.read_batches(parts["quarantine"]), None)
-            in_pass = rejected.where(batches.pass_of_batch() == pass_no)
-            rows = stack([rows, in_pass.select("source_key", BATCH_NO)])
-        totals = _batch_totals(rows)
+        ).values()
+        parts |= written
         store.require_rows(sum(batch.inserted for batch in totals), parts["service_request"])
 
-        for batch_no, last_key, processed, inserted in totals:
+        per_commit = math.ceil(len(totals) / _PASS_COMMITS)
+        for place, (batch_no, last_key, processed, inserted) in enumerate(totals, 1):
             if before_commit:
                 before_commit(batch_no, batches.count)
             progress = progress.after(last_key, processed, inserted)
-            _commit(store, parts, batch_no if batch_no < batches.count else None, progress)
-            log.info("Committed batch %d of %d: %s", batch_no, batches.count, progress)
+            if place % per_commit == 0 or place == len(totals):
+                _commit(store, parts, batch_no if batch_no < batches.count else None, progress)
+                log.info("Committed up to batch %d of %d: %s", batch_no, batches.count, progress)
     return progress
 
 

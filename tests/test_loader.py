@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kerbline.errors import TargetBusyError
-from kerbline.loading import batches
+from kerbline.loading import batches, passes
 from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.passes import Batches
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
@@ -157,6 +157,21 @@ def test_an_unfinished_batch_is_invisible_and_a_restart_completes_it(spark, stor
     assert reopened(store).version == stopped.version
 
 
+def test_many_batches_share_few_commits_and_still_resume(spark, store, monkeypatch):
+    monkeypatch.setattr(passes, "_PASS_COMMITS", 3)
+    staged = staging(spark, *map(raw, range(10, 29)), raw(29, created_date="soon"))
+
+    with pytest.raises(Crash):
+        load_staging(staged, store, 1, before_commit=crash_at(10))
+    assert Progress.from_store(reopened(store)) == Progress(1, "16", 7, 7)
+    assert column(store, "service_request", "request_id") == [*range(10, 17)]
+
+    assert load_staging(staged, reopened(store), 1) == Progress(1, "29", 20, 19)
+    assert column(store, "service_request", "request_id") == [*range(10, 29)]
+    assert column(store, "quarantine", "unique_key") == ["29"]
+    assert reopened(store).version == store.version + 3
+
+
 def test_failed_and_retried_tasks_change_nothing(spark, awkward, as_if_large):
     @F.udf("string")
     def lost_on_first_attempt(key):
