@@ -4,6 +4,10 @@ Lines are parsed with the fixed-depth tree of Drain (He, Zhu, Zheng and Lyu, ICW
 that look like values are masked, and a line's token count and leading tokens lead it to a leaf.
 Drain then merges lines in order of arrival. Here all variants in a leaf vote on which fields are
 constant, which needs only aggregations and gives the same templates in any order.
+
+A line's template is its own best-voted fields, so a leaf holds any number of templates. As a
+popular value can outvote the constants of a small template, the leaf is also split into branches
+on further tokens, and each branch votes again.
 """
 
 from __future__ import annotations
@@ -21,8 +25,6 @@ _WILDCARD = "<*>"
 _VALUE_SIGN = r"[0-9@]"
 _VALUE_TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*"
 _PLAIN_TOKEN = r"(?<!\S)[^\s0-9@]++(?!\S)"
-# A constant needs this share of its leaf's variants, so a position has at most four of them.
-_CONSTANT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,8 @@ class TemplateRules:
     """When lines have the same template, and when that template is boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count. Of a line's further
-    tokens, at least the share ``similarity`` must be constants of its leaf for the others to
-    become variable fields. A template is boilerplate in ``min_documents`` different texts.
+    tokens, the share ``similarity`` that most variants agree on are constants, and the others
+    variable fields. A template is boilerplate in ``min_documents`` different texts.
     """
 
     leading_tokens: int = 2
@@ -67,9 +69,16 @@ def drop_recurring_lines(
         # split the partition of a hot leaf or template.
         leaves = scratch.save(_busy_leaves(uses, rules.min_documents))
         variants = scratch.save(_variants(texts, uses, leaves))
-        templates = _templates(variants, scratch.save(_constants(variants, rules)), rules)
-        placed = scratch.save(uses.drop("leaf").join(templates.hint("shuffle_hash"), "variant"))
+        votes = scratch.save(_vote(variants, rules, scratch))
+        placed = scratch.save(_placed(uses, scratch.save(_templates(variants, votes))))
         recurring = scratch.save(_recurring(placed, rules.min_documents))
+
+        branches = scratch.save(_open_branches(votes, recurring))
+        members = scratch.save(_branch_members(variants, votes, branches))
+        revotes = scratch.save(_vote(members, rules, scratch).drop("branches"))
+        placed_again = scratch.save(_placed(uses, revotes))
+        recurring = recurring.union(scratch.save(_recurring(placed_again, rules.min_documents)))
+        placed = placed.union(placed_again)
         dropped = lasting(_lines_to_drop(placed, recurring, keep_first))
 
     def rewritten(found: Column) -> dict[str, Column]:
@@ -102,23 +111,21 @@ def _line_uses(texts: DataFrame, leading_tokens: int) -> DataFrame:
 
 
 def _busy_leaves(uses: DataFrame, min_lines: int) -> DataFrame:
-    """Each ``leaf`` with enough lines for a template to recur, and its number of ``variants``."""
-    return (
-        uses.groupBy("leaf")
-        .agg(F.count("*").alias("lines"), F.count_distinct("variant").alias("variants"))
-        .where(F.col("lines") >= min_lines)
-    )
+    """Each ``leaf`` with enough lines for a template to recur."""
+    return uses.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf")
 
 
 def _variants(texts: DataFrame, uses: DataFrame, leaves: DataFrame) -> DataFrame:
-    """The masked ``line`` of each variant in these leaves.
+    """The masked ``line`` and the ``uses`` of each variant in these leaves, its leaf as ``node``.
 
     Each is fetched from just one document that has it, so a hot line is no hot key.
     """
     holders = uses.groupBy("leaf", "variant").agg(
-        F.min("row_key").alias("row_key"), F.min_by("line_no", "row_key").alias("line_no")
+        F.min("row_key").alias("row_key"),
+        F.min_by("line_no", "row_key").alias("line_no"),
+        F.count("*").alias("uses"),
     )
-    described = ["leaf", "variants", "variant"]
+    described = ["leaf", "variant", "uses"]
     wanted = (
         holders.join(leaves.hint("shuffle_hash"), "leaf")
         .groupBy("row_key")
@@ -129,43 +136,76 @@ def _variants(texts: DataFrame, uses: DataFrame, leaves: DataFrame) -> DataFrame
         texts.join(wanted.hint("shuffle_hash"), "row_key")
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
-        .select(*described, line.alias("line"))
+        .select(F.col("leaf").alias("node"), "variant", "uses", line.alias("line"))
         .distinct()
     )
 
 
-def _fields() -> Column:
-    """A hash of each token of a masked ``line`` together with its place."""
-    return F.transform(F.split("line", " "), lambda token, place: F.xxhash64(place, token))
+def _fields(variants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each further token as a ``field`` of its node, with the constants its line has ``needed``."""
+    further = F.size("tokens") - rules.leading_tokens
+    keys = ["node", "variant", "uses", "needed"]
+    return (
+        variants.withColumn("tokens", F.split("line", " "))
+        .withColumn("needed", F.ceil(further * rules.similarity).cast("int"))
+        .select(*keys, F.posexplode("tokens").alias("place", "token"))
+        .where(F.col("place") >= rules.leading_tokens)
+        .select(*keys, "place", F.xxhash64("node", "place", "token").alias("field"))
+    )
 
 
-def _constants(variants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each ``leaf`` with several variants, the fields that enough of them agree on."""
-    votes_needed = F.greatest(
-        F.least("variants", F.lit(rules.min_documents)), F.col("variants") * _CONSTANT_SHARE
+def _vote(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
+    """The ``template`` and ``branches`` of each variant that shares enough fields in its node.
+
+    A branch is named after the variants that have a field, so fields that always go together
+    make one. Whichever fields are a line's constants, the last of them ranks ``needed`` or later.
+    The line enters the branches of all such fields, so the lines of a template meet in one.
+    Fields in too few lines for a template to recur make no branch.
+    """
+    fields = _fields(variants, rules)
+    branch = F.when(F.sum("uses") >= rules.min_documents, F.bit_xor("variant"))
+    shared = scratch.save(
+        fields.groupBy("field")
+        .agg(F.count("*").alias("votes"), branch.alias("branch"))
+        .where(F.col("votes") > 1)
     )
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "place", "field", "branch")))
+    template = F.xxhash64(F.slice("ranked.field", 1, "needed"))
+    branches = F.array_distinct(F.slice("ranked.branch", "needed", F.size("ranked")))
     return (
-        variants.where(F.col("variants") > 1)
-        .select("leaf", "variants", F.explode(_fields()).alias("field"))
-        .groupBy("leaf", "variants", "field")
-        .count()
-        .where(F.col("count") >= votes_needed)
-        .groupBy("leaf")
-        .agg(F.collect_list("field").alias("constants"))
+        fields.join(shared.hint("shuffle_hash"), "field")
+        .groupBy("node", "variant", "needed")
+        .agg(ranked.alias("ranked"))
+        .where(F.size("ranked") >= F.col("needed"))
+        .select("variant", template.alias("template"), F.array_compact(branches).alias("branches"))
     )
 
 
-def _templates(variants: DataFrame, constants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each ``variant``'s ``template``: its leaf's constants that it has, or else just itself."""
-    matched = variants.join(constants.hint("shuffle_hash"), "leaf", "left").select(
-        "leaf",
-        "variant",
-        (F.size(F.split("line", " ")) - rules.leading_tokens).alias("further"),
-        F.array_intersect(_fields(), "constants").alias("fixed"),
+def _templates(variants: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each ``variant``'s ``template`` in its leaf: the one voted for, or else just itself."""
+    voted = variants.join(votes.hint("shuffle_hash"), "variant", "left")
+    return voted.select("variant", F.coalesce("template", "variant").alias("template"))
+
+
+def _placed(uses: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each line once for each ``template`` of its variant."""
+    return uses.drop("leaf").join(templates.hint("shuffle_hash"), "variant")
+
+
+def _open_branches(votes: DataFrame, recurring: DataFrame) -> DataFrame:
+    """As ``node``, each branch with a variant whose template in the leaf does not recur."""
+    unmatched = votes.join(recurring.hint("shuffle_hash"), "template", "left_anti")
+    return unmatched.select(F.explode("branches").alias("node")).distinct()
+
+
+def _branch_members(variants: DataFrame, votes: DataFrame, branches: DataFrame) -> DataFrame:
+    """All variants in these branches: the matched ones vouch for the rest of their template."""
+    return (
+        votes.select("variant", F.explode("branches").alias("node"))
+        .join(branches.hint("shuffle_hash"), "node")
+        .hint("shuffle_hash")
+        .join(variants.drop("node"), "variant")
     )
-    similar = F.array_size("fixed") - rules.leading_tokens >= F.col("further") * rules.similarity
-    template = F.when(similar, F.xxhash64("leaf", "fixed")).otherwise(F.col("variant"))
-    return matched.select("variant", template.alias("template"))
 
 
 def _recurring(placed: DataFrame, min_documents: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Line templates on planted boilerplate and against a plain version. Addresses are made up."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -14,24 +15,35 @@ def masked(line):
     return tuple(line.split()) if set(tokens) == {"<*>"} else tokens
 
 
+def plain_vote(variants, rules):
+    holders, templates, branches = defaultdict(set), defaultdict(set), defaultdict(set)
+    fields = {tokens: list(enumerate(tokens))[rules.leading_tokens :] for tokens in variants}
+    for tokens in variants:
+        for field in fields[tokens]:
+            holders[field].add(tokens)
+    for tokens in variants:
+        ranked = sorted(fields[tokens], key=lambda field: -len(holders[field]))
+        needed = math.ceil(len(ranked) * rules.similarity)
+        templates[tuple(ranked[:needed])].add(tokens)
+        for field in ranked[needed - 1 :]:
+            branches[frozenset(holders[field])].add(tokens)
+    return list(templates.values()), list(branches.values())
+
+
 def plain_version(rows, rules):
-    leaves, template, texts = defaultdict(set), {}, defaultdict(set)
+    leaves, texts, boilerplate = defaultdict(set), defaultdict(set), set()
     lines = [(text, masked(line)) for _, text in rows for line in text.split("\n") if line.strip()]
-    for _, tokens in lines:
-        leaves[len(tokens), tokens[: rules.leading_tokens]].add(tokens)
-    for variants in leaves.values():
-        votes = Counter(field for tokens in variants for field in enumerate(tokens))
-        needed = max(min(len(variants), rules.min_documents), len(variants) / 4)
-        for tokens in variants:
-            general = tuple(votes[field] >= needed and field for field in enumerate(tokens))
-            further = general[rules.leading_tokens :]
-            similar = sum(map(bool, further)) >= rules.similarity * len(further)
-            template[tokens] = general if similar else tokens
     for text, tokens in lines:
-        texts[template[tokens]].add(text)
+        leaves[len(tokens), tokens[: rules.leading_tokens]].add(tokens)
+        texts[tokens].add(text)
+    for leaf in leaves.values():
+        for node in [leaf, *plain_vote(leaf, rules)[1]]:
+            for alike in plain_vote(node, rules)[0]:
+                if len({text for tokens in alike for text in texts[tokens]}) >= rules.min_documents:
+                    boilerplate |= alike
 
     def stays(line):
-        return not line.strip() or len(texts[template[masked(line)]]) < rules.min_documents
+        return masked(line) not in boilerplate
 
     return Counter((n, "\n".join(filter(stays, text.split("\n")))) for n, text in rows)
 
@@ -50,6 +62,38 @@ def test_boilerplate_with_variable_fields_goes_and_prose_stays(spark):
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().toString())
 
 
+def spelled(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def byline(template, name, town=None):
+    """A made-up line of eight tokens without digits; all of them fall in one leaf."""
+    words = [f"{stem}-{spelled(template)}" for stem in ("in", "the", "local", "news", "desk")]
+    last = words[-1] if town is None else f"town-{spelled(town)}"
+    return " ".join(["Posted", "by", f"name-{spelled(name)}", *words[:-1], last])
+
+
+CROWDED_LEAVES = {
+    "five templates": [byline(n % 5, n) for n in range(50)],
+    "small beside hot": [byline(int(n < 5), n) for n in range(300)],
+    "one among unrelated lines": [byline(0, n) for n in range(5)],
+    "names outvote constants": [byline(n // 5, n % 5, n % 29) for n in range(150)],
+    "one line has a popular name": [
+        *(byline(0, 0, town) for town in range(100)),
+        *(byline(1, name) for name in range(8)),
+    ],
+}
+
+
+@pytest.mark.parametrize("case", CROWDED_LEAVES)
+def test_a_leaf_holds_any_number_of_templates(spark, case):
+    unrelated = [byline(n, n) for n in range(1000, 1040)]
+    too_few = [byline(2000, name) for name in range(4)]
+    lines = CROWDED_LEAVES[case] + unrelated + too_few
+    result = drop_recurring_lines(table(spark, enumerate(lines))).where("text != ''")
+    assert bag(result, "text") == Counter((line,) for line in unrelated + too_few)
+
+
 @pytest.mark.parametrize(
     "rules", [TemplateRules(), TemplateRules(1, 0.5, 3), TemplateRules(0, 1, 2)]
 )
