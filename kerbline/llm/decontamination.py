@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.alignment import MATCH, align
+from kerbline.llm.alignment import MATCH, Alignment, align
 from kerbline.llm.documents import documents_among, keyed_texts, map_texts, tally_texts
 from kerbline.llm.words import Words, ngrams, split_bare_words
 from kerbline.runtime.scratch import Scratch, lasting
@@ -31,8 +32,8 @@ class LeakRules:
     """How leaks are looked for, and how much of an item makes one.
 
     Of every ``seed_spacing`` consecutive runs of ``seed_words`` words in an item, the one whose
-    words are rarest in the corpus is a seed. Runs that more than ``common_items`` items share are
-    stock phrases and no seeds, unless an item has nothing rarer.
+    words are rarest in the corpus is a seed. Text that items share counts for each of them,
+    however many they are.
 
     An alignment is worth one word for each match, less half a word for each word that was changed,
     added or dropped. It is a leak if it is worth ``min_share`` of the item, but at least
@@ -41,13 +42,12 @@ class LeakRules:
 
     seed_words: int = 3
     seed_spacing: int = 2
-    common_items: int = 16
     min_share: float = 0.5
     min_words: int = 8
     ample_words: int = 13
 
     def __post_init__(self) -> None:
-        sizes = (self.seed_words, self.seed_spacing, self.common_items, self.min_words)
+        sizes = (self.seed_words, self.seed_spacing, self.min_words)
         if min(sizes) < 1 or not 0 < self.min_share <= 1 or self.ample_words < self.min_words:
             raise ValueError(f"Invalid {self}")
 
@@ -74,12 +74,7 @@ def find_leaks(
         items = scratch.save(_items(benchmark, _word_rarity(texts), rules.seed_words))
         seeds = scratch.save(_seeds(items, rules))
         passages = scratch.save(_passages(texts, _margins(seeds), rules.seed_words))
-        pairs = (
-            passages.select("row_key", "offset", F.explode("seeds").alias("seed"))
-            .join(seeds.hint("shuffle_hash"), "seed")
-            .select("row_key", "offset", "item")
-            .distinct()
-        )
+        pairs = _pairs(passages, seeds, scratch)
         # Items join first: pairs are then dealt by passage, so a much-copied item is no hot key.
         candidates = pairs.join(items.drop("runs").hint("shuffle_hash"), "item").join(
             passages.drop("seeds").hint("merge"), ["row_key", "offset"]
@@ -160,13 +155,8 @@ def _seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
     runs = items.select(
         "item", F.size("item_words").alias("length"), F.posexplode("runs").alias("place", "run")
     ).select("item", "length", "place", "run.*")
-    sharing = runs.groupBy("seed").agg(F.count_distinct("item").alias("items"))
-    allowed = F.greatest(F.min("items").over(Window.partitionBy("item")), F.lit(rules.common_items))
     return (
-        runs.join(sharing, "seed")
-        .withColumn("allowed", allowed)
-        .where(F.col("items") <= F.col("allowed"))
-        .groupBy("item", "length", F.floor(F.col("place") / rules.seed_spacing))
+        runs.groupBy("item", "length", F.floor(F.col("place") / rules.seed_spacing))
         .agg(F.max(F.struct("rarity", "seed")).seed.alias("seed"))
         .select("seed", "item", "length")
         .distinct()
@@ -217,6 +207,27 @@ def _passages(texts: DataFrame, margins: np.ndarray, seed_words: int) -> DataFra
     return map_texts(texts, cut_out, schema).dropDuplicates(["row_key", "offset"])
 
 
+def _pairs(passages: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each passage with each ``item`` that it has a seed of.
+
+    Seeds that belong to the same items are one ``stretch``. A passage is mapped to those items
+    once for the stretch, not once for each of its seeds.
+    """
+    stretches = scratch.save(seeds.groupBy("seed").agg(F.bit_xor("item").alias("stretch")))
+    owners = scratch.save(
+        seeds.join(stretches.hint("shuffle_hash"), "seed").select("stretch", "item").distinct()
+    )
+    return (
+        passages.select("row_key", "offset", F.explode("seeds").alias("seed"))
+        .join(stretches.hint("shuffle_hash"), "seed")
+        .select("row_key", "offset", "stretch")
+        .distinct()
+        .join(owners.hint("shuffle_hash"), "stretch")
+        .select("row_key", "offset", "item")
+        .distinct()
+    )
+
+
 def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
     """Those pairs of an item and a passage whose alignment is a leak."""
     found = pa.schema({"score": pa.float64(), "start": pa.int64(), "end": pa.int64()})
@@ -225,11 +236,14 @@ def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, leaks = [], []
-            pairs = zip(batch["item_words"], batch["words"], batch["offset"].to_pylist())
-            for row, (item, passage, offset) in enumerate(pairs):
-                if leak := _leak(item.values.to_numpy(), passage.values.to_numpy(), offset, rules):
-                    rows.append(row)
-                    leaks.append(leak)
+            places = list(zip(batch["row_key"].to_pylist(), batch["offset"].to_pylist()))
+            for (_, offset), group in groupby(range(len(batch)), places.__getitem__):
+                pairs = list(group)
+                passage = _Passage(batch["words"][pairs[0]].values.to_numpy(), offset)
+                for row in pairs:
+                    if leak := passage.leak(batch["item_words"][row].values.to_numpy(), rules):
+                        rows.append(row)
+                        leaks.append(leak)
             if rows:
                 columns = batch.select(keys).take(rows).columns
                 columns += pa.RecordBatch.from_pylist(leaks, found).columns
@@ -239,13 +253,27 @@ def _aligned(candidates: DataFrame, rules: LeakRules) -> DataFrame:
     return candidates.mapInArrow(verify, schema)
 
 
-def _leak(item: np.ndarray, passage: np.ndarray, offset: int, rules: LeakRules) -> dict | None:
-    needed = rules.words_needed(len(item))
-    present = set(passage.tolist())
-    if sum(word in present for word in item.tolist()) < needed:
-        return None
-    best = align(item, passage)
-    if best.points < MATCH * needed:
-        return None
-    score = best.points / (MATCH * len(item))
-    return {"score": score, "start": offset + best.start, "end": offset + best.end}
+class _Passage:
+    """Words of a document from ``offset`` on. Text that items share is aligned with it once."""
+
+    def __init__(self, words: np.ndarray, offset: int):
+        self._words, self._offset = words, offset
+        self._present = set(words.tolist())
+        self._alignments: dict[tuple[bytes, bytes], Alignment] = {}
+
+    def leak(self, item: np.ndarray, rules: LeakRules) -> dict | None:
+        """The ``score``, ``start`` and ``end`` of the item's alignment, if that is a leak."""
+        needed = rules.words_needed(len(item))
+        places = np.flatnonzero([word in self._present for word in item.tolist()])
+        if len(places) < needed:
+            return None
+        # Words that the passage lacks match nothing, so it makes no difference which they are.
+        first, last = places[0], places[-1]
+        shared = ((places - first).tobytes(), item[places].tobytes())
+        if shared not in self._alignments:
+            self._alignments[shared] = align(item[first : last + 1], self._words)
+        best = self._alignments[shared]
+        if best.points < MATCH * needed:
+            return None
+        score = best.points / (MATCH * len(item))
+        return {"score": score, "start": self._offset + best.start, "end": self._offset + best.end}

@@ -31,6 +31,20 @@ def plain_points(item, passage):
     return best
 
 
+def found_and_expected(spark, texts, items):
+    """The leaks that are found, and those from aligning every text with every item."""
+    leaks = find_leaks(
+        table(spark, enumerate(map(" ".join, texts))),
+        table(spark, enumerate(map(" ".join, items)), ITEMS),
+    )
+    return bag(leaks, "doc_id", "item_id", "score"), Counter(
+        (doc_id, item_id, points / (MATCH * len(item)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (points := plain_points(item, text)) >= MATCH * LeakRules().words_needed(len(item))
+    )
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SEQUENCES, SEQUENCES)
 def test_alignment_equals_the_plain_recurrence(item, passage):
@@ -61,13 +75,30 @@ def test_seeding_finds_what_aligning_everything_finds(spark, as_if_large):
     assert bag(leaks, "doc_id", "item_id", "score") == expected
 
 
-def test_a_stock_phrase_of_many_items_is_no_leak(spark):
+def test_a_long_phrase_of_many_items_is_a_leak(spark):
     prose = Prose(2)
     phrase = " ".join(prose.words(20))
     items = [f"{phrase} {prose.sentence(12)}" for _ in range(30)]
     documents = table(spark, [(1, phrase), (2, items[7])])
     flags = flag_contamination(documents, table(spark, enumerate(items), ITEMS))
-    assert set(bag(flags, "doc_id", "item_id", "score")) == {(1, None, 0.0), (2, 7, 1.0)}
+    assert set(bag(flags, "doc_id", "item_id", "score")) == {(1, 0, 20 / 32), (2, 7, 1.0)}
+
+
+@pytest.mark.parametrize("sharing", [16, 17, 40])
+def test_shared_text_leaks_each_item_however_many_share_it(spark, as_if_large, sharing):
+    prose = Prose(4)
+    body, stock, clauses = prose.words(60), prose.words(5), [prose.words(6) for _ in range(5)]
+
+    def problem():
+        return [word for clause in clauses for word in (*clause, str(prose.random.getrandbits(30)))]
+
+    items = [start + prose.words(15) for start in (body, stock) for _ in range(sharing)]
+    items += [problem() for _ in range(sharing)]
+    texts = [body, prose.edited(body, 6), body[20:33], items[3], problem(), stock, body[20:32]]
+
+    leaks, expected = found_and_expected(spark, texts, items)
+    assert Counter(doc_id for doc_id, *_ in expected) == dict.fromkeys(range(5), sharing)
+    assert leaks == expected
 
 
 def test_odd_rows(spark):
