@@ -1,8 +1,8 @@
 """Finding test items in training text, even where they were edited: seed, join, align.
 
-An item's seeds are its rarest n-grams. The corpus is scanned for passages around those, the
-passages are joined to the items by seed, and a local alignment scores each pair. Only two tables
-of fixed size are broadcast, so the benchmark may be of any size.
+Every n-gram of an item is a seed. The corpus is scanned for passages around those, the passages
+are joined to the items by seed, and a local alignment scores each pair. Only one table of fixed
+size is broadcast, so the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.alignment import MATCH, Alignment, align
-from kerbline.llm.documents import documents_among, keyed_texts, map_texts, tally_texts
-from kerbline.llm.words import Words, ngrams, split_bare_words
+from kerbline.llm.documents import documents_among, keyed_texts, map_texts
+from kerbline.llm.words import ngrams, split_bare_words
 from kerbline.runtime.scratch import Scratch, lasting
 
-_WORD_SLOTS = 2**16
 _SEED_SLOTS = 2**24
 # A seed has two slots, taken from these bits of its hash, as in a Bloom filter.
 _SEED_SHIFTS = (0, 32)
@@ -31,9 +30,8 @@ _SEED_SHIFTS = (0, 32)
 class LeakRules:
     """How leaks are looked for, and how much of an item makes one.
 
-    Of every ``seed_spacing`` consecutive runs of ``seed_words`` words in an item, the one whose
-    words are rarest in the corpus is a seed. Text that items share counts for each of them,
-    however many they are.
+    An item is aligned wherever a document has any ``seed_words`` consecutive words of it. Text
+    that items share counts for each of them, however many they are.
 
     An alignment is worth one word for each match, less half a word for each word that was changed,
     added or dropped. It is a leak if it is worth ``min_share`` of the item, but at least
@@ -41,13 +39,12 @@ class LeakRules:
     """
 
     seed_words: int = 3
-    seed_spacing: int = 2
     min_share: float = 0.5
     min_words: int = 8
     ample_words: int = 13
 
     def __post_init__(self) -> None:
-        sizes = (self.seed_words, self.seed_spacing, self.min_words)
+        sizes = (self.seed_words, self.min_words)
         if min(sizes) < 1 or not 0 < self.min_share <= 1 or self.ample_words < self.min_words:
             raise ValueError(f"Invalid {self}")
 
@@ -71,8 +68,8 @@ def find_leaks(
     """
     texts = keyed_texts(documents)
     with Scratch(documents.sparkSession) as scratch:
-        items = scratch.save(_items(benchmark, _word_rarity(texts), rules.seed_words))
-        seeds = scratch.save(_seeds(items, rules))
+        items = scratch.save(_items(benchmark, rules.seed_words))
+        seeds = scratch.save(_seeds(items))
         passages = scratch.save(_passages(texts, _margins(seeds), rules.seed_words))
         pairs = _pairs(passages, seeds, scratch)
         # Items join first: pairs are then dealt by passage, so a much-copied item is no hot key.
@@ -112,36 +109,23 @@ def drop_contaminated(
     return documents_among(documents, leaking, "left_anti")
 
 
-def _word_rarity(texts: DataFrame) -> np.ndarray:
-    """The surprisal of a word in the whole corpus, by the slot of its hash."""
-    uses = tally_texts(texts, lambda chunk: _word_slots(split_bare_words(chunk)), _WORD_SLOTS)
-    return np.log((uses.sum() + 1) / (uses + 1))
-
-
-def _word_slots(words: Words) -> np.ndarray:
-    return words.hashes & (_WORD_SLOTS - 1)
-
-
-def _items(benchmark: DataFrame, rarity: np.ndarray, seed_words: int) -> DataFrame:
-    """Each distinct ``item`` with its words, and its ``runs`` that could be seeds."""
+def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+    """Each distinct ``item`` with its words, and the hashes of its ``runs`` of words."""
 
     def describe(chunk: pa.RecordBatch) -> list:
         words = split_bare_words(chunk["text"])
         runs = ngrams(words, seed_words)
-        surprisal = rarity[_word_slots(words)]
-        rarities = sum(surprisal[runs.first + place] for place in range(seed_words))
-        described = pa.StructArray.from_arrays([runs.hashes, rarities], ["seed", "rarity"])
         bounds = np.searchsorted(runs.text, np.arange(len(chunk) + 1))
         return [
             chunk["item_id"],
             pa.ListArray.from_arrays(words.bounds, words.hashes),
-            pa.ListArray.from_arrays(bounds, described),
+            pa.ListArray.from_arrays(bounds, runs.hashes),
         ]
 
     described = map_texts(
         benchmark.select(F.col("item_id").cast("long"), "text"),
         describe,
-        "item_id long, item_words array<long>, runs array<struct<seed:long,rarity:double>>",
+        "item_id long, item_words array<long>, runs array<long>",
     )
     return described.groupBy(F.xxhash64("item_words").alias("item")).agg(
         F.min("item_id").alias("item_id"),
@@ -150,17 +134,10 @@ def _items(benchmark: DataFrame, rarity: np.ndarray, seed_words: int) -> DataFra
     )
 
 
-def _seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
+def _seeds(items: DataFrame) -> DataFrame:
     """Each ``seed`` of each ``item``, with the item's ``length``."""
-    runs = items.select(
-        "item", F.size("item_words").alias("length"), F.posexplode("runs").alias("place", "run")
-    ).select("item", "length", "place", "run.*")
-    return (
-        runs.groupBy("item", "length", F.floor(F.col("place") / rules.seed_spacing))
-        .agg(F.max(F.struct("rarity", "seed")).seed.alias("seed"))
-        .select("seed", "item", "length")
-        .distinct()
-    )
+    seed = F.explode(F.array_distinct("runs")).alias("seed")
+    return items.withColumn("length", F.size("item_words")).select(seed, "item", "length")
 
 
 def _margins(seeds: DataFrame) -> np.ndarray:

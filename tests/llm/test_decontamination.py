@@ -75,6 +75,20 @@ def test_seeding_finds_what_aligning_everything_finds(spark, as_if_large):
     assert bag(leaks, "doc_id", "item_id", "score") == expected
 
 
+def test_copies_with_every_fourth_word_replaced_are_found(spark):
+    prose = Prose(5)
+    items = [prose.words(16) for _ in range(30)]
+    # Copies corrupted on purpose, made up for the test: only a few runs of three words are left.
+    texts = [
+        ["changed" if place % 4 == phase else word for place, word in enumerate(item)]
+        for item in items
+        for phase in range(4)
+    ]
+    leaks, expected = found_and_expected(spark, texts, items)
+    assert len(expected) == len(texts)
+    assert leaks == expected
+
+
 def test_a_long_phrase_of_many_items_is_a_leak(spark):
     prose = Prose(2)
     phrase = " ".join(prose.words(20))
