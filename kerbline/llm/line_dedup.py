@@ -14,17 +14,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.llm.documents import keyed_texts, with_findings
 from kerbline.runtime.scratch import Scratch, lasting
+from kerbline.runtime.sizing import shuffle_partitions
 
 _WILDCARD = "<*>"
 # Numbers, dates, versions and mail addresses: any token with a digit or an at sign.
 _VALUE_SIGN = r"[0-9@]"
 _VALUE_TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*"
 _PLAIN_TOKEN = r"(?<!\S)[^\s0-9@]++(?!\S)"
+# The most text of a node that one task counts. A larger node's fields are dealt to all tasks.
+_NODE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -134,10 +137,12 @@ def _variants(texts: DataFrame, uses: DataFrame, leaves: DataFrame) -> DataFrame
     line = F.array_join(_masked_tokens(F.get("lines", F.col("line_no"))), " ")
     return (
         texts.join(wanted.hint("shuffle_hash"), "row_key")
-        .select("wanted", F.split("text", "\n").alias("lines"))
-        .select("lines", F.inline("wanted"))
-        .select(F.col("leaf").alias("node"), "variant", "uses", line.alias("line"))
+        .select("row_key", "wanted", F.split("text", "\n").alias("lines"))
+        .select("row_key", "lines", F.inline("wanted"))
+        .select("row_key", F.col("leaf").alias("node"), "variant", "uses", line.alias("line"))
+        # Repeated rows have met in the join, so with its key this takes no further shuffle.
         .distinct()
+        .drop("row_key")
     )
 
 
@@ -162,6 +167,37 @@ def _vote(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFr
     The line enters the branches of all such fields, so the lines of a template meet in one.
     Fields in too few lines for a template to recur make no branch.
     """
+    crowded = scratch.save(_crowded_nodes(variants))
+    in_small = variants.join(F.broadcast(crowded), "node", "left_anti")
+    votes = _elected(_shared_by_node(in_small, rules))
+    if crowded.isEmpty():
+        return votes
+    in_crowded = variants.join(F.broadcast(crowded), "node", "left_semi")
+    return votes.union(_elected(_shared_by_field(in_crowded, rules, scratch)))
+
+
+def _crowded_nodes(variants: DataFrame) -> DataFrame:
+    """Each ``node`` too large for one task: at most one for every ``_NODE_BYTES`` of text."""
+    sizes = variants.groupBy("node").agg(F.sum(F.octet_length("line")).alias("size"))
+    return sizes.where(F.col("size") > _NODE_BYTES).select("node")
+
+
+def _shared_by_node(variants: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The fields that several variants have, each with its ``votes`` and ``branch``.
+
+    Lines are shuffled whole and split afterwards, as a row for each token is many times their
+    size. For that reason too, the number of partitions is fixed, so that Spark does not merge them.
+    """
+    fields = _fields(variants.repartition(shuffle_partitions(variants.sparkSession), "node"), rules)
+    holders = Window.partitionBy("field", "node")
+    can_recur = F.sum("uses").over(holders) >= rules.min_documents
+    branch = F.when(can_recur, F.bit_xor("variant").over(holders))
+    counted = fields.withColumns({"votes": F.count("*").over(holders), "branch": branch})
+    return counted.where(F.col("votes") > 1)
+
+
+def _shared_by_field(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
+    """The same as :func:`_shared_by_node` for nodes of any size, at the cost of shuffled tokens."""
     fields = _fields(variants, rules)
     branch = F.when(F.sum("uses") >= rules.min_documents, F.bit_xor("variant"))
     shared = scratch.save(
@@ -169,12 +205,16 @@ def _vote(variants: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFr
         .agg(F.count("*").alias("votes"), branch.alias("branch"))
         .where(F.col("votes") > 1)
     )
+    return fields.join(shared.hint("shuffle_hash"), "field")
+
+
+def _elected(shared: DataFrame) -> DataFrame:
+    """Each variant's ``template`` and ``branches``, from its ``shared`` fields by their votes."""
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "place", "field", "branch")))
     template = F.xxhash64(F.slice("ranked.field", 1, "needed"))
     branches = F.array_distinct(F.slice("ranked.branch", "needed", F.size("ranked")))
     return (
-        fields.join(shared.hint("shuffle_hash"), "field")
-        .groupBy("node", "variant", "needed")
+        shared.groupBy("variant", "node", "needed")
         .agg(ranked.alias("ranked"))
         .where(F.size("ranked") >= F.col("needed"))
         .select("variant", template.alias("template"), F.array_compact(branches).alias("branches"))

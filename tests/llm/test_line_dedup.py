@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from kerbline.llm import line_dedup
 from kerbline.llm.line_dedup import TemplateRules, drop_recurring_lines
+from kerbline.runtime.scratch import Scratch
 from tests.llm.support import Prose, assert_extras_kept, bag, table
 
 
@@ -109,6 +111,35 @@ def test_random_lines_match_the_plain_version(spark, as_if_large, rules):
     assert result == plain_version(rows, rules) != Counter(rows)
 
 
+def test_small_nodes_vote_without_shuffling_their_tokens(spark, as_if_large, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def watched_save(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", watched_save)
+    lines = CROWDED_LEAVES["names outvote constants"]
+    assert bag(drop_recurring_lines(table(spark, enumerate(lines))), "text") == {("",): len(lines)}
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", "\n".join(plans))
+    assert shuffle_keys
+    for keys in shuffle_keys:
+        assert "field#" not in keys and "needed#" not in keys
+
+
+@pytest.mark.parametrize("node_bytes", [0, 500], ids=["all nodes", "some nodes"])
+def test_nodes_too_large_for_one_task_vote_alike(spark, as_if_large, monkeypatch, node_bytes):
+    monkeypatch.setattr(line_dedup, "_NODE_BYTES", node_bytes)
+    pick = Prose(4).random
+
+    def line():
+        return " ".join(pick.choices("abcdefgh", [20, 9, *[1] * 6], k=pick.randint(5, 9)))
+
+    rows = [(n, "\n".join(line() for _ in range(5))) for n in range(150)]
+    result = bag(drop_recurring_lines(table(spark, rows)), "doc_id", "text")
+    assert result == plain_version(rows, TemplateRules()) != Counter(rows)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_odd_rows(spark, keep_first):
     first = "Menu\nfirst" if keep_first else "first"
