@@ -77,6 +77,27 @@ def with_batch_no(numbered: DataFrame, batch_keys: int) -> DataFrame:
     return numbered.withColumn(BATCH_NO, whole_quotient(F.col("key_position") - 1, batch_keys) + 1)
 
 
+def with_batch_of_key(
+    rows: DataFrame, numbered: DataFrame, batch_keys: int, batch_count: int
+) -> DataFrame:
+    """Give ``rows`` the ``batch_no`` that their key has among the ``numbered``, without a shuffle.
+
+    A batch is a range of keys, so a binary search of the batches' first keys finds it.
+    """
+    before = F.col("key_position") - 1
+    later_starts = (
+        numbered.where((before > 0) & (before % batch_keys == 0))
+        .agg(F.sort_array(F.collect_list("source_key")))
+        .scalar()
+    )
+    rows = rows.withColumn(BATCH_NO, F.lit(1))
+    for power in reversed(range((batch_count - 1).bit_length())):
+        further = F.col(BATCH_NO) + 2**power
+        is_reached = F.get(later_starts, further - 2) <= F.col("source_key")
+        rows = rows.withColumn(BATCH_NO, F.when(is_reached, further).otherwise(F.col(BATCH_NO)))
+    return rows.withColumn(BATCH_NO, F.col(BATCH_NO).cast("long"))
+
+
 @dataclass(frozen=True)
 class FirstKeys:
     """The first ``count`` pending ``keys``, and a filter that keeps those and not many more."""

@@ -78,7 +78,7 @@ def load_staging(
             batches = Batches.single(pending, keys, scratch)
         else:
             keys = with_key_position(keys, scratch)
-            batches = Batches.numbered(pending, keys, keys.count(), batch_keys, pass_keys)
+            batches = Batches.numbered(pending, keys, keys.count(), batch_keys, pass_keys, scratch)
         return load_with_quarantine(store, pending, batches, scratch, before_commit)
 
 
@@ -148,8 +148,9 @@ def _strict_pass(
     saved_key = Progress.from_store(store).last_source_key
     pending = rows_after(staging, saved_key)
     first = first_keys(pending, size * batch_keys, scratch, **_key_sets(store, saved_key))
+    in_range = pending.where(first.in_range)
     batches = Batches.numbered(
-        pending.where(first.in_range), first.keys, first.count, batch_keys, size * batch_keys
+        in_range, first.keys, first.count, batch_keys, size * batch_keys, scratch
     ).screen(scratch)
 
     failed_rows, guards = 0, ()

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import any_of, whole_quotient
 from kerbline.functions.parsing import valid_id
-from kerbline.loading.batches import rows_after, with_batch_no
+from kerbline.loading.batches import rows_after, with_batch_no, with_batch_of_key
 from kerbline.loading.normalize import is_sound, screened, write_requests
 from kerbline.loading.warehouse import Progress
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
 from kerbline.runtime.parallel import run_together
 from kerbline.runtime.scratch import Scratch
-from kerbline.runtime.sizing import spread
+from kerbline.runtime.sizing import is_small, spread
 from kerbline.schema import STAGING_COLUMNS
 from kerbline.sources.store import BATCH_NO, Part, TableStore
 
@@ -38,6 +38,8 @@ PASS_KEYS = 1_000_000_000
 _PASS_BATCHES = 10_000
 # The most commits of one pass. They are written one by one, so further batches share them.
 _PASS_COMMITS = 100
+# The most batches whose first keys go to every task. With more, rows are joined to their keys.
+_SEARCHED_BATCHES = 100_000
 
 # What the census of keys says about nearly all of them.
 _USUAL_KEY = {"copies": 1, "is_stored": False, "is_quarantined": False}
@@ -65,15 +67,28 @@ class Batches:
 
     @classmethod
     def numbered(
-        cls, pending: DataFrame, keys: DataFrame, key_count: int, batch_keys: int, pass_keys: int
+        cls,
+        pending: DataFrame,
+        keys: DataFrame,
+        key_count: int,
+        batch_keys: int,
+        pass_keys: int,
+        scratch: Scratch,
     ) -> Batches:
-        """The rows of the ``keys``, which have their positions, in runs of ``batch_keys`` keys."""
-        keys = with_batch_no(keys, batch_keys)
-        return cls(
-            lookup(spread(pending), keys, "source_key", "inner", key_rows="copies"),
-            count=math.ceil(key_count / batch_keys),
-            per_pass=batches_per_pass(batch_keys, pass_keys),
-        )
+        """The rows of the first pending ``keys``, which have positions, in runs of ``batch_keys``.
+
+        As in a single batch, only unusual keys are joined, so the raw rows can stay where they are.
+        """
+        count = math.ceil(key_count / batch_keys)
+        if is_small(keys) or count > _SEARCHED_BATCHES:
+            keys = with_batch_no(keys, batch_keys)
+            rows = lookup(spread(pending), keys, "source_key", "inner", key_rows="copies")
+        else:
+            last_key = keys.agg(F.max("source_key")).scalar()
+            rows = cls.single(pending, keys.drop("key_position"), scratch).rows
+            rows = rows.where(F.col("source_key") <= last_key)
+            rows = with_batch_of_key(rows, keys, batch_keys, count)
+        return cls(rows, count, per_pass=batches_per_pass(batch_keys, pass_keys))
 
     def where(self, condition: Column) -> Batches:
         """The same batches with only some of their rows."""

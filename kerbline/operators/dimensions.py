@@ -13,6 +13,7 @@ from kerbline.functions.reuse import built_once
 from kerbline.functions.text import match_key
 from kerbline.operators.joins import lookup, narrowed
 from kerbline.operators.numbering import distinct_number
+from kerbline.runtime.sizing import is_small
 from kerbline.schema import Dimension
 
 
@@ -65,12 +66,22 @@ def resolve_members(
 
 
 def with_member_id(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Replace the natural-key fields of ``rows`` with the id from their resolved ``members``."""
+    """Replace the natural-key fields of ``rows`` with the id from their resolved ``members``.
+
+    Every row's member is among those. A hash that tells them all apart therefore finds the same
+    id as the long text, and takes its place where the rows may have to be shuffled.
+    """
     keyed = rows.withColumn("member", member_of(dimension)).drop(*dimension.fields)
     ids = members.select("member", dimension.id_column, "uses")
+    if not is_small(ids) and _hashed(ids).groupBy("member").count().where("count > 1").isEmpty():
+        keyed, ids = _hashed(keyed), _hashed(ids)
     return lookup(keyed, ids, "member", key_rows="uses").drop("member", "uses")
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("member", F.xxhash64("member"))
+
+
 def merge_members(rows: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The stored rows unchanged, plus one row for each unseen member, told apart by ``is_new``."""
     columns = (dimension.id_column, *dimension.fields)

@@ -1,5 +1,6 @@
 """Batches, commits, restarts and guards of the two loaders."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from kerbline.loading import batches, passes
 from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.passes import Batches
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
+from kerbline.operators import dimensions
 from kerbline.plans import reports
 from kerbline.quality.audits import require_integrity
 from kerbline.runtime.scratch import Scratch
@@ -247,6 +249,52 @@ def test_a_batch_saves_about_its_own_keys_however_many_are_pending(spark, store,
     assert max(saved_rows) < 1000
 
 
+def test_raw_rows_are_not_shuffled_to_find_their_batch(
+    spark, store, tmp_path, configure, monkeypatch
+):
+    fields = {name: F.lit(value).cast("string") for name, value in raw(0).items()}
+    fields["unique_key"] = F.greatest("id", F.lit(100_001)).cast("string")
+    spark.range(100_000, 150_000).withColumns(fields).drop("id").write.parquet(f"{tmp_path}/raw")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    plans, screen = [], Batches.screen
+
+    def watched_screen(unscreened, *arguments, **options):
+        plans.append(unscreened.rows._jdf.queryExecution().executedPlan().toString())
+        return screen(unscreened, *arguments, **options)
+
+    monkeypatch.setattr(Batches, "screen", watched_screen)
+    progress = load_staging(spark.read.parquet(f"{tmp_path}/raw"), store, 12_000)
+    assert progress == Progress(1, "149999", 50_000, 49_998)
+    (plan,) = plans
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|hashpartitioning", plan)
+
+
+@pytest.mark.parametrize(
+    ("batch_keys", "searched"), [(1, 100), (2, 100), (3, 100), (5, 100), (30, 100), (2, 3)]
+)
+def test_rows_get_the_batch_of_their_key(spark, as_if_large, monkeypatch, batch_keys, searched):
+    monkeypatch.setattr(passes, "_SEARCHED_BATCHES", searched)
+    copies = Counter(["", "", "7", "7", "X9", "é", "ü", "ü", *map(str, range(14))])
+    first = sorted(copies)[:-1]
+    pending = batches.rows_after(staging(spark, *map(raw, copies.elements())), None)
+    key_sets = {"is_stored": pending.where("source_key = '3'"), "is_quarantined": pending.limit(0)}
+    with Scratch(spark) as scratch:
+        keys = batches.first_keys(pending, len(first), scratch, **key_sets).keys
+        cut = Batches.numbered(pending, keys, len(first), batch_keys, 1000, scratch)
+        found = Counter(tuples(cut.rows, "source_key", "batch_no", "copies", "is_stored"))
+    assert found == {
+        (key, place // batch_keys + 1, copies[key], key == "3"): copies[key]
+        for place, key in enumerate(first)
+    }
+
+
+def test_places_with_one_hash_keep_their_own_ids(spark, store, as_if_large, monkeypatch):
+    monkeypatch.setattr(dimensions, "_hashed", lambda table: table.withColumn("member", F.lit(0)))
+    load_staging(staging(spark, raw(1, city="Here"), raw(2, city="Elsewhere")), store)
+    placed = store.read("service_request").join(store.read("incident_location"), "location_id")
+    assert sorted(placed.select("request_id", "city").collect()) == [(1, "Here"), (2, "Elsewhere")]
+
+
 def test_too_low_a_bound_on_a_batch_is_raised(spark, monkeypatch):
     bounds = iter(["1", "2", "4"])
     monkeypatch.setattr(batches, "_key_beyond", lambda pending, count: next(bounds))
