@@ -12,6 +12,7 @@ from kerbline.operators.shaping import stack
 from kerbline.raw.typed import standard_agency_name
 from kerbline.sources.store import BATCH_NO
 
+AGENCY_FIELDS = ("agency_code", "agency_name")
 NAME_CONFLICT = "agency_name_conflict"
 
 
@@ -20,9 +21,11 @@ def agency_names(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``agency_key`` and ``name_key`` are the folded texts. ``stored_code`` and ``stored_name`` are
     set on the stored pair; ``batch_no`` is where the pair first occurs, 0 if it is stored.
+    ``rows`` that are summed up already say in ``row_count`` how many each stands for.
     """
+    count = F.sum("row_count") if "row_count" in rows.columns else F.count("*")
     staged = rows.groupBy("agency_code", "agency_name").agg(
-        F.count("*").alias("staged_rows"), F.min(BATCH_NO).alias(BATCH_NO)
+        count.alias("staged_rows"), F.min(BATCH_NO).alias(BATCH_NO)
     )
     code, name = F.col("agency_code"), F.col("agency_name")
     known = stored.withColumns(

@@ -68,8 +68,14 @@ def key_census(pending: DataFrame, **key_sets: DataFrame) -> DataFrame:
 
 
 def with_key_position(keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each of the distinct keys its ``key_position`` in text order, from 1."""
-    return with_position(keys, "source_key", "key_position", scratch)
+    """Give each distinct key its ``key_position`` in text order, from 1 to ``key_count``."""
+    return with_position(keys, "source_key", "key_position", scratch, count_as="key_count")
+
+
+def count_keys(numbered: DataFrame) -> int:
+    """How many keys :func:`with_key_position` has numbered, which any one of them tells."""
+    key = numbered.select("key_count").first()
+    return key.key_count if key else 0
 
 
 def with_batch_no(numbered: DataFrame, batch_keys: int) -> DataFrame:
@@ -122,7 +128,7 @@ def first_keys(
         in_range = F.lit(True) if bound is None else F.col("source_key") <= bound
         sets = {flag: keys.where(in_range) for flag, keys in key_sets.items()}
         keys = with_key_position(key_census(pending.where(in_range), **sets), scratch)
-        found = keys.count()
+        found = count_keys(keys)
         if bound is None or found > wanted:
             first = keys.where(F.col("key_position") <= wanted)
             return FirstKeys(first, min(found, wanted), in_range, found > wanted)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbline.loading.agencies import agency_names, agency_roster
 from kerbline.loading.batches import (
     BATCH_KEYS,
+    count_keys,
     first_keys,
     key_census,
     require_count,
@@ -78,7 +79,8 @@ def load_staging(
             batches = Batches.single(pending, keys, scratch)
         else:
             keys = with_key_position(keys, scratch)
-            batches = Batches.numbered(pending, keys, keys.count(), batch_keys, pass_keys, scratch)
+            key_count = count_keys(keys)
+            batches = Batches.numbered(pending, keys, key_count, batch_keys, pass_keys, scratch)
         return load_with_quarantine(store, pending, batches, scratch, before_commit)
 
 

@@ -17,8 +17,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbline.functions.measures import any_of, whole_quotient
+from kerbline.functions.measures import any_of, total, whole_quotient
 from kerbline.functions.parsing import valid_id
+from kerbline.loading.agencies import AGENCY_FIELDS
 from kerbline.loading.batches import rows_after, with_batch_no, with_batch_of_key
 from kerbline.loading.normalize import is_sound, screened, write_requests
 from kerbline.loading.warehouse import Progress
@@ -50,17 +51,21 @@ BeforeCommit = Callable[[int, int], None]
 
 @dataclass(frozen=True)
 class Batches:
-    """Rows with their key's census and batch number, of which the first ``count`` batches load."""
+    """Rows with their key's census and batch number, of which the first ``count`` batches load.
+
+    Screened rows come with a small ``summary``, which answers questions about their agencies,
+    failed checks and totals without another scan.
+    """
 
     rows: DataFrame
     count: int
     per_pass: int
+    summary: DataFrame | None = None
 
     @classmethod
     def single(cls, pending: DataFrame, keys: DataFrame, scratch: Scratch) -> Batches:
         """All rows as one batch. Only unusual keys are joined, and they can often be broadcast."""
-        unusual = keys.where(any_of(F.col(name) != value for name, value in _USUAL_KEY.items()))
-        saved = scratch.save_if_large(unusual)
+        saved = scratch.save_if_large(keys.where(_is_unusual()))
         rows = lookup(spread(pending), saved, "source_key", key_rows="copies")
         rows = rows.fillna(_USUAL_KEY).withColumn(BATCH_NO, F.lit(1).cast("long"))
         return cls(rows, count=1, per_pass=1)
@@ -80,35 +85,47 @@ class Batches:
         As in a single batch, only unusual keys are joined, so the raw rows can stay where they are.
         """
         count = math.ceil(key_count / batch_keys)
+        keys = keys.drop("key_count")
         if is_small(keys) or count > _SEARCHED_BATCHES:
             keys = with_batch_no(keys, batch_keys)
             rows = lookup(spread(pending), keys, "source_key", "inner", key_rows="copies")
         else:
-            last_key = keys.agg(F.max("source_key")).scalar()
-            rows = cls.single(pending, keys.drop("key_position"), scratch).rows
+            position = F.col("key_position")
+            is_boundary = ((position - 1) % batch_keys == 0) | (position == key_count)
+            needed = scratch.save(keys.where(is_boundary | _is_unusual()))
+            last_key = needed.agg(F.max("source_key")).scalar()
+            rows = cls.single(pending, needed.drop("key_position"), scratch).rows
             rows = rows.where(F.col("source_key") <= last_key)
-            rows = with_batch_of_key(rows, keys, batch_keys, count)
+            rows = with_batch_of_key(rows, needed, batch_keys, count)
         return cls(rows, count, per_pass=batches_per_pass(batch_keys, pass_keys))
 
     def where(self, condition: Column) -> Batches:
-        """The same batches with only some of their rows."""
-        return replace(self, rows=self.rows.where(condition))
+        """The same batches with only some of their rows; once screened, by a summary's columns."""
+        summary = None if self.summary is None else self.summary.where(condition)
+        return replace(self, rows=self.rows.where(condition), summary=summary)
 
     def before(self, batch_no: int) -> Batches:
         """The batches that come before the given one."""
         return replace(self.where(F.col(BATCH_NO) < batch_no), count=batch_no - 1)
 
-    def screen(self, scratch: Scratch, keep_rejected: bool = False) -> Batches:
-        """Convert and check the raw rows once, and save them in a folder per pass.
+    def screen(
+        self, scratch: Scratch, keep_rejected: bool = False, is_doubtful: Column | None = None
+    ) -> Batches:
+        """Convert and check the raw rows once, save them in a folder per pass, and sum them up.
 
-        With ``keep_rejected``, a row that fails a check carries its staged fields as ``raw``.
+        With ``keep_rejected``, a row that fails a check or ``is_doubtful`` carries its staged
+        fields as ``raw`` and is marked ``has_raw``. A single pass saves such rows in a folder of
+        their own, so that they can be read without the rest.
         """
         kept = ["source_key", *_USUAL_KEY, BATCH_NO, self.pass_of_batch().alias("pass_no")]
-        if keep_rejected:
-            kept.append(F.when(~is_sound(), F.struct(*STAGING_COLUMNS)).alias("raw"))
-        rows = screened(self.rows, F.col("copies") > 1, *kept)
         folders = ["pass_no"] if self.count > self.per_pass else []
-        return replace(self, rows=scratch.save(rows, folders))
+        if keep_rejected:
+            has_raw = ~is_sound() if is_doubtful is None else ~is_sound() | is_doubtful
+            raw = F.when(has_raw, F.struct(*STAGING_COLUMNS))
+            kept += [raw.alias("raw"), has_raw.alias("has_raw")]
+            folders = folders or ["has_raw"]
+        rows = scratch.save(screened(self.rows, F.col("copies") > 1, *kept), folders)
+        return replace(self, rows=rows, summary=scratch.save(_summary(rows)))
 
     def pass_of_batch(self) -> Column:
         """The pass, from 0, that a row's batch belongs to."""
@@ -135,22 +152,23 @@ def load_batches(
     progress = Progress.from_store(store)
     parts: dict[str, Part] = {}
 
-    def totals_after_side_writes(rows: DataFrame, pass_no: int) -> list[Row]:
+    def totals_after_side_writes(summary: DataFrame, pass_no: int) -> list[Row]:
         if pass_no == 0:
             parts.update(run_together(store.spark, side_writes))
         if "quarantine" in parts:
             rejected = rows_after(store.read_batches(parts["quarantine"]), None)
             in_pass = rejected.where(batches.pass_of_batch() == pass_no)
-            rows = stack([rows, in_pass.select("source_key", BATCH_NO)])
-        return _batch_totals(rows)
+            each = in_pass.select("source_key", BATCH_NO, F.lit(1).alias("row_count"))
+            summary = stack([summary, each])
+        return _batch_totals(summary)
 
     for pass_no in range(math.ceil(batches.count / batches.per_pass)):
-        rows = batches.rows.where(F.col("pass_no") == pass_no)
+        current = batches.where(F.col("pass_no") == pass_no)
         written, totals = run_together(
             store.spark,
             {
-                "requests": partial(write_requests, store, rows.where(is_new()), scratch),
-                "totals": partial(totals_after_side_writes, rows, pass_no),
+                "requests": partial(write_requests, store, current.rows.where(is_new()), scratch),
+                "totals": partial(totals_after_side_writes, current.summary, pass_no),
             },
         ).values()
         parts |= written
@@ -172,16 +190,37 @@ def is_new() -> Column:
     return is_sound() & ~F.col("is_stored")
 
 
-def _batch_totals(rows: DataFrame) -> list[Row]:
+def _is_unusual() -> Column:
+    return any_of(F.col(name) != value for name, value in _USUAL_KEY.items())
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of screened rows by batch, failed checks, key flags and, if sound, agency.
+
+    ``source_key`` is the last key of a group, and null for a group of invalid keys.
+    """
+    number = valid_id(F.col("source_key"))
+    agency = (F.when(is_sound(), F.col(name)).alias(name) for name in AGENCY_FIELDS)
+    # Valid keys of one length sort like their numbers, whose maximum needs no sort of the rows.
+    digits = F.length(number.cast("string")).alias("digits")
+    return (
+        rows.groupBy("pass_no", BATCH_NO, "reasons", "is_stored", "is_quarantined", *agency, digits)
+        .agg(F.count("*").alias("row_count"), F.max(number).cast("string").alias("source_key"))
+        .drop("digits")
+    )
+
+
+def _batch_totals(summary: DataFrame) -> list[Row]:
     """What each batch of a pass adds to the progress, in order.
 
     Only valid keys count. A sound row whose key is in quarantine was counted when it went there.
     """
     is_valid = F.isnotnull(valid_id(F.col("source_key")))
-    totals = rows.groupBy(BATCH_NO).agg(
+    is_processed = is_valid & ~F.col("is_quarantined").eqNullSafe(True)
+    totals = summary.groupBy(BATCH_NO).agg(
         F.max(F.when(is_valid, F.col("source_key"))).alias("last_key"),
-        F.count_if(is_valid & ~F.col("is_quarantined").eqNullSafe(True)).alias("processed"),
-        F.count_if(is_new()).alias("inserted"),
+        total(F.when(is_processed, F.col("row_count"))).alias("processed"),
+        total(F.when(is_new(), F.col("row_count"))).alias("inserted"),
     )
     return sorted(totals.collect(), key=lambda batch: batch[BATCH_NO])
 

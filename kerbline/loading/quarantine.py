@@ -5,10 +5,18 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.loading.agencies import NAME_CONFLICT, agency_names, agency_roster, with_name_check
+from kerbline.functions.text import match_key
+from kerbline.loading.agencies import (
+    AGENCY_FIELDS,
+    NAME_CONFLICT,
+    admitted_agencies,
+    agency_names,
+    agency_roster,
+    with_name_check,
+)
 from kerbline.loading.batches import rows_after
 from kerbline.loading.normalize import conformed, is_sound, write_agencies
 from kerbline.loading.passes import Batches, BeforeCommit, load_batches
@@ -23,6 +31,11 @@ from kerbline.sources.store import BATCH_NO, Part, TableStore
 
 QUARANTINE_TABLES = ("quarantine", "held_agency_name")
 
+# The most stored agencies whose names go to every task. With more, disputed rows are read again.
+_LISTED_AGENCIES = 1000
+# A key with its census and batch, which are the same in all its rows.
+_KEY_COLUMNS = ("source_key", "copies", "is_stored", BATCH_NO)
+
 
 def load_with_quarantine(
     store: TableStore,
@@ -39,17 +52,25 @@ def load_with_quarantine(
     not added or counted again. With ``holds_loaded_rows``, one row under each stored key is taken
     to be the one that was loaded, and is left out as well.
     """
-    batches = batches.screen(scratch, keep_rejected=True)
-    if not batches.rows.isEmpty():
+    is_doubtful = _lacks_stored_name(store.read("agency"))
+    batches = batches.screen(scratch, keep_rejected=True, is_doubtful=is_doubtful)
+    if not batches.summary.isEmpty():
         # Names held back earlier stay in the pool: a restart no longer sees the rows behind them.
-        held_before = store.read("held_agency_name").withColumn(BATCH_NO, F.lit(0))
-        named = stack([batches.rows.where(is_sound()).select(held_before.columns), held_before])
+        held_before = store.read("held_agency_name").withColumns(
+            {BATCH_NO: F.lit(0), "row_count": F.lit(1)}
+        )
+        named = stack([batches.summary.where(is_sound()).select(held_before.columns), held_before])
         names = scratch.save(agency_names(named, store.read("agency")))
         roster = scratch.save(agency_roster(names))
         checked = with_name_check(batches.rows, roster)
+        summary = with_name_check(batches.summary, roster)
 
         def write_rejected_rows() -> Part:
-            rejected = _newly_rejected(store, pending, checked, roster, scratch)
+            failed = checked.where(~is_sound())
+            rejected = failed.where("has_raw").select("raw.*", *_KEY_COLUMNS)
+            if is_doubtful is None:
+                rejected = stack([rejected, _disputed_rows(pending, failed, roster, scratch)])
+            rejected = _newly_rejected(store, rejected, failed, scratch)
             if holds_loaded_rows:
                 rejected = _without_loaded_rows(scratch.save(rejected), store)
             return store.write("quarantine", _with_reasons(rejected))
@@ -59,12 +80,26 @@ def load_with_quarantine(
             "held_agency_name": partial(_write_held_names, store, names, roster),
             "quarantine": write_rejected_rows,
         }
-        sound = replace(batches, rows=checked.where(is_sound()))
+        sound = replace(batches, rows=checked, summary=summary).where(is_sound())
         load_batches(store, sound, scratch, side_writes, before_commit)
     _correct_agency_names(store)
     return Progress.from_store(store)
 
 
+def _lacks_stored_name(stored: DataFrame) -> Column | None:
+    """Whether a raw row's agency is not stored under the row's name; no other row can be disputed.
+
+    None if too many agencies are stored to list them, or none, which would put every row in doubt.
+    """
+    no_rows = stored.limit(0).withColumn(BATCH_NO, F.lit(0))
+    admitted = admitted_agencies(agency_roster(agency_names(no_rows, stored)))
+    pairs = admitted.select(match_key(AGENCY_FIELDS)).take(_LISTED_AGENCIES + 1)
+    if not 0 < len(pairs) <= _LISTED_AGENCIES:
+        return None
+    fields = checked_fields()
+    return ~match_key(fields[name] for name in AGENCY_FIELDS).isin([pair for (pair,) in pairs])
+
+
 def _correct_agency_names(store: TableStore) -> None:
     """Give stored agencies their standard names, unless a batch has just done so."""
     agencies = store.read("agency")
@@ -82,36 +117,36 @@ def _write_held_names(store: TableStore, names: DataFrame, roster: DataFrame) ->
     return store.write("held_agency_name", conformed(with_first_commit, "held_agency_name"))
 
 
-def _newly_rejected(
-    store: TableStore, pending: DataFrame, checked: DataFrame, roster: DataFrame, scratch: Scratch
+def _disputed_rows(
+    pending: DataFrame, failed: DataFrame, roster: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """The rejected raw rows that the quarantine lacks, with their key's census and batch.
+    """The raw rows of those ``failed`` ones that screening has not kept, read from staging again.
 
-    Screening has kept the rows that fail a check. Those with a disputed agency name are picked
-    from staging by the roster, before any join on keys, so no loaded row is shuffled in full.
+    They are picked by the roster, before any join on keys, so no loaded row is shuffled in full.
     """
-    keys = scratch.save(
-        checked.where(~is_sound())
-        .groupBy("source_key", "copies", "is_stored", "is_quarantined", BATCH_NO)
-        .agg(F.every(F.col("reasons") == NAME_CONFLICT).alias("is_disputed"))
-    )
+    keys = scratch.save(failed.where(~F.col("has_raw")).select(*_KEY_COLUMNS))
     fields = checked_fields()
     named = pending.select(
         "source_key",
         F.struct(*STAGING_COLUMNS).alias("raw"),
-        *(fields[name].alias(name) for name in ("agency_code", "agency_name")),
+        *(fields[name].alias(name) for name in AGENCY_FIELDS),
         F.lit("").alias("reasons"),
     )
     suspects = with_name_check(named, roster).where(~is_sound())
-    disputed = lookup(suspects, keys.where("is_disputed"), "source_key", "left_semi")
-    rejected = stack([checked.select("raw").dropna(), disputed.select("raw")]).select("raw.*")
-    if store.parts("quarantine"):
-        met_again = scratch.save_if_large(keys.where("is_quarantined").select("source_key"))
-        quarantined = rows_after(store.read("quarantine"), None)
-        earlier = lookup(quarantined, met_again, "source_key", "left_semi")
-        rejected = rejected.exceptAll(earlier.select(*STAGING_COLUMNS))
-    keyed = rows_after(rejected.hint("rebalance"), None)
-    return lookup(keyed, keys, "source_key", "inner", key_rows="copies")
+    disputed = lookup(suspects, keys, "source_key", "inner", key_rows="copies")
+    return disputed.select("raw.*", *_KEY_COLUMNS)
+
+
+def _newly_rejected(
+    store: TableStore, rejected: DataFrame, failed: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The ``rejected`` raw rows that the quarantine lacks; ``failed`` are the same as screened."""
+    met_again = failed.where("is_quarantined").select(*_KEY_COLUMNS)
+    if store.parts("quarantine") and not met_again.isEmpty():
+        keys = scratch.save(met_again.distinct())
+        earlier = lookup(rows_after(store.read("quarantine"), None), keys, "source_key", "inner")
+        rejected = rejected.exceptAll(earlier.select(rejected.columns))
+    return rejected.hint("rebalance")
 
 
 def _without_loaded_rows(rejected: DataFrame, store: TableStore) -> DataFrame:

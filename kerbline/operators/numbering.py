@@ -12,12 +12,14 @@ from kerbline.runtime.scratch import Scratch
 from kerbline.runtime.sizing import shuffle_partitions
 
 
-def with_position(rows: DataFrame, key: str, name: str, scratch: Scratch) -> DataFrame:
+def with_position(
+    rows: DataFrame, key: str, name: str, scratch: Scratch, count_as: str | None = None
+) -> DataFrame:
     """Add each row's exact place, from 1, in the order of the distinct values of ``key``.
 
     Rows are sorted into ranges and numbered inside each. The ranges are saved, since Spark
     would draw other boundaries next time, and one count per range turns local numbers into
-    global ones.
+    global ones. ``count_as`` names a further column for the number of all rows.
     """
     ranged = scratch.save(
         rows.repartitionByRange(key)
@@ -31,9 +33,10 @@ def with_position(rows: DataFrame, key: str, name: str, scratch: Scratch) -> Dat
         position += size
     # One row per shuffle partition, whatever the size of the data.
     shifts = literal_table(rows.sparkSession, offsets, "_range int, _offset long")
-    return ranged.join(F.broadcast(shifts), "_range").select(
+    numbered = ranged.join(F.broadcast(shifts), "_range").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
     )
+    return numbered.withColumn(count_as, F.lit(position - 1)) if count_as else numbered
 
 
 def with_running_totals(rows: DataFrame, number: str, amounts: Mapping[str, str]) -> DataFrame:

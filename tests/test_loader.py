@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbline.errors import TargetBusyError
-from kerbline.loading import batches, passes
+from kerbline.loading import batches, passes, quarantine
 from kerbline.loading.loader import catch_up, load_staging, load_until_error
 from kerbline.loading.passes import Batches
 from kerbline.loading.warehouse import Progress, continued_target, relational_tables
@@ -16,7 +17,7 @@ from kerbline.operators import dimensions
 from kerbline.plans import reports
 from kerbline.quality.audits import require_integrity
 from kerbline.runtime.scratch import Scratch
-from kerbline.schema import STANDARD_AGENCY_NAMES
+from kerbline.schema import STAGING_COLUMNS, STANDARD_AGENCY_NAMES
 from kerbline.sources.store import TableStore, open_target
 from kerbline.sources.tables import read_table
 from tests.support import model, rows
@@ -249,6 +250,80 @@ def test_a_batch_saves_about_its_own_keys_however_many_are_pending(spark, store,
     assert max(saved_rows) < 1000
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """A function that counts a test's Parquet scans so far that read all the given columns."""
+    found = []
+
+    def watch(owner, name):
+        action = getattr(owner, name)
+
+        def watched(caller, *arguments, **options):
+            query = (caller._df if owner is DataFrameWriter else caller)._jdf.queryExecution()
+            plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+            for schema in re.findall(r"ReadSchema: struct<(.*)>", plan):
+                found.append(set(re.findall(r"(\w+):", schema)))
+            return action(caller, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(DataFrameWriter, "parquet")
+    for name in ("collect", "count", "isEmpty"):
+        watch(type(spark.range(0)), name)
+    return lambda *names, without=None: sum(
+        read >= set(names) and without not in read for read in found
+    )
+
+
+def saved_staging(spark, folder, *staged):
+    return read_table(spark, rows.write_folder(folder, staging_request=staged), "staging_request")
+
+
+def test_a_load_reads_the_staged_fields_once(spark, loaded, tmp_path, as_if_large, scans):
+    disputed = [raw(3, agency_name="Gardens Office"), raw(4, agency="TWO", agency_name="A")]
+    others = [raw(2), raw(5, agency="TWO", agency_name="B"), raw(6, latitude="north")]
+    staged = saved_staging(spark, tmp_path / "raw", *disputed, *others)
+
+    assert load_staging(staged, loaded, 2) == Progress(1, "6", 5, 1)
+
+    assert scans("unique_key", "agency_name", without="raw") == 1
+    # Of the numbered keys: the sizes of their ranges, and the boundaries with the unusual keys.
+    assert scans("_serial") == 2
+    # Of the screened rows: one summary serves the agency names and the totals.
+    assert scans("source_key", "reasons", "is_quarantined", without="row_count") == 1
+
+
+@pytest.mark.parametrize("listed", [1000, 1], ids=["kept at screening", "read again"])
+def test_odd_and_disputed_rows_are_quarantined_once_as_staged(spark, loaded, monkeypatch, listed):
+    monkeypatch.setattr(quarantine, "_LISTED_AGENCIES", listed)
+    sound = [
+        raw(1),
+        raw(10, agency=" párks", agency_name="PARKS OFFICE "),
+        raw(100, agency="dhs", agency_name="Any Name"),
+        raw(80, agency="NEW", agency_name="New Office"),
+        raw(9, agency="NEW", agency_name="New Office"),
+    ]
+    rejected = [
+        *[(raw(None), "missing_required")] * 2,
+        (raw(" "), "missing_required"),
+        *[(raw(2), "repeated_key")] * 2,
+        (raw(" 20", agency_name=" Gardens Office", ward="7"), "agency_name_conflict"),
+        (raw(21, agency="TWO", agency_name="A"), "agency_name_conflict"),
+        (raw(7, agency="two", agency_name="B"), "agency_name_conflict"),
+        (raw(70, agency=None, agency_name=None), "missing_required"),
+        (raw("X9"), "invalid_key"),
+    ]
+    staged = staging(spark, *sound, *(row for row, _ in rejected))
+    with pytest.raises(Crash):
+        load_staging(staged, loaded, 7, before_commit=crash_at(2))
+    assert Progress.from_store(reopened(loaded)) == Progress(1, "21", 7, 2)
+
+    assert load_staging(staged, reopened(loaded)) == Progress(1, "9", 11, 4)
+    assert column(loaded, "service_request", "request_id") == [1, 9, 10, 80, 100]
+    found = tuples(reopened(loaded).read("quarantine"), *STAGING_COLUMNS, "reasons")
+    assert Counter(found) == Counter((*map(row.get, STAGING_COLUMNS), why) for row, why in rejected)
+
+
 def test_raw_rows_are_not_shuffled_to_find_their_batch(
     spark, store, tmp_path, configure, monkeypatch
 ):
