batch_load_until_error: judge batches without rescanning them

Symptom: A strict load of 1.0 M staged rows read 23.3 M rows and screened 951,180 to commit 500,000.
Evidence: Each pass read its screened rows four times for the guards and again for the agencies, searched the stored dimensions for repeats anew, and screened batches beyond a key already known to repeat.
Fix: Guards and agencies use the screening summary, both ambiguity guards share one scan, stored repeats are found once per load, and screening ends with the first batch that repeats a key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 1095 s, shuffle 2.23 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.24 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4512 -> 3532 s, shuffle 12.55 -> 11.39 GB, spill 0.00 -> 0.00 GB, read 20.04 -> 17.61 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1312 -> 1042 s, shuffle 2.31 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.24 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,7 @@ with all their rows, which means that a repeated key is never split over two bat
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +113,15 @@ class FirstKeys:
     in_range: Column
     has_more: bool
 
+    def through_first_repeat(self, batch_keys: int) -> FirstKeys:
+        """The keys up to the end of the first batch in which one repeats, or all if none does."""
+        [position] = self.keys.where(F.col("copies") > 1).agg(F.min("key_position")).first()
+        end = math.ceil(position / batch_keys) * batch_keys if position else self.count
+        if end >= self.count:
+            return self
+        keys = self.keys.where(F.col("key_position") <= end)
+        return replace(self, keys=keys, count=end, has_more=True)
+
 
 def first_keys(
     pending: DataFrame, wanted: int, scratch: Scratch, **key_sets: DataFrame

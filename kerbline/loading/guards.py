@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.measures import total
 from kerbline.loading.agencies import NAME_CONFLICT, agency_names
 from kerbline.loading.normalize import is_sound
-from kerbline.loading.passes import is_new
+from kerbline.loading.passes import Batches, is_new
 from kerbline.operators.dimensions import member_of, stored_members
 from kerbline.operators.joins import lookup
 from kerbline.operators.shaping import stack
@@ -66,30 +68,46 @@ def mapping_summary(matched: DataFrame) -> DataFrame:
     )
 
 
-def first_breaches(rows: DataFrame, store: TableStore, scratch: Scratch) -> dict[str, int]:
-    """For each guard that screened ``rows`` break, the first batch that breaks it.
+def repeated_members(store: TableStore, scratch: Scratch) -> dict[Dimension, DataFrame]:
+    """For each dimension that has any, the members stored more than once. Loading adds none."""
+    repeated = {}
+    for dimension in DIMENSIONS:
+        members = stored_members(store.read(dimension.table), dimension)
+        saved = scratch.save(members.where(F.col("copies") > 1).select("member"))
+        if not saved.isEmpty():
+            repeated[dimension] = saved
+    return repeated
+
+
+def first_breaches(
+    batches: Batches, store: TableStore, repeated: Mapping[Dimension, DataFrame]
+) -> dict[str, int]:
+    """For each guard that screened ``batches`` break, the first batch that breaks it.
 
-    All batches can be judged at once. Loading one adds no ambiguous dimension row, and it
-    affects later ones only through its agency names, whose first batches are known.
+    All batches can be judged at once. Loading one adds nothing to the :func:`repeated_members`,
+    and it affects later ones only through its agency names, whose first batches are known.
     """
     guard = F.explode(F.split("reasons", ",")).alias("guard")
-    bad_values = rows.where(~is_sound()).select(guard, BATCH_NO)
+    bad_values = batches.summary.where(~is_sound()).select(guard, BATCH_NO)
 
     nth_name = F.row_number().over(Window.partitionBy("agency_key").orderBy(BATCH_NO))
     second_names = (
-        agency_names(rows.where(is_sound()), store.read("agency"))
+        agency_names(batches.summary.where(is_sound()), store.read("agency"))
         .withColumn("nth_name", nth_name)
         .where(F.col("nth_name") == 2)
         .select(F.lit(NAME_CONFLICT).alias("guard"), BATCH_NO)
     )
 
-    def ambiguous(dimension: Dimension) -> DataFrame:
-        members = stored_members(store.read(dimension.table), dimension)
-        repeated = scratch.save_if_large(members.where(F.col("copies") > 1).select("member"))
-        keyed = rows.where(is_new()).select(member_of(dimension).alias("member"), BATCH_NO)
-        return lookup(keyed, repeated, "member", "left_semi").select(
-            F.lit(f"ambiguous_{dimension.table}").alias("guard"), BATCH_NO
-        )
+    breaches = [bad_values, second_names]
+    if repeated:
+        breaches.append(_ambiguous_matches(batches.rows.where(is_new()), repeated))
+    return dict(stack(breaches).groupBy("guard").agg(F.min(BATCH_NO)).collect())
+
 
-    breaches = stack([bad_values, second_names, *map(ambiguous, DIMENSIONS)])
-    return dict(breaches.groupBy("guard").agg(F.min(BATCH_NO)).collect())
+def _ambiguous_matches(rows: DataFrame, repeated: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """A ``guard`` and batch for each repeated member that a row has, from one scan of the rows."""
+    guards = {dimension: f"ambiguous_{dimension.table}" for dimension in repeated}
+    for dimension, guard in guards.items():
+        named = repeated[dimension].withColumn(guard, F.lit(guard))
+        rows = lookup(rows.withColumn("member", member_of(dimension)), named, "member")
+    return rows.select(F.explode(F.array(*guards.values())).alias("guard"), BATCH_NO).dropna()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,12 +26,13 @@ from kerbline.loading.batches import (
     stored_keys,
     with_key_position,
 )
-from kerbline.loading.guards import first_breaches
+from kerbline.loading.guards import first_breaches, repeated_members
 from kerbline.loading.normalize import write_agencies
 from kerbline.loading.passes import PASS_KEYS, Batches, BeforeCommit, batches_per_pass, load_batches
 from kerbline.loading.quarantine import QUARANTINE_TABLES, load_with_quarantine
 from kerbline.loading.warehouse import Progress, create_tables
 from kerbline.runtime.scratch import Scratch
+from kerbline.schema import Dimension
 from kerbline.sources.store import BATCH_NO, TableStore
 
 log = logging.getLogger(__name__)
@@ -129,41 +131,52 @@ def load_until_error(
     """
     require_count("max_batches", max_batches)
     require_count("batch_keys", batch_keys)
-    with store.writing():
+    with store.writing(), Scratch(store.spark) as for_all_passes:
         create_tables(store, *QUARANTINE_TABLES)
+        repeated = repeated_members(store, for_all_passes)
         committed = 0
         while True:
             left = math.inf if max_batches is None else max_batches - committed
             wanted = _PASS_GROWTH * committed or _FIRST_PASS_BATCHES
             size = min(wanted, batches_per_pass(batch_keys, pass_keys), left)
             with Scratch(store.spark) as scratch:
-                outcome, has_more = _strict_pass(staging, store, size, batch_keys, scratch)
+                outcome, has_more = _strict_pass(
+                    staging, store, size, batch_keys, repeated, scratch
+                )
             committed += outcome.batches_committed
             if outcome.failed_guards or not has_more or committed == max_batches:
                 return replace(outcome, batches_committed=committed)
 
 
 def _strict_pass(
-    staging: DataFrame, store: TableStore, size: int, batch_keys: int, scratch: Scratch
+    staging: DataFrame,
+    store: TableStore,
+    size: int,
+    batch_keys: int,
+    repeated: Mapping[Dimension, DataFrame],
+    scratch: Scratch,
 ) -> tuple[StrictOutcome, bool]:
     """Load the next ``size`` batches up to a breach, and tell whether any keys lie beyond them."""
     saved_key = Progress.from_store(store).last_source_key
     pending = rows_after(staging, saved_key)
     first = first_keys(pending, size * batch_keys, scratch, **_key_sets(store, saved_key))
+    # A repeated key is sure to stop the load, so the batches after it need no screening.
+    first = first.through_first_repeat(batch_keys)
     in_range = pending.where(first.in_range)
     batches = Batches.numbered(
         in_range, first.keys, first.count, batch_keys, size * batch_keys, scratch
     ).screen(scratch)
 
     failed_rows, guards = 0, ()
-    if breaches := first_breaches(batches.rows, store, scratch):
+    if breaches := first_breaches(batches, store, repeated):
         failed = min(breaches.values())
         guards = tuple(sorted(guard for guard in breaches if breaches[guard] == failed))
-        failed_rows = batches.rows.where(F.col(BATCH_NO) == failed).count()
+        refused = batches.summary.where(F.col(BATCH_NO) == failed)
+        [failed_rows] = refused.agg(F.sum("row_count")).first()
         batches = batches.before(failed)
         log.warning("A batch of %d rows breaks: %s", failed_rows, ", ".join(guards))
 
-    roster = agency_roster(agency_names(batches.rows, store.read("agency")))
+    roster = agency_roster(agency_names(batches.summary, store.read("agency")))
     side_writes = {"agency": partial(write_agencies, store, roster)}
     progress = load_batches(store, batches, scratch, side_writes)
     return StrictOutcome(progress, batches.count, failed_rows, guards), first.has_more

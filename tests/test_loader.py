@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -252,7 +253,10 @@ def test_a_batch_saves_about_its_own_keys_however_many_are_pending(spark, store,
 
 @pytest.fixture
 def scans(spark, monkeypatch):
-    """A function that counts a test's Parquet scans so far that read all the given columns."""
+    """A function that counts a test's Parquet scans so far that read all the given columns.
+
+    They must read none of those in ``without``, from a table that has all those in ``of``.
+    """
     found = []
 
     def watch(owner, name):
@@ -261,8 +265,8 @@ def scans(spark, monkeypatch):
         def watched(caller, *arguments, **options):
             query = (caller._df if owner is DataFrameWriter else caller)._jdf.queryExecution()
             plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
-            for schema in re.findall(r"ReadSchema: struct<(.*)>", plan):
-                found.append(set(re.findall(r"(\w+):", schema)))
+            for path, schema in re.findall(r"(?s)\[file:([^],]+).*?ReadSchema: (\S+)", plan):
+                found.append((set(dataset(path).schema.names), set(re.findall(r"(\w+):", schema))))
             return action(caller, *arguments, **options)
 
         monkeypatch.setattr(owner, name, watched)
@@ -270,8 +274,8 @@ def scans(spark, monkeypatch):
     watch(DataFrameWriter, "parquet")
     for name in ("collect", "count", "isEmpty"):
         watch(type(spark.range(0)), name)
-    return lambda *names, without=None: sum(
-        read >= set(names) and without not in read for read in found
+    return lambda *names, without=(), of=(): sum(
+        read >= set(names) and read.isdisjoint(without) and held >= set(of) for held, read in found
     )
 
 
@@ -286,11 +290,11 @@ def test_a_load_reads_the_staged_fields_once(spark, loaded, tmp_path, as_if_larg
 
     assert load_staging(staged, loaded, 2) == Progress(1, "6", 5, 1)
 
-    assert scans("unique_key", "agency_name", without="raw") == 1
+    assert scans("unique_key", "agency_name", without=["raw"]) == 1
     # Of the numbered keys: the sizes of their ranges, and the boundaries with the unusual keys.
     assert scans("_serial") == 2
     # Of the screened rows: one summary serves the agency names and the totals.
-    assert scans("source_key", "reasons", "is_quarantined", without="row_count") == 1
+    assert scans("source_key", "reasons", "is_quarantined", without=["row_count"]) == 1
 
 
 @pytest.mark.parametrize("listed", [1000, 1], ids=["kept at screening", "read again"])
@@ -324,6 +328,40 @@ def test_odd_and_disputed_rows_are_quarantined_once_as_staged(spark, loaded, mon
     assert Counter(found) == Counter((*map(row.get, STAGING_COLUMNS), why) for row, why in rejected)
 
 
+def test_strict_passes_share_their_scans(spark, loaded, tmp_path, scans):
+    both_ambiguous = raw(5, problem="rats", incident_address="2 pre")
+    staged = saved_staging(spark, tmp_path / "raw", *map(raw, range(1, 5)), both_ambiguous)
+
+    outcome = load_until_error(staged, loaded, batch_keys=1)
+
+    assert (outcome.progress, outcome.failed_batch_rows) == (Progress(1, "4", 4, 3), 1)
+    assert outcome.failed_guards == ("ambiguous_incident_location", "ambiguous_problem_category")
+    # Both passes use one search of the stored locations for repeats.
+    assert scans("city", "latitude", without=["location_id", "reasons", "unique_key"]) == 1
+    # Each pass reads the agency names of its screened rows once.
+    assert scans("agency_name", of=["request_id", "reasons"]) == 2
+
+
+def test_batches_after_a_repeated_key_are_not_screened(spark, loaded, monkeypatch):
+    screened, screen = [], Batches.screen
+
+    def watched_screen(*arguments):
+        result = screen(*arguments)
+        screened.extend(key for (key,) in tuples(result.rows, "source_key"))
+        return result
+
+    monkeypatch.setattr(Batches, "screen", watched_screen)
+    keyless = [raw(None), raw(None), raw(" ")]
+    refused = [raw(3), raw(3), raw(" 3"), raw(4, agency=None, agency_name=None)]
+    staged = staging(spark, *keyless, raw(1), raw(2), *refused, raw(5, latitude="91"), raw(6))
+
+    outcome = load_until_error(staged, loaded, batch_keys=2)
+
+    assert (outcome.progress, outcome.failed_batch_rows) == (Progress(1, "2", 2, 1), len(refused))
+    assert outcome.failed_guards == ("missing_required", "repeated_key")
+    assert max(screened) == "4"
+
+
 def test_raw_rows_are_not_shuffled_to_find_their_batch(
     spark, store, tmp_path, configure, monkeypatch
 ):
