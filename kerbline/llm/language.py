op5_document_languages: count and score n-grams text by text

Symptom: Identifying languages took 275 CPU seconds a GB, 213 of them in Python.
Evidence: A profile put most of that in copying and sorting the n-grams of all texts of a chunk together, and in masking and scattering them back to their texts for each language.
Fix: Each text's n-grams now lie side by side, so they are sorted in place and summed as one range. The features and the model are the same.
Effect: at 0.6 GB of input CPU 695 -> 380 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4554 -> 2721 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 58 -> 39 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 316 -> 240 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _LONGEST_NGRAM = 4
-# A feature and the place of its text in a chunk fit 32 bits together.
 _FEATURE_BITS = 18
 _FEATURES = 2**_FEATURE_BITS
+# Stands for an n-gram that would reach beyond its text, and sorts after every feature.
+_PAST_THE_END = _FEATURES
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Whole documents are too easy to teach or calibrate on, so each also gives excerpts this long.
 _EXCERPT_WORDS = (1, 3, 12)
@@ -88,18 +90,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _likeliest(documents: DataFrame, model: LanguageModel) -> Column:
-    rows = np.full(_FEATURES, -1, np.int32)
+    # The features that have no weights share a last row of zeros.
+    rows = np.full(_FEATURES, len(model.features), np.int32)
     rows[model.features] = np.arange(len(model.features))
-    by_language = np.ascontiguousarray(model.weights.T) / model.temperature
+    by_language = np.pad(np.ascontiguousarray(model.weights.T), ((0, 0), (0, 1)))
+    by_language = by_language / model.temperature
     shared = documents.sparkSession.sparkContext.broadcast((model.idf, rows, by_language))
 
     def predict(texts: pa.Array) -> pa.Array:
         idf, row_of, weights = shared.value
-        text, features, values = _tf_idf(texts, idf)
-        row = row_of[features]
-        known = row >= 0
-        text, row, values = text[known], row[known], values[known]
-        logits = [np.bincount(text, language[row] * values, len(texts)) for language in weights]
+        bounds, features, values = _tf_idf(texts, idf)
+        row = row_of[features].astype(np.intp)
+        logits = [_sum_by_text(language[row] * values, bounds) for language in weights]
         chances = softmax(np.column_stack(logits))
         best = [chances.argmax(axis=1).astype(np.int32), chances.max(axis=1)]
         return pa.StructArray.from_arrays(best, ["label", "score"])
@@ -107,31 +109,52 @@ def _likeliest(documents: DataFrame, model: LanguageModel) -> Column:
     return text_function(predict, "label int, score double")("text")
 
 
-def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and count of each distinct hashed n-gram of each lower-cased text."""
+def _ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of each lower-cased text, as ``bounds`` and ``features``.
+
+    Text ``i`` has ``features[bounds[i] : bounds[i + 1]]``, one for each place and length.
+    """
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null("")).cast(pa.binary())
     padded = [f" {text.decode(errors='replace')} " for text in lowered.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     points = np.maximum(points, ord(" "))
-    places = np.arange(len(padded), dtype=np.uint32) << _FEATURE_BITS
-    owners = np.repeat(places, [len(text) for text in padded])
+    bounds = np.cumsum([0, *map(len, padded)])
 
-    keys, hashes = [], np.zeros(len(points) + 1, np.uint32)
+    features = np.empty((len(points), _LONGEST_NGRAM), np.uint32)
+    hashes = np.zeros(len(points) + 1, np.uint32)
     for extra in range(min(_LONGEST_NGRAM, len(points))):
         hashes = (hashes[:-1] + points[extra:]) * _MULTIPLIER
-        inside = owners[extra:] == owners[: len(hashes)]
-        keys.append((owners[extra:] | hashes >> (32 - _FEATURE_BITS))[inside])
-    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-    distinct = distinct.astype(np.intp)
-    return distinct >> _FEATURE_BITS, distinct & (_FEATURES - 1), counts
+        features[: len(hashes), extra] = hashes >> (32 - _FEATURE_BITS)
+    for left in range(1, _LONGEST_NGRAM):
+        features[np.maximum(bounds[1:] - left, bounds[:-1]), left:] = _PAST_THE_END
+    return bounds * _LONGEST_NGRAM, features.ravel()
+
+
+def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``bounds`` of each text, its distinct features and their counts. No text has none."""
+    bounds, features = _ngram_features(texts)
+    for start, end in pairwise(bounds.tolist()):
+        features[start:end].sort()
+    starts_run = np.ones(len(features) + 1, bool)
+    starts_run[1:-1] = features[1:] != features[:-1]
+    runs = np.flatnonzero(starts_run)
+    features = features[runs[:-1]]
+    # Each text ends in one run of _PAST_THE_END, which also parts it from the next.
+    inside = features != _PAST_THE_END
+    bounds = np.searchsorted(runs, bounds) - np.arange(len(bounds))
+    return bounds, features[inside].astype(np.intp), np.diff(runs)[inside]
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same with damped, IDF-weighted counts, scaled to unit length per text."""
-    text, features, counts = _ngram_counts(texts)
+    bounds, features, counts = _ngram_counts(texts)
     values = (1 + np.log(counts.astype(np.float32))) * idf[features]
-    lengths = np.sqrt(np.bincount(text, values * values)).astype(np.float32)
-    return text, features, values / lengths[text]
+    lengths = np.sqrt(_sum_by_text(values * values, bounds)).astype(np.float32)
+    return bounds, features, values / np.repeat(lengths, np.diff(bounds))
+
+
+def _sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, bounds[:-1], dtype=np.float64)
 
 
 def _examples(
@@ -159,8 +182,7 @@ def _examples(
         return F.array_join(F.slice("words", start, length), " ")
 
     def vectors(chunk: pa.RecordBatch) -> list:
-        text, features, values = _tf_idf(chunk["text"], idf)
-        bounds = np.searchsorted(text, np.arange(len(chunk) + 1))
+        bounds, features, values = _tf_idf(chunk["text"], idf)
         lists = (pa.ListArray.from_arrays(bounds, part) for part in (np.int32(features), values))
         return [chunk["label"], chunk["place"], chunk["view"], *lists]
 

@@ -1,12 +1,15 @@
 """Held-out accuracy, calibration and sparsity, on languages that are made up for the tests."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kerbline.llm import language
 from kerbline.llm.ftrl import Example, Ftrl, best_temperature, softmax
-from kerbline.llm.language import fit_language_model, identify_languages
+from kerbline.llm.language import LanguageModel, fit_language_model, identify_languages
 from tests.llm.support import DOCUMENTS, Prose, assert_extras_kept, bag, table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -56,6 +59,52 @@ def test_odd_rows(spark, model):
     assert all((score > 0) == (lang != "und") for lang, score in bag(result, "lang_pred", "score"))
 
 
+def plain_ngram_counts(text):
+    points = [max(ord(letter), ord(" ")) for letter in f" {text.lower()} "]
+    counts = Counter()
+    for start in range(len(points)):
+        value = 0
+        for point in points[start : start + 4]:
+            value = (value + point) * 0x9E3779B1 % 2**32
+            counts[value >> 14] += 1
+    return counts
+
+
+def test_each_text_is_scored_on_exactly_its_own_ngrams(spark):
+    random = np.random.default_rng(0)
+    idf = random.uniform(1, 9, 2**18).astype(np.float32)
+    weights = random.normal(size=(2**18, 3)).astype(np.float32)
+    weights[1::2] = 0
+    model = LanguageModel(tuple(SYLLABLES), idf, np.arange(0, 2**18, 2), weights[::2], 0.7)
+    texts = ["a", None, "", "a", "a", "Ab", " ", "Ü\tb\n", "語🙉の", "o" * 70_000, Prose(5).text(9)]
+    documents = table(spark, [(1, text) for text in texts]).coalesce(1)
+
+    result = identify_languages(documents, model).select("text", "lang_pred", "score").collect()
+
+    assert Counter(row.text for row in result) == Counter(texts)
+    for text, *found in result:
+        expected = ["und", 0]
+        if text and text.strip():
+            features, counts = map(list, zip(*plain_ngram_counts(text).items()))
+            values = (1 + np.log(counts)) * idf[features]
+            chances = softmax(values / np.linalg.norm(values) @ weights[features] / 0.7)
+            expected = [model.languages[chances.argmax()], pytest.approx(chances.max())]
+        assert found == expected
+
+
+def test_counting_ngrams_makes_no_copies_of_them():
+    texts = pa.array(["kari mota lensu dovi " * 100] * 60)
+    one_copy = texts.nbytes * 4 * np.dtype(np.uint32).itemsize
+    tracemalloc.start()
+    try:
+        language._ngram_counts(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # The code points and their running hashes take about as much again.
+    assert peak < 2.5 * one_copy
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(table(spark, []), model).isEmpty()
     unlearned = fit_language_model(table(spark, [], LABELLED))
